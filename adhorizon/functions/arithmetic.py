@@ -28,6 +28,17 @@ def sum_if(condition: Column, value: Column | str) -> Column:
     return F.sum(F.when(condition, _column(value)).otherwise(0.0))
 
 
+def median_exceeds(value: Column, threshold: float) -> Column:
+    """Whether a group's exact median is above ``threshold``; false without values. Needs constant memory.
+
+    The larger side decides. If the sides are equal, the middle two values are those nearest the threshold.
+    """
+    above, below = F.when(value > threshold, value), F.when(value <= threshold, value)
+    surplus = F.count(above) - F.count(below)
+    middle = F.coalesce((F.min(above) + F.max(below)) / 2, F.lit(threshold))
+    return F.when(surplus == 0, middle > threshold).otherwise(surplus > 0)
+
+
 def array_sum(values: Column | str) -> Column:
     """The sum of an array of doubles, from left to right; 0 for an empty one."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -1,7 +1,7 @@
 """Which column of an export holds the date, the id, the name, the type and each measure."""
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,6 +69,11 @@ def with_headers(rules: Rules = ROLE_RULES, **headers: str) -> Rules:
     return rules | {role: (Match(exactly=(header.lower(),)), *rules[role]) for role, header in headers.items()}
 
 
+def without_limits(*roles: str, rules: Rules = ROLE_RULES) -> Rules:
+    """Rules in which ``roles`` accept any number of distinct values, as a large account's ids need."""
+    return rules | {role: tuple(replace(match, max_distinct=None) for match in rules[role]) for role in roles}
+
+
 def _qualifies(column: Column, match: Column) -> Column:
     """A condition that the match leaves open is null, so only a failed one makes the whole false."""
     header = F.lower(column["column_name"])

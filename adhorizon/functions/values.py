@@ -34,7 +34,7 @@ def parse_decimal(text: Column) -> Column:
     return F.when(~text.rlike(DECIMAL_PATTERN), math.nan).otherwise(text.try_cast("double"))
 
 
-def _exact_number(text: Column) -> Column:
+def exact_number(text: Column) -> Column:
     """One spelling per value of a decimal number: sign, significant digits and order of magnitude."""
     mantissa = F.regexp_extract(text, r"[\d.]+", 0)
     digits = F.regexp_replace(mantissa, r"^[0.]+|\.", "")
@@ -51,7 +51,7 @@ def count_distinct_numbers(texts: Column) -> Column:
     """
     doubles = F.transform(texts, lambda text: text.try_cast("double") + 0.0)
     beyond_doubles = F.exists(texts, lambda text: (F.octet_length(text) > 15) | text.contains("e") | text.contains("E"))
-    exact_count = F.size(F.array_distinct(F.transform(texts, _exact_number)))
+    exact_count = F.size(F.array_distinct(F.transform(texts, exact_number)))
     return F.when(beyond_doubles, exact_count).otherwise(F.size(F.array_distinct(doubles)))
 
 

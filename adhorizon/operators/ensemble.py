@@ -22,20 +22,28 @@ ship_with_tasks(__name__)
 TRIALS = 3
 
 
-def _recent(earlier: np.ndarray) -> list[float]:
-    """Lags and trailing means of the revenue before a day."""
-    lags = [earlier[-lag] if len(earlier) >= lag else 0.0 for lag in CHANNEL_LAGS]
-    return lags + [earlier[-length:].mean() if len(earlier) else 0.0 for length in CHANNEL_WINDOWS]
+def _level_and_swings(earlier: np.ndarray) -> tuple[float, list[float]]:
+    """The mean revenue of the last four weeks, and how far lags and shorter means lie above it."""
+    *shorter, level = (earlier[-length:].mean() for length in CHANNEL_WINDOWS)
+    lags = [earlier[-lag] if len(earlier) >= lag else level for lag in CHANNEL_LAGS]
+    return level, [value - level for value in lags + shorter]
 
 
 def _roll_forward(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
-    """Learn from the days with revenue, then estimate the others in turn, each feeding the next."""
+    """Learn from the days with revenue, then estimate the others in turn, each feeding the next.
+
+    Trees cannot leave the range they were trained on, so they learn a day's distance from the recent
+    level and not the revenue itself. The first day has no level to differ from.
+    """
     days = days.sort_values("date")
-    calendar, revenue, n_known = np.stack(days["calendar"]), days["revenue"].to_numpy(copy=True), days["revenue"].count()
-    history = np.array([[*calendar[day], *_recent(revenue[:day])] for day in range(n_known)])
-    trees = fit_trees(history, revenue[:n_known], FULL_MODEL if n_known >= MIN_ROWS else SMALL_MODEL)
+    calendar, revenue = np.stack(days["calendar"]), days["revenue"].to_numpy(copy=True)
+    n_known = days["revenue"].count()
+    levels, swings = zip(*(_level_and_swings(revenue[: max(day, 1)]) for day in range(n_known)), strict=True)
+    settings = FULL_MODEL if n_known >= MIN_ROWS else SMALL_MODEL
+    trees = fit_trees(np.hstack([swings, calendar[:n_known]]), revenue[:n_known] - levels, settings)
     for day in range(n_known, len(days)):
-        revenue[day] = max(trees.predict(np.array([[*calendar[day], *_recent(revenue[:day])]]))[0], 0.0)
+        level, swing = _level_and_swings(revenue[:day])
+        revenue[day] = max(level + trees.predict(np.array([[*swing, *calendar[day]]]))[0], 0.0)
     return pd.DataFrame([(*key, revenue[n_known:].sum())])
 
 

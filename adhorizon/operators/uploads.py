@@ -2,7 +2,7 @@
 
 An upload is one row, and all that must be known about it lies in that row. So each step is an array
 expression inside the JVM, and profiling an archive of any size shuffles no cell. Exports too large
-for one row take the way of ``sources.large_csv``.
+for one row take the way of ``operators.large_exports``.
 """
 
 from collections.abc import Sequence

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from adhorizon.operators.facts import clean_rows, merge_rows
 from adhorizon.operators.series import daily_series
 from adhorizon.schema import LEVELS
-from adhorizon.sources.platforms import raw_rows, read_exports
+from adhorizon.sources.platforms import check_exports, raw_rows, read_exports
 
 # Jobs that replay an update treat the rows received from this day on as the new delivery.
 DELIVERY_START = datetime.date(2026, 12, 1)
@@ -25,6 +25,12 @@ def read_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_rows(raw_rows(read_exports(spark, data_dir)))
 
 
+def read_checked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``read_rows``, for jobs that store their result: a missing required column is an error."""
+    check_exports(spark, data_dir)
+    return read_rows(spark, data_dir)
+
+
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fact per date, channel and campaign."""
     return merge_rows(read_rows(spark, data_dir))

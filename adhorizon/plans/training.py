@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from adhorizon.errors import NoDataError
+from adhorizon.functions.roles import ROLE_RULES, Rules
 from adhorizon.operators.boosting import cross_validate
 from adhorizon.operators.performance import daily_roas_range
 from adhorizon.plans.boosting import store_check_model
+from adhorizon.plans.csv_folder import read_csv_folder
 from adhorizon.plans.features import store_channel_features, store_detail_features
 from adhorizon.plans.ingest import load_facts
-from adhorizon.plans.inputs import read_rows
+from adhorizon.plans.inputs import read_checked_rows
 from adhorizon.plans.models import named_models, store_models
 from adhorizon.runtime import concurrently
 from adhorizon.schema import LEVELS, PERCENTS, SEED
 from adhorizon.sources import files
-from adhorizon.sources.platforms import check_exports, find_platforms
+from adhorizon.sources.platforms import find_platforms, has_exports
 from adhorizon.sources.store import Change, Store, open_store
 
 SUMMARY = "training_summary"
@@ -72,8 +74,14 @@ def train(rows: DataFrame, store: Store, sources: dict[str, str]) -> DataFrame:
     return summary
 
 
-def train_bundle(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Check the platform exports in ``data_dir``, train on them and store the bundle in ``model_dir``."""
-    check_exports(spark, data_dir)
-    sources = {platform.channel: platform.path(data_dir) for platform in find_platforms(spark, data_dir)}
-    return train(read_rows(spark, data_dir), open_store(spark, model_dir, "bundle"), sources)
+def train_bundle(spark: SparkSession, data_dir: str, model_dir: str | None = None, rules: Rules = ROLE_RULES) -> DataFrame:
+    """Check the exports in ``data_dir``, train on them and store the bundle in ``model_dir``.
+
+    ``data_dir`` holds either the platforms' bulk exports or CSV files named after their platforms.
+    """
+    if has_exports(spark, data_dir):
+        rows = read_checked_rows(spark, data_dir)
+        sources = {platform.table: platform.path(data_dir) for platform in find_platforms(spark, data_dir)}
+    else:
+        rows, sources = read_csv_folder(spark, data_dir, rules)
+    return train(rows, open_store(spark, model_dir, "bundle"), sources)

@@ -11,13 +11,21 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Recording a Python call site for every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A training run generates several hundred classes, more than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Sizing is left to ``settings`` or to ``spark-submit``."""
-    builder = SparkSession.builder.appName("adhorizon").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("adhorizon")
     if master:
         builder = builder.master(master)
-    return builder.config(map=settings or {}).getOrCreate()
+    return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

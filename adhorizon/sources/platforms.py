@@ -137,6 +137,11 @@ PLATFORMS = (GOOGLE, BING, META)
 Exports = dict[Platform, DataFrame]
 
 
+def has_exports(spark: SparkSession, data_dir: str) -> bool:
+    """Whether any platform has an export in ``data_dir``."""
+    return any(files.exists(spark, platform.path(data_dir)) for platform in PLATFORMS)
+
+
 def find_platforms(spark: SparkSession, data_dir: str) -> list[Platform]:
     """The one to three platforms that have an export in ``data_dir``."""
     found = [platform for platform in PLATFORMS if files.exists(spark, platform.path(data_dir))]

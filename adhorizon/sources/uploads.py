@@ -1,5 +1,7 @@
 """Advertisers' CSV uploads, one row per file: from an archive table or from folders."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,32 +18,52 @@ def archive_path(data_dir: str) -> str:
     return f"{data_dir}/{UPLOADS_TABLE}.parquet"
 
 
-def read_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The files in ``root/<advertiser>/`` as uploads.
+def _files_below(spark: SparkSession, root: str, levels_down: int) -> DataFrame:
+    """The files that many levels below ``root`` as uploads, without their text but with ``path`` and ``content``.
 
-    The folder's name is the ``advertiser_id`` and the modification time is ``uploaded_at``. A file that
-    changes gets a new ``file_id``. Only files named after a platform are opened. Spark lists neither
-    empty files nor names that start with ``.`` or ``_``.
+    The parent folder's name is the ``advertiser_id`` and the modification time is ``uploaded_at``. A
+    file that changes gets a new ``file_id``. Spark lists neither empty files nor names that start
+    with ``.`` or ``_``.
     """
     if not files.is_folder(spark, root) or not files.count_names(spark, root, "*"):
-        raise NoDataError(f"There are no advertiser folders in {root}.")
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        raise NoDataError(f"There are no files in {root}.")
     levels = F.split(F.col("_metadata.file_path"), "/+")
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(root)
-        .where(F.size(levels) == files.depth(spark, root) + 2)
-    )
-    described = [
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    return listing.where(F.size(levels) == files.depth(spark, root) + levels_down).select(
         F.xxhash64("path", "modificationTime", "length").alias("file_id"),
         F.element_at(F.split("path", "/"), -2).alias("advertiser_id"),
-        name.alias("file_name"),
+        # Filters on a name taken from the metadata are applied before a file is opened.
+        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
-    ]
-    routed = source_of(name).isNotNull()
-    opened = listing.where(routed).select(*described, F.col("content").cast("string").alias("csv_text"))
-    return opened.unionByName(listing.where(~routed).select(*described), allowMissingColumns=True)
+        "path",
+        "content",
+    )
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of one advertiser's folder, with their ``path`` in place of their text."""
+    return _files_below(spark, folder, 1).drop("content")
+
+
+def read_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The files in ``root/<advertiser>/`` as uploads. Only those named after a platform are opened."""
+    listing, routed = _files_below(spark, root, 2), source_of(F.col("file_name")).isNotNull()
+    opened = listing.where(routed).withColumn("csv_text", F.col("content").cast("string"))
+    return opened.unionByName(listing.where(~routed), allowMissingColumns=True).drop("path", "content")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The non-empty lines of one file of any size, read in parallel blocks.
+
+    ``block`` is the block's first byte and ``index`` the line's number within it, so their sum,
+    ``row_id``, rises in file order.
+    """
+    lines = spark.read.text(re.sub(r"([*?{}\[\]\\])", r"\\\1", path))
+    within_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    numbered = lines.where("value != ''").select(
+        F.col("value").alias("line"), F.col("_metadata.file_block_start").alias("block"), within_task.alias("index")
+    )
+    return numbered.withColumn("row_id", F.col("block") + F.col("index"))
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,11 @@ def catch_up(
     return store.snapshot()
 
 
+def is_fragmented(snapshot: Snapshot, table: str) -> bool:
+    """Whether so many batches have appended to ``table`` that it should be rewritten."""
+    return len(snapshot.parts(table)) >= MAX_PARTS
+
+
 def current(snapshot: Snapshot, table: str, keys: Sequence[str]) -> DataFrame:
     """For each key of a published table, the rows of the last batch that published it."""
     latest = F.max(BATCH_ID).over(Window.partitionBy(*keys))
@@ -48,6 +53,6 @@ def current(snapshot: Snapshot, table: str, keys: Sequence[str]) -> DataFrame:
 
 def publish(change: Change, table: str, keys: Sequence[str], rows: DataFrame) -> DataFrame:
     """Let ``rows`` replace the earlier rows of their keys, writing only them, and return them as stored."""
-    if len(change.parts(table)) >= MAX_PARTS:
+    if is_fragmented(change, table):
         change.replace(table, current(change, table, keys).withColumn(BATCH_ID, F.lit(-1).cast("bigint")))
     return change.append(table, rows.withColumn(BATCH_ID, F.lit(change.notes[BATCH_ID]).cast("bigint"))).drop(BATCH_ID)

@@ -11,7 +11,7 @@ from adhorizon.operators.fitting import fit_models, with_trend_label
 from adhorizon.operators.series import with_index
 from adhorizon.schema import DEFAULT_HORIZON, FACT_KEY
 from adhorizon.sources.store import Change, open_store
-from adhorizon.streaming.batches import MAX_PARTS, catch_up, current, publish
+from adhorizon.streaming.batches import catch_up, current, is_fragmented, publish
 from adhorizon.streaming.feeds import stream_raw_rows
 
 HISTORY = "campaign_days"
@@ -20,7 +20,7 @@ FLIGHTS = "flights"
 
 
 def _update_forecasts(change: Change, rows: DataFrame) -> None:
-    if len(change.parts(HISTORY)) >= MAX_PARTS:
+    if is_fragmented(change, HISTORY):
         change.replace(HISTORY, merge_rows(change.read(HISTORY)))
     touched = change.append(HISTORY, merge_rows(rows)).select(*CAMPAIGN_KEY).distinct()
     # A campaign has at most one row per day and part, so its history can meet in one task.

@@ -7,7 +7,7 @@ from adhorizon.operators.folders import FEED_KEY, UPLOAD_ORDER, own_issues, rout
 from adhorizon.operators.uploads import inspect, normalise, totals_per_file
 from adhorizon.runtime import cached, concurrently, spread
 from adhorizon.sources.store import Change, Snapshot, open_store
-from adhorizon.streaming.batches import MAX_PARTS, catch_up, current, publish
+from adhorizon.streaming.batches import catch_up, current, is_fragmented, publish
 from adhorizon.streaming.feeds import stream_uploads
 
 FEEDS = "feeds"
@@ -40,7 +40,7 @@ def _advance_feeds(change: Change, files: DataFrame) -> DataFrame:
 
 
 def _ingest_batch(change: Change, inspected: DataFrame) -> None:
-    if len(change.parts(FEED_FACTS)) >= MAX_PARTS:
+    if is_fragmented(change, FEED_FACTS):
         change.replace(FEED_FACTS, current_facts(change))
         change.replace(REJECTED, change.read(REJECTED))
     with cached(inspected) as files:
