@@ -1,4 +1,7 @@
-"""The trend and weekday model, as expressions over one row per series."""
+"""The trend and weekday model, as expressions over one row per series.
+
+A day of a series has an index ``t``, a ``weekday`` (Monday is 0) and a ``revenue``.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adhorizon.functions.arithmetic import sum_if
+from adhorizon.functions.arithmetic import array_sum
+from adhorizon.functions.binding import evaluate_once
 from adhorizon.functions.seasonality import point_total
 from adhorizon.operators.facts import merge_rows
 from adhorizon.operators.fitting import fit_models
 from adhorizon.operators.forecasting import forecast, point_totals
-from adhorizon.operators.series import with_index, with_series_keys
+from adhorizon.operators.series import as_histories, sum_per_day, with_series_keys
 from adhorizon.schema import DEFAULT_HORIZON, FACT_KEY, HORIZON, HORIZONS, PERCENTS, REVENUE_RANGE, SERIES_KEY
 
 # Half a cent: an actual this close to a published bound counts as inside the range.
@@ -23,30 +24,31 @@ def known_on() -> Column:
     return F.greatest("date", F.date_sub(F.col("received_at").cast("date"), 1))
 
 
-def hold_out(series: DataFrame, days: Column | int, horizon: int, scope: Sequence[str] = ()) -> DataFrame:
-    """Drop each series' last ``days`` days, and tell the remaining rows what happened after them.
+def _days_after(days: Column, origin: Column, horizon: Column | int) -> Column:
+    return F.filter(days, lambda day: F.datediff(day["date"], origin).between(1, horizon))
+
+
+def hold_out(histories: DataFrame, days: Column | int, horizon: int) -> DataFrame:
+    """Cut each series' last ``days`` days from its history, and add what happened after the rest.
 
     ``origin`` is the last remaining date; ``actual`` and ``actual_days`` cover the ``horizon``
     calendar days after it. A series with no day that early disappears.
     """
-    whole = Window.partitionBy(*scope, *SERIES_KEY)
-    date, origin = F.col("date"), F.col("origin")
-    tested = F.datediff(date, origin).between(1, horizon)
+    cutoff = F.date_sub(F.element_at("whole", -1)["date"], days)
+    tested = _days_after(F.col("whole"), F.col("origin"), horizon)
+    whole = histories.withColumnRenamed("history", "whole")
     return (
-        series.withColumn("cutoff", F.date_sub(F.max(date).over(whole), days))
-        .withColumn("origin", F.max(F.when(date <= F.col("cutoff"), date)).over(whole))
-        .withColumns({"actual": sum_if(tested, "revenue").over(whole), "actual_days": F.count_if(tested).over(whole)})
-        .where(date <= origin)
+        evaluate_once(whole, history=F.filter("whole", lambda day: day["date"] <= cutoff))
+        .where(F.size("history") > 0)
+        .withColumn("origin", F.element_at("history", -1)["date"])
+        .withColumns({"actual": array_sum(tested["revenue"]), "actual_days": F.size(tested).cast("bigint")})
+        .drop("whole")
     )
 
 
-def _fit_before_holdout(series: DataFrame, horizon: int) -> DataFrame:
-    return fit_models(hold_out(series, horizon, horizon), carry=("origin", "actual", "actual_days"))
-
-
-def holdout_errors(series: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
+def holdout_errors(histories: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """Each series' held-out error, beside that of forecasting its plain daily mean."""
-    totals = _fit_before_holdout(series, horizon).select(
+    totals = fit_models(hold_out(histories, horizon, horizon)).select(
         *SERIES_KEY,
         "origin",
         F.col("n_obs").alias("n_train"),
@@ -58,7 +60,7 @@ def holdout_errors(series: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFra
     return totals.selectExpr("*", "forecast - actual AS error", "baseline - actual AS baseline_error")
 
 
-def holdout_coverage(series: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
+def holdout_coverage(histories: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """Whether each series' held-out revenue fell inside its range, and the percentiles' pinball loss."""
     actual = F.col("actual")
     outcome = (
@@ -68,7 +70,7 @@ def holdout_coverage(series: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataF
     )
     misses = {percent / 100: actual - F.col(name) for percent, name in zip(PERCENTS, REVENUE_RANGE, strict=True)}
     loss = sum(F.greatest(quantile * miss, (quantile - 1) * miss) for quantile, miss in misses.items()) / len(misses)
-    return forecast(_fit_before_holdout(series, horizon), [horizon]).select(
+    return forecast(fit_models(hold_out(histories, horizon, horizon)), [horizon]).select(
         *SERIES_KEY, "origin", "actual", *REVENUE_RANGE, outcome.alias("outcome"), loss.alias("pinball_loss")
     )
 
@@ -87,9 +89,8 @@ def _fact_versions(rows: DataFrame, origins: Sequence[datetime.date]) -> DataFra
 
     The number after the last origin stands for the present, when every row is known.
     """
-    narrow = rows.select(*FACT_KEY, "campaign_type", "revenue", "spend", "row_id", known_on().alias("known_on"))
     since = F.expr(" + ".join(f"int(known_on > DATE '{origin}')" for origin in origins))
-    arrivals = merge_rows(narrow.withColumn("since", since), scope=["since"])
+    arrivals = merge_rows(rows.withColumn("known_on", known_on()).withColumn("since", since), scope=["since"])
     so_far = Window.partitionBy(*FACT_KEY).orderBy("since")
     return arrivals.select(
         *FACT_KEY,
@@ -104,33 +105,29 @@ def _fact_versions(rows: DataFrame, origins: Sequence[datetime.date]) -> DataFra
 def replay_origins(rows: DataFrame, origins: Sequence[datetime.date], horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Per origin, horizon and series running on the origin: the ``point_total`` forecast then, and the ``actual``.
 
-    A forecast uses only the cleaned rows known at its origin. The rows are read once, and a series'
-    history is repeated only for the origins at which it ran, after its last shuffle.
+    A forecast uses only the cleaned rows known at its origin. The rows are read once, and a series is
+    repeated per origin only after its last shuffle.
     """
     origins = sorted(origins)
-    dates = F.lit(origins)
-    sums = [F.sum(name).alias(name) for name in ("revenue", "spend")]
-    versions = with_series_keys(_fact_versions(rows, origins)).groupBy(*SERIES_KEY, "date", "since", "until").agg(*sums)
-
-    def valid_at(number: Column) -> Column:
-        return (F.col("since") <= number) & (number < F.col("until"))
-
-    own_number = (F.array_position(dates, F.col("date")) - 1).cast("int")
-    running_at = F.collect_set(F.when(valid_at(own_number), own_number)).over(Window.partitionBy(*SERIES_KEY))
-    ahead = F.datediff("date", "origin")
-    days = (
-        versions.withColumn("running_at", running_at)
-        .withColumn("number", F.explode("running_at"))
-        .withColumn("origin", F.get(dates, "number"))
-        .where((ahead <= max(horizons)) & valid_at(F.when(ahead > 0, len(origins)).otherwise(F.col("number"))))
-        .groupBy("origin", *SERIES_KEY, "date")
-        .agg(*sums)
+    validity = ["since", "until"]
+    members = with_series_keys(_fact_versions(rows, origins)).select(*validity, *SERIES_KEY, "date", "revenue", "spend")
+    # The versions of a roll-up's facts overlap, so its few totals are summed once more, per origin.
+    rollups = sum_per_day(members.where("level != 'campaign'"), validity)
+    rollups = rollups.withColumn("since", F.expr("explode(sequence(since, until - 1))"))
+    rollups = sum_per_day(rollups.withColumn("until", F.col("since") + 1), validity)
+    replays = (
+        as_histories(rollups.union(members.where("level = 'campaign'")), extra=validity)
+        .withColumnRenamed("history", "versions")
+        .select("*", F.posexplode(F.lit(origins)).alias("number", "origin"))
+        .where("origin BETWEEN versions[0].date AND element_at(versions, -1).date")
     )
-    replay = Window.partitionBy("origin", *SERIES_KEY)
-    actuals = F.array(*(sum_if(ahead.between(1, horizon), "revenue").over(replay) for horizon in horizons))
-    training = with_index(days, ["origin"]).withColumn("actuals", actuals).where(ahead <= 0)
-    totals = point_totals(fit_models(training, ["origin"], carry=["actuals"]), horizons)
-    actual = F.element_at("actuals", F.array_position(F.lit(list(horizons)), F.col(HORIZON)).cast("int"))
+    running = evaluate_once(
+        replays,
+        history=F.expr("filter(versions, day -> day.since <= number AND number < day.until)"),
+        later=F.expr(f"filter(versions, day -> day.until > {len(origins)} AND day.date > origin)"),
+    ).where("try_element_at(history, -1).date = origin")
+    actual = array_sum(_days_after(F.col("later"), F.col("origin"), F.col(HORIZON))["revenue"])
+    totals = point_totals(fit_models(running), horizons)
     return totals.select("origin", HORIZON, *SERIES_KEY, "point_total", actual.alias("actual"))
 
 

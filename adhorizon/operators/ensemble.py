@@ -50,9 +50,9 @@ def _roll_forward(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
 def rolled_totals(training: DataFrame, horizon: int, scope: Sequence[str] = ()) -> DataFrame:
     """Per series, the ``boosted_total`` over the days after its ``origin``, from earlier days alone."""
     keys = [*scope, *SERIES_KEY]
+    ahead = f"transform(sequence(1, {horizon}), step -> struct(date_add(origin, step), double(NULL), double(NULL)))"
     days = (
-        training.withColumn("ahead", F.explode(F.expr(f"sequence(0, IF(date = origin, {horizon}, 0))")))
-        .withColumns({"date": F.date_add("date", "ahead"), "revenue": F.expr("IF(ahead = 0, revenue, NULL)")})
+        training.select(*keys, F.inline(F.concat("history", F.expr(ahead).cast(training.schema["history"].dataType))))
         .withColumns(calendar_features(F.col("date")))
         .select(*keys, "date", "revenue", as_vector(CALENDAR_COLUMNS).alias("calendar"))
     )
@@ -60,28 +60,28 @@ def rolled_totals(training: DataFrame, horizon: int, scope: Sequence[str] = ())
     return spread(days, *keys).groupBy(*keys).applyInPandas(_roll_forward, schema)
 
 
-def blend_with_trees(channel_series: DataFrame, horizon: int = DEFAULT_HORIZON, trials: int = TRIALS) -> DataFrame:
+def blend_with_trees(channel_histories: DataFrame, horizon: int = DEFAULT_HORIZON, trials: int = TRIALS) -> DataFrame:
     """One revenue range per channel that weighs the trees against the statistical forecast.
 
     Both forecast the last ``trials`` windows from the days before each, and get weights inverse to
-    their errors there; equal weights without such history. The range keeps the statistical spread
-    around the weighted median and widens as the two disagree.
+    their mean squared errors there (Bates and Granger, 1969); equal weights without such history. The
+    range keeps the statistical spread around the weighted median and widens as the two disagree.
     """
     trial = F.col("trial")
-    replicas = channel_series.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(trials))))
-    training = hold_out(replicas, trial * horizon, horizon, ["trial"])
-    statistical = forecast(fit_models(training, ["trial"], carry=["actual"]), [horizon])
+    replicas = channel_histories.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(trials))))
+    training = hold_out(replicas, trial * horizon, horizon)
+    statistical = forecast(fit_models(training), [horizon])
     channels = (
         statistical.join(rolled_totals(training, horizon, ["trial"]), ["trial", *SERIES_KEY])
         .groupBy("channel", HORIZON)
         .agg(
             *(F.min_by(name, trial).alias(name) for name in (*REVENUE_RANGE, "boosted_total")),
-            F.avg(F.when(trial > 0, F.abs(F.expr("revenue_p50 - actual")))).alias("statistical_error"),
-            F.avg(F.when(trial > 0, F.abs(F.expr("boosted_total - actual")))).alias("boosted_error"),
+            F.avg(F.when(trial > 0, F.expr("revenue_p50 - actual") ** 2)).alias("statistical_mse"),
+            F.avg(F.when(trial > 0, F.expr("boosted_total - actual") ** 2)).alias("boosted_mse"),
         )
     )
     low, median, high, boosted = map(F.col, (*REVENUE_RANGE, "boosted_total"))
-    weight = F.coalesce(F.try_divide("statistical_error", F.expr("statistical_error + boosted_error")), F.lit(0.5))
+    weight = F.coalesce(F.try_divide("statistical_mse", F.expr("statistical_mse + boosted_mse")), F.lit(0.5))
     centre = weight * boosted + (1 - weight) * median
     disagreement = Z_90 * F.sqrt(weight * (1 - weight)) * (boosted - median)
     blended = (
@@ -96,6 +96,6 @@ def blend_with_trees(channel_series: DataFrame, horizon: int = DEFAULT_HORIZON,
         median.alias("statistical_p50"),
         F.round(boosted, REVENUE_PLACES).alias("boosted_total"),
         weight.alias("boosted_weight"),
-        "statistical_error",
-        "boosted_error",
+        F.sqrt("statistical_mse").alias("statistical_rmse"),
+        F.sqrt("boosted_mse").alias("boosted_rmse"),
     )

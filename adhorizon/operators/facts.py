@@ -52,7 +52,11 @@ def merge_rows(rows: DataFrame, scope: Sequence[str] = (), extra: Sequence[Colum
     """
     present = set(rows.columns)
     merged = [F.expr(f"{rule} AS {name}") for name, rule in MERGE_RULES.items() if name in present]
-    return rows.groupBy(*scope, *FACT_KEY).agg(*merged, *extra)
+    if "numeric_id" not in present:
+        return rows.groupBy(*scope, *FACT_KEY).agg(*merged, *extra)
+    # A number is cheaper to hash and to shuffle than its text.
+    campaign_id = clean_label(F.col("numeric_id").cast("string")).alias("campaign_id")
+    return rows.groupBy(*scope, "date", "channel", "numeric_id").agg(campaign_id, *merged, *extra).drop("numeric_id")
 
 
 def fingerprint(rows: DataFrame) -> str:

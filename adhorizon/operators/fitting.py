@@ -1,7 +1,7 @@
 """Fitting a trend, weekday and residual model to every series.
 
-One aggregation turns each series into one row that holds its statistics and its days. The passes
-that depend on each other (trend, weekday medians, residuals) then run on that row, without a shuffle.
+The passes depend on each other: the line, then the weekday medians, then the residuals. They all run on
+the one row that holds a series' history, so fitting needs no shuffle, no sort and no Python.
 """
 
 from collections.abc import Sequence
@@ -33,36 +33,47 @@ MODEL_PARAMETERS = (
 )
 
 
-def fit_trends(series: DataFrame, scope: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
-    """One row per series: its statistics, least-squares line, historical ROAS range and ``days``.
+def _sum_over(array: str, term: str) -> str:
+    return f"aggregate({array}, 0D, (total, day) -> total + {term})"
 
-    ``carry`` names columns that are constant within a series and should be kept.
-    """
-    roas = F.when(F.col("spend") > 0, F.col("revenue") / F.col("spend"))
-    day = F.struct("t", "date", F.weekday("date").alias("weekday"), "revenue")
-    trends = (
-        series.withColumns({"roas": roas, "day": day})
-        .groupBy(*scope, *SERIES_KEY)
-        .agg(
-            F.count("*").alias("n_obs"),
-            F.max("date").alias("last_date"),
-            F.avg("revenue").alias("revenue_mean"),
-            F.coalesce(F.stddev_samp("revenue"), F.lit(0.0)).alias("revenue_std"),
-            F.avg("spend").alias("spend_mean"),
-            F.coalesce(F.regr_slope("revenue", "t"), F.lit(0.0)).alias("trend_slope"),
-            F.count("roas").alias("n_spend_days"),
-            F.percentile("roas", [percent / 100 for percent in PERCENTS]).alias("roas_percentiles"),
-            F.sort_array(F.collect_list("day")).alias("days"),
-            *(F.first(name).alias(name) for name in carry),
-        )
+
+def fit_trends(histories: DataFrame) -> DataFrame:
+    """Add each series' statistics, its least-squares line of revenue on ``t``, and its indexed ``days``."""
+    described = evaluate_once(
+        histories,
+        n_obs=F.expr("bigint(size(history))"),
+        revenue_mean=F.expr(f"{_sum_over('history', 'day.revenue')} / size(history)"),
+        days=F.expr("transform(history, (day, t) -> struct(t, day.date, weekday(day.date) AS weekday, day.revenue))"),
+    )
+    covariation = _sum_over("days", "(day.t - (n_obs - 1) / 2) * (day.revenue - revenue_mean)")
+    variation = _sum_over("days", "pow(day.revenue - revenue_mean, 2)")
+    slope = F.expr(f"IF(n_obs > 1, {covariation} / ((pow(n_obs, 3) - n_obs) / 12), 0D)")
+    return evaluate_once(described, trend_slope=slope).selectExpr(
+        "*",
+        "revenue_mean - trend_slope * (n_obs - 1) / 2 AS intercept",
+        f"IF(n_obs > 1, sqrt({variation} / (n_obs - 1)), 0D) AS revenue_std",
+        f"{_sum_over('history', 'day.spend')} / n_obs AS spend_mean",
+        "element_at(history, -1).date AS last_date",
+    )
+
+
+def with_roas_range(histories: DataFrame) -> DataFrame:
+    """Add ``n_spend_days`` and the exact, interpolated percentiles of ROAS over those days."""
+
+    def percentile(percent: int) -> str:
+        rank = f"{percent / 100}D * (size(daily_roas) - 1)"
+        below, above = (f"get(daily_roas, int({nearest}({rank})))" for nearest in ("floor", "ceil"))
+        return f"coalesce({below} + ({above} - {below}) * ({rank} % 1), 0D)"
+
+    daily_roas = "sort_array(transform(filter(history, day -> day.spend > 0), day -> day.revenue / day.spend))"
+    return histories.selectExpr("*", f"{daily_roas} AS daily_roas").selectExpr(
+        "* EXCEPT (daily_roas)",
+        "bigint(size(daily_roas)) AS n_spend_days",
+        *(
+            f"IF(size(daily_roas) >= {MIN_ROAS_DAYS}, {percentile(percent)}, {factor}D * {percentile(50)}) AS {name}"
+            for name, percent, factor in zip(HISTORICAL_ROAS_RANGE, PERCENTS, SHORT_ROAS_FACTORS, strict=True)
+        ),
     )
-    percentiles, enough_days = F.col("roas_percentiles"), F.col("n_spend_days") >= MIN_ROAS_DAYS
-    median = F.coalesce(percentiles[PERCENTS.index(50)], F.lit(0.0))
-    roas_range = {
-        name: F.when(enough_days, percentiles[index]).otherwise(median * SHORT_ROAS_FACTORS[index])
-        for index, name in enumerate(HISTORICAL_ROAS_RANGE)
-    }
-    return trends.withColumns({"intercept": F.expr("revenue_mean - trend_slope * (n_obs - 1) / 2"), **roas_range})
 
 
 def with_trend_label(fits: DataFrame) -> DataFrame:
@@ -90,22 +101,25 @@ def _in_pool(day: Column) -> Column:
     return day["t"] >= F.col("n_obs") - POOL_SIZE
 
 
-def fit_models(series: DataFrame, scope: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
-    """One row per series with everything that a forecast needs, and no history."""
+def fit_models(histories: DataFrame) -> DataFrame:
+    """Replace each series' ``history`` by all that a forecast needs."""
     pool = F.transform(F.filter("days", _in_pool), lambda day: _components(day)["residual"])
-    fits = _with_seasonality(fit_trends(series, scope, carry))
-    return fits.withColumn("residual_pool", pool).select(*scope, *SERIES_KEY, *MODEL_PARAMETERS, *carry)
+    fits = _with_seasonality(fit_trends(histories)).withColumn("residual_pool", pool)
+    return with_roas_range(fits).select(*histories.drop("history").columns, *MODEL_PARAMETERS)
 
 
-def with_names(models: DataFrame, history: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def with_names(models: DataFrame, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Give each campaign's model its earliest name and type, and each roll-up its markers.
 
-    ``history`` holds facts or, which spares their merge, cleaned rows.
+    ``rows`` are facts or, which spares their merge, cleaned rows. Date and ``row_id`` are packed into one
+    number, so that the pass over all rows is a hash aggregation and not a sort.
     """
+    order = F.expr("CAST(unix_date(date) AS decimal(7)) * 100000000000000000000BD + row_id")
     earliest = (
-        history.withColumns({"level": F.lit("campaign"), "series_id": F.col("campaign_id")})
-        .groupBy(*scope, *SERIES_KEY)
-        .agg(F.min(F.struct("date", "row_id", "campaign_name", "campaign_type")).alias("earliest"))
+        rows.groupBy(*scope, "campaign_id", "channel", "campaign_name", "campaign_type")
+        .agg(F.min(order).alias("order"))
+        .groupBy(*scope, F.col("campaign_id").alias("series_id"), "channel", F.lit("campaign").alias("level"))
+        .agg(F.min(F.struct("order", "campaign_name", "campaign_type")).alias("earliest"))
     )
     rollup_type = F.when(F.col("level") == "channel", ALL_TYPES).otherwise(F.col("series_id"))
     return models.join(earliest, [*scope, *SERIES_KEY], "left").select(

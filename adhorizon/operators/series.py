@@ -1,14 +1,14 @@
 """Facts as daily time series at three levels: channel, campaign type and campaign.
 
-A series has at most one row per calendar day however many raw rows stand behind it. From here on,
-windows and arrays per series are therefore bounded, and no series is hot.
+A series has at most one entry per calendar day however many raw rows stand behind it. It therefore
+fits into one row, as its ``history``, and no series is hot.
 
 ``scope`` names further key columns, such as ``advertiser_id``, that keep portfolios apart.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adhorizon.schema import ALL, LEVELS, SERIES_KEY
@@ -22,27 +22,44 @@ def with_series_keys(facts: DataFrame, levels: Sequence[str] = LEVELS) -> DataFr
     return facts.selectExpr("*", f"stack({len(levels)}, {memberships}) AS (level, series_id)")
 
 
-def series_totals(facts: DataFrame, scope: Sequence[str] = (), levels: Sequence[str] = LEVELS) -> DataFrame:
+def sum_per_day(members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Sum the revenue and spend of rows that have series keys, per series and date."""
+    sums = (F.sum(name).alias(name) for name in ("revenue", "spend"))
+    return members.groupBy(*scope, *SERIES_KEY, "date").agg(*sums)
+
+
+def series_totals(facts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Revenue and spend per series and date. Days without a fact get no row.
 
-    A campaign's facts already are its series. Only the two roll-ups are aggregated, and they shrink
-    to a few rows per day before their shuffle. The channel level alone also accepts unmerged rows.
+    A campaign's facts already are its series. Only the two roll-ups are aggregated, and they shrink to
+    a few rows per day before their shuffle. Both branches read the same shuffle of the facts.
+    """
+    members = with_series_keys(facts).select(*scope, *SERIES_KEY, "date", "revenue", "spend")
+    return sum_per_day(members.where("level != 'campaign'"), scope).union(members.where("level = 'campaign'"))
+
+
+def as_histories(totals: DataFrame, scope: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
+    """One row per series, whose ``history`` lists date, revenue, spend and any ``extra`` columns by date.
+
+    The shuffle comes first: on a cluster a task holds about one day per series, so nothing would combine.
+    The most varied key leads, because Spark sorts by a prefix of the first one.
     """
-    keys = [*scope, *SERIES_KEY, "date"]
-    members = with_series_keys(facts, levels).select(*keys, "revenue", "spend")
-    if set(levels) == {"campaign"}:
-        return members
-    rollups = members.where("level != 'campaign'").groupBy(*keys)
-    rollups = rollups.agg(F.sum("revenue").alias("revenue"), F.sum("spend").alias("spend"))
-    return rollups.union(members.where("level = 'campaign'")) if "campaign" in levels else rollups
+    keys = [*scope, "series_id", "channel"]
+    days = totals.repartition(*keys).withColumn("day", F.struct("date", "revenue", "spend", *extra))
+    return days.groupBy(*keys, "level").agg(F.sort_array(F.collect_list("day")).alias("history"))
+
+
+def series_histories(facts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The history of every series in ``facts``."""
+    return as_histories(series_totals(facts, scope), scope)
 
 
-def with_index(totals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add ``t``, which numbers a series' rows from 0 in date order."""
-    in_order = Window.partitionBy(*scope, *SERIES_KEY).orderBy("date")
-    return totals.withColumn("t", F.row_number().over(in_order) - 1)
+def channel_histories(rows: DataFrame) -> DataFrame:
+    """The histories of the channels alone. They can be summed from cleaned rows, which spares the merge."""
+    return as_histories(sum_per_day(with_series_keys(rows, ["channel"])))
 
 
-def daily_series(facts: DataFrame, scope: Sequence[str] = (), levels: Sequence[str] = LEVELS) -> DataFrame:
-    """The indexed series of ``facts``, partitioned by series so that fitting needs no further shuffle."""
-    return with_index(series_totals(facts, scope, levels), scope)
+def series_days(histories: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One row per series and date, with ``t`` numbering a series' rows from 0."""
+    days = histories.select("*", F.posexplode_outer("history").alias("t", "day"))
+    return days.select(*scope, *SERIES_KEY, "day.date", "t", "day.revenue", "day.spend")

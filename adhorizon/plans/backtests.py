@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from adhorizon.operators import backtests
-from adhorizon.plans.inputs import read_rows, read_series
+from adhorizon.plans.inputs import read_histories, read_rows
 from adhorizon.sources.store import open_store
 
 log = logging.getLogger(__name__)
@@ -26,7 +26,7 @@ ORIGINS = month_ends(datetime.date(2026, 9, 30), 12)
 
 def holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' point forecast against its own held-out last month, beside a plain average."""
-    return backtests.holdout_errors(read_series(spark, data_dir))
+    return backtests.holdout_errors(read_histories(spark, data_dir))
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str, origins: Sequence[datetime.date] = ORIGINS) -> DataFrame:
@@ -41,7 +41,7 @@ def interval_calibration(spark: SparkSession, data_dir: str, store_dir: str | No
     are stored as ``calibration_summary`` and logged.
     """
     with open_store(spark, store_dir, "calibration").change() as change:
-        outcomes = change.replace("calibration", backtests.holdout_coverage(read_series(spark, data_dir)))
+        outcomes = change.replace("calibration", backtests.holdout_coverage(read_histories(spark, data_dir)))
         summary = change.replace("calibration_summary", backtests.coverage_by_level(outcomes))
     for row in sorted(summary.collect()):
         log.info("%s, %s: %.0f%% inside, loss %.2f", row.level, row.channel, 100 * row.share_inside, row.mean_pinball_loss)
@@ -50,4 +50,4 @@ def interval_calibration(spark: SparkSession, data_dir: str, store_dir: str | No
 
 def calibration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per level and channel, how often held-out revenue fell below, inside and above the forecast range."""
-    return backtests.coverage_by_level(backtests.holdout_coverage(read_series(spark, data_dir)))
+    return backtests.coverage_by_level(backtests.holdout_coverage(read_histories(spark, data_dir)))

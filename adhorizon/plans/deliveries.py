@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adhorizon.functions.seasonality import point_total
 from adhorizon.operators.facts import MERGE_RULES, fingerprint
 from adhorizon.operators.fitting import fit_models, with_names
-from adhorizon.operators.series import series_totals, with_index, with_series_keys
+from adhorizon.operators.series import as_histories, series_totals, with_series_keys
 from adhorizon.plans.ingest import FACTS, last_merged_facts, merge_into_facts
 from adhorizon.plans.inputs import DELIVERY_START, read_rows, received_before
 from adhorizon.plans.models import MODELS, named_models, store_models
@@ -26,9 +26,9 @@ def touched_series(snapshot: Snapshot) -> DataFrame:
 def _refit_touched(change: Change) -> None:
     touched = materialise(touched_series(change), "touched-series")
     facts = change.read(FACTS)
-    history = with_index(series_totals(facts).join(touched, list(SERIES_KEY), "left_semi"))
+    histories = as_histories(series_totals(facts).join(touched, list(SERIES_KEY), "left_semi"))
     untouched = change.read(MODELS).join(touched, list(SERIES_KEY), "left_anti")
-    store_models(change, untouched.unionByName(with_names(fit_models(history), facts)))
+    store_models(change, untouched.unionByName(with_names(fit_models(histories), facts)))
 
 
 def apply_delivery(store: Store, rows: DataFrame) -> Snapshot:

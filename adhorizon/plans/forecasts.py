@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from adhorizon.operators import forecasting, narrative, portfolio
 from adhorizon.operators.fitting import fit_models
-from adhorizon.plans.inputs import read_series
+from adhorizon.operators.series import channel_histories
+from adhorizon.plans.inputs import read_histories, read_rows
 from adhorizon.plans.models import read_models
 from adhorizon.schema import (
     DEFAULT_HORIZON,
@@ -18,11 +19,11 @@ from adhorizon.schema import (
 
 
 def _unnamed_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fit_models(read_series(spark, data_dir))
+    return fit_models(read_histories(spark, data_dir))
 
 
 def _blended(spark: SparkSession, data_dir: str) -> DataFrame:
-    return portfolio.blend(forecasting.forecast(fit_models(read_series(spark, data_dir, ["channel"]))))
+    return portfolio.blend(forecasting.forecast(fit_models(channel_histories(read_rows(spark, data_dir)))))
 
 
 def point_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

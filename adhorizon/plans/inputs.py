@@ -1,14 +1,12 @@
 """The first steps that most jobs share."""
 
 import datetime
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adhorizon.operators.facts import clean_rows, merge_rows
-from adhorizon.operators.series import daily_series
-from adhorizon.schema import LEVELS
+from adhorizon.operators.series import series_histories
 from adhorizon.sources.platforms import check_exports, raw_rows, read_exports
 
 # Jobs that replay an update treat the rows received from this day on as the new delivery.
@@ -36,7 +34,6 @@ def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_rows(read_rows(spark, data_dir))
 
 
-def read_series(spark: SparkSession, data_dir: str, levels: Sequence[str] = LEVELS) -> DataFrame:
-    """The indexed daily series. Channels alone are summed straight from the rows, sparing the merge."""
-    rows = read_rows(spark, data_dir)
-    return daily_series(rows if set(levels) == {"channel"} else merge_rows(rows), levels=levels)
+def read_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of every channel, campaign type and campaign."""
+    return series_histories(read_facts(spark, data_dir))

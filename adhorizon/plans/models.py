@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adhorizon.operators import fitting
 from adhorizon.operators.facts import merge_rows
-from adhorizon.operators.series import daily_series
-from adhorizon.plans.inputs import read_rows, read_series
+from adhorizon.operators.series import series_days, series_histories
+from adhorizon.plans.inputs import read_histories, read_rows
 from adhorizon.schema import HISTORICAL_ROAS_RANGE, SEED, SERIES_KEY
 from adhorizon.sources.store import Change, Store, open_store
 
@@ -22,7 +22,7 @@ def utc_now() -> str:
 
 def named_models(facts: DataFrame, scope: Sequence[str] = (), rows: DataFrame | None = None) -> DataFrame:
     """The model of every series in ``facts``. Names come from the cleaned ``rows``, if they are at hand."""
-    models = fitting.fit_models(daily_series(facts, scope), scope)
+    models = fitting.fit_models(series_histories(facts, scope))
     return fitting.with_names(models, facts if rows is None else rows, scope)
 
 
@@ -52,12 +52,12 @@ def series_models(spark: SparkSession, data_dir: str, model_dir: str | None = No
 
 
 def _read_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fitting.fit_trends(read_series(spark, data_dir))
+    return fitting.fit_trends(read_histories(spark, data_dir))
 
 
 def series_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue and spend of every channel, campaign type and campaign, numbered in date order."""
-    return read_series(spark, data_dir).select(*SERIES_KEY, "date", "t", "revenue", "spend")
+    return series_days(read_histories(spark, data_dir))
 
 
 def series_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,8 @@ def fit_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def historical_roas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' past range of daily ROAS, over its days with spend."""
-    return _read_trends(spark, data_dir).select(*SERIES_KEY, "n_spend_days", *HISTORICAL_ROAS_RANGE)
+    ranges = fitting.with_roas_range(read_histories(spark, data_dir))
+    return ranges.select(*SERIES_KEY, "n_spend_days", *HISTORICAL_ROAS_RANGE)
 
 
 def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The files that people and other tools read: predictions as CSV, a JSON report and a Markdown summary."""
 
 import json
+import uuid
 from collections.abc import Sequence
 from itertools import groupby
 from typing import Any
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from adhorizon.schema import FORECAST_VALUES
 from adhorizon.sources import files
 
-PREDICTIONS_FOLDER = "predictions"
+PREDICTIONS_POINTER = "predictions.txt"
 REPORT_FILE = "forecast_report.json"
 SUMMARY_FILE = "forecast_summary.md"
 
@@ -39,15 +40,25 @@ _HEADINGS = {
 
 
 def write_predictions(predictions: DataFrame, output_dir: str, scope: Sequence[str] = ()) -> None:
-    """Replace ``output_dir/predictions`` by CSV files with a header, in one subfolder per ``scope``."""
-    writer = predictions.write.mode("overwrite").option("partitionOverwriteMode", "static").options(**_CSV_OPTIONS)
-    writer.partitionBy(*scope).csv(f"{output_dir}/{PREDICTIONS_FOLDER}")
+    """Replace the predictions in ``output_dir`` by CSV files with a header, in one subfolder per ``scope``.
+
+    The files go to a new folder, and ``predictions.txt`` names it once they are complete. So no row is
+    ever added to earlier output, and a run that stops leaves the earlier output in force.
+    """
+    folder = f"runs/{uuid.uuid4().hex}"
+    predictions.write.options(**_CSV_OPTIONS).partitionBy(*scope).csv(f"{output_dir}/{folder}")
+    files.write_text(predictions.sparkSession, f"{output_dir}/{PREDICTIONS_POINTER}", folder + "\n")
+
+
+def predictions_folder(spark: SparkSession, output_dir: str) -> str:
+    """The folder that holds the current predictions."""
+    return f"{output_dir}/{files.read_text(spark, f'{output_dir}/{PREDICTIONS_POINTER}').strip()}"
 
 
 def read_predictions(spark: SparkSession, output_dir: str, schema: StructType) -> DataFrame:
-    """The predictions written to ``output_dir``."""
+    """The current predictions in ``output_dir``."""
     reader = spark.read.schema(schema).options(multiLine=True, mode="FAILFAST", **_CSV_OPTIONS)
-    return reader.csv(f"{output_dir}/{PREDICTIONS_FOLDER}")
+    return reader.csv(predictions_folder(spark, output_dir))
 
 
 def write_report(entries: DataFrame, output_dir: str, header: dict[str, Any], assumptions: Sequence[str]) -> None:

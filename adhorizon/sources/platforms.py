@@ -12,6 +12,9 @@ from adhorizon.runtime import concurrently
 from adhorizon.schema import BING_ADS, GOOGLE_ADS, MEASURES, META_ADS, REQUIRED_ROLES
 from adhorizon.sources import files
 
+# What a feed adds to every row: its position in the feed and the time of its arrival.
+FEED_COLUMNS = ("row_id", "received_at")
+
 
 @dataclass(frozen=True, eq=False)
 class Platform:
@@ -22,7 +25,7 @@ class Platform:
     columns: dict[str, str]
     roles: dict[str, str]
     spend_in_micros: bool = False
-    assumed_type: str | None = None
+    assumed_type: str = ""
 
     @property
     def schema(self) -> str:
@@ -164,8 +167,8 @@ def check_exports(spark: SparkSession, data_dir: str) -> None:
 
     def missing_from(platform: Platform) -> list[str]:
         present = {name.lower() for name in spark.read.parquet(platform.path(data_dir)).columns}
-        required = {role: platform.roles[role] for role in REQUIRED_ROLES}
-        return [f"{platform.table}.{name} ({role})" for role, name in required.items() if name not in present]
+        required = {platform.roles[role]: role for role in REQUIRED_ROLES} | dict.fromkeys(FEED_COLUMNS, "feed")
+        return [f"{platform.table}.{name} ({role})" for name, role in required.items() if name not in present]
 
     checks = [partial(missing_from, platform) for platform in find_platforms(spark, data_dir)]
     missing = [column for columns in concurrently(spark, *checks) for column in columns]
@@ -179,26 +182,20 @@ def by_role(platform: Platform, export: DataFrame, *extra: str) -> DataFrame:
     A measure is a signed double that is null where it is missing and NaN where it is unreadable.
     """
     roles = platform.roles
-    text_measures = [roles[role] for role in MEASURES if platform.columns[roles[role]] == "string"]
-    described = export.withColumns(
-        {
-            "channel": F.lit(platform.channel),
-            "assumed_type": F.lit(platform.assumed_type).cast("string"),
-            "is_micros": F.lit(platform.spend_in_micros),
-            **{name: parse_decimal(F.col(name)) for name in text_measures},
-        }
-    )
-    return described.selectExpr(
-        "channel",
-        "row_id",
-        "received_at",
+    texts = [roles[role] for role in MEASURES if platform.columns[roles[role]] == "string"]
+    if texts:
+        export = export.withColumns({name: parse_decimal(F.col(name)) for name in texts})
+    return export.selectExpr(
+        f"'{platform.channel}' AS channel",
+        *FEED_COLUMNS,
         f"{roles['date']} AS raw_date",
-        f"CAST({roles['campaign_id']} AS string) AS campaign_id",
+        f"{roles['campaign_id']} AS numeric_id",
+        f"string({roles['campaign_id']}) AS campaign_id",
         f"{roles['campaign_name']} AS campaign_name",
-        f"CAST({roles.get('campaign_type', 'NULL')} AS string) AS raw_type",
-        *(f"CAST({roles[role]} AS double) AS {role}" for role in MEASURES),
-        "assumed_type",
-        "is_micros",
+        f"string({roles.get('campaign_type', 'NULL')}) AS raw_type",
+        *(f"double({roles[role]}) AS {role}" for role in MEASURES),
+        f"nullif('{platform.assumed_type}', '') AS assumed_type",
+        f"{platform.spend_in_micros} AS is_micros",
         *extra,
     )
 

@@ -50,9 +50,9 @@ class Snapshot:
 class Change(Snapshot):
     """A commit in the making. It reads its own writes, and each write returns the rows as stored."""
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table."""
-        return self._add_part(table, rows, kept={})
+    def replace(self, table: str, rows: DataFrame, **options: Any) -> DataFrame:
+        """Make ``rows`` the whole table. ``options`` go to the Parquet writer."""
+        return self._add_part(table, rows, kept={}, **options)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table."""
@@ -74,9 +74,9 @@ class Change(Snapshot):
         """Leave ``table`` out of this commit unless it is written again."""
         self.tables.pop(table, None)
 
-    def _add_part(self, table: str, rows: DataFrame, kept: dict[str, str]) -> DataFrame:
+    def _add_part(self, table: str, rows: DataFrame, kept: dict[str, str], **options: Any) -> DataFrame:
         folder = self._new_folder(table)
-        rows.write.parquet(f"{self.path}/{folder}")
+        rows.write.options(**options).parquet(f"{self.path}/{folder}")
         return self._record(table, rows, kept, {folder: folder})
 
     def _record(self, table: str, rows: DataFrame, kept: dict, written: dict) -> DataFrame:

@@ -8,7 +8,7 @@ from adhorizon.functions.seasonality import point_total
 from adhorizon.operators.campaigns import CAMPAIGN_KEY, merge_flights, spending_days
 from adhorizon.operators.facts import clean_rows, merge_rows
 from adhorizon.operators.fitting import fit_models, with_trend_label
-from adhorizon.operators.series import with_index
+from adhorizon.operators.series import as_histories, sum_per_day, with_series_keys
 from adhorizon.schema import DEFAULT_HORIZON, FACT_KEY
 from adhorizon.sources.store import Change, open_store
 from adhorizon.streaming.batches import catch_up, current, is_fragmented, publish
@@ -23,10 +23,9 @@ def _update_forecasts(change: Change, rows: DataFrame) -> None:
     if is_fragmented(change, HISTORY):
         change.replace(HISTORY, merge_rows(change.read(HISTORY)))
     touched = change.append(HISTORY, merge_rows(rows)).select(*CAMPAIGN_KEY).distinct()
-    # A campaign has at most one row per day and part, so its history can meet in one task.
-    history = change.read(HISTORY).join(touched, list(CAMPAIGN_KEY), "left_semi").repartition(*CAMPAIGN_KEY)
-    series = merge_rows(history).withColumn("level", F.lit("campaign")).withColumnRenamed("campaign_id", "series_id")
-    forecasts = with_trend_label(fit_models(with_index(series))).select(
+    days = change.read(HISTORY).join(touched, list(CAMPAIGN_KEY), "left_semi")
+    histories = as_histories(sum_per_day(with_series_keys(days, ["campaign"])))
+    forecasts = with_trend_label(fit_models(histories)).select(
         "channel",
         F.col("series_id").alias("campaign_id"),
         "n_obs",

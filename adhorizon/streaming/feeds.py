@@ -21,11 +21,13 @@ def _as_folder(store: Store, name: str, path: str, schema: str) -> str:
     spark = store.spark
     if files.is_folder(spark, path):
         return path
-    pieces = f"{store.path}/feeds/{name}"
-    if not files.exists(spark, f"{pieces}/_SUCCESS"):
+    pieces = Store(spark, f"{store.path}/feeds/{name}")
+    if not pieces.version():
         rows = spark.read.schema(schema).parquet(path)
-        rows.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(rows.count() / BACKLOG_BATCHES)).parquet(pieces)
-    return pieces
+        with pieces.change() as change:
+            change.replace(name, rows, maxRecordsPerFile=math.ceil(rows.count() / BACKLOG_BATCHES))
+    (folder,) = pieces.snapshot().parts(name).values()
+    return f"{pieces.path}/{folder}"
 
 
 def open_feed(store: Store, name: str, path: str, schema: str) -> DataFrame:

@@ -12,7 +12,7 @@ from adhorizon.functions.values import clean_measure, is_day, is_negative
 from adhorizon.operators.backtests import known_on
 from adhorizon.operators.facts import clean_rows, merge_rows
 from adhorizon.operators.fitting import fit_models
-from adhorizon.operators.series import daily_series, with_series_keys
+from adhorizon.operators.series import series_histories, with_series_keys
 from adhorizon.plans.inputs import read_rows
 from adhorizon.schema import DEFAULT_HORIZON, MEASURES, SERIES_KEY
 from adhorizon.sources.store import Change, Store, open_store
@@ -93,7 +93,7 @@ def stream_sliding_roas(spark: SparkSession, data_dir: str, store_dir: str | Non
 
 def freeze_plan(rows: DataFrame, plan_date: datetime.date, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """The planned revenue and spend of every series running on ``plan_date``, from the rows known then."""
-    models = fit_models(daily_series(merge_rows(rows.where(known_on() <= plan_date))))
+    models = fit_models(series_histories(merge_rows(rows.where(known_on() <= plan_date))))
     return models.where(F.col("last_date") == plan_date).select(
         *SERIES_KEY, point_total(horizon).alias("planned_revenue"), (F.col("spend_mean") * horizon).alias("planned_spend")
     )

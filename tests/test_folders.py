@@ -10,6 +10,7 @@ import pytest
 from adhorizon.errors import NoDataError
 from adhorizon.plans import folders, incremental
 from adhorizon.schema import CHANNELS
+from adhorizon.sources.outputs import predictions_folder
 from adhorizon.sources.store import Store
 from adhorizon.sources.uploads import read_uploads
 from tests.support.builders import HEADER, csv_text, upload, uploads_table
@@ -156,7 +157,7 @@ def test_each_advertiser_gets_its_own_predictions(spark, data_dir, archive, tmp_
     for (advertiser,), own in per_advertiser.items():
         channels = [row for row in own if row["campaign_type"] == "ALL_TYPES" and row["channel"] != "ALL"]
         assert_blend(by_key[advertiser, "ALL", "ALL_TYPES", "ALL_CAMPAIGNS"], channels)
-        (file,) = Path(output_dir, "predictions", f"advertiser_id={advertiser}").glob("*.csv")
+        (file,) = Path(predictions_folder(spark, output_dir), f"advertiser_id={advertiser}").glob("*.csv")
         header, *lines = csv.reader(file.read_text().splitlines())
         assert header == list(own[0])[1:] and len(lines) == len(own)
 

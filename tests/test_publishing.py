@@ -30,9 +30,13 @@ def at_level(outlook, level):
     return sorted((row for row in outlook if row["level"] == level), key=lambda row: row["series_key"])
 
 
+def current_folder(output_dir: Path) -> Path:
+    return output_dir / (output_dir / "predictions.txt").read_text().strip()
+
+
 def csv_rows(output_dir) -> list[dict]:
     rows = []
-    for path in Path(output_dir, "predictions").rglob("*.csv"):
+    for path in current_folder(output_dir).rglob("*.csv"):
         with path.open(newline="") as file:
             rows += csv.DictReader(file)
     return rows
@@ -147,5 +151,5 @@ def test_one_command_serves_many_advertisers(spark, tmp_path):
         (tmp_path / "data" / advertiser).mkdir(parents=True)
         (tmp_path / "data" / advertiser / "bing.csv").write_text(text)
     assert cli.main(["run-folders", *(str(tmp_path / name) for name in ("data", "model", "output"))]) == 0
-    assert [path.name for path in (tmp_path / "output" / "predictions").glob("adv*")] == ["advertiser_id=tea"]
+    assert [path.name for path in current_folder(tmp_path / "output").glob("adv*")] == ["advertiser_id=tea"]
     assert len(csv_rows(tmp_path / "output")) == 4
