@@ -40,7 +40,7 @@ def exact_number(text: Column) -> Column:
     digits = F.regexp_replace(mantissa, r"^[0.]+|\.", "")
     exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?\d+)", 1).try_cast("decimal(30, 0)"), F.lit(0))
     magnitude = exponent + F.length(digits) - F.length(F.regexp_extract(mantissa, r"\.(\d*)", 1))
-    spelling = F.concat(F.regexp_extract(text, "^ *(-?)", 1), F.rtrim(digits, F.lit("0")), F.lit("e"), magnitude)
+    spelling = F.concat(F.regexp_extract(text, "^ *(-?)", 1), F.btrim(digits, F.lit("0")), F.lit("e"), magnitude)
     return F.when(digits == "", "0").otherwise(spelling)
 
 

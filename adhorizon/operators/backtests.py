@@ -77,9 +77,10 @@ def holdout_coverage(histories: DataFrame, horizon: int = DEFAULT_HORIZON) -> Da
 
 def coverage_by_level(outcomes: DataFrame) -> DataFrame:
     """Per level and channel, the shares of outcomes below, inside and above the range, and the mean loss."""
+    sides = ("below", "inside", "above")
     return outcomes.groupBy("level", "channel").agg(
         F.count("*").alias("n_series"),
-        *(F.avg((F.col("outcome") == side).cast("int")).alias(f"share_{side}") for side in ("below", "inside", "above")),
+        *(F.avg((F.col("outcome") == side).cast("int")).alias(f"share_{side}") for side in sides),
         F.avg("pinball_loss").alias("mean_pinball_loss"),
     )
 

@@ -75,7 +75,8 @@ def with_record_numbers(records: DataFrame) -> DataFrame:
     """Add ``number``, from 0 through the file. Only one count per block of the file meets in one task."""
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = records.groupBy("block").agg(F.count("*").alias("size"), F.min("index").alias("first"))
-    offsets = blocks.select("block", (F.coalesce(F.sum("size").over(before), F.lit(0)) - F.col("first")).alias("offset"))
+    offset = F.coalesce(F.sum("size").over(before), F.lit(0)) - F.col("first")
+    offsets = blocks.select("block", offset.alias("offset"))
     return records.join(offsets, "block").withColumn("number", F.col("offset") + F.col("index"))
 
 

@@ -23,9 +23,8 @@ def report_entries(forecasts: DataFrame, horizon: int) -> DataFrame:
 
 def _lines(section: str, texts: list[Column]) -> Column:
     channel = F.col("channel") if section == "channel" else F.lit(None).cast("string")
-    return F.transform(
-        F.array(*texts), lambda text: F.struct(F.lit(section).alias("section"), channel.alias("channel"), text.alias("line"))
-    )
+    place = [F.lit(section).alias("section"), channel.alias("channel")]
+    return F.array(*(F.struct(*place, text.alias("line")) for text in texts))
 
 
 def summary_lines(forecasts: DataFrame, horizon: int) -> DataFrame:

@@ -29,7 +29,9 @@ def holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.holdout_errors(read_histories(spark, data_dir))
 
 
-def rolling_origin_backtest(spark: SparkSession, data_dir: str, origins: Sequence[datetime.date] = ORIGINS) -> DataFrame:
+def rolling_origin_backtest(
+    spark: SparkSession, data_dir: str, origins: Sequence[datetime.date] = ORIGINS
+) -> DataFrame:
     """Forecasts replayed from the rows known at each origin, scored by horizon, level and channel."""
     return backtests.score_replays(backtests.replay_origins(read_rows(spark, data_dir), origins))
 
@@ -44,7 +46,7 @@ def interval_calibration(spark: SparkSession, data_dir: str, store_dir: str | No
         outcomes = change.replace("calibration", backtests.holdout_coverage(read_histories(spark, data_dir)))
         summary = change.replace("calibration_summary", backtests.coverage_by_level(outcomes))
     for row in sorted(summary.collect()):
-        log.info("%s, %s: %.0f%% inside, loss %.2f", row.level, row.channel, 100 * row.share_inside, row.mean_pinball_loss)
+        log.info("%(channel)s, %(level)s: %(share_inside).2f inside, mean loss %(mean_pinball_loss).2f", row.asDict())
     return outcomes
 
 

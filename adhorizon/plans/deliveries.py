@@ -20,7 +20,8 @@ from adhorizon.sources.store import Change, Snapshot, Store, open_store
 def touched_series(snapshot: Snapshot) -> DataFrame:
     """The series that the facts of the last merge belong to, or belonged to before it retyped them."""
     types = F.explode(F.array_distinct(F.array_compact(F.array("campaign_type", "old_campaign_type"))))
-    return with_series_keys(last_merged_facts(snapshot).withColumn("campaign_type", types)).select(*SERIES_KEY).distinct()
+    facts = last_merged_facts(snapshot).withColumn("campaign_type", types)
+    return with_series_keys(facts).select(*SERIES_KEY).distinct()
 
 
 def _refit_touched(change: Change) -> None:
@@ -55,7 +56,8 @@ def _action(old_value: str) -> Column:
 
 def fact_changes(commit: Snapshot) -> DataFrame:
     """The facts that a delivery inserted or updated, beside their earlier spend and revenue."""
-    return last_merged_facts(commit).select(*FACT_COLUMNS, _action("old_spend"), "n_new_rows", "old_spend", "old_revenue")
+    facts = last_merged_facts(commit)
+    return facts.select(*FACT_COLUMNS, _action("old_spend"), "n_new_rows", "old_spend", "old_revenue")
 
 
 def model_changes(store: Store, commit: Snapshot, horizon: int = DEFAULT_HORIZON) -> DataFrame:
@@ -63,7 +65,8 @@ def model_changes(store: Store, commit: Snapshot, horizon: int = DEFAULT_HORIZON
     values = {"n_obs": F.col("n_obs"), "last_date": F.col("last_date"), "point_total": point_total(horizon)}
 
     def outlook(snapshot: Snapshot, prefix: str) -> DataFrame:
-        return snapshot.read(MODELS).select(*SERIES_KEY, *(value.alias(prefix + name) for name, value in values.items()))
+        columns = [value.alias(prefix + name) for name, value in values.items()]
+        return snapshot.read(MODELS).select(*SERIES_KEY, *columns)
 
     return (
         outlook(commit, "")
@@ -86,7 +89,9 @@ def upsert_late_rows(spark: SparkSession, data_dir: str, delivery_start: datetim
     return fact_changes(apply_delivery(store, delivery))
 
 
-def refit_changed_series(spark: SparkSession, data_dir: str, delivery_start: datetime.date = DELIVERY_START) -> DataFrame:
+def refit_changed_series(
+    spark: SparkSession, data_dir: str, delivery_start: datetime.date = DELIVERY_START
+) -> DataFrame:
     """Store the models of the rows received before ``delivery_start``, and show how the rest moves them."""
     earlier, delivery = _split_by_arrival(read_rows(spark, data_dir), delivery_start)
     store = open_store(spark, None, "models")

@@ -42,7 +42,7 @@ def merge_across_files(facts: DataFrame) -> DataFrame:
 
 def _store_notices(change: Change, notices: DataFrame) -> None:
     for severity, count in change.replace(NOTICES, notices).groupBy("severity").count().collect():
-        log.warning("%d %s messages for advertisers are in the table '%s' of %s.", count, severity, NOTICES, change.path)
+        log.warning("%d %s messages are in the table '%s' of %s.", count, severity, NOTICES, change.path)
 
 
 def load_folders(change: Change, uploads: DataFrame, rules: Rules = ROLE_RULES) -> DataFrame:

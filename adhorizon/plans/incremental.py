@@ -27,7 +27,8 @@ def _unlisted(files: DataFrame, manifest: DataFrame) -> DataFrame | None:
     (since,) = files.join(manifest, "file_id", "left_anti").agg(F.min("uploaded_at").cast("string")).first()
     if since is None:
         return None
-    return files.where(F.col("uploaded_at") >= F.lit(since).cast("timestamp_ntz")).join(manifest, "file_id", "left_anti")
+    recent = files.where(F.col("uploaded_at") >= F.lit(since).cast("timestamp_ntz"))
+    return recent.join(manifest, "file_id", "left_anti")
 
 
 def ingest_new_uploads(store: Store, uploads: DataFrame) -> None:
@@ -67,7 +68,8 @@ def ingest_new_uploads(store: Store, uploads: DataFrame) -> None:
 def stored_facts(snapshot: Snapshot, manifest: DataFrame) -> DataFrame:
     """The facts of the given manifest rows. A reused file gets those stored for its content, under its own label."""
     facts = snapshot.read(UPLOAD_FACTS).withColumnRenamed("file_id", "loaded_file_id").drop(*CONTENT_KEY, "channel")
-    files = manifest.select("advertiser_id", "file_id", "loaded_file_id", channel_of(F.col("file_name")).alias("channel"))
+    channel = channel_of(F.col("file_name")).alias("channel")
+    files = manifest.select("advertiser_id", "file_id", "loaded_file_id", channel)
     return files.join(facts, "loaded_file_id").select("advertiser_id", "file_id", *FACT_COLUMNS)
 
 

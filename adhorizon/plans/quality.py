@@ -1,6 +1,6 @@
 """Data quality reports on the platform exports and their facts."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from adhorizon.operators import quality
 from adhorizon.operators.sketches import profile_table
 from adhorizon.plans.inputs import read_facts, read_rows
-from adhorizon.sources.platforms import by_role, raw_rows, read_exports
+from adhorizon.runtime import materialise
+from adhorizon.sources.platforms import Platform, by_role, raw_rows, read_exports
 from adhorizon.sources.store import open_store
 
 QUARANTINE = "quarantine"
+DIRTY_COLUMNS = ("channel", "row_id", "raw_date", "problems", "dropped")
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,22 +37,24 @@ def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile(raw_rows(read_exports(spark, data_dir)))
 
 
+def _judge(platform: Platform, export: DataFrame) -> DataFrame:
+    raw = by_role(platform, export.withColumn("original", F.struct("*")), "original")
+    original = F.when(F.col("dropped"), F.col("original")).alias(platform.table)
+    return quality.rows_with_problems(raw, platform.own_measures).select(*DIRTY_COLUMNS, original)
+
+
 def dirty_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The raw rows that cleaning drops or repairs, with the reasons.
 
     The dropped ones are stored as ``quarantine``, their original columns in a struct named after their table.
     """
-    judged = [
-        quality.rows_with_problems(
-            by_role(platform, export.withColumn(platform.table, F.struct("*")), platform.table), platform.own_measures
-        )
-        for platform, export in read_exports(spark, data_dir).items()
-    ]
-    dirty = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), judged)
-    originals = [name for name, kind in dirty.dtypes if kind.startswith("struct")]
+    exports = read_exports(spark, data_dir)
+    judged = (_judge(platform, export) for platform, export in exports.items())
+    dirty = materialise(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), judged), "dirty-rows")
+    originals = [platform.table for platform in exports]
     with open_store(spark, store_dir, "quarantine").change() as change:
         change.replace(QUARANTINE, dirty.where("dropped").select("channel", "row_id", "problems", *originals))
-    return dirty.select("channel", "row_id", "raw_date", "problems", "dropped")
+    return dirty.select(*DIRTY_COLUMNS)
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:

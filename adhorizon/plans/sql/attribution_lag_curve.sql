@@ -9,6 +9,8 @@ WITH lags AS (
 SELECT
     *,
     coalesce(
-        sum(revenue) OVER (PARTITION BY channel ORDER BY lag_days) / nullif(sum(revenue) OVER (PARTITION BY channel), 0), 0
+        sum(revenue) OVER (PARTITION BY channel ORDER BY lag_days)
+        / nullif(sum(revenue) OVER (PARTITION BY channel), 0),
+        0
     ) AS cumulative_share
 FROM lags

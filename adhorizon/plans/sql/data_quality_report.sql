@@ -9,7 +9,8 @@ SELECT
     count(DISTINCT campaign_name) FILTER (daily_budget = 0) AS zero_budget_campaigns,
     count(*) FILTER (revenue > 0 AND spend = 0) AS revenue_without_spend_rows,
     list_filter(
-        ['Bing Ads', 'Google Ads', 'Meta Ads'], lambda name: NOT list_contains(coalesce(list(DISTINCT channel), []), name)
+        ['Bing Ads', 'Google Ads', 'Meta Ads'],
+        lambda name: NOT list_contains(coalesce(list(DISTINCT channel), []), name)
     ) AS missing_channels,
     (sign(zero_budget_campaigns) + sign(revenue_without_spend_rows) + 3 - channel_count)::INT AS n_warnings
 FROM facts

@@ -3,8 +3,9 @@ WITH bing_numbers AS (
     SELECT
         * EXCLUDE (spend, revenue, daily_budget),
         CASE
-            WHEN NOT regexp_full_match(COLUMNS('^(spend|revenue|daily_budget)$'), ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
-                THEN 'NaN'::DOUBLE
+            WHEN NOT regexp_full_match(
+                COLUMNS('^(spend|revenue|daily_budget)$'), ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'
+            ) THEN 'NaN'::DOUBLE
             ELSE TRY_CAST(COLUMNS('^(spend|revenue|daily_budget)$') AS DOUBLE)
         END AS "\1"
     FROM bing_stats

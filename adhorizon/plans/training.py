@@ -74,7 +74,9 @@ def train(rows: DataFrame, store: Store, sources: dict[str, str]) -> DataFrame:
     return summary
 
 
-def train_bundle(spark: SparkSession, data_dir: str, model_dir: str | None = None, rules: Rules = ROLE_RULES) -> DataFrame:
+def train_bundle(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, rules: Rules = ROLE_RULES
+) -> DataFrame:
     """Check the exports in ``data_dir``, train on them and store the bundle in ``model_dir``.
 
     ``data_dir`` holds either the platforms' bulk exports or CSV files named after their platforms.

@@ -27,7 +27,11 @@ _CSV_OPTIONS = {
 }
 
 # Each section of the report and its key in the JSON document.
-_REPORT_LISTS = {"channel": "channel_forecasts", "campaign_type": "campaign_type_forecasts", "top_campaign": "top_campaigns"}
+_REPORT_LISTS = {
+    "channel": "channel_forecasts",
+    "campaign_type": "campaign_type_forecasts",
+    "top_campaign": "top_campaigns",
+}
 _ENTRY_FIELDS = ("entry_key", *FORECAST_VALUES, "summary")
 _ENTRY_TYPE = f"struct<entry_key string, {', '.join(f'{name} double' for name in FORECAST_VALUES)}, summary string>"
 

@@ -54,7 +54,8 @@ def _update_flights(change: Change, rows: DataFrame) -> None:
     flights = spending_days(rows)
     if FLIGHTS in change.tables:
         touched = rows.select(*CAMPAIGN_KEY).distinct()
-        flights = flights.unionByName(current(change, FLIGHTS, CAMPAIGN_KEY).join(touched, list(CAMPAIGN_KEY), "left_semi"))
+        earlier = current(change, FLIGHTS, CAMPAIGN_KEY).join(touched, list(CAMPAIGN_KEY), "left_semi")
+        flights = flights.unionByName(earlier)
     publish(change, FLIGHTS, CAMPAIGN_KEY, merge_flights(flights))
 
 

@@ -95,7 +95,9 @@ def freeze_plan(rows: DataFrame, plan_date: datetime.date, horizon: int = DEFAUL
     """The planned revenue and spend of every series running on ``plan_date``, from the rows known then."""
     models = fit_models(series_histories(merge_rows(rows.where(known_on() <= plan_date))))
     return models.where(F.col("last_date") == plan_date).select(
-        *SERIES_KEY, point_total(horizon).alias("planned_revenue"), (F.col("spend_mean") * horizon).alias("planned_spend")
+        *SERIES_KEY,
+        point_total(horizon).alias("planned_revenue"),
+        (F.col("spend_mean") * horizon).alias("planned_spend"),
     )
 
 

@@ -32,7 +32,11 @@ def _advance_feeds(change: Change, files: DataFrame) -> DataFrame:
         return rows.groupBy(*FEED_KEY).agg(*counts, F.max("current").alias("current"))
 
     loadable = F.col("loadable")
-    verdicts = {"n_files": F.lit(1), "n_rejected": (~loadable).cast("int"), "current": F.when(loadable, F.struct(*UPLOAD_ORDER))}
+    verdicts = {
+        "n_files": F.lit(1),
+        "n_rejected": (~loadable).cast("int"),
+        "current": F.when(loadable, F.struct(*UPLOAD_ORDER)),
+    }
     feeds = tally(files.withColumns(verdicts))
     if FEEDS not in change.tables:
         return feeds
@@ -46,7 +50,8 @@ def _ingest_batch(change: Change, inspected: DataFrame) -> None:
     with cached(inspected) as files:
         feeds = publish(change, FEEDS, FEED_KEY, _advance_feeds(change, files))
         newest = files.join(_current_files(feeds), "file_id", "left_semi")
-        rejected = files.where("NOT loadable").select(*FEED_KEY, *UPLOAD_ORDER, "file_name", own_issues().alias("reasons"))
+        reasons = own_issues().alias("reasons")
+        rejected = files.where("NOT loadable").select(*FEED_KEY, *UPLOAD_ORDER, "file_name", reasons)
         concurrently(
             change.spark,
             lambda: change.append(FEED_FACTS, normalise(newest, FEED_KEY)),

@@ -14,7 +14,7 @@ from adhorizon.sources.uploads import UPLOADS_SCHEMA, archive_path
 MONDAY = datetime.date(2024, 1, 1)
 HEADER = "day,campaign_id,campaign_name,campaign_type,spend,revenue,clicks,impressions,conversions,budget"
 
-_ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {"bigint": "int64", "string": "string", "double": "float64", "timestamp_ntz": "timestamp[us]"}
 
 
 def day(offset: int, start: datetime.date = MONDAY) -> datetime.date:
@@ -77,15 +77,17 @@ def deliver(path: str, table: pa.Table) -> None:
     pq.write_table(table, Path(path, f"delivery-{len(list(Path(path).iterdir())):03d}.parquet"))
 
 
-def csv_text(days: Iterable[int] = range(6), header: str = HEADER, revenue: float = 50, extra: Sequence[str] = ()) -> str:
+def csv_text(
+    days: Iterable[int] = range(6), header: str = HEADER, revenue: float = 50, extra: Sequence[str] = ()
+) -> str:
     """A sound export of one campaign, followed by any ``extra`` lines."""
     lines = [f"{day(offset)},7,Spring sale,SEARCH,{10 + offset},{revenue + offset},5,100,2,20" for offset in days]
     return "\n".join([header, *lines, *extra]) + "\n"
 
 
 def upload(file_id: int, text: str | None, name: str = "google.csv", advertiser: int = 1, at=None) -> dict:
-    uploaded_at = at or morning(MONDAY) + datetime.timedelta(minutes=file_id)
-    return {"file_id": file_id, "advertiser_id": advertiser, "file_name": name, "uploaded_at": uploaded_at, "csv_text": text}
+    at = at or morning(MONDAY) + datetime.timedelta(minutes=file_id)
+    return {"file_id": file_id, "advertiser_id": advertiser, "file_name": name, "uploaded_at": at, "csv_text": text}
 
 
 def uploads_table(uploads: list[dict]) -> pa.Table:

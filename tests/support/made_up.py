@@ -45,10 +45,11 @@ def _platform(chance: random.Random, first_id: int) -> list[dict]:
         rows += _campaign(chance, first_id + number, n_days, ended, campaign_type=types[number % len(types)])
     rows += _campaign(chance, first_id + 20, 12, spend=0.0) + _campaign(chance, first_id + 21, 45, revenue=0.0)
     rows += [report(text, revenue=-5.0 * (index % 3 - 1)) for index, text in enumerate(BAD_DATES)]
-    rows += [report("2026-3-7", received_at=morning(LAST_DAY)), report(LAST_DAY, received_at=morning(day(-2, LAST_DAY)))]
+    rows.append(report("2026-3-7", received_at=morning(LAST_DAY)))
+    rows.append(report(LAST_DAY, received_at=morning(day(-2, LAST_DAY))))
     rows += [report(day(-index, LAST_DAY), campaign_id=None) for index in range(3)]
     rows += [report(LAST_DAY, campaign_id=500 + index, campaign_name=name) for index, name in enumerate(ODD_NAMES)]
-    rows += [report(day(-index, LAST_DAY), campaign_id=600, campaign_type=label) for index, label in enumerate(ODD_TYPES)]
+    rows += [report(day(-n, LAST_DAY), campaign_id=600, campaign_type=label) for n, label in enumerate(ODD_TYPES)]
     for index, name in enumerate(["Old", "Old", "New", "Old", f"Chain {first_id}"]):
         rows.append(report(day(3 * index - 60, LAST_DAY), campaign_id=first_id + 30, campaign_name=name))
     for measure in ("spend", "revenue", "clicks", "impressions", "conversions", "daily_budget"):
@@ -61,7 +62,9 @@ def exports() -> dict[str, list[dict]]:
     unreadable = [report(day(-5, LAST_DAY), revenue=value) for value in (math.nan, math.inf, -math.inf)]
     hot = [report(day(-(n % 20), LAST_DAY), campaign_id=900, revenue=float(n % 7)) for n in range(1500)]
     resent = [report(LAST_DAY, campaign_id=2**62 + 1, row_id=5)] * 2 + [report(LAST_DAY, campaign_id=2**62 + 2)]
-    texts = [report(day(-n, LAST_DAY), spend=text, revenue=text, daily_budget=text) for n, text in enumerate(MONEY_TEXTS)]
+    texts = [
+        report(day(-n, LAST_DAY), spend=text, revenue=text, daily_budget=text) for n, text in enumerate(MONEY_TEXTS)
+    ]
     # The only Social fact of this channel, until a late row with a smaller id gives it another type.
     retyped = [
         report(day(-100, LAST_DAY), campaign_id=950, campaign_type="SOCIAL", row_id=2),
@@ -77,11 +80,11 @@ def exports() -> dict[str, list[dict]]:
 def _long_report(chance: random.Random, n_days: int, header: str, scale: int = 1) -> str:
     lines = [header]
     for offset in range(n_days):
-        for campaign in (11, 12):
+        for campaign, label, budget in ((11, "Odd", 50), (12, "video", 0)):
             spend = chance.randrange(2000, 9000)
             name = f'"Tea, 27"" pots|{campaign}"'
             figures = f"{spend * scale / 100},{spend * chance.randrange(2, 6) / 100},{spend // 90},{spend},{spend % 7}"
-            lines.append(f"{day(offset)},{campaign},{name},{['video', 'Odd'][campaign % 2]},{figures},{campaign % 2 * 50}")
+            lines.append(f"{day(offset)},{campaign},{name},{label},{figures},{budget}")
     return "\n".join(lines)
 
 
@@ -94,17 +97,19 @@ def odd_texts() -> list[str | None]:
     sound = csv_text()
     quoted = "\r\n".join(",".join(f'"{field}"' for field in line.split(",")) for line in sound.splitlines())
     indexed = "\n".join(f"{number or ''},{line}" for number, line in enumerate(sound.splitlines()))
+    oddly_quoted = ('"open', '27" wide', '"a"b', '""""')
+    rivals = "Day,Bid,Name,Type,TotalSpend,All conversions,Clicks,Impressions,Conversions (all),Spend share"
     return [
         *(None, "", "\n\r\n", "\ufeff", HEADER, ",Unnamed: 1\n1,2", sound.replace(",", ";"), '"open,header\n1,2'),
         *("\ufeff" + quoted, "\n\n" + sound.replace("\n", "\n\n"), indexed, "Unnamed: 0" + indexed),
         *(csv_text(extra=[line]) for line in ("Total,,,,60,300", "2024-01-09,7,Cut", "1,2,3,4,5,6,7,8,9,10,11", " ")),
-        *(csv_text(extra=[f"2024-01-09,7,{name},SEARCH,1,1,1,1,1,1"]) for name in ('"open', '27" wide', '"a"b', '""""')),
+        *(csv_text(extra=[f"2024-01-09,7,{name},SEARCH,1,1,1,1,1,1"]) for name in oddly_quoted),
         csv_text(range(12), extra=["Total,,,,60,300", "2024-1-3,7,Second name,VIDEO,-1,1e2,NA,\"null\",#N/A,20.0"]),
         csv_text(extra=["2024-01-09,NaN,None,n/a,--,1,1,1,1,1"]),
         csv_text(extra=["2024-01-09,<NA>,\"\",, 2.5 ,1e999,1,1,1,1"]),
         csv_text(range(4)),
         csv_text(header=HEADER.replace("impressions", "views")),
-        csv_text(header="Day,Bid,Name,Type,TotalSpend,All conversions,Clicks,Impressions,Conversions (all),Spend share"),
+        csv_text(header=rivals),
         csv_text(header="Day,Number,Label,Kind,Cost,Value,Clicks,Impressions,Cost,Cost"),
         _with_column("Account ID", ["50", "50.00", "5e1", "+050", "0", "-0.0", "0e5", ".5", "5E-1", "-50"]),
         _with_column("id", ["770400000867035919", "770400000867035918", "1" * 50, "1" * 49 + "2", "1e400", "1e401"]),
@@ -120,18 +125,21 @@ def uploads() -> list[dict]:
     chance = random.Random(11)
     names = ["google.csv", "BingReport.Csv", "FB_Ads.CSV", "ms_ads_q3WEEK-end.csv", "google_meta.csv", "plumbing.csv"]
     files = [(text, names[n % len(names)], 100 + n) for n, text in enumerate(odd_texts())]
-    files += [(csv_text(), name, 2) for name in ("notes.txt", "google.csv.bak", "x9_shop.v2.csv", ".csv", "..a_b", "été.")]
+    unrouted = ("notes.txt", "google.csv.bak", "x9_shop.v2.csv", ".csv", "..a_b", "été.")
+    files += [(csv_text(), name, 2) for name in unrouted]
     files += [(csv_text(), name, 3) for name in names[:3]]
     files += [(_long_report(chance, 70, HEADER, 10**6), "google.csv", 4), ("broken\"", "other.csv", 4)]
     files += [(_long_report(chance, 40, HEADER.upper()), "meta.csv", 4), (None, "instagram.txt", 4)]
-    files += [(_long_report(chance, 30, HEADER), "meta.csv", 5), (_long_report(chance, 9, HEADER.title()), "ms_ads_fb.csv", 5)]
+    files += [(_long_report(chance, 30, HEADER), "meta.csv", 5)]
+    files += [(_long_report(chance, 9, HEADER.title()), "ms_ads_fb.csv", 5)]
     rows = [upload(number, *file) for number, file in enumerate(files)]
     versions = [csv_text(), csv_text(range(2, 9), revenue=51), csv_text([0, 1, 2, 4, 6, 9]), csv_text(range(30, 36))]
     versions += [None, csv_text(range(3)), csv_text(header=HEADER.replace("spend", "Cost")), csv_text(revenue=50.0005)]
     for number in range(60):
         at = morning(day(-chance.randrange(14, 19), LAST_DAY)) + datetime.timedelta(minutes=40 * chance.randrange(4))
         file_id = chance.randrange(1, 4) * 2**20 + 1000 + number
-        rows.append(upload(file_id, chance.choice(versions), chance.choice(["google.csv", "Copy of google.csv"]), 6, at))
+        text, name = chance.choice(versions), chance.choice(["google.csv", "Copy of google.csv"])
+        rows.append(upload(file_id, text, name, 6, at))
     return rows
 
 

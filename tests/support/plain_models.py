@@ -65,6 +65,12 @@ class Series:
         return [row["revenue"] for row in self.rows if origin < row["date"] <= day(horizon, origin)]
 
 
+def memberships(row: dict) -> list[tuple]:
+    """The keys of the three series that a fact or cleaned row belongs to."""
+    ids = {"channel": "ALL", "campaign_type": row["campaign_type"], "campaign": row["campaign_id"]}
+    return [(level, row["channel"], series_id) for level, series_id in ids.items()]
+
+
 def all_series(series_days: list[dict], scope: tuple[str, ...] = ()) -> dict[tuple, Series]:
     groups = grouped(sorted(series_days, key=lambda row: row["date"]), *scope, *SERIES_KEY)
     return {key: Series(rows) for key, rows in groups.items()}
@@ -80,7 +86,8 @@ def assert_forecast(row: dict, series: Series, horizon: int) -> None:
         bounds = [(value, value) for value in (max(total - margin, 0), total, total + margin)]
     spend = series.spend_mean * horizon or math.inf
     for revenue, roas, (low, high) in zip(REVENUE_RANGE, ROAS_RANGE, bounds, strict=True):
-        assert low - 0.0051 <= row[revenue] <= high + 0.0051 and row[revenue] == round(row[revenue], 2), row
+        assert low - 0.0051 <= row[revenue] <= high + 0.0051, row
+        assert row[revenue] == round(row[revenue], 2), row
         if roas in row:
             assert abs(row[roas] - row[revenue] / spend) <= 0.00051 + 0.0051 / spend, row
     assert 0 <= row["revenue_p10"] <= row["revenue_p50"] <= row["revenue_p90"]

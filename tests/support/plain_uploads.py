@@ -198,7 +198,8 @@ class Archive:
         for file in self.chosen.values():
             found = [("missing_role", role) for role in file.missing_roles]
             folder = [self.chosen.get((file.advertiser, source)) for source in ("google", "bing", "meta")]
-            twins = [other for other in folder if other and other.readable and sorted(other.headers) == sorted(file.headers)]
+            readable = [other for other in folder if other and other.readable]
+            twins = [other for other in readable if sorted(other.headers) == sorted(file.headers)]
             if not file.readable:
                 found = [("unreadable", file.name)]
             elif twins[0] is not file:

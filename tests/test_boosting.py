@@ -87,7 +87,8 @@ def test_cross_validation_halves_the_baseline_error_whatever_the_partitioning(sp
     baselines = baseline_errors([row["revenue"] for row in channel_days])
     assert close([row["baseline_mae"] for row in rows], baselines)
     cv_mae = statistics.fmean(row["mae"] for row in rows)
-    assert all(close(row.pop("cv_mae"), cv_mae) for row in rows) and 0 < cv_mae <= statistics.fmean(baselines) / 2
+    assert all(close(row.pop("cv_mae"), cv_mae) for row in rows)
+    assert 0 < cv_mae <= statistics.fmean(baselines) / 2
     assert_same(cross_validate(with_indicators(channel_features(read_facts(spark, data_dir).repartition(5)))), rows)
 
 
@@ -98,24 +99,29 @@ def test_the_stored_model_scores_every_channel_day(spark, data_dir, channel_days
     assert close([row["residual"] for row in rows], list(residual))
     assert np.abs(residual).mean() <= np.abs(revenue - revenue.mean()).mean() / 4
     stored = Store(spark, str(tmp_path)).snapshot()
-    assert len(stored.notes["predictors"]) == 49 and stored.read(boosting.TREES).count() == 200
+    assert len(stored.notes["predictors"]) == 49
+    assert stored.read(boosting.TREES).count() == 200
 
 
 def test_a_short_history_gets_the_small_model_and_a_warning_about_constants(spark, tmp_path, caplog):
     data_dir = write_exports(tmp_path / "data", meta=[report(day(n), revenue=10.0 * n) for n in range(19)])
     assert boosting.boosted_revenue_model(spark, data_dir, str(tmp_path / "model")).count() == 19
     trees = records(Store(spark, str(tmp_path / "model")).read(boosting.TREES))
-    assert [len(tree["leaf"]) for tree in trees] == [4] * 10 and "never vary: budget_util, ch_bing_ads" in caplog.text
+    assert [len(tree["leaf"]) for tree in trees] == [4] * 10
+    assert "never vary: budget_util, ch_bing_ads" in caplog.text
     assert boosting.boosted_cv_mae(spark, data_dir).isEmpty()
 
 
 def test_importances_sum_to_one_and_expose_the_same_day_predictors(spark, data_dir, sql):
     rows = records(boosting.boosted_feature_importance(spark, data_dir).orderBy("rank"))
     spread = keyed(sql.rows("zero_variance_features"), "feature")
-    assert {row["feature"] for row in rows} == set(spread) and [row["rank"] for row in rows] == list(range(1, 50))
-    assert rows == sorted(rows, key=lambda row: (-row["importance"], row["feature"])) and rows[-1]["importance"] >= 0
+    assert {row["feature"] for row in rows} == set(spread)
+    assert [row["rank"] for row in rows] == list(range(1, 50))
+    assert rows == sorted(rows, key=lambda row: (-row["importance"], row["feature"]))
+    assert rows[-1]["importance"] >= 0
     assert close(sum(row["importance"] for row in rows), 1)
-    assert sum(row["same_day"] for row in rows) == 26 and rows[0]["same_day"]
+    assert sum(row["same_day"] for row in rows) == 26
+    assert rows[0]["same_day"]
     assert not any(row["importance"] for row in rows if spread[row["feature"]]["is_constant"])
 
 
@@ -127,7 +133,8 @@ def test_each_advertiser_is_cross_validated_on_its_own_matrix(spark, data_dir):
         revenue = [sum(fact["revenue"] for fact in own) for _, own in sorted(grouped(facts, "date", "channel").items())]
         row, baselines = rows[advertiser], baseline_errors(revenue)
         assert (row["n_rows"], row["n_folds"]) == (len(revenue), len(baselines))
-        assert close(row["baseline_mae"], statistics.fmean(baselines or [0])) and (baselines or row["cv_mae"] == 0)
+        assert close(row["baseline_mae"], statistics.fmean(baselines or [0]))
+        assert baselines or row["cv_mae"] == 0
     assert statistics.fmean(row["cv_mae"] < row["baseline_mae"] for row in rows.values() if row["n_folds"]) >= 0.7
 
 
@@ -135,7 +142,8 @@ def test_the_campaign_model_beats_the_mean_on_the_held_out_month(spark, data_dir
     rows = keyed(boosting.boosted_campaign_model(spark, data_dir), *FACT_KEY)
     days = grouped((f | {"late": f["date"] > boosting.LAST_TRAINING_DAY} for f in sql.rows("campaign_daily")), "late")
     held_out, mean = keyed(days[True,], *FACT_KEY), statistics.fmean(fact["revenue"] for fact in days[False,])
-    assert set(rows) == set(held_out) and all(row["predicted_revenue"] >= 0 for row in rows.values())
+    assert set(rows) == set(held_out)
+    assert all(row["predicted_revenue"] >= 0 for row in rows.values())
     assert all(close(row["previous_revenue"], held_out[key]["revenue_lag1"]) for key, row in rows.items())
     error = sum(abs(row["revenue"] - row["predicted_revenue"]) for row in rows.values())
     assert error < sum(abs(fact["revenue"] - mean) for fact in held_out.values())
@@ -156,10 +164,13 @@ def test_a_campaign_estimate_ignores_its_own_day_and_later_ones(spark, data_dir)
 
 def test_the_blend_leans_on_the_method_that_did_better_in_the_past(spark):
     shapes = {"step": [100] * 150 + [900] * 150, "line": range(100, 1600, 5), "new": [100, 120]}
+    shapes["spike"] = [100] * 809 + [3000] + [100] * 90
     series = series_frame(spark, **{name: (revenue, 10) for name, revenue in shapes.items()})
     rows = keyed(blend_with_trees(series.withColumn("channel", F.col("series_id"))), "channel")
-    assert rows["step"]["boosted_weight"] > 0.9 and rows["step"]["revenue_p50"] == pytest.approx(30 * 900, rel=0.02)
-    assert rows["line"]["boosted_weight"] < 0.1 and rows["new"]["boosted_weight"] == 0.5
+    assert rows["step"]["boosted_weight"] > 0.9
+    assert rows["step"]["revenue_p50"] == pytest.approx(30 * 900, rel=0.02)
+    assert rows["spike"]["boosted_weight"] < 0.1
+    assert rows["new"]["boosted_weight"] == 0.5
     assert rows["line"]["revenue_p50"] == pytest.approx(sum(range(1600, 1750, 5)), rel=0.01)
 
 
@@ -168,4 +179,5 @@ def test_every_channel_gets_one_ordered_range_between_the_two_methods(spark, dat
     assert set(rows) == {row["channel"] for row in channel_days}
     for row in rows.values():
         low, high = sorted([row["statistical_p50"], row["boosted_total"]])
-        assert 0 <= row["revenue_p10"] < row["revenue_p50"] < row["revenue_p90"] and low <= row["revenue_p50"] <= high
+        assert 0 <= row["revenue_p10"] < row["revenue_p50"] < row["revenue_p90"]
+        assert low <= row["revenue_p50"] <= high

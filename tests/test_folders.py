@@ -9,13 +9,13 @@ import pytest
 
 from adhorizon.errors import NoDataError
 from adhorizon.plans import folders, incremental
-from adhorizon.schema import CHANNELS
+from adhorizon.schema import CHANNELS, SERIES_KEY
 from adhorizon.sources.outputs import predictions_folder
 from adhorizon.sources.store import Store
 from adhorizon.sources.uploads import read_uploads
 from tests.support.builders import HEADER, csv_text, upload, uploads_table
 from tests.support.compare import assert_same, grouped, keyed, pick, records
-from tests.support.plain_models import all_series, assert_blend, assert_forecast
+from tests.support.plain_models import all_series, assert_blend, assert_forecast, memberships
 from tests.support.plain_uploads import archive_in
 
 
@@ -109,13 +109,15 @@ def test_incremental_ingest_manifest_and_stored_facts(spark, data_dir, archive,
     assert_same(incremental.incremental_ingest(spark, data_dir, str(tmp_path)), expected)
 
     store = Store(spark, str(tmp_path))
-    assert store.read(incremental.UPLOAD_FACTS).count() == sum(r["n_facts"] for r in expected if r["action"] == "loaded")
+    n_loaded_facts = sum(row["n_facts"] for row in expected if row["action"] == "loaded")
+    assert store.read(incremental.UPLOAD_FACTS).count() == n_loaded_facts
     served = incremental.stored_facts(store.snapshot(), store.read(incremental.MANIFEST)).drop("advertiser_id")
     assert_same(served, [pick(fact, *served.columns) for f in archive.files if f.source for fact in f.facts.values()])
 
     version = store.version()
     incremental.ingest_new_uploads(store, read_uploads(spark, data_dir))
-    assert store.version() == version and not store.unused_folders()
+    assert store.version() == version
+    assert not store.unused_folders()
 
 
 def test_a_stopped_ingest_run_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
@@ -130,11 +132,7 @@ def test_a_stopped_ingest_run_loses_and_doubles_nothing(spark, tmp_path, monkeyp
 
 
 def _series_days(facts):
-    members = [
-        fact | {"level": level, "series_id": series_id}
-        for fact in facts
-        for level, series_id in {"channel": "ALL", "campaign_type": fact["campaign_type"], "campaign": fact["campaign_id"]}.items()
-    ]
+    members = [fact | dict(zip(SERIES_KEY, key, strict=True)) for fact in facts for key in memberships(fact)]
     members.sort(key=lambda fact: fact["file_id"])
     for same_day in grouped(members, "advertiser_id", "level", "channel", "series_id", "date").values():
         yield same_day[0] | {name: sum(fact[name] for fact in same_day) for name in ("revenue", "spend")}
@@ -159,7 +157,8 @@ def test_each_advertiser_gets_its_own_predictions(spark, data_dir, archive, tmp_
         assert_blend(by_key[advertiser, "ALL", "ALL_TYPES", "ALL_CAMPAIGNS"], channels)
         (file,) = Path(predictions_folder(spark, output_dir), f"advertiser_id={advertiser}").glob("*.csv")
         header, *lines = csv.reader(file.read_text().splitlines())
-        assert header == list(own[0])[1:] and len(lines) == len(own)
+        assert header == list(own[0])[1:]
+        assert len(lines) == len(own)
 
     assert_same(folders.predict_folders(Store(spark, model_dir), output_dir), rows)
 

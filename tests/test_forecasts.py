@@ -105,9 +105,12 @@ def test_deciles_lie_near_the_true_ones(spark, data_dir, series):
     for key, fan in fans.items():
         percents, revenue = [row["percent"] for row in fan], [row["revenue"] for row in fan]
         low, high = series[key].quantiles(90, [[percent + shift for percent in percents] for shift in (-7, 7)])
-        assert percents == list(range(10, 100, 10)) and revenue == sorted(revenue)
-        assert all(low - 1e-6 <= revenue) and all(revenue <= high + 1e-6)
-        assert fan[0]["pool_size"] == len(series[key].pool()) and close(fan[0]["point_total"], series[key].total(90))
+        assert percents == list(range(10, 100, 10))
+        assert revenue == sorted(revenue)
+        assert all(low - 1e-6 <= revenue)
+        assert all(revenue <= high + 1e-6)
+        assert fan[0]["pool_size"] == len(series[key].pool())
+        assert close(fan[0]["point_total"], series[key].total(90))
 
 
 def test_forecast_with_history(spark, data_dir, ranges, stored):
@@ -169,12 +172,16 @@ def test_portfolio_views_follow_from_the_channel_forecasts(spark, data_dir, rang
         ]
         shares += own
         revenue, roas, *standings = summary["summary"].split(". ")
-        assert summary["channels"] == ", ".join(sorted(row["channel"] for row in channels)) and summary["channels"] in revenue
-        assert f"{horizon} days" in revenue and all(f"{summary[name]:,.0f}" in revenue for name in REVENUE_RANGE)
+        assert summary["channels"] == ", ".join(sorted(row["channel"] for row in channels))
+        assert summary["channels"] in revenue
+        assert f"{horizon} days" in revenue
+        assert all(f"{summary[name]:,.0f}" in revenue for name in REVENUE_RANGE)
         assert all(f"{summary[name]:.2f}" in roas for name in ROAS_RANGE)
         for place, row, sentence in zip(("top", "second"), own[:2], standings, strict=True):
-            assert summary[f"{place}_channel"] == row["channel"] and close(summary[f"{place}_share_pct"], row["share_pct"])
-            assert all(part in sentence for part in (row["channel"], f"{row['share_pct']:.0f}%", f"{row['revenue_p50']:,.0f}"))
+            assert summary[f"{place}_channel"] == row["channel"]
+            assert close(summary[f"{place}_share_pct"], row["share_pct"])
+            parts = (row["channel"], f"{row['share_pct']:.0f}%", f"{row['revenue_p50']:,.0f}")
+            assert all(part in sentence for part in parts)
     assert_same(forecasts.channel_contribution(spark, data_dir), shares)
 
 
@@ -188,7 +195,8 @@ def test_labels_follow_from_the_rows_own_values(labels, ranges, stored, sql):
         expected.append(
             pick(row, *SERIES_KEY, *REVENUE_RANGE, "roas_p50")
             | pick(model, "n_obs", "hist_roas_p50")
-            | {"trend": trends[key]["trend"], "confidence": "high" if width < 0.3 else "moderate" if width < 0.7 else "low"}
+            | {"trend": trends[key]["trend"]}
+            | {"confidence": "high" if width < 0.3 else "moderate" if width < 0.7 else "low"}
             | {"roas_change_pct": change, "roas_trajectory": direction or "insufficient_history"}
         )
     assert_same(labels.values(), expected)
@@ -201,12 +209,14 @@ def test_summaries_agree_with_their_rows(spark, data_dir, labels, stored):
         label, name = labels[level, channel, series_id], stored[level, channel, series_id]["campaign_name"]
         parts = {"channel": [channel], "campaign_type": [channel, series_id], "campaign": [channel, name, series_id]}
         shared = (*REVENUE_RANGE, "trend", "confidence", "roas_trajectory")
-        assert row["series_key"] == "|".join(parts[level]) and pick(row, *shared) == pick(label, *shared)
+        assert row["series_key"] == "|".join(parts[level])
+        assert pick(row, *shared) == pick(label, *shared)
         first, second, third = row["summary"].replace(row["series_key"], "KEY").split(". ")
         facts = [level.replace("_", " "), "KEY", row["trend"], f"{label['n_obs']} day", "30 days"]
         assert all(fact in first for fact in facts + [f"{row[name]:,.0f}" for name in REVENUE_RANGE])
         volatility = {"high": "low", "moderate": "meaningful", "low": "substantial"}[row["confidence"]]
-        assert f"{row['confidence']} confidence" in second and f"{volatility} volatility" in second
+        assert f"{row['confidence']} confidence" in second
+        assert f"{volatility} volatility" in second
         assert row["roas_trajectory"].replace("_", " ") in third
         assert row["roas_trajectory"] not in ("improving", "softening") or f"{label['roas_change_pct']:+.1f}%" in third
 
@@ -218,8 +228,10 @@ def test_trend_and_multipliers_are_refitted_until_they_settle(spark, data_dir, s
             line = line_through([row["revenue"] / week[row["date"].weekday()] for row in own.rows])
             before, week = week, own.multipliers(*line)
             converged = max(abs(old - new) for old, new in zip(before, week, strict=True)) <= 0.001
-            if converged or number == 10:
-                return {"rounds": number, "converged": converged, "intercept": line[0], "trend_slope": line[1], "seasonal_dow": week}
+            if converged:
+                break
+        fit = {"intercept": line[0], "trend_slope": line[1], "seasonal_dow": week}
+        return {"rounds": number, "converged": converged} | fit
 
     expected = [dict(zip(SERIES_KEY, key, strict=True)) | settle(own) for key, own in series.items()]
     assert_same(models.trend_season_refit(spark, data_dir), expected)

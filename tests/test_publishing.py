@@ -47,7 +47,8 @@ def test_training_stores_one_bundle_and_its_summary(spark, data_dir, sql, tmp_pa
     channels, (roas,) = sorted({fact["channel"] for fact in facts}), sql.rows("global_roas_percentiles")
     expected = (
         {"seed": 42, "n_rows_ingested": len(facts), "n_channels": len(channels), "channels_present": channels}
-        | {"n_campaign_types": len(grouped(facts, "campaign_type")), "n_campaigns": len(grouped(facts, "campaign_name"))}
+        | {"n_campaign_types": len(grouped(facts, "campaign_type"))}
+        | {"n_campaigns": len(grouped(facts, "campaign_name"))}
         | pick(sql.rows("data_quality_report")[0], "date_min", "date_max")
         | {"gbr_cv_mae": boosting.boosted_cv_mae(spark, data_dir).first().cv_mae}
         | pick(roas, "global_roas_p10", "global_roas_p50", "global_roas_p90")
@@ -55,11 +56,14 @@ def test_training_stores_one_bundle_and_its_summary(spark, data_dir, sql, tmp_pa
     )
     assert_same(training.train_bundle(spark, data_dir, str(tmp_path)), [expected])
     bundle = Store(spark, str(tmp_path)).snapshot()
-    assert bundle.version == 1 and {"trees", "feature_matrix", "campaign_daily"} < set(bundle.tables)
+    assert bundle.version == 1
+    assert {"trees", "feature_matrix", "campaign_daily"} < set(bundle.tables)
     assert_same(bundle.read(MODELS), sql.rows("series_models"))
     document = json.loads((tmp_path / "training_summary.json").read_text())
-    assert document["trained_at"] == bundle.notes["trained_at"] and len(document["sources"]) == 3
-    assert set(expected) < set(document) and document["date_max"] == str(expected["date_max"])
+    assert document["trained_at"] == bundle.notes["trained_at"]
+    assert len(document["sources"]) == 3
+    assert set(expected) < set(document)
+    assert document["date_max"] == str(expected["date_max"])
 
 
 def test_stopped_or_empty_training_leaves_nothing_to_load(spark, tmp_path, monkeypatch):
@@ -84,7 +88,9 @@ def test_predictions_survive_the_trip_through_csv(spark, data_dir, outlook, tmp_
     (total,) = (row for row in rows if row["channel"] == "ALL")
     assert_blend(total, at_level(outlook, "channel"))
     assert list(total.values())[:5] == ["ALL_CAMPAIGNS", "ALL_CAMPAIGNS", "ALL", "ALL_TYPES", 30]
-    series = [row | {"campaign_id": row["series_id"] if row["level"] == "campaign" else "ALL_CAMPAIGNS"} for row in outlook]
+    series = [
+        row | {"campaign_id": row["series_id"] if row["level"] == "campaign" else "ALL_CAMPAIGNS"} for row in outlook
+    ]
     assert_same(rows, [total, *(pick(row, *PREDICTION_HEADER) for row in series)])
     written = csv_rows(tmp_path)
     assert list(written[0]) == PREDICTION_HEADER
@@ -92,8 +98,9 @@ def test_predictions_survive_the_trip_through_csv(spark, data_dir, outlook, tmp_
 
 
 def test_the_report_is_read_back_from_its_document(spark, data_dir, outlook, tmp_path):
-    sections = grouped(records(publishing.forecast_report(spark, data_dir, str(tmp_path)).orderBy("position")), "section")
-    best = sorted(at_level(outlook, "campaign"), key=lambda row: (-row["revenue_p50"], row["series_id"], row["channel"]))
+    entries = publishing.forecast_report(spark, data_dir, str(tmp_path))
+    sections, campaigns = grouped(records(entries.orderBy("position")), "section"), at_level(outlook, "campaign")
+    best = sorted(campaigns, key=lambda row: (-row["revenue_p50"], row["series_id"], row["channel"]))
     listed = {level: at_level(outlook, level) for level in ("channel", "campaign_type")} | {"top_campaign": best[:10]}
     for section, rows in listed.items():
         expected = [
@@ -104,12 +111,16 @@ def test_the_report_is_read_back_from_its_document(spark, data_dir, outlook, tmp
         assert_same(sections[section,], expected)
     (blended,), caveats = sections["blended",], sections["assumption",]
     assert_blend(blended, listed["channel"])
-    assert blended["entry_key"] == "ALL" and f"{blended['revenue_p50']:,.0f}" in blended["summary"]
+    assert blended["entry_key"] == "ALL"
+    assert f"{blended['revenue_p50']:,.0f}" in blended["summary"]
     topics = ("total over the 30 days", "attribution", "past volatility", "independently", "recommendations")
     for row, topic in zip(caveats, topics, strict=True):
-        assert topic in row["summary"] and row["entry_key"] is None and row["revenue_p50"] is None
+        assert topic in row["summary"]
+        assert row["entry_key"] is None
+        assert row["revenue_p50"] is None
     document = json.loads((tmp_path / "forecast_report.json").read_text())
-    assert document["generated_at"] >= document["trained_at"] and (document["seed"], document["horizon_days"]) == (42, 30)
+    assert document["generated_at"] >= document["trained_at"]
+    assert (document["seed"], document["horizon_days"]) == (42, 30)
     assert document["channels"] == [row["channel"] for row in listed["channel"]]
 
 
@@ -118,11 +129,14 @@ def test_the_summary_document_has_its_lines_in_order(spark, data_dir, outlook, t
     channels = at_level(outlook, "channel")
     sections = ["title"] * 2 + ["overview"] + ["blended"] * 2 + ["channel"] * 4 * len(channels) + ["assumptions"] * 5
     assert [(row["line_no"], row["section"]) for row in rows] == list(enumerate(sections, start=1))
-    assert [row["channel"] for row in rows] == [None] * 5 + [c["channel"] for c in channels for _ in range(4)] + [None] * 5
-    assert "30" in rows[0]["line"] and ", ".join(channel["channel"] for channel in channels) in rows[1]["line"]
+    blocks = [channel["channel"] for channel in channels for _ in range(4)]
+    assert [row["channel"] for row in rows] == [None] * 5 + blocks + [None] * 5
+    assert "30" in rows[0]["line"]
+    assert ", ".join(channel["channel"] for channel in channels) in rows[1]["line"]
     for channel in channels:
         heading, summary, revenue, roas = (row["line"] for row in rows if row["channel"] == channel["channel"])
-        assert heading == f"### {channel['channel']}" and summary == channel["summary"]
+        assert heading == f"### {channel['channel']}"
+        assert summary == channel["summary"]
         assert all(f"{channel[name]:,.0f}" in revenue for name in REVENUE_RANGE)
         assert all(f"{channel[name]:.2f}" in roas for name in ROAS_RANGE)
     written = [line for line in (tmp_path / "forecast_summary.md").read_text().splitlines() if line]
@@ -134,7 +148,8 @@ def test_one_command_goes_from_a_csv_folder_to_all_outputs_and_a_rerun_replaces_
     data, model, output = (tmp_path / name for name in ("data", "model", "output"))
     data.mkdir()
     (data / "google_ads.csv").write_text(csv_text(range(14), HEADER.replace("clicks", "Taps"), revenue=100))
-    assert cli.main(["run", str(data), str(model), str(output)]) == 1 and not output.exists()
+    assert cli.main(["run", str(data), str(model), str(output)]) == 1
+    assert not output.exists()
     assert cli.main(["run", str(data), str(model), str(output), "--column", "clicks=Taps"]) == 0
     assert [float(row["revenue_p50"]) for row in csv_rows(output)] == [sum(113.5 + step for step in range(30))] * 4
 

@@ -47,10 +47,12 @@ def test_tables_change_together_or_not_at_all(spark, store):
         change.append("numbers", spark.range(5, 6))
         assert ids(change.read("numbers")) == [0, 1, 5]
         stop()
-    assert ids(store.read("numbers")) == [0, 1] and store.snapshot().notes == {"step": 1}
+    assert ids(store.read("numbers")) == [0, 1]
+    assert store.snapshot().notes == {"step": 1}
     with store.change() as change:
         change.replace("numbers", change.read("numbers").selectExpr("id + 10 AS id"))
-    assert ids(store.read("numbers")) == [10, 11] and ids(store.snapshot(1).read("numbers")) == [0, 1]
+    assert ids(store.read("numbers")) == [10, 11]
+    assert ids(store.snapshot(1).read("numbers")) == [0, 1]
     assert len(store.unused_folders()) == 2
 
 
@@ -58,7 +60,8 @@ def test_only_the_written_parts_are_replaced(spark, store):
     for numbers in (spark.range(4), spark.range(10, 11), spark.range(0)):
         with store.change() as change:
             change.replace_parts("numbers", numbers, F.col("id") % 2, ["id"])
-    assert ids(store.read("numbers")) == [1, 3, 10] and ids(store.snapshot().read("numbers", ["7"])) == []
+    assert ids(store.read("numbers")) == [1, 3, 10]
+    assert ids(store.snapshot().read("numbers", ["7"])) == []
 
 
 def test_the_second_of_two_writers_fails(spark, store):
@@ -88,7 +91,8 @@ def test_ingest_takes_a_single_channel_warns_and_replaces_earlier_facts(spark, s
     facts = records(ingest.ingest_facts(spark, write_exports(tmp_path / "new", bing=rows), store.path).orderBy("date"))
     assert (facts[0]["channel"], facts[0]["revenue"], facts[0]["daily_budget"]) == ("Bing Ads", 10, 100)
     assert stored_dates(store, ingest.FACTS) == [day(n) for n in range(100)]
-    assert store.snapshot().notes["merged_rows"] == 1 and len(store.snapshot().notes["warnings"]) == 3
+    assert store.snapshot().notes["merged_rows"] == 1
+    assert len(store.snapshot().notes["warnings"]) == 3
     assert all(text in caplog.text for text in ("1 rows were merged", "without a budget", "Google Ads has no facts"))
 
 
@@ -97,11 +101,12 @@ def test_ingest_fails_without_exports_and_lists_every_missing_column(spark, tmp_
         ingest.ingest_facts(spark, str(tmp_path))
     for platform, absent in ((GOOGLE, ["segments_date", "metrics_clicks"]), (BING, ["revenue", "campaign_name"])):
         pq.write_table(export_table(platform, [report()]).drop_columns(absent), platform.path(str(tmp_path)))
-    with pytest.raises(InvalidExportError, match=r"segments_date \(date\).*metrics_clicks.*bing_stats.revenue \(revenue\)\.$"):
+    listed = r"segments_date \(date\).*metrics_clicks.*bing_stats.revenue \(revenue\)\.$"
+    with pytest.raises(InvalidExportError, match=listed):
         ingest.ingest_facts(spark, str(tmp_path))
 
 
-def test_after_a_delivery_the_store_equals_a_rebuild_despite_stops_and_repeats(spark, data_dir, sql, store, monkeypatch):
+def test_a_delivery_equals_a_rebuild_despite_stops_and_repeats(spark, data_dir, sql, store, monkeypatch):
     rows, earlier = read_rows(spark, data_dir), received_before(DELIVERY_START)
     with store.change() as change:
         store_models(change, named_models(ingest.merge_into_facts(change, rows.where(earlier))))
@@ -109,7 +114,8 @@ def test_after_a_delivery_the_store_equals_a_rebuild_despite_stops_and_repeats(s
         patch.setattr(deliveries, "touched_series", stop)
         deliveries.apply_delivery(store, rows.where(~earlier))
     commits = [deliveries.apply_delivery(store, rows.where(~earlier).repartition(count)) for count in (2, 3)]
-    assert [commit.version for commit in commits] == [2, 2] and store.version() == 2
+    assert [commit.version for commit in commits] == [2, 2]
+    assert store.version() == 2
     assert_same(store.read(ingest.FACTS).select(*FACT_COLUMNS), sql.rows("facts"))
     assert_same(store.read(MODELS), sql.rows("series_models"))
     assert_same(deliveries.fact_changes(commits[1]), sql.rows("upsert_late_rows"))
