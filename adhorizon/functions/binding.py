@@ -1,17 +1,34 @@
-"""Ways to name a costly array expression so that it is evaluated once.
-
-Catalyst inlines a column into the filters and lambdas that use it. Inside a lambda that means once
-per array element, which turns a linear pass into a quadratic one.
-"""
+"""Ways to build an expression only once, and to have Spark evaluate it only once."""
 
+import functools
 from collections.abc import Callable
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def built_once(build: Callable) -> Callable:
+    """Remember the expressions that ``build`` returns for given plain arguments. Callers must not alter them.
+
+    Every Column operation is a call into the JVM, and a large expression takes hundreds. Columns are
+    immutable, so one copy serves all jobs and batches of a Spark context.
+    """
+    remembered = functools.lru_cache(lambda _context, *arguments: build(*arguments))
+
+    @functools.wraps(build)
+    def look_up(*arguments):
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return look_up
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add new columns through a one-row generator, whose output the optimizer never inlines."""
+    """Add new columns through a one-row generator, whose output the optimizer never inlines.
+
+    Catalyst otherwise copies a column's expression into the filters and lambdas that use it. Inside a
+    lambda that means once per array element, which turns a linear pass into a quadratic one.
+    """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
     return rows.select("*", F.inline(F.array(values)))
 

@@ -6,6 +6,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adhorizon.functions.binding import built_once
 from adhorizon.schema import REQUIRED_ROLES
 
 # A text column holds dates if it has this many distinct values and this many first values are days.
@@ -86,9 +87,8 @@ def _qualifies(column: Column, match: Column) -> Column:
     return F.coalesce(conditions, F.lit(True))
 
 
-def pick_roles(profile: Column, rules: Rules = ROLE_RULES) -> Column:
-    """From an array of column profiles, a map of each role to the position of its column, or to null."""
-
+@built_once
+def _picks(profile: str, rules_json: str) -> Column:
     def candidates(match: Column, precedence: Column) -> Column:
         return F.transform(
             F.filter(profile, lambda column: _qualifies(column, match)),
@@ -99,12 +99,17 @@ def pick_roles(profile: Column, rules: Rules = ROLE_RULES) -> Column:
             ),
         )
 
-    table = F.from_json(F.lit(json.dumps(rules, default=asdict)), f"map<string, array<{_MATCH_TYPE}>>")
+    table = F.from_json(F.lit(rules_json), f"map<string, array<{_MATCH_TYPE}>>")
     return F.transform_values(
         table, lambda _, matches: F.array_min(F.flatten(F.transform(matches, candidates)))["position"]
     )
 
 
+def pick_roles(profile: str, rules: Rules = ROLE_RULES) -> Column:
+    """From the named array of column profiles, a map of each role to the position of its column, or to null."""
+    return _picks(profile, json.dumps(rules, default=asdict))
+
+
 def missing_roles(roles: Column) -> Column:
     """The required roles that no column fills."""
     return F.filter(F.lit(list(REQUIRED_ROLES)), lambda role: roles[role].isNull())

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from adhorizon.functions.arithmetic import array_sum, sorted_median
-from adhorizon.functions.binding import let
+from adhorizon.functions.binding import built_once, let
 
 DAYS_IN_WEEK = 7
 # A trend is floored before revenue is divided by it, and a weekday's median ratio is clipped.
@@ -53,11 +53,12 @@ def point_revenue(day_ahead: Column) -> Column:
     return F.greatest(trend, F.lit(0.0)) * multiplier
 
 
-def daily_points(days: Column | int) -> Column:
-    """A model's expected revenue on each of the next ``days`` days."""
-    return F.transform(F.sequence(F.lit(1), F.lit(days)), point_revenue)
+@built_once
+def daily_points(days: int | str) -> Column:
+    """A model's expected revenue on each of the next ``days`` days, given as a number or a column's name."""
+    return F.transform(F.expr(f"sequence(1, {days})"), point_revenue)
 
 
-def point_total(days: Column | int) -> Column:
-    """A model's expected revenue over the next ``days`` days."""
+def point_total(days: int | str) -> Column:
+    """A model's expected revenue over the next ``days`` days, given as a number or a column's name."""
     return array_sum(daily_points(days))

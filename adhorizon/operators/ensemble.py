@@ -53,7 +53,7 @@ def rolled_totals(training: DataFrame, horizon: int, scope: Sequence[str] = ())
     ahead = f"transform(sequence(1, {horizon}), step -> struct(date_add(origin, step), double(NULL), double(NULL)))"
     days = (
         training.select(*keys, F.inline(F.concat("history", F.expr(ahead).cast(training.schema["history"].dataType))))
-        .withColumns(calendar_features(F.col("date")))
+        .withColumns(calendar_features("date"))
         .select(*keys, "date", "revenue", as_vector(CALENDAR_COLUMNS).alias("calendar"))
     )
     schema = days.select(*keys, F.col("revenue").alias("boosted_total")).schema

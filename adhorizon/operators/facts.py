@@ -5,28 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adhorizon.functions.binding import built_once
 from adhorizon.functions.values import TAXONOMY, clean_label, clean_measure, common_type, is_day
 from adhorizon.schema import FACT_KEY, MEASURES, MICROS_PER_UNIT
 
 
+@built_once
+def _repairs() -> dict[str, Column]:
+    measures = {name: clean_measure(F.col(name)) for name in MEASURES}
+    measures["spend"] /= F.when(F.col("is_micros"), MICROS_PER_UNIT).otherwise(1)
+    return {
+        "date": F.col("raw_date").try_cast("date"),
+        "campaign_id": clean_label(F.col("campaign_id")),
+        "campaign_name": clean_label(F.col("campaign_name")),
+        "campaign_type": F.coalesce("assumed_type", common_type(F.col("raw_type"))),
+        "n_rows": F.lit(1).cast("bigint"),
+        **measures,
+    }
+
+
 def clean_rows(raw: DataFrame) -> DataFrame:
     """Drop the raw rows without a valid date and repair the others. Works on streams too.
 
+    Raw rows have a ``raw_date``, ``campaign_id``, ``campaign_name``, ``raw_type`` and the measures, and
+    say whether spend ``is_micros`` and which ``assumed_type``, if any, stands in for a type column.
     Further columns pass through. ``n_rows`` starts at 1 and counts the rows through later merges.
     """
-    raw_date = F.col("raw_date")
-    measures = {name: clean_measure(F.col(name)) for name in MEASURES}
-    measures["spend"] /= F.when(F.col("is_micros"), MICROS_PER_UNIT).otherwise(1)
-    return raw.where(is_day(raw_date)).withColumns(
-        {
-            "date": raw_date.try_cast("date"),
-            "campaign_id": clean_label(F.col("campaign_id")),
-            "campaign_name": clean_label(F.col("campaign_name")),
-            "campaign_type": F.coalesce("assumed_type", common_type(F.col("raw_type"))),
-            "n_rows": F.lit(1).cast("bigint"),
-            **measures,
-        }
-    )
+    return raw.where(is_day(F.col("raw_date"))).withColumns(_repairs())
 
 
 _TAXONOMY_SQL = f"array{TAXONOMY!r}"

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adhorizon.functions.arithmetic import array_sum, ratio
-from adhorizon.functions.binding import evaluate_once, let
+from adhorizon.functions.binding import built_once, evaluate_once, let
 from adhorizon.functions.labels import relative_slope, trend_label
 from adhorizon.functions.seasonality import DAYS_IN_WEEK, clipped_ratios, scaled_to_mean_one, split_by_weekday
 from adhorizon.schema import ALL_CAMPAIGNS, ALL_TYPES, HISTORICAL_ROAS_RANGE, PERCENTS, SERIES_KEY
@@ -86,8 +86,13 @@ def _weekday_ratios() -> Column:
     return clipped_ratios(split_by_weekday(F.col("days")), F.col("intercept"), F.col("trend_slope"))
 
 
+@built_once
+def _weekday_multipliers() -> Column:
+    return scaled_to_mean_one(_weekday_ratios())
+
+
 def _with_seasonality(trends: DataFrame) -> DataFrame:
-    return evaluate_once(trends, seasonal_dow=scaled_to_mean_one(_weekday_ratios()))
+    return evaluate_once(trends, seasonal_dow=_weekday_multipliers())
 
 
 def _components(day: Column) -> dict[str, Column]:
@@ -101,11 +106,15 @@ def _in_pool(day: Column) -> Column:
     return day["t"] >= F.col("n_obs") - POOL_SIZE
 
 
+@built_once
+def _residual_pool() -> Column:
+    return F.transform(F.filter("days", _in_pool), lambda day: _components(day)["residual"])
+
+
 def fit_models(histories: DataFrame) -> DataFrame:
     """Replace each series' ``history`` by all that a forecast needs."""
-    pool = F.transform(F.filter("days", _in_pool), lambda day: _components(day)["residual"])
-    fits = _with_seasonality(fit_trends(histories)).withColumn("residual_pool", pool)
-    return with_roas_range(fits).select(*histories.drop("history").columns, *MODEL_PARAMETERS)
+    fits = _with_seasonality(fit_trends(histories)).withColumn("residual_pool", _residual_pool())
+    return with_roas_range(fits).selectExpr(*histories.drop("history").columns, *MODEL_PARAMETERS)
 
 
 def with_names(models: DataFrame, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -121,12 +130,11 @@ def with_names(models: DataFrame, rows: DataFrame, scope: Sequence[str] = ()) ->
         .groupBy(*scope, F.col("campaign_id").alias("series_id"), "channel", F.lit("campaign").alias("level"))
         .agg(F.min(F.struct("order", "campaign_name", "campaign_type")).alias("earliest"))
     )
-    rollup_type = F.when(F.col("level") == "channel", ALL_TYPES).otherwise(F.col("series_id"))
-    return models.join(earliest, [*scope, *SERIES_KEY], "left").select(
+    return models.join(earliest, [*scope, *SERIES_KEY], "left").selectExpr(
         *scope,
         *SERIES_KEY,
-        F.coalesce("earliest.campaign_name", F.lit(ALL_CAMPAIGNS)).alias("campaign_name"),
-        F.coalesce("earliest.campaign_type", rollup_type).alias("campaign_type"),
+        f"coalesce(earliest.campaign_name, '{ALL_CAMPAIGNS}') AS campaign_name",
+        f"coalesce(earliest.campaign_type, IF(level = 'channel', '{ALL_TYPES}', series_id)) AS campaign_type",
         *MODEL_PARAMETERS,
     )
 
@@ -169,12 +177,12 @@ def anomalies(
 ) -> DataFrame:
     """The days whose residual lies more than ``z_limit`` deviations from their series' mean residual.
 
-    Series with fewer than ``min_days`` days or with next to no deviation are not judged.
+    Series with fewer than ``min_days`` days or with next to no deviation are left out.
     """
     series = Window.partitionBy(*scope, *SERIES_KEY)
     deviation = F.stddev_samp("residual").over(series)
-    judged = (F.count("*").over(series) >= min_days) & (deviation > min_deviation)
-    z_score = F.when(judged, (F.col("residual") - F.avg("residual").over(series)) / deviation)
+    eligible = (F.count("*").over(series) >= min_days) & (deviation > min_deviation)
+    z_score = F.when(eligible, (F.col("residual") - F.avg("residual").over(series)) / deviation)
     return (
         decomposed.select(*scope, *SERIES_KEY, "date", "revenue", "fitted", "residual", z_score.alias("z_score"))
         .where(F.abs("z_score") > z_limit)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adhorizon.functions.arithmetic import array_sum, ratio
+from adhorizon.functions.binding import built_once
 from adhorizon.functions.bootstrap import MIN_POOL_SIZE, resampled_percentiles
 from adhorizon.functions.seasonality import daily_points, point_revenue, point_total
 from adhorizon.schema import HORIZON, HORIZONS, PERCENTS, REVENUE_RANGE, ROAS_RANGE, SERIES_KEY
@@ -47,20 +48,25 @@ def project_days(models: DataFrame, days: int = max(HORIZONS), scope: Sequence[s
 
 def point_totals(models: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Each model once per horizon, with its ``point_total``."""
-    return per_horizon(models, horizons).withColumn("point_total", point_total(F.col(HORIZON)))
+    return per_horizon(models, horizons).withColumn("point_total", point_total(HORIZON))
 
 
+@built_once
 def _normal_range() -> list[Column]:
     total, margin = F.col("point_total"), Z_90 * F.col("revenue_std") * F.sqrt(HORIZON)
     return [F.greatest(total - margin, F.lit(0.0)), total, total + margin]
 
 
+@built_once
+def _roas_range() -> dict[str, Column]:
+    return {roas: ratio(revenue, "spend_assumed") for roas, revenue in zip(ROAS_RANGE, REVENUE_RANGE, strict=True)}
+
+
 def _with_ranges(totals: DataFrame, revenue_range: Sequence[Column]) -> DataFrame:
     """Add the revenue range and the ROAS range, assuming that spend stays at its daily mean."""
     spend = F.col("spend_mean") * F.col(HORIZON)
     ranged = totals.withColumns({"spend_assumed": spend, **dict(zip(REVENUE_RANGE, revenue_range, strict=True))})
-    pairs = zip(ROAS_RANGE, REVENUE_RANGE, strict=True)
-    return ranged.withColumns({roas: ratio(revenue, "spend_assumed") for roas, revenue in pairs})
+    return ranged.withColumns(_roas_range())
 
 
 def parametric_ranges(models: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:

@@ -56,7 +56,7 @@ def profile_records(records: DataFrame, headers: Sequence[str]) -> DataFrame:
 def detect_roles(profile: DataFrame, rules: Rules = ROLE_RULES) -> DataFrame:
     """From an export's column profile, each role with the ``position`` and ``column_name`` that fill it."""
     columns = profile.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("profile"))
-    picks = columns.select("profile", F.explode(pick_roles(F.col("profile"), rules)).alias("role", "position"))
+    picks = columns.select("profile", F.explode(pick_roles("profile", rules)).alias("role", "position"))
     return picks.select("role", "position", F.get("profile", "position")["column_name"].alias("column_name"))
 
 

@@ -69,7 +69,7 @@ def with_series_summary(forecasts: DataFrame) -> DataFrame:
         "ROAS is {roas_trajectory}, at {change}% against its past median.", change=signed_one_place("roas_change_pct")
     )
     efficiency = (
-        F.when(trajectory == "insufficient_history", "There is insufficient history to judge the direction of ROAS.")
+        F.when(trajectory == "insufficient_history", "There is insufficient history to tell the direction of ROAS.")
         .when(trajectory == "steady", "ROAS is steady against its past median.")
         .otherwise(moving)
     )

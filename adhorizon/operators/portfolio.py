@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adhorizon.functions.arithmetic import ratio, ratio_to_amount, sum_if
+from adhorizon.functions.binding import built_once
 from adhorizon.operators.forecasting import REVENUE_PLACES, ROAS_PLACES, per_horizon, point_totals
 from adhorizon.schema import (
     ALL,
@@ -22,6 +23,21 @@ TOP_CAMPAIGNS = 10
 PREDICTION_COLUMNS = ("campaign_id", "campaign_name", "channel", "campaign_type", HORIZON, *FORECAST_VALUES)
 
 
+@built_once
+def _blend_totals() -> list[Column]:
+    member = F.struct((-F.col("revenue_p50")).alias("order"), "channel", "point_total", "revenue_p50")
+    return [
+        F.count("channel").alias("n_channels"),
+        F.sum("point_total").alias("point_total"),
+        *(F.round(F.sum(revenue), REVENUE_PLACES).alias(revenue) for revenue in REVENUE_RANGE),
+        *(
+            F.round(ratio(F.sum(F.col(roas) * F.col(revenue)), F.sum(revenue)), ROAS_PLACES).alias(roas)
+            for roas, revenue in zip(ROAS_RANGE, REVENUE_RANGE, strict=True)
+        ),
+        F.sort_array(F.collect_list(F.when(F.col("channel").isNotNull(), member))).alias("ranking"),
+    ]
+
+
 def blend(forecasts: DataFrame, horizons: Sequence[int] = HORIZONS, scope: Sequence[str] = ()) -> DataFrame:
     """The portfolio's forecast per horizon, from its channels' published values.
 
@@ -33,17 +49,7 @@ def blend(forecasts: DataFrame, horizons: Sequence[int] = HORIZONS, scope: Seque
     if not scope:
         windows = per_horizon(forecasts.sparkSession.range(1, numPartitions=1), horizons).select(HORIZON)
         channels = channels.unionByName(windows, allowMissingColumns=True).fillna(0.0)
-    member = F.struct((-F.col("revenue_p50")).alias("order"), "channel", "point_total", "revenue_p50")
-    blended = channels.groupBy(*scope, HORIZON).agg(
-        F.count("channel").alias("n_channels"),
-        F.sum("point_total").alias("point_total"),
-        *(F.round(F.sum(revenue), REVENUE_PLACES).alias(revenue) for revenue in REVENUE_RANGE),
-        *(
-            F.round(ratio(F.sum(F.col(roas) * F.col(revenue)), F.sum(revenue)), ROAS_PLACES).alias(roas)
-            for roas, revenue in zip(ROAS_RANGE, REVENUE_RANGE, strict=True)
-        ),
-        F.sort_array(F.collect_list(F.when(F.col("channel").isNotNull(), member))).alias("ranking"),
-    )
+    blended = channels.groupBy(*scope, HORIZON).agg(*_blend_totals())
     with_shares = F.transform(
         "ranking", lambda entry: entry.withField("share_pct", ratio(100 * entry["revenue_p50"], "revenue_p50"))
     )

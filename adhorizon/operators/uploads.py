@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adhorizon.functions.arithmetic import array_sum, sorted_median
-from adhorizon.functions.binding import evaluate_once, let
+from adhorizon.functions.binding import built_once, evaluate_once, let
 from adhorizon.functions.csv_text import cell_value, fields_of, is_index_header, lines_of
 from adhorizon.functions.file_names import channel_of, fallback_type_of
 from adhorizon.functions.roles import (
@@ -28,24 +28,43 @@ from adhorizon.operators.facts import clean_rows, merge_rows
 from adhorizon.schema import FACT_COLUMNS, MEASURES, MICROS_PER_UNIT, ROLES
 
 
+@built_once
+def _split_text() -> Column:
+    return F.transform(lines_of(F.col("csv_text")), fields_of)
+
+
+@built_once
+def _kept_positions() -> Column:
+    """The positions of all columns but the index columns; null for an unreadable file."""
+    header = F.get("lines", 0)
+    readable = header.isNotNull() & F.forall("lines", lambda fields: F.array_size(fields) <= F.array_size(header))
+    positions = F.sequence(F.lit(0), F.size(header) - 1)
+    return F.when(readable, F.filter(positions, lambda position: ~is_index_header(F.get(header, position))))
+
+
+@built_once
+def _content() -> dict[str, Column]:
+    header, records, readable = F.get("lines", 0), F.slice("lines", 2, F.size("lines")), F.isnotnull("kept")
+
+    def cells_at(position: Column) -> Column:
+        return F.transform(records, lambda record: cell_value(F.get(record, position)))
+
+    return {
+        "readable": readable,
+        "column_names": F.transform("kept", lambda position: F.get(header, position)),
+        "n_records": F.when(readable, F.size("lines") - 1).cast("bigint"),
+        "cells": F.transform("kept", cells_at),
+    }
+
+
 def scan(uploads: DataFrame) -> DataFrame:
     """Replace ``csv_text`` by ``readable``, ``column_names``, ``n_records`` and ``cells``, column by column.
 
     Index columns are dropped and short records padded. A file is unreadable, with nulls for the rest,
     if it is lost, has no header, has broken quotes or has a record longer than its header.
     """
-    lines, header = F.col("lines"), F.get("lines", 0)
-    readable = header.isNotNull() & F.forall(lines, lambda fields: F.array_size(fields) <= F.array_size(header))
-    kept = F.filter(F.sequence(F.lit(0), F.size(header) - 1), lambda index: ~is_index_header(F.get(header, index)))
-    records = F.slice(lines, 2, F.size(lines))
-    split = evaluate_once(uploads, lines=F.transform(lines_of(F.col("csv_text")), fields_of)).drop("csv_text")
-    return evaluate_once(
-        split.withColumn("kept", F.when(readable, kept)),
-        readable=F.col("kept").isNotNull(),
-        column_names=F.transform("kept", lambda index: F.get(header, index)),
-        n_records=F.when(F.col("kept").isNotNull(), F.size(lines) - 1).cast("bigint"),
-        cells=F.transform("kept", lambda index: F.transform(records, lambda record: cell_value(F.get(record, index)))),
-    ).drop("lines", "kept")
+    split = evaluate_once(uploads, lines=_split_text()).drop("csv_text").withColumn("kept", _kept_positions())
+    return evaluate_once(split, **_content()).drop("lines", "kept")
 
 
 def count_null_cells() -> Column:
@@ -75,14 +94,19 @@ def _describe_column(cells: Column, position: Column) -> Column:
     return let(F.array_compact(F.array_distinct(cells)), classified)
 
 
+@built_once
+def _profile() -> Column:
+    return F.transform("cells", _describe_column)
+
+
 def with_profile(scanned: DataFrame) -> DataFrame:
     """Add ``profile``: per column its kind, its counts of values and distinct values, and ``is_date``."""
-    return evaluate_once(scanned, profile=F.transform("cells", _describe_column))
+    return evaluate_once(scanned, profile=_profile())
 
 
 def inspect(uploads: DataFrame, rules: Rules = ROLE_RULES) -> DataFrame:
     """Scan and profile uploads, and add their ``roles``, ``missing_roles`` and whether they are ``loadable``."""
-    detected = evaluate_once(with_profile(scan(uploads)), roles=pick_roles(F.col("profile"), rules)).drop("profile")
+    detected = evaluate_once(with_profile(scan(uploads)), roles=pick_roles("profile", rules)).drop("profile")
     return detected.withColumn("missing_roles", missing_roles(F.col("roles"))).withColumn(
         "loadable", F.size("missing_roles") == 0
     )
@@ -97,12 +121,16 @@ def _cells_of(role: str) -> Column:
     return F.coalesce(F.get("cells", F.col("roles")[role]), F.array())
 
 
+@built_once
+def _positive_spend() -> Column:
+    return F.sort_array(F.filter(F.transform(_cells_of("spend"), parse_decimal), is_positive))
+
+
 def with_spend_unit(inspected: DataFrame) -> DataFrame:
     """Add ``n_positive``, ``median_positive``, ``is_micros`` and ``total_spend``, from all records."""
-    positive = F.sort_array(F.filter(F.transform(_cells_of("spend"), parse_decimal), is_positive))
     median = sorted_median(F.col("positive"))
     is_micros = F.coalesce(median > MICROS_MEDIAN, F.lit(False))
-    return evaluate_once(inspected, positive=positive).withColumns(
+    return evaluate_once(inspected, positive=_positive_spend()).withColumns(
         {
             "n_positive": F.size("positive").cast("bigint"),
             "median_positive": median,
@@ -112,6 +140,32 @@ def with_spend_unit(inspected: DataFrame) -> DataFrame:
     )
 
 
+@built_once
+def _records_and_defaults() -> list[Column]:
+    """Per file, its records with one field per role, and what stands in for absent columns."""
+    roles, name = F.col("roles"), F.col("file_name")
+    cells = {role: _cells_of(role) for role in ROLES}
+    cells["conversions"] = F.when(roles["conversions"].isNull(), cells["revenue"]).otherwise(cells["conversions"])
+    return [
+        channel_of(name).alias("channel"),
+        F.when(roles["campaign_type"].isNull(), fallback_type_of(name)).alias("assumed_type"),
+        roles["campaign_id"].isNotNull().alias("has_ids"),
+        F.arrays_zip(*(column.alias(role) for role, column in cells.items())).alias("records"),
+    ]
+
+
+@built_once
+def _raw_row() -> dict[str, Column]:
+    record = F.col("record")
+    return {
+        "raw_date": record["date"],
+        "campaign_id": F.when(F.col("has_ids"), record["campaign_id"]).otherwise(F.col("row_id").cast("string")),
+        "campaign_name": record["campaign_name"],
+        "raw_type": record["campaign_type"],
+        **{measure: parse_decimal(record[measure]) for measure in MEASURES},
+    }
+
+
 def normalise(inspected: DataFrame, keep: Sequence[str] = (), spend_in_micros: bool | None = None) -> DataFrame:
     """The facts of each loadable file, with ``n_records`` merged into each and the file's ``keep`` columns.
 
@@ -124,27 +178,8 @@ def normalise(inspected: DataFrame, keep: Sequence[str] = (), spend_in_micros: b
         loadable = with_spend_unit(loadable)
     else:
         loadable = loadable.withColumn("is_micros", F.lit(spend_in_micros))
-    roles, name, record = F.col("roles"), F.col("file_name"), F.col("record")
-    cells = {role: _cells_of(role) for role in ROLES}
-    cells["conversions"] = F.when(roles["conversions"].isNull(), cells["revenue"]).otherwise(cells["conversions"])
-    files = loadable.select(
-        *keep,
-        "file_id",
-        "is_micros",
-        channel_of(name).alias("channel"),
-        F.when(roles["campaign_type"].isNull(), fallback_type_of(name)).alias("assumed_type"),
-        roles["campaign_id"].isNotNull().alias("has_ids"),
-        F.arrays_zip(*(column.alias(role) for role, column in cells.items())).alias("records"),
-    )
-    raw = files.select("*", F.posexplode_outer("records").alias("row_id", "record")).withColumns(
-        {
-            "raw_date": record["date"],
-            "campaign_id": F.when(F.col("has_ids"), record["campaign_id"]).otherwise(F.col("row_id").cast("string")),
-            "campaign_name": record["campaign_name"],
-            "raw_type": record["campaign_type"],
-            **{measure: parse_decimal(record[measure]) for measure in MEASURES},
-        }
-    )
+    files = loadable.select(*keep, "file_id", "is_micros", *_records_and_defaults())
+    raw = files.select("*", F.posexplode_outer("records").alias("row_id", "record")).withColumns(_raw_row())
     facts = merge_rows(clean_rows(raw), [*keep, "file_id"])
     return facts.select(*keep, "file_id", *FACT_COLUMNS, F.col("n_rows").alias("n_records"))
 

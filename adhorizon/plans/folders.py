@@ -12,7 +12,7 @@ from adhorizon.operators.forecasting import check_horizon, forecast
 from adhorizon.operators.portfolio import prediction_rows
 from adhorizon.operators.uploads import inspect, normalise
 from adhorizon.plans.models import MODELS, named_models, store_models
-from adhorizon.runtime import checkpointed, materialise, spread, work_folder
+from adhorizon.runtime import cached, materialise, spread, work_folder
 from adhorizon.schema import DEFAULT_HORIZON
 from adhorizon.sources import outputs
 from adhorizon.sources.store import Change, Store, open_store
@@ -27,12 +27,23 @@ VALIDATION = "validation"
 NOTICES = "notices"
 
 
-def check_folders(uploads: DataFrame, rules: Rules = ROLE_RULES) -> tuple[DataFrame, DataFrame]:
-    """Parse each folder's chosen files once; return all issues, and the facts of the folders without any."""
-    inspected = checkpointed(inspect(folders.chosen(uploads), rules))
-    issues = materialise(folders.find_issues(inspected), "issues")
-    accepted = spread(inspected, "advertiser_id").join(issues, "advertiser_id", "left_anti")
-    return issues, normalise(accepted, ADVERTISER).drop("n_records")
+def _inspect_chosen(uploads: DataFrame, rules: Rules = ROLE_RULES) -> DataFrame:
+    """Each folder's chosen files, parsed. They are at most three, so a folder can stay in one task."""
+    return inspect(spread(folders.chosen(uploads), *ADVERTISER), rules)
+
+
+def _check_and_normalise(change: Change, uploads: DataFrame, rules: Rules = ROLE_RULES) -> tuple[DataFrame, DataFrame]:
+    """Parse the chosen files once; store and return all issues, and the facts of the folders without any."""
+    with cached(_inspect_chosen(uploads, rules)) as inspected:
+        issues = change.replace(ISSUES, folders.find_issues(inspected))
+        facts = normalise(inspected.join(issues, "advertiser_id", "left_anti"), ADVERTISER).drop("n_records")
+        return issues, change.replace(FOLDER_FACTS, facts.sortWithinPartitions("advertiser_id"))
+
+
+def read_folder_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The issues and the facts of the folders in ``data_dir``, kept in the shared work folder."""
+    with open_store(spark, None, "folders").change() as change:
+        return _check_and_normalise(change, read_uploads(spark, data_dir))
 
 
 def merge_across_files(facts: DataFrame) -> DataFrame:
@@ -50,9 +61,7 @@ def load_folders(change: Change, uploads: DataFrame, rules: Rules = ROLE_RULES)
 
     Beside them go the ``issues``, a ``validation`` row per folder and the ``notices`` for advertisers.
     """
-    issues, facts = check_folders(uploads, rules)
-    change.replace(ISSUES, issues)
-    facts = change.replace(FOLDER_FACTS, facts.sortWithinPartitions("advertiser_id", "date"))
+    issues, facts = _check_and_normalise(change, uploads, rules)
     validation = change.replace(VALIDATION, folders.validate_folders(uploads, issues, facts))
     _store_notices(change, folders.folder_notices(uploads, issues, validation))
     return facts
@@ -60,7 +69,7 @@ def load_folders(change: Change, uploads: DataFrame, rules: Rules = ROLE_RULES)
 
 def schema_preflight(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Everything that makes a folder unusable. Each folder's issues are also stored as one message."""
-    found = folders.find_issues(inspect(folders.chosen(read_uploads(spark, data_dir))))
+    found = folders.find_issues(_inspect_chosen(read_uploads(spark, data_dir)))
     with open_store(spark, store_dir, "preflight").change() as change:
         issues = change.replace(ISSUES, found)
         _store_notices(change, folders.rejection_notices(issues))
@@ -76,8 +85,7 @@ def ingest_export_folders(spark: SparkSession, data_dir: str, store_dir: str | N
 
 def folder_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per advertiser: whether its folder loads, which channels are missing and what looks wrong."""
-    uploads = read_uploads(spark, data_dir)
-    return folders.validate_folders(uploads, *check_folders(uploads))
+    return folders.validate_folders(read_uploads(spark, data_dir), *read_folder_facts(spark, data_dir))
 
 
 def train_folders(store: Store, uploads: DataFrame, rules: Rules = ROLE_RULES) -> None:

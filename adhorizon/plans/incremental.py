@@ -9,7 +9,7 @@ from adhorizon.functions.file_names import channel_of
 from adhorizon.operators.folders import FEED_KEY, UPLOAD_ORDER, routed
 from adhorizon.operators.skew import look_up
 from adhorizon.operators.uploads import inspect, normalise
-from adhorizon.runtime import checkpointed
+from adhorizon.runtime import checkpointed, spread
 from adhorizon.schema import FACT_COLUMNS
 from adhorizon.sources.store import Snapshot, Store, open_store
 from adhorizon.sources.uploads import read_uploads
@@ -55,7 +55,7 @@ def ingest_new_uploads(store: Store, uploads: DataFrame) -> None:
         .otherwise("reused")
     )
     with store.change() as change:
-        facts = change.append(UPLOAD_FACTS, normalise(inspect(unseen), CONTENT_KEY))
+        facts = change.append(UPLOAD_FACTS, normalise(inspect(spread(unseen, "file_id")), CONTENT_KEY))
         # A loadable file has at least five valid dates, so content without facts was rejected.
         loaded = facts.groupBy(*CONTENT_KEY, F.col("file_id").alias("loaded_file_id")).agg(
             F.count("*").alias("n_facts"), F.sum("revenue").alias("revenue")

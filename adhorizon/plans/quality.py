@@ -37,7 +37,7 @@ def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile(raw_rows(read_exports(spark, data_dir)))
 
 
-def _judge(platform: Platform, export: DataFrame) -> DataFrame:
+def _problem_rows(platform: Platform, export: DataFrame) -> DataFrame:
     raw = by_role(platform, export.withColumn("original", F.struct("*")), "original")
     original = F.when(F.col("dropped"), F.col("original")).alias(platform.table)
     return quality.rows_with_problems(raw, platform.own_measures).select(*DIRTY_COLUMNS, original)
@@ -49,8 +49,8 @@ def dirty_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     The dropped ones are stored as ``quarantine``, their original columns in a struct named after their table.
     """
     exports = read_exports(spark, data_dir)
-    judged = (_judge(platform, export) for platform, export in exports.items())
-    dirty = materialise(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), judged), "dirty-rows")
+    found = (_problem_rows(platform, export) for platform, export in exports.items())
+    dirty = materialise(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found), "dirty-rows")
     originals = [platform.table for platform in exports]
     with open_store(spark, store_dir, "quarantine").change() as change:
         change.replace(QUARANTINE, dirty.where("dropped").select("channel", "row_id", "problems", *originals))

@@ -1,5 +1,5 @@
 -- The raw rows with at least one problem.
-WITH judged AS (
+WITH checked AS (
     SELECT
         channel, row_id, raw_date,
         list_sort(list_distinct(
@@ -20,4 +20,4 @@ WITH judged AS (
         date IS NULL AS dropped
     FROM raw_rows
 )
-SELECT * FROM judged WHERE len(problems) > 0
+SELECT * FROM checked WHERE len(problems) > 0

@@ -34,7 +34,7 @@ def open_feed(store: Store, name: str, path: str, schema: str) -> DataFrame:
     """The Parquet table at ``path`` as a stream of several batches, for the job that writes to ``store``."""
     folder = _as_folder(store, name, path, schema)
     backlog = files.count_names(store.spark, folder, "[!_.]*")
-    files_per_batch = min(max(backlog // BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH)
+    files_per_batch = min(max(math.ceil(backlog / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
     return store.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 

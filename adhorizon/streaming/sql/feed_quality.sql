@@ -1,5 +1,5 @@
 -- Flawed rows per channel and day of arrival.
-WITH judged AS (
+WITH checked AS (
     SELECT
         *,
         date IS NOT NULL AS dated,
@@ -16,5 +16,5 @@ SELECT
     count(*) FILTER (dated AND negative) AS negative_rows,
     count(*) FILTER (dated AND credit) AS revenue_without_spend_rows,
     count(*) FILTER (received_at::DATE > date + 1) AS late_rows
-FROM judged
+FROM checked
 GROUP BY ALL
