@@ -1 +1 @@
-"""Column expressions shared by the operators. Nothing here reads, writes or shuffles."""
+"""Column expressions and NumPy routines shared by the operators. Nothing here reads, writes or shuffles."""

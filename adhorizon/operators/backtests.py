@@ -40,7 +40,7 @@ def hold_out(histories: DataFrame, days: Column | int, horizon: int) -> DataFram
     return (
         evaluate_once(whole, history=F.filter("whole", lambda day: day["date"] <= cutoff))
         .where(F.size("history") > 0)
-        .withColumn("origin", F.element_at("history", -1)["date"])
+        .withColumn("origin", F.try_element_at("history", F.lit(-1))["date"])
         .withColumns({"actual": array_sum(tested["revenue"]), "actual_days": F.size(tested).cast("bigint")})
         .drop("whole")
     )

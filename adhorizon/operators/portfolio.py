@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adhorizon.functions.arithmetic import ratio, ratio_to_amount, sum_if
 from adhorizon.functions.binding import built_once
+from adhorizon.functions.seasonality import point_total
 from adhorizon.operators.forecasting import REVENUE_PLACES, ROAS_PLACES, per_horizon, point_totals
 from adhorizon.schema import (
     ALL,
@@ -20,6 +21,7 @@ from adhorizon.schema import (
 )
 
 TOP_CAMPAIGNS = 10
+MAX_IDLE_DAYS = 7
 PREDICTION_COLUMNS = ("campaign_id", "campaign_name", "channel", "campaign_type", HORIZON, *FORECAST_VALUES)
 
 
@@ -112,3 +114,31 @@ def coherence(models: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFram
     return totals.withColumns(
         {f"{part}_ratio": ratio_to_amount(f"{part}_total", "channel_total") for part in ("types", "campaigns")}
     )
+
+
+def allocate_to_campaigns(models: DataFrame, horizon: int, max_idle_days: int = MAX_IDLE_DAYS) -> DataFrame:
+    """Share each channel's point total among its running campaigns, in proportion to their own totals.
+
+    A campaign is running if its last date is at most ``max_idle_days`` before its channel's. If none of
+    them expects revenue, they get equal shares. ``models`` are read several times, and the two
+    tables that are broadcast have one row per channel.
+    """
+    totals = models.withColumn("point_total", point_total(horizon))
+    channels = totals.where("level = 'channel'").selectExpr(
+        "channel", "last_date AS channel_date", "point_total AS channel_total"
+    )
+    running = (
+        totals.where("level = 'campaign'")
+        .join(F.broadcast(channels), "channel")
+        .where(F.datediff("channel_date", "last_date") <= max_idle_days)
+    )
+    sums = running.groupBy("channel").agg(F.sum("point_total").alias("running_total"), F.count("*").alias("n_running"))
+    share = F.coalesce(F.try_divide("point_total", "running_total"), 1 / F.col("n_running"))
+    return running.join(F.broadcast(sums), "channel").select(
+        "channel",
+        F.col("series_id").alias("campaign_id"),
+        F.lit(horizon).alias(HORIZON),
+        "point_total",
+        share.alias("share"),
+        (share * F.col("channel_total")).alias("reconciled_total"),
+    )

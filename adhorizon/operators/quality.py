@@ -10,6 +10,8 @@ from adhorizon.functions.values import clean_measure, is_day, is_finite, is_nega
 from adhorizon.schema import CHANNELS, FACT_KEY, MEASURES
 
 NO_TYPE = "(none)"
+# Platforms credit revenue to a day for about three months.
+SETTLE_DAYS = 90
 
 
 def has_revenue_without_spend() -> Column:
@@ -141,3 +143,31 @@ def lag_curve(rows: DataFrame) -> DataFrame:
     by_lag = Window.partitionBy("channel").orderBy("lag_days")
     in_all = F.sum("revenue").over(by_lag.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return lags.withColumn("cumulative_share", ratio(F.sum("revenue").over(by_lag), in_all))
+
+
+def nowcast(rows: DataFrame, settle_days: int = SETTLE_DAYS) -> DataFrame:
+    """For each channel's unsettled days, the revenue received so far and an estimate of the final revenue.
+
+    A day's age is counted up to the channel's latest arrival. ``completeness`` is the share of their
+    revenue that the settled days had received at that age; the estimate is null if that is unknown or 0.
+    """
+    arrivals = rows.groupBy("channel", "date", F.col("received_at").cast("date").alias("arrived"))
+    age = F.datediff(F.max("arrived").over(Window.partitionBy("channel")), "date")
+    arrivals = arrivals.agg(F.sum("revenue").alias("revenue")).withColumn("age", age)
+    settled = F.col("age") >= settle_days
+    # One axis serves both: an unsettled day stands at its age, and settled revenue at its lag.
+    steps = arrivals.groupBy(
+        "channel", F.when(settled, F.datediff("arrived", "date")).otherwise(F.col("age")).alias("age_days")
+    ).agg(
+        F.max(F.when(~settled, F.col("date"))).alias("date"),
+        sum_if(~settled, "revenue").alias("revenue"),
+        sum_if(settled, "revenue").alias("settled_revenue"),
+    )
+    by_age = Window.partitionBy("channel").orderBy("age_days")
+    in_all = F.sum("settled_revenue").over(by_age.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    completeness = F.try_divide(F.sum("settled_revenue").over(by_age), in_all)
+    return (
+        steps.select("channel", "date", "age_days", "revenue", completeness.alias("completeness"))
+        .where("date IS NOT NULL")
+        .withColumn("expected_revenue", F.try_divide("revenue", "completeness"))
+    )

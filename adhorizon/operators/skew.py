@@ -28,7 +28,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **to
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Left-join a ``table`` that has one row per key, cutting each key's rows into slices."""
+    """Left-join a ``table`` with few rows per key. Each key's ``rows`` are cut into slices that get a copy."""
     salted = _salted(rows, spread_by)
     slices = salted.select(*keys, "salt").distinct().join(table, list(keys))
     return salted.join(slices, [*keys, "salt"], "left").drop("salt")

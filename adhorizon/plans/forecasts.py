@@ -8,6 +8,7 @@ from adhorizon.operators.fitting import fit_models
 from adhorizon.operators.series import channel_histories
 from adhorizon.plans.inputs import read_histories, read_rows
 from adhorizon.plans.models import read_models
+from adhorizon.runtime import materialise
 from adhorizon.schema import (
     DEFAULT_HORIZON,
     FORECAST_VALUES,
@@ -125,3 +126,9 @@ def series_summaries(spark: SparkSession, data_dir: str, horizon: int = DEFAULT_
 def level_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the type and campaign forecasts are from adding up to their channel's."""
     return portfolio.coherence(_unnamed_models(spark, data_dir))
+
+
+def reconciled_forecast(spark: SparkSession, data_dir: str, horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """A revenue figure for every running campaign, scaled so that the campaigns add up to their channel."""
+    models = _unnamed_models(spark, data_dir).drop("residual_pool", *HISTORICAL_ROAS_RANGE)
+    return portfolio.allocate_to_campaigns(materialise(models, "models"), horizon)

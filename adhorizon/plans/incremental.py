@@ -69,8 +69,8 @@ def stored_facts(snapshot: Snapshot, manifest: DataFrame) -> DataFrame:
     """The facts of the given manifest rows. A reused file gets those stored for its content, under its own label."""
     facts = snapshot.read(UPLOAD_FACTS).withColumnRenamed("file_id", "loaded_file_id").drop(*CONTENT_KEY, "channel")
     channel = channel_of(F.col("file_name")).alias("channel")
-    files = manifest.select("advertiser_id", "file_id", "loaded_file_id", channel)
-    return files.join(facts, "loaded_file_id").select("advertiser_id", "file_id", *FACT_COLUMNS)
+    files = manifest.where("action != 'rejected'").select("advertiser_id", "file_id", "loaded_file_id", channel)
+    return look_up(files, facts, ["loaded_file_id"], "file_id").select("advertiser_id", "file_id", *FACT_COLUMNS)
 
 
 def incremental_ingest(

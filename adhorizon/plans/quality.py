@@ -72,6 +72,11 @@ def attribution_lag_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.lag_curve(read_rows(spark, data_dir))
 
 
+def revenue_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each channel's last 90 days are likely to have earned once their late revenue is in."""
+    return quality.nowcast(read_rows(spark, data_dir))
+
+
 def approx_export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts and estimated distinct counts of every raw column, from one pass over each export."""
     profiles = [

@@ -11,7 +11,7 @@ from adhorizon.functions.roles import ROLE_RULES, Rules
 from adhorizon.operators.boosting import cross_validate
 from adhorizon.operators.performance import daily_roas_range
 from adhorizon.plans.boosting import store_check_model
-from adhorizon.plans.csv_folder import read_csv_folder
+from adhorizon.plans.csv_folder import find_csv_files, read_csv_files
 from adhorizon.plans.features import store_channel_features, store_detail_features
 from adhorizon.plans.ingest import load_facts
 from adhorizon.plans.inputs import read_checked_rows
@@ -85,5 +85,6 @@ def train_bundle(
         rows = read_checked_rows(spark, data_dir)
         sources = {platform.table: platform.path(data_dir) for platform in find_platforms(spark, data_dir)}
     else:
-        rows, sources = read_csv_folder(spark, data_dir, rules)
+        sources = find_csv_files(spark, data_dir)
+        rows = read_csv_files(spark, sources.values(), rules)
     return train(rows, open_store(spark, model_dir, "bundle"), sources)

@@ -30,9 +30,10 @@ def depth(spark: SparkSession, path: str) -> int:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder of few entries, ascending."""
+    """The names in a folder of few entries, ascending, without markers such as ``_SUCCESS``."""
     system, location = _locate(spark, folder)
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    names = (entry.getPath().getName() for entry in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def count_names(spark: SparkSession, folder: str, pattern: str) -> int:

@@ -66,7 +66,6 @@ class Change(Snapshot):
         written = {
             name.removeprefix(f"{PART}="): f"{folder}/{name}"
             for name in files.list_names(self.spark, f"{self.path}/{folder}")
-            if name.startswith(f"{PART}=")
         }
         return self._record(table, rows, self.parts(table), written)
 
@@ -124,9 +123,17 @@ class Store:
         if not files.exists(self.spark, f"{self.path}/tables"):
             return []
         current = self.snapshot()
-        used = {folder.split("/")[1] for table in current.tables for folder in current.parts(table).values()}
-        names = files.list_names(self.spark, f"{self.path}/tables")
-        return [f"{self.path}/tables/{name}" for name in names if name not in used]
+        used = {folder for table in current.tables for folder in current.parts(table).values()}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+
+        def unused_below(parent: str) -> Iterator[str]:
+            for folder in (f"{parent}/{name}" for name in files.list_names(self.spark, f"{self.path}/{parent}")):
+                if folder in partly_used:
+                    yield from unused_below(folder)
+                elif folder not in used:
+                    yield f"{self.path}/{folder}"
+
+        return list(unused_below("tables"))
 
     def _load(self, version: int) -> dict[str, dict]:
         if version == 0:

@@ -11,6 +11,7 @@ from adhorizon.sources import files
 
 UPLOADS_TABLE = "export_files"
 UPLOADS_SCHEMA = "file_id bigint, advertiser_id bigint, file_name string, uploaded_at timestamp_ntz, csv_text string"
+_GLOB_CHARACTER = re.compile(r"[*?{}\[\]\\]")
 
 
 def archive_path(data_dir: str) -> str:
@@ -56,12 +57,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The non-empty lines of one file of any size, read in parallel blocks.
 
     ``block`` is the block's first byte and ``index`` the line's number within it, so their sum,
-    ``row_id``, rises in file order.
+    ``row_id``, rises in file order. Lines count as received when the file was last changed.
     """
-    lines = spark.read.text(re.sub(r"([*?{}\[\]\\])", r"\\\1", path))
+    lines = spark.read.text(_GLOB_CHARACTER.sub(r"\\\g<0>", path))
+    # Each task reads one block, and Spark counts a task's rows in the lower 33 bits of this id.
     within_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
     numbered = lines.where("value != ''").select(
-        F.col("value").alias("line"), F.col("_metadata.file_block_start").alias("block"), within_task.alias("index")
+        F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("block"),
+        within_task.alias("index"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
     )
     return numbered.withColumn("row_id", F.col("block") + F.col("index"))
 

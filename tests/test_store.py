@@ -62,6 +62,9 @@ def test_only_the_written_parts_are_replaced(spark, store):
             change.replace_parts("numbers", numbers, F.col("id") % 2, ["id"])
     assert ids(store.read("numbers")) == [1, 3, 10]
     assert ids(store.snapshot().read("numbers", ["7"])) == []
+    first = {part: f"{store.path}/{folder}" for part, folder in store.snapshot(1).parts("numbers").items()}
+    assert first["0"] in store.unused_folders()
+    assert not any(first["1"].startswith(folder) for folder in store.unused_folders())
 
 
 def test_the_second_of_two_writers_fails(spark, store):
