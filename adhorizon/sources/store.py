@@ -12,15 +12,13 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from adhorizon.errors import ConcurrentChangeError, NoDataError
 from adhorizon.runtime import work_folder
 from adhorizon.sources import files
 
-PART = "part"
-
 
 class Snapshot:
     """The tables and notes of one commit. A table is a schema and its named parts, one folder each."""
@@ -58,16 +56,13 @@ class Change(Snapshot):
         """Add ``rows`` to the table."""
         return self._add_part(table, rows, kept=self.parts(table))
 
-    def replace_parts(self, table: str, rows: DataFrame, part: Column, order: Collection[str]) -> DataFrame:
-        """Split ``rows`` by the value of ``part`` and replace those parts, leaving the others in place."""
+    def replace_parts(self, table: str, rows: DataFrame, by: str, order: Collection[str]) -> DataFrame:
+        """Split ``rows`` into parts named by the column ``by``, which is not stored, and replace just those."""
         folder = self._new_folder(table)
-        ordered = rows.withColumn(PART, part).sortWithinPartitions(PART, *order)
-        ordered.write.partitionBy(PART).parquet(f"{self.path}/{folder}")
-        written = {
-            name.removeprefix(f"{PART}="): f"{folder}/{name}"
-            for name in files.list_names(self.spark, f"{self.path}/{folder}")
-        }
-        return self._record(table, rows, self.parts(table), written)
+        rows.sortWithinPartitions(by, *order).write.partitionBy(by).parquet(f"{self.path}/{folder}")
+        names = files.list_names(self.spark, f"{self.path}/{folder}")
+        written = {name.removeprefix(f"{by}="): f"{folder}/{name}" for name in names}
+        return self._record(table, rows.drop(by), self.parts(table), written)
 
     def forget(self, table: str) -> None:
         """Leave ``table`` out of this commit unless it is written again."""

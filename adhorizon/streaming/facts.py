@@ -24,9 +24,8 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 def _update_channel_days(change: Change, rows: DataFrame) -> None:
-    facts = merge_into_facts(change, rows)
-    changed_days = facts.where("n_new_rows > 0").select(*CHANNEL_DAY_KEY).distinct()
-    publish(change, CHANNEL_DAYS, CHANNEL_DAY_KEY, channel_totals(facts).join(changed_days, CHANNEL_DAY_KEY))
+    totals = channel_totals(merge_into_facts(change, rows), extra=[F.expr("any(n_new_rows > 0) AS changed")])
+    publish(change, CHANNEL_DAYS, CHANNEL_DAY_KEY, totals.where("changed").drop("changed"))
 
 
 def stream_channel_daily(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -59,7 +59,7 @@ def test_tables_change_together_or_not_at_all(spark, store):
 def test_only_the_written_parts_are_replaced(spark, store):
     for numbers in (spark.range(4), spark.range(10, 11), spark.range(0)):
         with store.change() as change:
-            change.replace_parts("numbers", numbers, F.col("id") % 2, ["id"])
+            change.replace_parts("numbers", numbers.withColumn("parity", F.col("id") % 2), "parity", ["id"])
     assert ids(store.read("numbers")) == [1, 3, 10]
     assert ids(store.snapshot().read("numbers", ["7"])) == []
     first = {part: f"{store.path}/{folder}" for part, folder in store.snapshot(1).parts("numbers").items()}
