@@ -50,9 +50,9 @@ def _roll_forward(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
 def rolled_totals(training: DataFrame, horizon: int, scope: Sequence[str] = ()) -> DataFrame:
     """Per series, the ``boosted_total`` over the days after its ``origin``, from earlier days alone."""
     keys = [*scope, *SERIES_KEY]
-    ahead = f"transform(sequence(1, {horizon}), step -> struct(date_add(origin, step), double(NULL), double(NULL)))"
     days = (
-        training.select(*keys, F.inline(F.concat("history", F.expr(ahead).cast(training.schema["history"].dataType))))
+        training.withColumn("dates", F.expr(f"history.date || sequence(origin + 1, origin + {horizon})"))
+        .select(*keys, F.inline(F.arrays_zip(F.col("dates").alias("date"), F.col("history.revenue").alias("revenue"))))
         .withColumns(calendar_features("date"))
         .select(*keys, "date", "revenue", as_vector(CALENDAR_COLUMNS).alias("calendar"))
     )

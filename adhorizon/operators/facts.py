@@ -54,12 +54,14 @@ def merge_rows(rows: DataFrame, scope: Sequence[str] = (), extra: Sequence[Colum
     Measures are summed, repeats included; name and type come from the smallest ``row_id``. Only the
     columns that ``rows`` has are merged, along with any ``extra`` aggregates. Each task merges its own
     rows before the shuffle, so a campaign with a huge share of the rows sends one row per day and task.
+
+    Rows of the bulk exports are grouped by their ``numeric_id``, which is cheaper to hash and shuffle than
+    its text. Drop that column to merge by an altered ``campaign_id``.
     """
     present = set(rows.columns)
     merged = [F.expr(f"{rule} AS {name}") for name, rule in MERGE_RULES.items() if name in present]
     if "numeric_id" not in present:
         return rows.groupBy(*scope, *FACT_KEY).agg(*merged, *extra)
-    # A number is cheaper to hash and to shuffle than its text.
     campaign_id = clean_label(F.col("numeric_id").cast("string")).alias("campaign_id")
     return rows.groupBy(*scope, "date", "channel", "numeric_id").agg(campaign_id, *merged, *extra).drop("numeric_id")
 

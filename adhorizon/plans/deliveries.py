@@ -39,10 +39,11 @@ def apply_delivery(store: Store, rows: DataFrame) -> Snapshot:
     changes nothing and the commit that first applied it is returned.
     """
     delivery = fingerprint(rows.select(*FACT_KEY, *MERGE_RULES))
-    applied = store.snapshot().notes.get("deliveries", {})
+    stored = store.snapshot()
+    applied = stored.notes.get("deliveries", {})
     if delivery in applied:
         return store.snapshot(applied[delivery])
-    with store.change() as change:
+    with store.change(stored) as change:
         merge_into_facts(change, rows)
         if MODELS in change.tables:
             _refit_touched(change)

@@ -54,7 +54,7 @@ def ingest_new_uploads(store: Store, uploads: DataFrame) -> None:
         .when(F.col("loaded_file_id") == F.col("file_id"), "loaded")
         .otherwise("reused")
     )
-    with store.change() as change:
+    with store.change(stored) as change:
         facts = change.append(UPLOAD_FACTS, normalise(inspect(spread(unseen, "file_id")), CONTENT_KEY))
         # A loadable file has at least five valid dates, so content without facts was rejected.
         loaded = facts.groupBy(*CONTENT_KEY, F.col("file_id").alias("loaded_file_id")).agg(

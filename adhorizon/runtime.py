@@ -7,13 +7,14 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Recording a Python call site for every column expression doubles the time to build a plan.
+    # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A training run generates several hundred classes, more than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "5000",
@@ -34,12 +35,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session without that setting falls back to a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not context.getCheckpointDir():
-        if not folder and context.master.split("[")[0] != "local":
+    in_use = context.getCheckpointDir() or ""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    if not folder:
+        if context.master.split("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="adhorizon-"))
-    return (folder or context.getCheckpointDir()).rstrip("/")
+        folder = tempfile.mkdtemp(prefix="adhorizon-")
+    if not in_use or urlsplit(folder).path not in in_use:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -70,17 +74,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def task_count(spark: SparkSession) -> int:
-    """A number of partitions that keeps every core busy."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash ``rows`` over all cores before work that costs far more than their size suggests.
 
     The partition count is explicit because adaptive execution merges partitions by bytes alone.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -103,9 +103,13 @@ class Store:
         return self.snapshot().read(table)
 
     @contextmanager
-    def change(self, **notes: Any) -> Iterator[Change]:
-        """Commit the block's writes and ``notes`` as one step, unless the block raises."""
-        version = self.version()
+    def change(self, after: Snapshot | None = None, **notes: Any) -> Iterator[Change]:
+        """Commit the block's writes and ``notes`` as one step, unless the block raises.
+
+        A job that looked at a snapshot to decide what to do passes it as ``after``. The commit then
+        fails if any other has been made since.
+        """
+        version = after.version if after else self.version()
         change = Change(self.spark, self.path, version + 1, **self._load(version))
         change.notes.update(notes)
         yield change

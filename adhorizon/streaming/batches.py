@@ -14,11 +14,12 @@ MAX_PARTS = 24
 
 def apply_once(store: Store, apply: Callable[[Change, DataFrame], object], batch: DataFrame, batch_id: int) -> None:
     """Commit a batch's effects together with its number. A replayed batch changes nothing."""
-    if batch_id <= store.snapshot().notes.get(BATCH_ID, -1):
+    stored = store.snapshot()
+    if batch_id <= stored.notes.get(BATCH_ID, -1):
         # Stateful operators only advance their own state if the batch is consumed.
         batch.write.format("noop").mode("append").save()
         return
-    with store.change(**{BATCH_ID: batch_id}) as change:
+    with store.change(stored, **{BATCH_ID: batch_id}) as change:
         apply(change, batch)
 
 

@@ -11,7 +11,6 @@ from adhorizon.operators.facts import fingerprint
 from adhorizon.plans import deliveries, features, ingest
 from adhorizon.plans.inputs import DELIVERY_START, read_rows, received_before
 from adhorizon.plans.models import MODELS, named_models, store_models
-from adhorizon.runtime import work_folder
 from adhorizon.schema import FACT_COLUMNS
 from adhorizon.sources.platforms import BING, GOOGLE
 from adhorizon.sources.store import Store
@@ -73,10 +72,12 @@ def test_the_second_of_two_writers_fails(spark, store):
     assert store.snapshot().notes == {"writer": "fast"}
 
 
-def test_work_folders_lie_in_the_sessions_checkpoint_folder(spark):
-    folder = work_folder(spark, "test")
-    assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
-    assert folder != work_folder(spark, "test")
+def test_a_decision_made_on_an_outdated_snapshot_is_not_committed(store):
+    seen = store.snapshot()
+    with store.change():
+        pass
+    with pytest.raises(ConcurrentChangeError), store.change(seen):
+        pass
 
 
 def test_a_fingerprint_sees_content_but_not_order(spark):
