@@ -33,7 +33,7 @@ def _first_match(file_name: Column, words_by_label: dict[str, tuple[str, ...]])
 
 
 def _capitalise(word: Column) -> Column:
-    return F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2))))
+    return F.concat(F.initcap(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2))))
 
 
 def is_csv(file_name: Column) -> Column:

@@ -5,10 +5,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adhorizon.functions.file_names import channel_of
+from adhorizon.functions.file_names import channel_of, fallback_type_of
 from adhorizon.operators.folders import FEED_KEY, UPLOAD_ORDER, routed
 from adhorizon.operators.skew import look_up
-from adhorizon.operators.uploads import inspect, normalise
+from adhorizon.operators.uploads import header_of, inspect, normalise
 from adhorizon.runtime import checkpointed, spread
 from adhorizon.schema import FACT_COLUMNS
 from adhorizon.sources.store import Snapshot, Store, open_store
@@ -49,13 +49,14 @@ def ingest_new_uploads(store: Store, uploads: DataFrame) -> None:
     unseen = files.groupBy(*CONTENT_KEY).agg(first).select(*CONTENT_KEY, "first.*")
     if known is not None:
         unseen = unseen.join(known, CONTENT_KEY, "left_anti")
+    inspected = inspect(spread(unseen, "file_id")).withColumn("has_types", header_of("campaign_type").isNotNull())
     action = (
         F.when(F.isnull("loaded_file_id"), "rejected")
         .when(F.col("loaded_file_id") == F.col("file_id"), "loaded")
         .otherwise("reused")
     )
     with store.change(stored) as change:
-        facts = change.append(UPLOAD_FACTS, normalise(inspect(spread(unseen, "file_id")), CONTENT_KEY))
+        facts = change.append(UPLOAD_FACTS, normalise(inspected, [*CONTENT_KEY, "has_types"]))
         # A loadable file has at least five valid dates, so content without facts was rejected.
         loaded = facts.groupBy(*CONTENT_KEY, F.col("file_id").alias("loaded_file_id")).agg(
             F.count("*").alias("n_facts"), F.sum("revenue").alias("revenue")
@@ -66,11 +67,18 @@ def ingest_new_uploads(store: Store, uploads: DataFrame) -> None:
 
 
 def stored_facts(snapshot: Snapshot, manifest: DataFrame) -> DataFrame:
-    """The facts of the given manifest rows. A reused file gets those stored for its content, under its own label."""
+    """The facts of the given manifest rows.
+
+    A reused file gets those stored for its content, with whatever depends on the name taken from its own.
+    """
     facts = snapshot.read(UPLOAD_FACTS).withColumnRenamed("file_id", "loaded_file_id").drop(*CONTENT_KEY, "channel")
-    channel = channel_of(F.col("file_name")).alias("channel")
-    files = manifest.where("action != 'rejected'").select("advertiser_id", "file_id", "loaded_file_id", channel)
-    return look_up(files, facts, ["loaded_file_id"], "file_id").select("advertiser_id", "file_id", *FACT_COLUMNS)
+    labels = [channel_of(F.col("file_name")).alias("channel"), fallback_type_of(F.col("file_name")).alias("fallback")]
+    files = manifest.where("action != 'rejected'").select("advertiser_id", "file_id", "loaded_file_id", *labels)
+    return (
+        look_up(files, facts, ["loaded_file_id"], "file_id")
+        .withColumn("campaign_type", F.expr("IF(has_types, campaign_type, fallback)"))
+        .select("advertiser_id", "file_id", *FACT_COLUMNS)
+    )
 
 
 def incremental_ingest(

@@ -125,13 +125,14 @@ def uploads() -> list[dict]:
     chance = random.Random(11)
     names = ["google.csv", "BingReport.Csv", "FB_Ads.CSV", "ms_ads_q3WEEK-end.csv", "google_meta.csv", "plumbing.csv"]
     files = [(text, names[n % len(names)], 100 + n) for n, text in enumerate(odd_texts())]
-    unrouted = ("notes.txt", "google.csv.bak", "x9_shop.v2.csv", ".csv", "..a_b", "été.")
+    unrouted = ("notes.txt", "google.csv.bak", "x9_shop.v2.csv", ".csv", "..a_b", "été.", "ßa_ß.csv")
     files += [(csv_text(), name, 2) for name in unrouted]
     files += [(csv_text(), name, 3) for name in names[:3]]
     files += [(_long_report(chance, 70, HEADER, 10**6), "google.csv", 4), ("broken\"", "other.csv", 4)]
     files += [(_long_report(chance, 40, HEADER.upper()), "meta.csv", 4), (None, "instagram.txt", 4)]
     files += [(_long_report(chance, 30, HEADER), "meta.csv", 5)]
     files += [(_long_report(chance, 9, HEADER.title()), "ms_ads_fb.csv", 5)]
+    files += [(_with_column("id", [1] * 6), name, 7) for name in ("bing.csv", "ms_ads_fb.csv")]
     rows = [upload(number, *file) for number, file in enumerate(files)]
     versions = [csv_text(), csv_text(range(2, 9), revenue=51), csv_text([0, 1, 2, 4, 6, 9]), csv_text(range(30, 36))]
     versions += [None, csv_text(range(3)), csv_text(header=HEADER.replace("spend", "Cost")), csv_text(revenue=50.0005)]
