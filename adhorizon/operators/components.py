@@ -20,27 +20,31 @@ ship_with_tasks(__name__)
 
 # Arrow batches collapsed together; a batch has at most spark.sql.execution.arrow.maxRecordsPerBatch links.
 CHUNK_BATCHES = 100
+# The more links a task holds, the more it can collapse. No pass adds links.
+LINKS_PER_TASK = 1_000_000
 
 
-def _collapse(links: pd.DataFrame) -> pd.DataFrame:
-    """Link every node in a chunk straight to the smallest node that the chunk connects it with."""
-    codes, names = pd.factorize(pd.concat([links["node"], links["parent"]]), sort=True)
+def spanning_links(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Reduce links, given as two rows of nodes, to one link from each node to the smallest that it reaches."""
+    codes, names = pd.factorize(ends.ravel(), sort=True)
     ends = codes.reshape(2, -1)
     root = np.arange(len(names))
     while (root[ends[0]] != root[ends[1]]).any():
         np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
         while (root != root[root]).any():
             root = root[root]
-    return pd.DataFrame({"node": names, "parent": names[root]})[root != np.arange(len(names))]
+    linked = root != np.arange(len(names))
+    return names[linked], names[root[linked]]
 
 
 def _collapse_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     while chunk := list(islice(batches, CHUNK_BATCHES)):
-        yield _collapse(pd.concat(chunk))
+        nodes, parents = spanning_links(pd.concat(chunk).to_numpy().T)
+        yield pd.DataFrame({"node": nodes, "parent": parents})
 
 
-def _settle(links: DataFrame) -> DataFrame:
-    distinct = links.where("node != parent").distinct()
+def _settle(links: DataFrame, tasks: int) -> DataFrame:
+    distinct = links.where("node != parent").distinct().coalesce(tasks)
     return materialise(distinct.mapInPandas(_collapse_chunks, distinct.schema), "links")
 
 
@@ -68,7 +72,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The smallest nodes themselves get no row.
     """
-    links = _settle(edges.selectExpr("greatest(node, parent) AS node", "least(node, parent) AS parent"))
+    edges = materialise(edges.selectExpr("greatest(node, parent) AS node", "least(node, parent) AS parent"), "edges")
+    tasks = edges.count() // LINKS_PER_TASK + 1
+    links = _settle(edges, tasks)
     while not _are_stars(links):
-        links = _settle(_small_star(_settle(_large_star(links))))
+        links = _settle(_small_star(_settle(_large_star(links), tasks)), tasks)
     return links.distinct()

@@ -23,6 +23,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def address(spark: SparkSession, path: str) -> str:
+    """The full URI of ``path``, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """The number of slash-separated parts in the full address of ``path``, its scheme included."""
     system, location = _locate(spark, path)
