@@ -104,7 +104,9 @@ class Encoder:
 
     def _by_word(self, texts: pa.Array) -> pa.Array:
         def by_stem(words: pa.Array) -> pa.Array:
+            is_plain = pc.utf8_is_alpha(pc.ascii_rtrim(words, ".,"))
             stems = pc.replace_substring_regex(pc.ascii_lower(words), r"([a-z])([.,])$", r"\1 \2")
+            stems = pc.if_else(is_plain, stems, words)
             return _join_parts(pc.ascii_split_whitespace(stems), self._recalled)
 
         return _join_parts(pc.ascii_split_whitespace(texts), by_stem)
