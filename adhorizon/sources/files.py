@@ -3,8 +3,13 @@
 import re
 import uuid
 
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import SparkSession
 
+# The names that Spark reads as part of a table.
+DATA_FILES = "[!_.]*"
+_GLOB_CHARACTER = re.compile(r"[*?{}\[\]\\]")
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -29,10 +34,18 @@ def address(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """The number of slash-separated parts in the full address of ``path``, its scheme included."""
+def list_subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders in ``folder``; none if there is no such folder."""
+    system, path = FileSystem.from_uri(address(spark, folder))
+    entries = system.get_file_info(FileSelector(path, allow_not_found=True))
+    return [entry.base_name for entry in entries if entry.type == FileType.Directory]
+
+
+def stamp(spark: SparkSession, path: str) -> list[int]:
+    """A file's length and time of last change."""
     system, location = _locate(spark, path)
-    return len(re.split("/+", system.makeQualified(location).toString().rstrip("/")))
+    status = system.getFileStatus(location)
+    return [status.getLen(), status.getModificationTime()]
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -50,6 +63,15 @@ def count_names(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)))
 
 
+def highest_number(spark: SparkSession, folder: str, extension: str) -> int:
+    """The greatest number among the files named by zero-padded digits and ``extension``; 0 without any."""
+    system, pattern = _locate(spark, _GLOB_CHARACTER.sub(r"\\\g<0>", folder) + f"/[0-9]*{extension}")
+    # Matches come in order, so only the last few cross over from the JVM.
+    entries = system.globStatus(pattern) or []
+    stems = (entry.getPath().getName().removesuffix(extension) for entry in reversed(entries))
+    return next((int(stem) for stem in stems if stem.isdecimal()), 0)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

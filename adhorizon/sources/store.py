@@ -34,6 +34,13 @@ class Snapshot:
         """The folder of each part of ``table``, relative to the store; empty if it was never written."""
         return self.tables[table]["parts"] if table in self.tables else {}
 
+    def folder(self, name: str) -> str:
+        """The full path of an entry that has a single part."""
+        if name not in self.tables:
+            raise NoDataError(f"No '{name}' has been committed in {self.path}.")
+        (folder,) = self.parts(name).values()
+        return f"{self.path}/{folder}"
+
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         """All of ``table``, or only the named parts."""
         if table not in self.tables:
@@ -56,6 +63,16 @@ class Change(Snapshot):
         """Add ``rows`` to the table."""
         return self._add_part(table, rows, kept=self.parts(table))
 
+    def compact(self, table: str, parts: Collection[str], rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in the place of the named parts."""
+        return self._add_part(table, rows, {part: at for part, at in self.parts(table).items() if part not in parts})
+
+    def reserve(self, name: str) -> str:
+        """A new folder for something that saves itself, such as a model. It replaces any earlier one."""
+        folder = self._new_folder(name)
+        self.tables[name] = {"parts": {folder: folder}}
+        return self.folder(name)
+
     def replace_parts(self, table: str, rows: DataFrame, by: str, order: Collection[str]) -> DataFrame:
         """Split ``rows`` into parts named by the column ``by``, which is not stored, and replace just those."""
         folder = self._new_folder(table)
@@ -91,7 +108,7 @@ class Store:
 
     def version(self) -> int:
         """The number of the last commit; 0 for a new store."""
-        return files.count_names(self.spark, f"{self.path}/commits", "*.json")
+        return files.highest_number(self.spark, f"{self.path}/commits", ".json")
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The store as of a commit, by default the last."""
