@@ -8,14 +8,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from adhorizon.errors import ConcurrentChangeError, InvalidExportError, NoDataError
-from adhorizon.functions.roles import ROLE_RULES, Rules, with_headers
-from adhorizon.plans import deliveries, features, folders, incremental, ingest, publishing, training
-from adhorizon.plans.csv_folder import LARGE_ACCOUNT_RULES
+from adhorizon.functions.roles import PORTFOLIO_RULES, ROLE_RULES, Rules, with_headers
+from adhorizon.plans import csv_folder, deliveries, features, folders, incremental, ingest, publishing, training
 from adhorizon.plans.inputs import read_checked_rows
+from adhorizon.plans.uploads import stitch_upload_history
 from adhorizon.runtime import build_session
 from adhorizon.schema import DEFAULT_HORIZON, HORIZONS, ROLES
+from adhorizon.sources.platforms import has_exports
 from adhorizon.sources.store import Store
-from adhorizon.sources.uploads import read_uploads
+from adhorizon.sources.uploads import list_uploads
 from adhorizon.streaming import campaigns, facts, monitors, uploads
 
 log = logging.getLogger("adhorizon")
@@ -57,8 +58,8 @@ ARGUMENTS = {
 }
 
 
-def _rules(args: argparse.Namespace) -> Rules:
-    return with_headers(LARGE_ACCOUNT_RULES if args.large_account else ROLE_RULES, **dict(args.column or ()))
+def _rules(args: argparse.Namespace, rules: Rules = PORTFOLIO_RULES) -> Rules:
+    return with_headers(rules, **dict(args.column or ()))
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,8 +79,11 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store the facts of the bulk exports, replacing earlier ones."""
-    ingest.ingest_facts(spark, args.data, args.store)
+    """Store the facts of the bulk exports or of a folder of CSV files, replacing earlier ones."""
+    if has_exports(spark, args.data):
+        ingest.ingest_facts(spark, args.data, args.store)
+    else:
+        csv_folder.ingest_csv_folder(spark, args.data, args.store, _rules(args))
 
 
 def update(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,16 +98,22 @@ def refresh_features(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     """Normalise the uploads whose content has not been seen before."""
-    incremental.ingest_new_uploads(Store(spark, args.store), read_uploads(spark, args.data))
+    incremental.ingest_new_uploads(Store(spark, args.store), list_uploads(spark, args.data))
+
+
+def stitch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store each advertiser's full history, joined from its overlapping uploads."""
+    stitch_upload_history(spark, args.data, args.store)
 
 
 def train_folders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load every advertiser's folder and store each advertiser's models."""
-    folders.train_folders(Store(spark, args.model), read_uploads(spark, args.data), _rules(args))
+    rules = _rules(args, PORTFOLIO_RULES if args.large_account else ROLE_RULES)
+    folders.train_folders(Store(spark, args.model), list_uploads(spark, args.data), rules)
 
 
 def predict_folders(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write each advertiser's predictions from its stored models."""
+    """Write each advertiser's predictions, report and summary from its stored models."""
     folders.predict_folders(Store(spark, args.model), args.output, args.horizon)
 
 
@@ -125,13 +135,14 @@ def track(spark: SparkSession, args: argparse.Namespace) -> None:
 
 _DETECTION = ("--column", "--large-account")
 COMMANDS: dict[Callable, Sequence[str]] = {
-    run: ("data", "model", "output", "--horizon", *_DETECTION),
-    train: ("data", "model", *_DETECTION),
+    run: ("data", "model", "output", "--horizon", "--column"),
+    train: ("data", "model", "--column"),
     predict: ("model", "output", "--horizon"),
     run_folders: ("data", "model", "output", "--horizon", *_DETECTION),
     train_folders: ("data", "model", *_DETECTION),
     predict_folders: ("model", "output", "--horizon"),
-    load: ("data", "store"),
+    load: ("data", "store", "--column"),
+    stitch: ("data", "store"),
     load_uploads: ("data", "store"),
     update: ("data", "store"),
     refresh_features: ("data", "store", "--force"),

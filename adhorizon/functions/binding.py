@@ -23,7 +23,7 @@ def built_once(build: Callable) -> Callable:
     return look_up
 
 
-def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
+def evaluate_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add new columns through a one-row generator, whose output the optimizer never inlines.
 
     Catalyst otherwise copies a column's expression into the filters and lambdas that use it. Inside a

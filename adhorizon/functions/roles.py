@@ -75,6 +75,10 @@ def without_limits(*roles: str, rules: Rules = ROLE_RULES) -> Rules:
     return rules | {role: tuple(replace(match, max_distinct=None) for match in rules[role]) for role in roles}
 
 
+# A whole portfolio has far more campaigns and budgets than an advertiser's upload.
+PORTFOLIO_RULES = without_limits("campaign_id", "daily_budget")
+
+
 def _qualifies(column: Column, match: Column) -> Column:
     """A condition that the match leaves open is null, so only a failed one makes the whole false."""
     header = F.lower(column["column_name"])

@@ -1,103 +1,92 @@
 """Role detection for exports too large for one task, by the same rules as for uploads.
 
-An export is a table of records: a ``row_id`` in file order and an array of text ``cells``.
+An export comes as scanned parts: rows of ``file_id``, ``block``, ``index`` and ``cells``, column by column.
+Any number of exports is judged in the same few jobs.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adhorizon.functions.arithmetic import median_exceeds
-from adhorizon.functions.file_names import channel_of, fallback_type_of
-from adhorizon.functions.roles import DATE_SAMPLE_SIZE, MICROS_MEDIAN, MIN_DISTINCT_DATES, ROLE_RULES, Rules, pick_roles
-from adhorizon.functions.values import DECIMAL_PATTERN, exact_number, is_day, is_positive, parse_decimal
-from adhorizon.schema import MEASURES
+from adhorizon.functions.roles import DATE_SAMPLE_SIZE, MICROS_MEDIAN, MIN_DISTINCT_DATES, ROLE_RULES, Rules
+from adhorizon.functions.values import DECIMAL_PATTERN, exact_number, is_day
+from adhorizon.operators.uploads import Inspection, positive_spend, scan_lines, with_roles
+from adhorizon.runtime import materialise
+
 
+def _leading_days(columns: DataFrame) -> DataFrame:
+    """Whether each column's first values are all days. Each part offers only its own first values."""
+    first = F.slice(F.array_compact("cells"), 1, DATE_SAMPLE_SIZE)
+    in_file = Window.partitionBy("file_id", "position").orderBy("block", "index")
+    offered = columns.withColumn("cells", first).where(F.size("cells") > 0)
+    earliest = offered.withColumn("turn", F.row_number().over(in_file)).where(F.col("turn") <= DATE_SAMPLE_SIZE)
+    values = F.flatten(F.sort_array(F.collect_list(F.struct("turn", "cells")))["cells"])
+    starts_with_days = F.forall(F.slice(values, 1, DATE_SAMPLE_SIZE), is_day)
+    return earliest.groupBy("file_id", "position").agg(starts_with_days.alias("starts_with_days"))
 
-def profile_records(records: DataFrame, headers: Sequence[str]) -> DataFrame:
-    """One row per column that has a record: its kind, exact counts of values and distinct values, and ``is_date``.
+
+def profile_parts(parts: DataFrame) -> DataFrame:
+    """Per file, the ``profile`` that ``operators.uploads.with_profile`` would give it as a whole.
 
     Cells are counted per spelling in every task, so only distinct spellings are shuffled and examined.
     """
-    value = F.col("value")
-    cells = records.select("row_id", F.posexplode("cells").alias("position", "value"))
-    is_number = value.rlike(DECIMAL_PATTERN)
-    columns = (
-        cells.groupBy("position", value)
-        .agg(F.count(value).alias("n_values"))
-        .groupBy("position", F.when(is_number, exact_number(value)).alias("number"))
-        .agg(F.sum("n_values").alias("n_values"), F.count(value).alias("n_spellings"))
-        .groupBy("position")
+    named = F.posexplode(F.arrays_zip("column_names", "cells")).alias("position", "column")
+    columns = parts.select("file_id", "block", "index", named).selectExpr(
+        "* EXCEPT (column)", "column.column_names AS column_name", "column.cells"
+    )
+    key, value = ["file_id", "position", "column_name"], F.col("value")
+    counts = (
+        columns.select(*key, F.posexplode_outer("cells").alias("record", "value"))
+        .groupBy(*key, value)
+        .agg(F.count("record").alias("n_cells"), F.count(value).alias("n_values"))
+        .groupBy(*key, F.when(value.rlike(DECIMAL_PATTERN), exact_number(value)).alias("number"))
+        .agg(*(F.sum(name).alias(name) for name in ("n_cells", "n_values")), F.count(value).alias("n_spellings"))
+        .groupBy(*key)
         .agg(
             F.sum("n_values").alias("n_values"),
             F.sum("n_spellings").alias("n_spellings"),
             F.count("number").alias("n_numbers"),
-            F.bool_and(F.isnotnull("number") | (F.col("n_spellings") == 0)).alias("numeric"),
+            F.expr("sum(n_cells) > 0 AND bool_and(number IS NOT NULL OR n_spellings = 0)").alias("numeric"),
         )
     )
-    leading = (
-        cells.where(value.isNotNull())
-        .withColumn("rank", F.row_number().over(Window.partitionBy("position").orderBy("row_id")))
-        .where(F.col("rank") <= DATE_SAMPLE_SIZE)
-        .groupBy("position")
-        .agg(F.bool_and(is_day(value)).alias("starts_with_days"))
-    )
-    return columns.join(leading, "position", "left").select(
+    column = F.struct(
         "position",
-        F.get(F.lit(list(headers)).cast("array<string>"), "position").alias("column_name"),
+        "column_name",
         F.expr("IF(numeric, 'numeric', 'text')").alias("kind"),
         "n_values",
         F.expr("IF(numeric, n_numbers, n_spellings)").alias("n_distinct"),
         ((F.col("n_spellings") >= MIN_DISTINCT_DATES) & F.col("starts_with_days")).alias("is_date"),
     )
+    described = counts.join(_leading_days(columns), ["file_id", "position"], "left")
+    return described.groupBy("file_id").agg(F.sort_array(F.collect_list(column)).alias("profile"))
 
 
-def detect_roles(profile: DataFrame, rules: Rules = ROLE_RULES) -> DataFrame:
-    """From an export's column profile, each role with the ``position`` and ``column_name`` that fill it."""
-    columns = profile.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("profile"))
-    picks = columns.select("profile", F.explode(pick_roles("profile", rules)).alias("role", "position"))
-    return picks.select("role", "position", F.get("profile", "position")["column_name"].alias("column_name"))
-
-
-def _cell(roles: dict[str, int | None], role: str) -> Column:
-    return F.get("cells", F.lit(roles[role]).cast("int"))
+def inspect_parts(listed: DataFrame, parts: DataFrame, rules: Rules = ROLE_RULES) -> Inspection:
+    """Inspect the ``listed`` files from their ``parts``, which are parsed once and kept in the shared folder.
 
-
-def spend_is_micros(records: DataFrame, roles: dict[str, int | None]) -> bool:
-    """Whether the export's median positive spend says that it is stated in millionths. Takes one pass."""
-    spend = parse_decimal(_cell(roles, "spend"))
-    positive = records.select(F.when(is_positive(spend), spend).alias("spend"))
-    return positive.agg(median_exceeds(F.col("spend"), MICROS_MEDIAN)).first()[0]
-
-
-def with_record_numbers(records: DataFrame) -> DataFrame:
-    """Add ``number``, from 0 through the file. Only one count per block of the file meets in one task."""
-    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = records.groupBy("block").agg(F.count("*").alias("size"), F.min("index").alias("first"))
-    offset = F.coalesce(F.sum("size").over(before), F.lit(0)) - F.col("first")
-    offsets = blocks.select("block", offset.alias("offset"))
-    return records.join(offsets, "block").withColumn("number", F.col("offset") + F.col("index"))
-
-
-def as_raw_rows(records: DataFrame, roles: dict[str, int | None], file_name: str, is_micros: bool) -> DataFrame:
-    """An export's records as raw rows for cleaning, with the usual stand-ins for absent columns."""
-    name = F.lit(file_name)
-    channel, fallback_type = records.sparkSession.range(1).select(channel_of(name), fallback_type_of(name)).first()
-    if roles["conversions"] is None:
-        roles = roles | {"conversions": roles["revenue"]}
-    campaign_id = _cell(roles, "campaign_id")
-    if roles["campaign_id"] is None:
-        records, campaign_id = with_record_numbers(records), F.col("number").cast("string")
-    return records.select(
-        F.lit(channel).alias("channel"),
-        "row_id",
-        "received_at",
-        _cell(roles, "date").alias("raw_date"),
-        campaign_id.alias("campaign_id"),
-        _cell(roles, "campaign_name").alias("campaign_name"),
-        _cell(roles, "campaign_type").alias("raw_type"),
-        *(parse_decimal(_cell(roles, measure)).alias(measure) for measure in MEASURES),
-        F.lit(fallback_type if roles["campaign_type"] is None else None).cast("string").alias("assumed_type"),
-        F.lit(is_micros).alias("is_micros"),
+    Findings about a file reach its parts by way of one row per block, so no file is gathered in a task.
+    """
+    scanned = materialise(scan_lines(parts), "csv-parts")
+    readable = F.bool_and("readable")
+    wholes = scanned.groupBy("file_id").agg(
+        readable.alias("readable"),
+        F.min("fault").alias("fault"),
+        F.when(readable, F.max("column_names")).alias("column_names"),
+        F.when(readable, F.sum("n_records")).alias("n_records"),
     )
+    profiled = wholes.join(profile_parts(scanned), "file_id", "left").join(listed, "file_id")
+    profile = F.when(F.col("readable"), F.coalesce("profile", F.array()))
+    files = materialise(with_roles(profiled.withColumn("profile", profile), rules), "csv-files")
+
+    before = F.sum("n_records").over(Window.partitionBy("file_id").orderBy("block")) - F.col("n_records")
+    blocks = scanned.groupBy("file_id", "block").agg(F.sum("n_records").alias("n_records"))
+    blocks = blocks.select("file_id", "block", before.alias("first_record"))
+
+    def told(findings: DataFrame) -> DataFrame:
+        own = scanned.select("file_id", "block", "index", "cells")
+        return own.join(blocks.join(findings, "file_id"), ["file_id", "block"])
+
+    spend = told(files.select("file_id", "roles")).select("file_id", F.explode(positive_spend()).alias("spend"))
+    units = spend.groupBy("file_id").agg(median_exceeds(F.col("spend"), MICROS_MEDIAN).alias("is_micros"))
+    files = materialise(files.join(units, "file_id", "left").fillna(False, ["is_micros"]), "csv-files")
+    return Inspection.of(files, told(files).withColumn("first_record", F.expr("first_record + index")))

@@ -1,5 +1,7 @@
 """The content of the forecast report and of the planning summary, as small tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,16 +11,17 @@ from adhorizon.operators.portfolio import best_campaigns, blend
 from adhorizon.schema import ALL, FORECAST_VALUES, HORIZON
 
 
-def report_entries(forecasts: DataFrame, horizon: int) -> DataFrame:
+def report_entries(forecasts: DataFrame, horizon: int, scope: Sequence[str] = ()) -> DataFrame:
     """The blend, every channel, every type and the top campaigns, each with its values and summary."""
     rollups = forecasts.where("level != 'campaign'").withColumns({"rank": F.lit(0), "section": F.col("level")})
-    campaigns = best_campaigns(forecasts).withColumn("section", F.lit("top_campaign"))
-    position = F.row_number().over(Window.partitionBy("section").orderBy("rank", "series_key"))
+    campaigns = best_campaigns(forecasts, scope=scope).withColumn("section", F.lit("top_campaign"))
+    position = F.row_number().over(Window.partitionBy(*scope, "section").orderBy("rank", "series_key"))
+    content = [*FORECAST_VALUES, "summary", *scope]
     series = narrative.with_series_summary(rollups.unionByName(campaigns)).select(
-        "section", position.alias("position"), F.col("series_key").alias("entry_key"), *FORECAST_VALUES, "summary"
+        "section", position.alias("position"), F.col("series_key").alias("entry_key"), *content
     )
-    total = narrative.with_portfolio_summary(blend(forecasts, [horizon]))
-    return series.union(total.select(F.lit("blended"), F.lit(1), F.lit(ALL), *FORECAST_VALUES, "summary"))
+    total = narrative.with_portfolio_summary(blend(forecasts, [horizon], scope))
+    return series.union(total.select(F.lit("blended"), F.lit(1), F.lit(ALL), *content))
 
 
 def _lines(section: str, texts: list[Column]) -> Column:
@@ -27,7 +30,7 @@ def _lines(section: str, texts: list[Column]) -> Column:
     return F.array(*(F.struct(*place, text.alias("line")) for text in texts))
 
 
-def summary_lines(forecasts: DataFrame, horizon: int) -> DataFrame:
+def summary_lines(forecasts: DataFrame, horizon: int, scope: Sequence[str] = ()) -> DataFrame:
     """The numbered Markdown lines: title, overview, blended ranges, a block per channel, assumptions."""
     ranges = [
         fill("- Revenue: {range}", range=narrative.revenue_range_text()),
@@ -36,7 +39,7 @@ def summary_lines(forecasts: DataFrame, horizon: int) -> DataFrame:
     block = _lines("channel", [fill("### {channel}"), F.col("summary"), *ranges])
     blocks = (
         narrative.with_series_summary(forecasts.where("level = 'channel'"))
-        .groupBy(HORIZON)
+        .groupBy(*scope, HORIZON)
         .agg(F.flatten(F.sort_array(F.collect_list(block))).alias("blocks"))
     )
     document = F.concat(
@@ -47,8 +50,8 @@ def summary_lines(forecasts: DataFrame, horizon: int) -> DataFrame:
         _lines("assumptions", [F.lit(caveat) for caveat in narrative.caveats(horizon)]),
     )
     return (
-        narrative.with_portfolio_summary(blend(forecasts, [horizon]))
-        .join(blocks, HORIZON, "left")
-        .select(F.posexplode(document).alias("index", "entry"))
-        .select((F.col("index") + 1).alias("line_no"), "entry.*")
+        narrative.with_portfolio_summary(blend(forecasts, [horizon], scope))
+        .join(blocks, [*scope, HORIZON], "left")
+        .select(*scope, F.posexplode(document).alias("index", "entry"))
+        .select(*scope, (F.col("index") + 1).alias("line_no"), "entry.*")
     )

@@ -1,4 +1,4 @@
-"""What changes from one upload to the next within an advertiser's feed for one platform."""
+"""An advertiser's feed for one platform over time: what each upload changes, and all of them as one history."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adhorizon.operators.folders import FEED_KEY, UPLOAD_ORDER
 from adhorizon.operators.skew import with_previous
 from adhorizon.operators.uploads import header_of
-from adhorizon.schema import ROLES
+from adhorizon.schema import FACT_COLUMNS, ROLES
 
 RESTATEMENT_TOLERANCE = 0.001
 # Uploads that share one time are cut into stretches of at most 2^20 file ids.
@@ -80,3 +80,21 @@ def restatements(facts: DataFrame) -> DataFrame:
         .select(*pair, "date", "campaign_id", change.alias("change"), *values)
         .where("change IS NOT NULL")
     )
+
+
+def stitched(facts: DataFrame) -> DataFrame:
+    """For each feed and day, the facts of the latest upload whose date range covers that day.
+
+    What that upload lacks is withdrawn. ``n_uploads`` counts the uploads that had the fact. ``facts`` are
+    normalised uploads with their feed and upload time, and are read twice. However many uploads a feed
+    has, each task passes on one row per day and campaign.
+    """
+    upload, day = F.struct(*UPLOAD_ORDER), [*FEED_KEY, "date"]
+    ranges = facts.groupBy(*FEED_KEY, *UPLOAD_ORDER).agg(F.sequence(F.min("date"), F.max("date")).alias("days"))
+    deciding = ranges.withColumn("date", F.explode("days")).groupBy(*day).agg(F.max(upload)["file_id"].alias("file_id"))
+    values = [name for name in FACT_COLUMNS if name not in ("date", "campaign_id")]
+    latest = facts.groupBy(*day, "campaign_id").agg(
+        F.max(F.struct(*UPLOAD_ORDER, *values)).alias("latest"), F.count("*").alias("n_uploads")
+    )
+    current = latest.select("*", "latest.*").join(deciding, [*day, "file_id"], "left_semi")
+    return current.select(*FEED_KEY, "file_id", *FACT_COLUMNS, "n_uploads")

@@ -6,6 +6,7 @@ for one row take the way of ``operators.large_exports``.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,24 +28,53 @@ from adhorizon.functions.values import DECIMAL_PATTERN, count_distinct_numbers,
 from adhorizon.operators.facts import clean_rows, merge_rows
 from adhorizon.schema import FACT_COLUMNS, MEASURES, MICROS_PER_UNIT, ROLES
 
+_ABOUT_FILE = ("advertiser_id", "file_id", "source", "file_name", "uploaded_at", "column_names")
+_VERDICT = ("roles", "missing_roles", "loadable", "is_micros")
+
+
+class Inspection(NamedTuple):
+    """What is known about some files, one row each, and their cells in ``parts`` of any number per file."""
+
+    files: DataFrame
+    parts: DataFrame
+
+    @classmethod
+    def of(cls, files: DataFrame, parts: DataFrame) -> "Inspection":
+        """Keep the columns that later steps use, so that inspections made in different ways can be united."""
+        return cls(
+            files.select(*_ABOUT_FILE, *_VERDICT, "readable", "fault", "n_records", "profile"),
+            parts.select(*_ABOUT_FILE, *_VERDICT, "first_record", "cells"),
+        )
+
 
 @built_once
-def _split_text() -> Column:
-    return F.transform(lines_of(F.col("csv_text")), fields_of)
+def _split_lines() -> Column:
+    return F.transform("lines", fields_of)
+
+
+@built_once
+def _fault() -> Column:
+    """Why a file cannot be read; null if it can."""
+    width = F.size(F.get("rows", 0))
+    return (
+        F.when(F.isnull("rows"), "its content is lost, locked or too large")
+        .when(F.size("rows") == 0, "it is empty")
+        .when(F.exists("rows", F.isnull), "a quote is unclosed or does not enclose a whole field")
+        .when(F.exists("rows", lambda fields: F.size(fields) > width), "a record has more fields than the header")
+    )
 
 
 @built_once
 def _kept_positions() -> Column:
     """The positions of all columns but the index columns; null for an unreadable file."""
-    header = F.get("lines", 0)
-    readable = header.isNotNull() & F.forall("lines", lambda fields: F.array_size(fields) <= F.array_size(header))
+    header = F.get("rows", 0)
     positions = F.sequence(F.lit(0), F.size(header) - 1)
-    return F.when(readable, F.filter(positions, lambda position: ~is_index_header(F.get(header, position))))
+    return F.when(F.isnull("fault"), F.filter(positions, lambda position: ~is_index_header(F.get(header, position))))
 
 
 @built_once
 def _content() -> dict[str, Column]:
-    header, records, readable = F.get("lines", 0), F.slice("lines", 2, F.size("lines")), F.isnotnull("kept")
+    header, records, readable = F.get("rows", 0), F.slice("rows", 2, F.size("rows")), F.isnotnull("kept")
 
     def cells_at(position: Column) -> Column:
         return F.transform(records, lambda record: cell_value(F.get(record, position)))
@@ -52,19 +82,25 @@ def _content() -> dict[str, Column]:
     return {
         "readable": readable,
         "column_names": F.transform("kept", lambda position: F.get(header, position)),
-        "n_records": F.when(readable, F.size("lines") - 1).cast("bigint"),
+        "n_records": F.when(readable, F.size("rows") - 1).cast("bigint"),
         "cells": F.transform("kept", cells_at),
     }
 
 
+def scan_lines(files: DataFrame) -> DataFrame:
+    """Like ``scan``, for files already cut into ``lines``."""
+    split = evaluate_once(files, rows=_split_lines()).drop("lines")
+    judged = evaluate_once(split, fault=_fault()).withColumn("kept", _kept_positions())
+    return evaluate_once(judged, **_content()).drop("rows", "kept")
+
+
 def scan(uploads: DataFrame) -> DataFrame:
     """Replace ``csv_text`` by ``readable``, ``column_names``, ``n_records`` and ``cells``, column by column.
 
-    Index columns are dropped and short records padded. A file is unreadable, with nulls for the rest,
-    if it is lost, has no header, has broken quotes or has a record longer than its header.
+    Index columns are dropped and short records padded. A file is unreadable, with a ``fault`` and nulls
+    for the rest, if it is lost, has no header, has broken quotes or has a record longer than its header.
     """
-    split = evaluate_once(uploads, lines=_split_text()).drop("csv_text").withColumn("kept", _kept_positions())
-    return evaluate_once(split, **_content()).drop("lines", "kept")
+    return scan_lines(uploads.withColumn("lines", lines_of(F.col("csv_text"))).drop("csv_text"))
 
 
 def count_null_cells() -> Column:
@@ -104,14 +140,19 @@ def with_profile(scanned: DataFrame) -> DataFrame:
     return evaluate_once(scanned, profile=_profile())
 
 
-def inspect(uploads: DataFrame, rules: Rules = ROLE_RULES) -> DataFrame:
-    """Scan and profile uploads, and add their ``roles``, ``missing_roles`` and whether they are ``loadable``."""
-    detected = evaluate_once(with_profile(scan(uploads)), roles=pick_roles("profile", rules)).drop("profile")
+def with_roles(profiled: DataFrame, rules: Rules = ROLE_RULES) -> DataFrame:
+    """Add each file's ``roles``, its ``missing_roles`` and whether it is ``loadable``."""
+    detected = evaluate_once(profiled, roles=pick_roles("profile", rules))
     return detected.withColumn("missing_roles", missing_roles(F.col("roles"))).withColumn(
         "loadable", F.size("missing_roles") == 0
     )
 
 
+def inspect(uploads: DataFrame, rules: Rules = ROLE_RULES) -> DataFrame:
+    """Scan and profile uploads and detect their roles. Each row holds all of a file's records."""
+    return with_roles(with_profile(scan(uploads)), rules).withColumn("first_record", F.lit(0).cast("bigint"))
+
+
 def header_of(role: Column | str) -> Column:
     """The header of the column that fills ``role`` in an inspected file, or null."""
     return F.get("column_names", F.col("roles")[role])
@@ -122,7 +163,8 @@ def _cells_of(role: str) -> Column:
 
 
 @built_once
-def _positive_spend() -> Column:
+def positive_spend() -> Column:
+    """The positive values of the spend column, ascending."""
     return F.sort_array(F.filter(F.transform(_cells_of("spend"), parse_decimal), is_positive))
 
 
@@ -130,7 +172,7 @@ def with_spend_unit(inspected: DataFrame) -> DataFrame:
     """Add ``n_positive``, ``median_positive``, ``is_micros`` and ``total_spend``, from all records."""
     median = sorted_median(F.col("positive"))
     is_micros = F.coalesce(median > MICROS_MEDIAN, F.lit(False))
-    return evaluate_once(inspected, positive=_positive_spend()).withColumns(
+    return evaluate_once(inspected, positive=positive_spend()).withColumns(
         {
             "n_positive": F.size("positive").cast("bigint"),
             "median_positive": median,
@@ -166,21 +208,29 @@ def _raw_row() -> dict[str, Column]:
     }
 
 
-def normalise(inspected: DataFrame, keep: Sequence[str] = (), spend_in_micros: bool | None = None) -> DataFrame:
-    """The facts of each loadable file, with ``n_records`` merged into each and the file's ``keep`` columns.
+def cleaned_records(inspected: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The cleaned rows of each loadable file, numbered by ``row_id``, with the file's ``keep`` columns.
 
     Without an id column each record is its own campaign, and without conversions revenue stands in.
-    The spend unit is detected per file unless it is given. If the uploads are partitioned by
-    ``file_id`` or by ``keep`` columns, the merge needs no shuffle.
+    The spend unit is detected per row unless the column ``is_micros`` gives it.
     """
     loadable = inspected.where("loadable")
-    if spend_in_micros is None:
+    if "is_micros" not in loadable.columns:
         loadable = with_spend_unit(loadable)
-    else:
-        loadable = loadable.withColumn("is_micros", F.lit(spend_in_micros))
-    files = loadable.select(*keep, "file_id", "is_micros", *_records_and_defaults())
-    raw = files.select("*", F.posexplode_outer("records").alias("row_id", "record")).withColumns(_raw_row())
-    facts = merge_rows(clean_rows(raw), [*keep, "file_id"])
+    files = loadable.select(*keep, "file_id", "is_micros", "first_record", *_records_and_defaults())
+    records = files.select("*", F.posexplode_outer("records").alias("index", "record"))
+    return clean_rows(records.withColumn("row_id", F.expr("first_record + index")).withColumns(_raw_row()))
+
+
+def normalise(inspected: DataFrame, keep: Sequence[str] = (), spend_in_micros: bool | None = None) -> DataFrame:
+    """The facts of each loadable file, with ``n_records`` merged into each and the file's ``keep`` columns.
+
+    The spend unit is detected per file unless it is given. If the uploads are partitioned by
+    ``file_id`` or by ``keep`` columns, the merge needs no shuffle; otherwise it shuffles finished facts.
+    """
+    if spend_in_micros is not None:
+        inspected = inspected.withColumn("is_micros", F.lit(spend_in_micros))
+    facts = merge_rows(cleaned_records(inspected, keep), [*keep, "file_id"])
     return facts.select(*keep, "file_id", *FACT_COLUMNS, F.col("n_rows").alias("n_records"))
 
 

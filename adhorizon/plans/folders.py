@@ -2,21 +2,22 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adhorizon.functions.roles import ROLE_RULES, Rules
-from adhorizon.operators import folders
+from adhorizon.operators import diagnosis, folders
 from adhorizon.operators.facts import merge_rows
-from adhorizon.operators.forecasting import check_horizon, forecast
-from adhorizon.operators.portfolio import prediction_rows
-from adhorizon.operators.uploads import inspect, normalise
-from adhorizon.plans.models import MODELS, named_models, store_models
-from adhorizon.runtime import cached, materialise, spread, work_folder
+from adhorizon.operators.forecasting import check_horizon
+from adhorizon.operators.large_exports import inspect_parts
+from adhorizon.operators.uploads import Inspection, inspect, normalise, with_spend_unit
+from adhorizon.plans.models import named_models, store_models
+from adhorizon.plans.publishing import Publisher
+from adhorizon.runtime import materialise, spread, work_folder
 from adhorizon.schema import DEFAULT_HORIZON
-from adhorizon.sources import outputs
+from adhorizon.sources.csv_blocks import read_parts
 from adhorizon.sources.store import Change, Store, open_store
-from adhorizon.sources.uploads import read_uploads
+from adhorizon.sources.uploads import holds_text, is_large, list_uploads, with_text
 
 log = logging.getLogger(__name__)
 
@@ -27,23 +28,31 @@ VALIDATION = "validation"
 NOTICES = "notices"
 
 
-def _inspect_chosen(uploads: DataFrame, rules: Rules = ROLE_RULES) -> DataFrame:
-    """Each folder's chosen files, parsed. They are at most three, so a folder can stay in one task."""
-    return inspect(spread(folders.chosen(uploads), *ADVERTISER), rules)
+def inspect_chosen(uploads: DataFrame, rules: Rules = ROLE_RULES) -> Inspection:
+    """Parse each folder's chosen files once, into the shared folder: small ones whole and large ones in blocks."""
 
+    def whole(files: DataFrame) -> Inspection:
+        inspected = materialise(with_spend_unit(inspect(with_text(files), rules)).drop("positive"), "csv-files")
+        return Inspection.of(inspected, inspected)
 
-def _check_and_normalise(change: Change, uploads: DataFrame, rules: Rules = ROLE_RULES) -> tuple[DataFrame, DataFrame]:
-    """Parse the chosen files once; store and return all issues, and the facts of the folders without any."""
-    with cached(_inspect_chosen(uploads, rules)) as inspected:
-        issues = change.replace(ISSUES, folders.find_issues(inspected))
-        facts = normalise(inspected.join(issues, "advertiser_id", "left_anti"), ADVERTISER).drop("n_records")
-        return issues, change.replace(FOLDER_FACTS, facts.sortWithinPartitions("advertiser_id"))
+    chosen = folders.chosen(uploads)
+    if holds_text(uploads) or (large := chosen.where(is_large())).isEmpty():
+        return whole(chosen)
+    in_blocks = inspect_parts(large, read_parts(large), rules)
+    return Inspection(*map(DataFrame.union, whole(chosen.where(~is_large())), in_blocks))
 
 
-def read_folder_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The issues and the facts of the folders in ``data_dir``, kept in the shared work folder."""
-    with open_store(spark, None, "folders").change() as change:
-        return _check_and_normalise(change, read_uploads(spark, data_dir))
+def _check_and_normalise(change: Change, inspection: Inspection) -> tuple[DataFrame, DataFrame]:
+    """Store and return all issues, and the facts of the folders without any."""
+    issues = change.replace(ISSUES, folders.find_issues(inspection.files))
+    facts = normalise(inspection.parts, ADVERTISER).drop("n_records").join(issues, "advertiser_id", "left_anti")
+    return issues, change.replace(FOLDER_FACTS, facts.hint("rebalance", *ADVERTISER).sortWithinPartitions(*ADVERTISER))
+
+
+def read_folder_facts(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The issues and the facts of the uploads' folders, kept in the shared work folder."""
+    with open_store(uploads.sparkSession, None, "folders").change() as change:
+        return _check_and_normalise(change, inspect_chosen(uploads))
 
 
 def merge_across_files(facts: DataFrame) -> DataFrame:
@@ -61,31 +70,43 @@ def load_folders(change: Change, uploads: DataFrame, rules: Rules = ROLE_RULES)
 
     Beside them go the ``issues``, a ``validation`` row per folder and the ``notices`` for advertisers.
     """
-    issues, facts = _check_and_normalise(change, uploads, rules)
+    inspection = inspect_chosen(uploads, rules)
+    issues, facts = _check_and_normalise(change, inspection)
     validation = change.replace(VALIDATION, folders.validate_folders(uploads, issues, facts))
-    _store_notices(change, folders.folder_notices(uploads, issues, validation))
+    explained, guesses = diagnosis.explain(issues, inspection), diagnosis.guesses(inspection.files)
+    _store_notices(change, folders.folder_notices(uploads, explained, guesses, validation))
     return facts
 
 
+def rejection_diagnosis(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Each issue of each folder with what its owner needs to mend it: columns found, roles and the first bad cell.
+
+    Each folder's issues are also stored as one message.
+    """
+    inspection = inspect_chosen(list_uploads(spark, data_dir))
+    with open_store(spark, store_dir, "preflight").change() as change:
+        explained = change.replace(ISSUES, diagnosis.explain(folders.find_issues(inspection.files), inspection))
+        _store_notices(change, folders.rejection_notices(explained))
+    return explained
+
+
 def schema_preflight(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Everything that makes a folder unusable. Each folder's issues are also stored as one message."""
-    found = folders.find_issues(_inspect_chosen(read_uploads(spark, data_dir)))
-    with open_store(spark, store_dir, "preflight").change() as change:
-        issues = change.replace(ISSUES, found)
-        _store_notices(change, folders.rejection_notices(issues))
-    return issues
+    explained = rejection_diagnosis(spark, data_dir, store_dir)
+    return explained.select("advertiser_id", "file_id", "source", "issue", "detail")
 
 
 def ingest_export_folders(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find, check and normalise every advertiser's exports, store the facts and return them as stored."""
     with open_store(spark, store_dir, "folders").change() as change:
-        facts = load_folders(change, read_uploads(spark, data_dir))
+        facts = load_folders(change, list_uploads(spark, data_dir))
     return facts
 
 
 def folder_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per advertiser: whether its folder loads, which channels are missing and what looks wrong."""
-    return folders.validate_folders(read_uploads(spark, data_dir), *read_folder_facts(spark, data_dir))
+    uploads = list_uploads(spark, data_dir)
+    return folders.validate_folders(uploads, *read_folder_facts(uploads))
 
 
 def train_folders(store: Store, uploads: DataFrame, rules: Rules = ROLE_RULES) -> None:
@@ -95,13 +116,16 @@ def train_folders(store: Store, uploads: DataFrame, rules: Rules = ROLE_RULES) -
         store_models(change, spread(named_models(facts, ADVERTISER), "advertiser_id", "series_id"))
 
 
-def predict_folders(store: Store, output_dir: str, horizon: int = DEFAULT_HORIZON) -> DataFrame:
-    """Forecast from the stored models, write one CSV folder per advertiser and return the rows."""
+def predict_folders(store: Store, output_dir: str, horizon: int = DEFAULT_HORIZON) -> list[DataFrame]:
+    """From the stored models, write and return each advertiser's predictions, report and summary."""
+    return Publisher(store.spark, store.path, output_dir, horizon, ADVERTISER).write_all()
+
+
+def _run(spark: SparkSession, data_dir: str, model_dir: str | None, output_dir: str | None, horizon: int) -> list:
     check_horizon(horizon)
-    forecasts = forecast(store.read(MODELS), [horizon])
-    rows = materialise(prediction_rows(forecasts, [horizon], ADVERTISER), "predictions")
-    outputs.write_predictions(spread(rows, *ADVERTISER), output_dir, ADVERTISER)
-    return rows
+    store = open_store(spark, model_dir, "folder-models")
+    train_folders(store, list_uploads(spark, data_dir))
+    return predict_folders(store, output_dir or work_folder(spark, "output"), horizon)
 
 
 def train_and_predict_folders(
@@ -112,7 +136,25 @@ def train_and_predict_folders(
     horizon: int = DEFAULT_HORIZON,
 ) -> DataFrame:
     """From each advertiser's folder to its own stored models and predictions. Rejected folders stop no other."""
-    check_horizon(horizon)
-    store = open_store(spark, model_dir, "folder-models")
-    train_folders(store, read_uploads(spark, data_dir))
-    return predict_folders(store, output_dir or work_folder(spark, "output"), horizon)
+    predictions, _, _ = _run(spark, data_dir, model_dir, output_dir, horizon)
+    return predictions
+
+
+def folder_forecast_reports(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+    horizon: int = DEFAULT_HORIZON,
+) -> DataFrame:
+    """The same run, returning each advertiser's report entries and summary lines as read back from its files.
+
+    A summary line stands in the section ``document``, with its own section as ``entry_key``.
+    """
+    _, entries, lines = _run(spark, data_dir, model_dir, output_dir, horizon)
+    lines = lines.selectExpr(
+        *ADVERTISER, "'document' AS section", "line_no AS position", "section AS entry_key", "line AS summary"
+    )
+    own = Window.partitionBy(*ADVERTISER)
+    rows = entries.unionByName(lines, allowMissingColumns=True)
+    return rows.withColumns({name: F.max(name).over(own) for name in ("horizon_days", "channels")})

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adhorizon.functions.file_names import channel_of, fallback_type_of
-from adhorizon.operators.folders import FEED_KEY, UPLOAD_ORDER, routed
+from adhorizon.operators.folders import FEED_KEY, UPLOAD_ORDER, only, routed
 from adhorizon.operators.skew import look_up
 from adhorizon.operators.uploads import header_of, inspect, normalise
-from adhorizon.runtime import checkpointed, spread
+from adhorizon.runtime import materialise
 from adhorizon.schema import FACT_COLUMNS
 from adhorizon.sources.store import Snapshot, Store, open_store
-from adhorizon.sources.uploads import read_uploads
+from adhorizon.sources.uploads import holds_text, list_uploads, with_text
 
-MANIFEST = "manifest"
+SEEN = "seen_files"
+CONTENTS = "contents"
 UPLOAD_FACTS = "upload_facts"
 CONTENT_KEY = [*FEED_KEY, "content_md5"]
 OUTCOME = ["loaded_file_id", "n_facts", "revenue"]
@@ -22,60 +23,68 @@ OUTCOME = ["loaded_file_id", "n_facts", "revenue"]
 SECOND_RUN_START = datetime.date(2026, 12, 15)
 
 
-def _unlisted(files: DataFrame, manifest: DataFrame) -> DataFrame | None:
-    """The files that the manifest lacks, or None. Texts older than the first of them are not read."""
-    (since,) = files.join(manifest, "file_id", "left_anti").agg(F.min("uploaded_at").cast("string")).first()
-    if since is None:
-        return None
-    recent = files.where(F.col("uploaded_at") >= F.lit(since).cast("timestamp_ntz"))
-    return recent.join(manifest, "file_id", "left_anti")
+def _candidates(files: DataFrame, known: DataFrame) -> DataFrame:
+    """The files that may be new. An archive is only cut at the first new file's time, which moves no text."""
+    unlisted = files.join(known, "file_id", "left_anti")
+    if not holds_text(files):
+        return unlisted
+    (since,) = unlisted.agg(F.min("uploaded_at").cast("string")).first()
+    return files.where(F.col("uploaded_at") >= F.lit(since).cast("timestamp_ntz"))
 
 
 def ingest_new_uploads(store: Store, uploads: DataFrame) -> None:
-    """List the uploads that the manifest lacks, and store the facts of those whose content is new.
+    """List the uploads that the store lacks, and store the facts of those whose content is new.
 
-    Facts and manifest rows land in one commit, so a stopped run is simply run again.
+    Contents are compared by their digests, and only then is the text of the new ones fetched. Facts and
+    list land in one commit, so a stopped run is simply run again.
     """
-    stored = store.snapshot()
-    files = routed(uploads).withColumn("content_md5", F.md5("csv_text"))
-    known = None
-    if MANIFEST in stored.tables:
-        files = _unlisted(files, stored.read(MANIFEST))
-        known = stored.read(MANIFEST).select(*CONTENT_KEY, *OUTCOME).distinct()
-    if files is None:
+    stored, files = store.snapshot(), routed(uploads)
+    known = stored.read(SEEN) if SEEN in stored.tables else None
+    if known is not None:
+        files = _candidates(files, known)
+    digest = F.md5("csv_text").alias("content_md5")
+    new = materialise(with_text(files).select(*FEED_KEY, *UPLOAD_ORDER, "file_name", digest), "digests")
+    if known is not None and (new := new.join(known, "file_id", "left_anti")).isEmpty():
         return
 
-    first = F.min(F.struct(*UPLOAD_ORDER, "file_name", "csv_text")).alias("first")
-    unseen = files.groupBy(*CONTENT_KEY).agg(first).select(*CONTENT_KEY, "first.*")
+    unseen = new.groupBy(*CONTENT_KEY).agg(F.min("file_id").alias("file_id"))
     if known is not None:
-        unseen = unseen.join(known, CONTENT_KEY, "left_anti")
-    inspected = inspect(spread(unseen, "file_id")).withColumn("has_types", header_of("campaign_type").isNotNull())
+        unseen = unseen.join(known.select(*CONTENT_KEY).distinct(), CONTENT_KEY, "left_anti")
+    texts = with_text(only(files, unseen.select("file_id"))).select("*", digest)
+    inspected = inspect(texts).withColumn("has_types", header_of("campaign_type").isNotNull())
+    with store.change(stored) as change:
+        facts = normalise(inspected, [*CONTENT_KEY, "has_types"]).drop("file_id", "channel")
+        contents = change.append(UPLOAD_FACTS, facts).groupBy(*CONTENT_KEY)
+        change.append(CONTENTS, contents.agg(F.count("*").alias("n_facts"), F.sum("revenue").alias("revenue")))
+        change.append(SEEN, new)
+
+
+def read_manifest(snapshot: Snapshot) -> DataFrame:
+    """Every file seen, as ``loaded``, ``reused`` or ``rejected``.
+
+    The earliest upload of a content counts as the loaded one, even if it was seen after a later one. A
+    loadable file has at least five valid dates, so content without facts was rejected.
+    """
+    seen = snapshot.read(SEEN)
+    earliest = seen.groupBy(*CONTENT_KEY).agg(F.min(F.struct(*UPLOAD_ORDER))["file_id"].alias("loaded_file_id"))
     action = (
         F.when(F.isnull("loaded_file_id"), "rejected")
         .when(F.col("loaded_file_id") == F.col("file_id"), "loaded")
         .otherwise("reused")
     )
-    with store.change(stored) as change:
-        facts = change.append(UPLOAD_FACTS, normalise(inspected, [*CONTENT_KEY, "has_types"]))
-        # A loadable file has at least five valid dates, so content without facts was rejected.
-        loaded = facts.groupBy(*CONTENT_KEY, F.col("file_id").alias("loaded_file_id")).agg(
-            F.count("*").alias("n_facts"), F.sum("revenue").alias("revenue")
-        )
-        contents = loaded if known is None else loaded.unionByName(known)
-        listed = look_up(checkpointed(files.drop("csv_text")), contents, CONTENT_KEY, "file_id")
-        change.append(MANIFEST, listed.select("file_id", *CONTENT_KEY, action.alias("action"), *OUTCOME, "file_name"))
+    listed = look_up(seen, snapshot.read(CONTENTS).join(earliest, CONTENT_KEY), CONTENT_KEY, "file_id")
+    return listed.select("file_id", *CONTENT_KEY, action.alias("action"), *OUTCOME, "file_name")
 
 
 def stored_facts(snapshot: Snapshot, manifest: DataFrame) -> DataFrame:
     """The facts of the given manifest rows.
 
-    A reused file gets those stored for its content, with whatever depends on the name taken from its own.
+    A file gets those stored for its content, with whatever depends on the name taken from its own.
     """
-    facts = snapshot.read(UPLOAD_FACTS).withColumnRenamed("file_id", "loaded_file_id").drop(*CONTENT_KEY, "channel")
     labels = [channel_of(F.col("file_name")).alias("channel"), fallback_type_of(F.col("file_name")).alias("fallback")]
-    files = manifest.where("action != 'rejected'").select("advertiser_id", "file_id", "loaded_file_id", *labels)
+    files = manifest.where("action != 'rejected'").select("file_id", *CONTENT_KEY, *labels)
     return (
-        look_up(files, facts, ["loaded_file_id"], "file_id")
+        look_up(files, snapshot.read(UPLOAD_FACTS), CONTENT_KEY, "file_id")
         .withColumn("campaign_type", F.expr("IF(has_types, campaign_type, fallback)"))
         .select("advertiser_id", "file_id", *FACT_COLUMNS)
     )
@@ -85,8 +94,8 @@ def incremental_ingest(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, second_run: datetime.date = SECOND_RUN_START
 ) -> DataFrame:
     """Ingest the uploads from before ``second_run``, then all; return what was loaded, reused or rejected."""
-    uploads = read_uploads(spark, data_dir)
+    uploads = list_uploads(spark, data_dir)
     store = open_store(spark, store_dir, "uploads")
     ingest_new_uploads(store, uploads.where(F.col("uploaded_at") < F.lit(second_run).cast("timestamp_ntz")))
     ingest_new_uploads(store, uploads)
-    return store.read(MANIFEST).drop("file_name")
+    return read_manifest(store.snapshot()).drop("file_name")

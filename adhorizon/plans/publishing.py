@@ -1,5 +1,7 @@
 """The forecasting job: from stored models, without any history, to the published files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adhorizon.operators import reporting
@@ -7,27 +9,45 @@ from adhorizon.operators.forecasting import check_horizon, forecast
 from adhorizon.operators.narrative import caveats
 from adhorizon.operators.portfolio import prediction_rows
 from adhorizon.plans.models import MODELS, fit_and_store, utc_now
-from adhorizon.runtime import materialise, work_folder
+from adhorizon.runtime import concurrently, materialise, work_folder
 from adhorizon.schema import DEFAULT_HORIZON, SEED
 from adhorizon.sources import outputs
 from adhorizon.sources.store import Store
 
 
 class Publisher:
-    """Writes the forecast of the models in ``model_dir`` to ``output_dir``, replacing earlier output."""
-
-    def __init__(self, spark: SparkSession, model_dir: str, output_dir: str, horizon: int = DEFAULT_HORIZON):
+    """Writes the forecast of the models in ``model_dir`` to ``output_dir``, replacing earlier output.
+
+    With a ``scope``, such as the advertiser, each of its values gets its own files from its own series.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        model_dir: str,
+        output_dir: str,
+        horizon: int = DEFAULT_HORIZON,
+        scope: Sequence[str] = (),
+    ):
         check_horizon(horizon)
         self.spark = spark
         self.output_dir = output_dir
         self.horizon = horizon
+        self.scope = scope
         self.bundle = Store(spark, model_dir).snapshot()
-        self.forecasts = forecast(self.bundle.read(MODELS), [horizon])
+        self.models = self.bundle.read(MODELS)
+        self.forecasts = forecast(self.models, [horizon])
+
+    def _owners(self) -> DataFrame:
+        return self.models.select(*self.scope).distinct() if self.scope else self.spark.range(1).select()
 
     def write_predictions(self) -> DataFrame:
-        """Write every series' ranges and the blended total as CSV, and return them as read back."""
-        rows = prediction_rows(self.forecasts, [self.horizon])
-        outputs.write_predictions(rows, self.output_dir)
+        """Write every series' ranges and the blended total as CSV, and return them as written."""
+        rows = prediction_rows(self.forecasts, [self.horizon], self.scope)
+        if self.scope:
+            outputs.write_predictions_per(self.scope, rows, self.output_dir)
+            return rows
+        outputs.write_predictions(rows, self.output_dir, self.models.count())
         return outputs.read_predictions(self.spark, self.output_dir, rows.schema)
 
     def write_report(self) -> DataFrame:
@@ -38,22 +58,20 @@ class Publisher:
             "seed": SEED,
             "horizon_days": self.horizon,
         }
-        entries = reporting.report_entries(self.forecasts, self.horizon)
-        outputs.write_report(entries, self.output_dir, header, caveats(self.horizon))
-        return outputs.read_report(self.spark, self.output_dir)
+        entries = reporting.report_entries(self.forecasts, self.horizon, self.scope)
+        outputs.write_reports(entries, self.output_dir, header, caveats(self.horizon), self.scope)
+        return outputs.read_reports(self._owners(), self.output_dir)
 
     def write_summary(self) -> DataFrame:
-        """Write the Markdown summary, and return its lines without the section headings."""
-        lines = materialise(reporting.summary_lines(self.forecasts, self.horizon), "summary-lines")
-        outputs.write_summary(lines, self.output_dir, utc_now())
-        return lines
+        """Write the Markdown summary, and return its lines as read back, without the section headings."""
+        lines = reporting.summary_lines(self.forecasts, self.horizon, self.scope)
+        outputs.write_summaries(lines, self.output_dir, utc_now(), self.scope)
+        return outputs.read_summaries(self._owners(), self.output_dir)
 
-    def write_all(self) -> None:
-        """Write all three outputs from one computation of the forecasts."""
+    def write_all(self) -> list[DataFrame]:
+        """Write and return the predictions, the report and the summary, from one computation of the forecasts."""
         self.forecasts = materialise(self.forecasts, "forecasts")
-        self.write_predictions()
-        self.write_report()
-        self.write_summary()
+        return concurrently(self.spark, self.write_predictions, self.write_report, self.write_summary)
 
 
 def _freshly_fitted(spark: SparkSession, data_dir: str, output_dir: str | None, horizon: int) -> Publisher:
@@ -72,7 +90,7 @@ def forecast_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = DEFAULT_HORIZON
 ) -> DataFrame:
     """Fit and store the models, then publish the structured report."""
-    return _freshly_fitted(spark, data_dir, output_dir, horizon).write_report()
+    return _freshly_fitted(spark, data_dir, output_dir, horizon).write_report().drop("channels")
 
 
 def forecast_summary_document(

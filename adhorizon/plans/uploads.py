@@ -4,24 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adhorizon.functions.file_names import channel_of, fallback_type_of, is_csv
-from adhorizon.operators import folders, upload_history, uploads
-from adhorizon.runtime import materialise, spread
-from adhorizon.sources.uploads import read_uploads
+from adhorizon.operators import diagnosis, folders, upload_history, uploads
+from adhorizon.runtime import materialise
+from adhorizon.sources.store import open_store
+from adhorizon.sources.uploads import list_uploads, with_text
+
+HISTORY = "upload_history"
+_FEED_AND_TIME = (*folders.FEED_KEY, "uploaded_at")
+
+
+def _all_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return list_uploads(spark, data_dir).where("file_name IS NOT NULL")
 
 
 def _read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_uploads(spark, data_dir).where(is_csv(F.col("file_name"))), "file_id")
+    return with_text(list_uploads(spark, data_dir).where(is_csv(F.col("file_name"))))
+
+
+def _inspect_routed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.inspect(with_text(folders.routed(list_uploads(spark, data_dir))))
 
 
 def source_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's platform, and whether it is the one to load for its advertiser and platform."""
-    return folders.discover(read_uploads(spark, data_dir))
+    return folders.discover(_all_files(spark, data_dir))
 
 
 def file_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's channel label, and the campaign type to assume if it has no type column."""
     name = F.col("file_name")
-    return read_uploads(spark, data_dir).select(
+    return _all_files(spark, data_dir).select(
         "file_id", channel_of(name).alias("channel"), fallback_type_of(name).alias("fallback_type")
     )
 
@@ -64,14 +76,28 @@ def normalize_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.normalise(uploads.inspect(_read_csv_files(spark, data_dir)))
 
 
+def loader_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every guess made in loading a file: stand-ins for absent columns, and spend read as millionths."""
+    return diagnosis.guesses(uploads.with_spend_unit(uploads.inspect(_read_csv_files(spark, data_dir))))
+
+
 def export_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads whose columns or roles differ from the advertiser's previous one for that platform."""
-    return upload_history.layout_changes(uploads.inspect(folders.routed(_read_csv_files(spark, data_dir))))
+    return upload_history.layout_changes(_inspect_routed(spark, data_dir))
 
 
 def export_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign days that each upload adds, withdraws or restates compared with the previous one."""
-    keep = [*folders.FEED_KEY, "uploaded_at"]
-    facts = uploads.normalise(uploads.inspect(folders.routed(_read_csv_files(spark, data_dir))), keep)
-    amounts = facts.select(*keep, "file_id", "date", "campaign_id", "spend", "revenue")
+    facts = uploads.normalise(_inspect_routed(spark, data_dir), _FEED_AND_TIME)
+    amounts = facts.select(*_FEED_AND_TIME, "file_id", "date", "campaign_id", "spend", "revenue")
     return upload_history.restatements(materialise(amounts, "upload-facts"))
+
+
+def stitch_upload_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Join each advertiser's overlapping uploads into one long history, the newest report of each day winning.
+
+    The history is stored in advertiser order, replacing an earlier one, and returned as stored.
+    """
+    facts = materialise(uploads.normalise(_inspect_routed(spark, data_dir), _FEED_AND_TIME), "upload-facts")
+    with open_store(spark, store_dir, "history").change() as change:
+        return change.replace(HISTORY, upload_history.stitched(facts).orderBy(*folders.FEED_KEY, "date", "campaign_id"))

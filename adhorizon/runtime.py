@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Parsing uploads costs far more than their bytes suggest, so even a small archive is split over the cores.
+    "spark.sql.files.openCostInBytes": "512k",
     # A training run generates several hundred classes, more than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "5000",
 }

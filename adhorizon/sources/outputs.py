@@ -1,30 +1,28 @@
-"""The files that people and other tools read: predictions as CSV, a JSON report and a Markdown summary."""
+"""The files that people and other tools read: predictions as CSV, a JSON report and a Markdown summary.
+
+All have fixed names and are written by the executors. A run gives each file its new content and removes
+nothing. With a ``scope``, such as the advertiser, each of its values gets the files in its own folder.
+"""
 
-import json
-import uuid
 from collections.abc import Sequence
-from itertools import groupby
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from adhorizon.functions.text import fill
 from adhorizon.schema import FORECAST_VALUES
-from adhorizon.sources import files
+from adhorizon.sources import files, task_files
 
-PREDICTIONS_POINTER = "predictions.txt"
+PREDICTIONS_FOLDER = "predictions"
+PREDICTIONS_FILE = "predictions.csv"
 REPORT_FILE = "forecast_report.json"
 SUMMARY_FILE = "forecast_summary.md"
+ROWS_PER_FILE = 1_000_000
 
 # RFC 4180 quoting without trimming, so that every name reads back as it was written.
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_CSV_OPTIONS = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # Each section of the report and its key in the JSON document.
 _REPORT_LISTS = {
@@ -41,52 +39,82 @@ _HEADINGS = {
     "channel": "## By channel",
     "assumptions": "## Assumptions",
 }
+_GENERATED = "Generated at "
+
+
+def _path(scope: Sequence[str], name: str) -> Column:
+    return fill("".join(f"{key}={{{key}}}/" for key in scope) + name).alias("path")
+
+
+def _write(lines: DataFrame, output_dir: str, *order: str) -> None:
+    task_files.write_files(lines, files.address(lines.sparkSession, output_dir), *order)
+
+
+def _read(owners: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """Add the ``text`` of each owner's file. ``owners`` has the scope's columns; without any, a single row."""
+    root = F.lit(files.address(owners.sparkSession, output_dir)).alias("root")
+    return task_files.with_file_text(owners.select("*", root, _path(owners.columns, name)))
+
 
+def _write_csv(rows: DataFrame, paths: DataFrame, output_dir: str) -> None:
+    """Give each of ``paths`` a header and the ``rows`` with that ``path``."""
+    columns = rows.drop("path").columns
+    headers = paths.select("path", F.lit(False).alias("is_record"), F.lit(",".join(columns)).alias("line"))
+    records = rows.select("path", F.lit(True), F.to_csv(F.struct(columns), _CSV_OPTIONS))
+    _write(headers.union(records), output_dir, "is_record", "line")
 
-def write_predictions(predictions: DataFrame, output_dir: str, scope: Sequence[str] = ()) -> None:
-    """Replace the predictions in ``output_dir`` by CSV files with a header, in one subfolder per ``scope``.
 
-    The files go to a new folder, and ``predictions.txt`` names it once they are complete. So no row is
-    ever added to earlier output, and a run that stops leaves the earlier output in force.
+def write_predictions(predictions: DataFrame, output_dir: str, n_series: int) -> None:
+    """Make the CSV files in ``output_dir/predictions`` hold just these predictions, of about ``n_series`` rows.
+
+    The rows are dealt over at least as many numbered files as are there already, so none keeps old rows.
     """
-    folder = f"runs/{uuid.uuid4().hex}"
-    predictions.write.options(**_CSV_OPTIONS).partitionBy(*scope).csv(f"{output_dir}/{folder}")
-    files.write_text(predictions.sparkSession, f"{output_dir}/{PREDICTIONS_POINTER}", folder + "\n")
+    spark, folder = predictions.sparkSession, f"{output_dir}/{PREDICTIONS_FOLDER}"
+    n_files = max(n_series // ROWS_PER_FILE + 1, files.highest_number(spark, folder, ".csv"))
+
+    def path(index: Column) -> Column:
+        return F.format_string("%05d.csv", index + 1).alias("path")
 
+    dealt = predictions.select("*", path(F.pmod(F.xxhash64("campaign_id"), F.lit(n_files))))
+    _write_csv(dealt, spark.range(n_files, numPartitions=1).select(path(F.col("id"))), folder)
 
-def predictions_folder(spark: SparkSession, output_dir: str) -> str:
-    """The folder that holds the current predictions."""
-    return f"{output_dir}/{files.read_text(spark, f'{output_dir}/{PREDICTIONS_POINTER}').strip()}"
+
+def write_predictions_per(scope: Sequence[str], predictions: DataFrame, output_dir: str) -> None:
+    """Write one CSV file for each value of ``scope``. ``predictions`` are read twice."""
+    placed = predictions.select("*", _path(scope, PREDICTIONS_FILE)).drop(*scope)
+    _write_csv(placed, placed.select("path").distinct(), output_dir)
 
 
 def read_predictions(spark: SparkSession, output_dir: str, schema: StructType) -> DataFrame:
-    """The current predictions in ``output_dir``."""
-    reader = spark.read.schema(schema).options(multiLine=True, mode="FAILFAST", **_CSV_OPTIONS)
-    return reader.csv(predictions_folder(spark, output_dir))
+    """The predictions in ``output_dir``."""
+    reader = spark.read.schema(schema).options(header=True, multiLine=True, mode="FAILFAST", **_CSV_OPTIONS)
+    return reader.csv(f"{output_dir}/{PREDICTIONS_FOLDER}")
 
 
-def write_report(entries: DataFrame, output_dir: str, header: dict[str, Any], assumptions: Sequence[str]) -> None:
-    """Write the report as one JSON document. Its entries number a few dozen, whatever the data's size."""
-    rows = sorted(entries.collect(), key=lambda row: row.position)
+def write_reports(
+    entries: DataFrame, output_dir: str, header: dict[str, Any], assumptions: Sequence[str], scope: Sequence[str] = ()
+) -> None:
+    """Write one JSON document per scope. Its entries number a few dozen, whatever the data's size."""
 
-    def section(name: str) -> list[dict]:
-        return [{field: row[field] for field in _ENTRY_FIELDS} for row in rows if row.section == name]
+    def section(name: str) -> Column:
+        numbered = F.struct("position", F.struct(*_ENTRY_FIELDS).alias("entry"))
+        return F.sort_array(F.collect_list(F.when(F.col("section") == name, numbered)))["entry"]
 
-    document = {
-        **header,
-        "channels": [entry["entry_key"] for entry in section("channel")],
+    fields = {
+        **{name: F.lit(value) for name, value in header.items()},
+        "channels": section("channel")["entry_key"],
         "blended": section("blended")[0],
         **{key: section(name) for name, key in _REPORT_LISTS.items()},
-        "assumptions": list(assumptions),
+        "assumptions": F.lit(list(assumptions)),
     }
-    text = json.dumps(document, indent=2, ensure_ascii=False) + "\n"
-    files.write_text(entries.sparkSession, f"{output_dir}/{REPORT_FILE}", text)
+    document = F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())), {"pretty": "true"})
+    _write(entries.groupBy(_path(scope, REPORT_FILE)).agg(document.alias("line")), output_dir)
 
 
-def read_report(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The written report with one row per entry, numbered within its section."""
+def read_reports(owners: DataFrame, output_dir: str) -> DataFrame:
+    """The owners' written reports with one row per entry, numbered within its section."""
     lists = "".join(f"{key} array<{_ENTRY_TYPE}>, " for key in _REPORT_LISTS.values())
-    schema = f"horizon_days int, blended {_ENTRY_TYPE}, {lists}assumptions array<string>"
+    schema = f"horizon_days int, channels array<string>, blended {_ENTRY_TYPE}, {lists}assumptions array<string>"
     blank = F.from_json(F.lit("{}"), _ENTRY_TYPE)
     sections = {
         "blended": F.array("blended"),
@@ -95,17 +123,38 @@ def read_report(spark: SparkSession, output_dir: str) -> DataFrame:
     }
     by_section = F.map_from_arrays(F.lit(list(sections)), F.array(*sections.values()))
     return (
-        spark.read.json(f"{output_dir}/{REPORT_FILE}", schema, multiLine=True, mode="FAILFAST")
-        .select("horizon_days", F.explode(by_section).alias("section", "entries"))
+        _read(owners, output_dir, REPORT_FILE)
+        .select(*owners.columns, F.inline(F.array(F.from_json("text", schema, {"mode": "FAILFAST"}))))
+        .select("*", F.explode(by_section).alias("section", "entries"))
         .select("*", F.posexplode("entries").alias("index", "entry"))
-        .select("section", (F.col("index") + 1).alias("position"), "horizon_days", "entry.*")
+        .selectExpr(*owners.columns, "section", "index + 1 AS position", "horizon_days", "channels", "entry.*")
+    )
+
+
+def write_summaries(lines: DataFrame, output_dir: str, generated_at: str, scope: Sequence[str] = ()) -> None:
+    """Write each scope's summary lines, a few per channel, as one Markdown document with section headings."""
+    section = F.col("section")
+    heading = F.coalesce(*(F.when(section == name, text) for name, text in _HEADINGS.items()))
+    text = F.concat_ws(
+        "\n\n",
+        F.concat(F.lit("\n"), heading),
+        F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"],
+        F.when(section == "title", _GENERATED + generated_at),
     )
+    sections = lines.groupBy(_path(scope, SUMMARY_FILE), section)
+    _write(sections.agg(F.min("line_no").alias("first"), text.alias("line")), output_dir, "first")
 
 
-def write_summary(lines: DataFrame, output_dir: str, generated_at: str) -> None:
-    """Write the summary's lines, a few per channel, as one Markdown document with section headings."""
-    paragraphs = []
-    for section, rows in groupby(sorted(lines.collect()), key=lambda row: row.section):
-        text = [row.line for row in rows]
-        paragraphs += [_HEADINGS[section], *text] if section in _HEADINGS else [*text, f"Generated at {generated_at}"]
-    files.write_text(lines.sparkSession, f"{output_dir}/{SUMMARY_FILE}", "\n\n".join(paragraphs) + "\n")
+def read_summaries(owners: DataFrame, output_dir: str) -> DataFrame:
+    """The owners' written summaries line by line, with section and channel, without headings and time."""
+    line, in_order = F.col("line"), Window.partitionBy("path").orderBy("index")
+    opens = F.coalesce(*(F.when(line == text, name) for name, text in _HEADINGS.items()))
+    last_channel = F.last(F.when(line.startswith("### "), F.substr(line, F.lit(5))), ignorenulls=True).over(in_order)
+    return (
+        _read(owners, output_dir, SUMMARY_FILE)
+        .select("*", F.posexplode(F.split(F.btrim("text", F.lit("\n")), "\n\n")).alias("index", "line"))
+        .withColumn("section", F.coalesce(F.last(opens, ignorenulls=True).over(in_order), F.lit("title")))
+        .where(opens.isNull() & ~line.startswith(_GENERATED))
+        .withColumn("channel", F.when(F.col("section") == "channel", last_channel))
+        .select(*owners.columns, F.row_number().over(in_order).alias("line_no"), "section", "channel", "line")
+    )

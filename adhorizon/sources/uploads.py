@@ -1,17 +1,23 @@
-"""Advertisers' CSV uploads, one row per file: from an archive table or from folders."""
+"""Advertisers' CSV uploads, one row per file: from an archive table or from folders.
 
-import re
+A row of the archive holds its ``csv_text``. A row for a file in a folder holds its place and ``size``
+instead, so that files can be chosen before any is opened.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adhorizon.errors import NoDataError
-from adhorizon.functions.file_names import source_of
-from adhorizon.sources import files
+from adhorizon.runtime import materialise, spread
+from adhorizon.sources import files, task_files
 
 UPLOADS_TABLE = "export_files"
 UPLOADS_SCHEMA = "file_id bigint, advertiser_id bigint, file_name string, uploaded_at timestamp_ntz, csv_text string"
-_GLOB_CHARACTER = re.compile(r"[*?{}\[\]\\]")
+# The loading jobs read a larger file in blocks of this size.
+BLOCK_BYTES = 8 << 20
+# The jobs that take each file as one row report a larger one as unreadable.
+MAX_ROW_BYTES = 128 << 20
 
 
 def archive_path(data_dir: str) -> str:
@@ -19,60 +25,40 @@ def archive_path(data_dir: str) -> str:
     return f"{data_dir}/{UPLOADS_TABLE}.parquet"
 
 
-def _files_below(spark: SparkSession, root: str, levels_down: int) -> DataFrame:
-    """The files that many levels below ``root`` as uploads, without their text but with ``path`` and ``content``.
+def list_folders(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
+    """All files in the named folders below ``root`` as uploads; the name "" is ``root`` itself.
 
-    The parent folder's name is the ``advertiser_id`` and the modification time is ``uploaded_at``. A
-    file that changes gets a new ``file_id``. Spark lists neither empty files nor names that start
-    with ``.`` or ``_``.
+    The folder's name is the ``advertiser_id`` and the modification time is ``uploaded_at``. A file that
+    changes gets a new ``file_id``. The executors list the folders, once, so all steps see the same files.
+    A folder without files has one row without a ``file_name``.
     """
-    if not files.is_folder(spark, root) or not files.count_names(spark, root, "*"):
+    if not names or not files.is_folder(spark, root):
         raise NoDataError(f"There are no files in {root}.")
-    levels = F.split(F.col("_metadata.file_path"), "/+")
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return listing.where(F.size(levels) == files.depth(spark, root) + levels_down).select(
-        F.xxhash64("path", "modificationTime", "length").alias("file_id"),
-        F.element_at(F.split("path", "/"), -2).alias("advertiser_id"),
-        # Filters on a name taken from the metadata are applied before a file is opened.
-        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
-        "path",
-        "content",
-    )
+    folders = spread(spark.createDataFrame(pa.table({"advertiser_id": names, "path": names})), "path")
+    listing = task_files.list_files(folders.withColumn("root", F.lit(files.address(spark, root))))
+    listing = listing.select(F.xxhash64("root", "path", "changed_at", "size").alias("file_id"), "*")
+    return materialise(listing.withColumnRenamed("changed_at", "uploaded_at"), "listing")
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of one advertiser's folder, with their ``path`` in place of their text."""
-    return _files_below(spark, folder, 1).drop("content")
+def list_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads in ``data_dir``: its archive table if it has one, else the files in its advertiser folders."""
+    if files.exists(spark, archive_path(data_dir)):
+        return spark.read.schema(UPLOADS_SCHEMA).parquet(archive_path(data_dir))
+    return list_folders(spark, data_dir, files.list_subfolders(spark, data_dir))
 
 
-def read_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The files in ``root/<advertiser>/`` as uploads. Only those named after a platform are opened."""
-    listing, routed = _files_below(spark, root, 2), source_of(F.col("file_name")).isNotNull()
-    opened = listing.where(routed).withColumn("csv_text", F.col("content").cast("string"))
-    return opened.unionByName(listing.where(~routed), allowMissingColumns=True).drop("path", "content")
+def holds_text(uploads: DataFrame) -> bool:
+    """Whether the uploads carry their text, and not the place of a file."""
+    return "csv_text" in uploads.columns
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The non-empty lines of one file of any size, read in parallel blocks.
+def is_large() -> Column:
+    """Whether a listed file is more than one block."""
+    return F.col("size") > BLOCK_BYTES
 
-    ``block`` is the block's first byte and ``index`` the line's number within it, so their sum,
-    ``row_id``, rises in file order. Lines count as received when the file was last changed.
-    """
-    lines = spark.read.text(_GLOB_CHARACTER.sub(r"\\\g<0>", path))
-    # Each task reads one block, and Spark counts a task's rows in the lower 33 bits of this id.
-    within_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    numbered = lines.where("value != ''").select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_block_start").alias("block"),
-        within_task.alias("index"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-    )
-    return numbered.withColumn("row_id", F.col("block") + F.col("index"))
-
-
-def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploads in ``data_dir``: its archive table if it has one, else its advertiser folders."""
-    if files.exists(spark, archive_path(data_dir)):
-        return spark.read.schema(UPLOADS_SCHEMA).parquet(archive_path(data_dir))
-    return read_folders(spark, data_dir)
+
+def with_text(uploads: DataFrame) -> DataFrame:
+    """The uploads with their ``csv_text``, which is null for a file that is gone, locked or too large."""
+    if holds_text(uploads):
+        return uploads
+    return task_files.with_file_text(uploads, F.col("size") <= MAX_ROW_BYTES).withColumnRenamed("text", "csv_text")

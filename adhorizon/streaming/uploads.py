@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adhorizon.operators.folders import FEED_KEY, UPLOAD_ORDER, own_issues, routed
 from adhorizon.operators.uploads import inspect, normalise, totals_per_file
-from adhorizon.runtime import cached, concurrently, spread
+from adhorizon.runtime import cached, concurrently
 from adhorizon.sources.store import Change, Snapshot, open_store
 from adhorizon.streaming.batches import catch_up, current, is_fragmented, publish
 from adhorizon.streaming.feeds import stream_uploads
@@ -65,7 +65,7 @@ def stream_export_ingest(spark: SparkSession, data_dir: str, store_dir: str | No
     A broken or older file never displaces the current one. Rejected files are stored with their reasons.
     """
     store = open_store(spark, store_dir, "upload-stream")
-    inspected = inspect(spread(routed(stream_uploads(store, data_dir)), "file_id"))
+    inspected = inspect(routed(stream_uploads(store, data_dir)))
     snapshot = catch_up(inspected, store, _ingest_batch)
     totals = totals_per_file(snapshot.read(FEED_FACTS), FEED_KEY)
     return (

@@ -2,6 +2,7 @@
 
 import csv
 import hashlib
+import json
 import os
 from pathlib import Path
 
@@ -9,14 +10,14 @@ import pytest
 
 from adhorizon.errors import NoDataError
 from adhorizon.plans import folders, incremental
-from adhorizon.schema import CHANNELS, SERIES_KEY
-from adhorizon.sources.outputs import predictions_folder
+from adhorizon.schema import CHANNELS, FACT_COLUMNS, FORECAST_VALUES, SERIES_KEY
+from adhorizon.sources import uploads
 from adhorizon.sources.store import Store
-from adhorizon.sources.uploads import read_uploads
-from tests.support.builders import HEADER, csv_text, upload, uploads_table
+from adhorizon.sources.uploads import list_uploads, with_text
+from tests.support.builders import HEADER, csv_text, day, upload, uploads_table
 from tests.support.compare import assert_same, grouped, keyed, pick, records
 from tests.support.plain_models import all_series, assert_blend, assert_forecast, memberships
-from tests.support.plain_uploads import archive_in
+from tests.support.plain_uploads import Upload, archive_in
 
 
 @pytest.fixture
@@ -82,16 +83,77 @@ def test_files_are_read_from_one_folder_per_advertiser(spark, tmp_path):
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_text(text)
         os.utime(root / name, (10**9 - age, 10**9 - age))
-    listed = {f"{row.advertiser_id}/{row.file_name}": row.csv_text for row in read_uploads(spark, str(root)).collect()}
-    assert listed == {name: text if "csv" in name else None for name, text in files.items() if name.count("/") == 1}
+    opened = with_text(list_uploads(spark, str(root))).collect()
+    listed = {f"{row.advertiser_id}/{row.file_name}": row.csv_text for row in opened}
+    assert listed == {name: text for name, text in files.items() if name.count("/") == 1}
     facts = folders.ingest_export_folders(spark, str(root)).groupBy("advertiser_id", "channel").count()
     assert sorted(map(tuple, facts.collect())) == [("Tea & Co", "Google Ads", 6), ("shop=2", "Bing Ads", 7)]
 
 
+def write_folders(root: Path, files: dict[str, str]) -> str:
+    """Each file is newer than the one before."""
+    for number, (name, text) in enumerate(files.items()):
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+        os.utime(root / name, (10**9 + number, 10**9 + number))
+    return str(root)
+
+
+def test_empty_and_oddly_named_files_count_and_every_folder_is_reported(spark, tmp_path):
+    files = {
+        "underscore/_google.csv": csv_text(),
+        "_dot/.bing.csv": csv_text(),
+        "emptied/google.csv": csv_text(),
+        "emptied/google_new.csv": "",
+        "half/google.csv": csv_text(),
+        "half/meta.csv": "",
+    }
+    (tmp_path / "vacant").mkdir()
+    report = folders.folder_validation_report(spark, write_folders(tmp_path, files))
+    expected = {"underscore": "loaded", "_dot": "loaded", "emptied": "rejected", "half": "rejected"}
+    assert dict(report.select("advertiser_id", "status").collect()) == expected | {"vacant": "no_sources"}
+
+
+def test_large_files_load_in_blocks_beside_small_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(uploads, "BLOCK_BYTES", 600)
+    monkeypatch.setattr(uploads, "MAX_ROW_BYTES", 600)
+    in_micros = "".join(f"{day(n // 2)},{n + 1}000000,{n},3,4\r\n" for n in range(90))
+    sound = {
+        "large/google.csv": "Day,Cost,Conv. value,Clicks,Impressions\r\n" + in_micros,
+        "large/bing.csv": csv_text(),
+        "other/meta.csv": csv_text([n % 30 for n in range(70)]),
+    }
+    spoilt = {
+        "broken/meta.csv": csv_text(range(50), extra=['made up and broken"']),
+        "worded/meta.csv": csv_text(range(50), extra=["2025-01-01,7,a,SEARCH,--,1,1,1,1,20"]),
+    }
+    store = Store(spark, str(tmp_path / "store"))
+    facts = folders.ingest_export_folders(spark, write_folders(tmp_path / "data", sound | spoilt), store.path)
+    expected = [fact for name, text in sound.items() for fact in Upload(**upload(0, text, name)).facts.values()]
+    assert_same(facts.select(*FACT_COLUMNS), [pick(fact, *FACT_COLUMNS) for fact in expected])
+    notices = grouped(records(store.read(folders.NOTICES)), "advertiser_id", "severity")
+    assert "a quote is unclosed" in notices["broken", "error"][0]["message"]
+    assert "'--' in record 51" in notices["worded", "error"][0]["message"]
+    assert len(notices["large", "guess"]) == 6
+
+
 def test_a_location_without_folders_is_an_error(spark, tmp_path):
     for location in (tmp_path, tmp_path / "absent"):
         with pytest.raises(NoDataError):
-            read_uploads(spark, str(location))
+            list_uploads(spark, str(location))
+
+
+def manifest_of(store: Store):
+    return incremental.read_manifest(store.snapshot())
+
+
+def test_an_older_upload_seen_later_becomes_the_loaded_one(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for files in ([upload(5, csv_text())], [upload(5, csv_text()), upload(2, csv_text())]):
+        incremental.ingest_new_uploads(store, spark.createDataFrame(uploads_table(files)))
+    rows = manifest_of(store).select("file_id", "action", "loaded_file_id").collect()
+    assert sorted(map(tuple, rows)) == [(2, "loaded", 2), (5, "reused", 2)]
+    assert store.read(incremental.UPLOAD_FACTS).count() == 6
 
 
 def test_incremental_ingest_manifest_and_stored_facts(spark, data_dir, archive, tmp_path):
@@ -111,11 +173,11 @@ def test_incremental_ingest_manifest_and_stored_facts(spark, data_dir, archive,
     store = Store(spark, str(tmp_path))
     n_loaded_facts = sum(row["n_facts"] for row in expected if row["action"] == "loaded")
     assert store.read(incremental.UPLOAD_FACTS).count() == n_loaded_facts
-    served = incremental.stored_facts(store.snapshot(), store.read(incremental.MANIFEST)).drop("advertiser_id")
+    served = incremental.stored_facts(store.snapshot(), manifest_of(store)).drop("advertiser_id")
     assert_same(served, [pick(fact, *served.columns) for f in archive.files if f.source for fact in f.facts.values()])
 
     version = store.version()
-    incremental.ingest_new_uploads(store, read_uploads(spark, data_dir))
+    incremental.ingest_new_uploads(store, list_uploads(spark, data_dir))
     assert store.version() == version
     assert not store.unused_folders()
 
@@ -124,10 +186,10 @@ def test_a_stopped_ingest_run_loses_and_doubles_nothing(spark, tmp_path, monkeyp
     files = spark.createDataFrame(uploads_table([upload(1, csv_text()), upload(2, csv_text())]))
     store = Store(spark, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(incremental, "look_up", lambda *_: 1 / 0)
+        patch.setattr("adhorizon.sources.files.create_text", lambda *_: 1 / 0)
         incremental.ingest_new_uploads(store, files)
     incremental.ingest_new_uploads(store, files)
-    assert dict(store.read(incremental.MANIFEST).select("file_id", "action").collect()) == {1: "loaded", 2: "reused"}
+    assert dict(manifest_of(store).select("file_id", "action").collect()) == {1: "loaded", 2: "reused"}
     assert store.read(incremental.UPLOAD_FACTS).count() == 6
 
 
@@ -155,12 +217,38 @@ def test_each_advertiser_gets_its_own_predictions(spark, data_dir, archive, tmp_
     for (advertiser,), own in per_advertiser.items():
         channels = [row for row in own if row["campaign_type"] == "ALL_TYPES" and row["channel"] != "ALL"]
         assert_blend(by_key[advertiser, "ALL", "ALL_TYPES", "ALL_CAMPAIGNS"], channels)
-        (file,) = Path(predictions_folder(spark, output_dir), f"advertiser_id={advertiser}").glob("*.csv")
+        file = Path(output_dir, f"advertiser_id={advertiser}", "predictions.csv")
         header, *lines = csv.reader(file.read_text().splitlines())
         assert header == list(own[0])[1:]
         assert len(lines) == len(own)
 
-    assert_same(folders.predict_folders(Store(spark, model_dir), output_dir), rows)
+    assert_same(folders.predict_folders(Store(spark, model_dir), output_dir)[0], rows)
+
+
+def test_folder_forecast_reports_agree_with_each_advertisers_predictions(spark, data_dir, archive, tmp_path):
+    rows = records(folders.folder_forecast_reports(spark, data_dir, output_dir=str(tmp_path)).orderBy("position"))
+    facts_of = grouped(archive.folder_facts, "advertiser_id")
+    assert grouped(rows, "advertiser_id").keys() == facts_of.keys()
+    for (advertiser,), own in grouped(rows, "advertiser_id").items():
+        folder, sections = tmp_path / f"advertiser_id={advertiser}", grouped(own, "section")
+        channels = sorted({fact["channel"] for fact in facts_of[advertiser,]})
+        assert all((row["channels"], row["horizon_days"]) == (channels, 30) for row in own)
+        assert all([row["position"] for row in part] == list(range(1, len(part) + 1)) for part in sections.values())
+        assert [row["entry_key"] for row in sections["channel",]] == channels
+
+        predicted = list(csv.DictReader((folder / "predictions.csv").read_text().splitlines()))
+        campaigns = [row for row in predicted if row["campaign_id"] != "ALL_CAMPAIGNS"]
+        best = sorted(campaigns, key=lambda row: (-float(row["revenue_p50"]), row["campaign_id"], row["channel"]))
+        listed = [row for row in predicted if row["channel"] == "ALL"] + best[:10]
+        for entry, row in zip(sections["blended",] + sections["top_campaign",], listed, strict=True):
+            assert all(entry[name] == float(row[name]) for name in FORECAST_VALUES)
+
+        lines = sections["document",]
+        parts = ["title"] * 2 + ["overview"] + ["blended"] * 2 + ["channel"] * 4 * len(channels) + ["assumptions"] * 5
+        assert [line["entry_key"] for line in lines] == parts
+        assert lines[2]["summary"] == sections["blended",][0]["summary"]
+        assert all(line["summary"] in (folder / "forecast_summary.md").read_text() for line in lines)
+        assert json.loads((folder / "forecast_report.json").read_text())["seed"] == 42
 
 
 def test_an_unknown_horizon_is_rejected_before_any_work(spark, tmp_path):
