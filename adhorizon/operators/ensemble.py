@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adhorizon.functions.calendar import CALENDAR_COLUMNS, calendar_features
 from adhorizon.functions.trees import fit_trees
 from adhorizon.operators.backtests import hold_out
-from adhorizon.operators.boosting import FULL_MODEL, MIN_ROWS, SMALL_MODEL, as_vector
+from adhorizon.operators.boosting import FULL_MODEL, as_vector
 from adhorizon.operators.features import CHANNEL_LAGS, CHANNEL_WINDOWS
 from adhorizon.operators.fitting import fit_models
 from adhorizon.operators.forecasting import REVENUE_PLACES, Z_90, forecast
@@ -39,8 +39,7 @@ def _roll_forward(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
     calendar, revenue = np.stack(days["calendar"]), days["revenue"].to_numpy(copy=True)
     n_known = days["revenue"].count()
     levels, swings = zip(*(_level_and_swings(revenue[: max(day, 1)]) for day in range(n_known)), strict=True)
-    settings = FULL_MODEL if n_known >= MIN_ROWS else SMALL_MODEL
-    trees = fit_trees(np.hstack([swings, calendar[:n_known]]), revenue[:n_known] - levels, settings)
+    trees = fit_trees(np.hstack([swings, calendar[:n_known]]), revenue[:n_known] - levels, FULL_MODEL)
     for day in range(n_known, len(days)):
         level, swing = _level_and_swings(revenue[:day])
         revenue[day] = max(level + trees.predict(np.array([[*swing, *calendar[day]]]))[0], 0.0)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from adhorizon.errors import NoDataError
-from adhorizon.functions.roles import ROLE_RULES, Rules
-from adhorizon.operators.boosting import cross_validate
+from adhorizon.functions.roles import PORTFOLIO_RULES, Rules
+from adhorizon.functions.trees import Boosting
+from adhorizon.operators.boosting import FULL_MODEL, cross_validate
 from adhorizon.operators.performance import daily_roas_range
 from adhorizon.plans.boosting import store_check_model
 from adhorizon.plans.csv_folder import find_csv_files, read_csv_files
@@ -25,13 +26,13 @@ from adhorizon.sources.store import Change, Store, open_store
 SUMMARY = "training_summary"
 
 
-def _run_tree_check(change: Change, facts: DataFrame) -> float:
+def _run_tree_check(change: Change, facts: DataFrame, trees: Boosting) -> float:
     """Store the matrix and its tree model, and return the cross-validated error; 0 without folds."""
     matrix = store_channel_features(change, facts)
-    (cv_mae,), _ = concurrently(
-        change.spark, cross_validate(matrix).agg(F.avg("mae")).first, partial(store_check_model, change, matrix)
+    folds, _ = concurrently(
+        change.spark, partial(cross_validate, matrix, trees), partial(store_check_model, change, matrix, trees)
     )
-    return cv_mae or 0.0
+    return folds.agg(F.avg("mae")).first()[0] or 0.0
 
 
 def _summarise(models: DataFrame, description: Row, roas: Row, cv_mae: float) -> DataFrame:
@@ -51,7 +52,7 @@ def _summarise(models: DataFrame, description: Row, roas: Row, cv_mae: float) ->
     return models.agg(*(value.alias(name) for name, value in figures.items()))
 
 
-def train(rows: DataFrame, store: Store, sources: dict[str, str]) -> DataFrame:
+def train(rows: DataFrame, store: Store, sources: dict[str, str], trees: Boosting = FULL_MODEL) -> DataFrame:
     """Train on cleaned ``rows`` and return the one-row summary, which also goes to ``training_summary.json``.
 
     The whole bundle is one commit: until it is complete, readers see the previous bundle or none.
@@ -63,7 +64,7 @@ def train(rows: DataFrame, store: Store, sources: dict[str, str]) -> DataFrame:
             raise NoDataError(f"There is no row with a valid date in {', '.join(sources.values())}.")
         cv_mae, models, roas, _ = concurrently(
             spark,
-            partial(_run_tree_check, change, facts),
+            partial(_run_tree_check, change, facts, trees),
             partial(store_models, change, named_models(facts)),
             daily_roas_range(facts).first,
             partial(store_detail_features, change, facts),
@@ -75,7 +76,11 @@ def train(rows: DataFrame, store: Store, sources: dict[str, str]) -> DataFrame:
 
 
 def train_bundle(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, rules: Rules = ROLE_RULES
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    rules: Rules = PORTFOLIO_RULES,
+    trees: Boosting = FULL_MODEL,
 ) -> DataFrame:
     """Check the exports in ``data_dir``, train on them and store the bundle in ``model_dir``.
 
@@ -85,6 +90,7 @@ def train_bundle(
         rows = read_checked_rows(spark, data_dir)
         sources = {platform.table: platform.path(data_dir) for platform in find_platforms(spark, data_dir)}
     else:
-        sources = find_csv_files(spark, data_dir)
-        rows = read_csv_files(spark, sources.values(), rules)
-    return train(rows, open_store(spark, model_dir, "bundle"), sources)
+        found = find_csv_files(spark, data_dir)
+        rows = read_csv_files(found, rules)
+        sources = {file.source: f"{data_dir}/{file.file_name}" for file in found.collect()}
+    return train(rows, open_store(spark, model_dir, "bundle"), sources, trees)

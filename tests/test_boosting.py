@@ -14,6 +14,7 @@ from adhorizon.operators.boosting import cross_validate, with_folds
 from adhorizon.operators.campaign_model import predict_after
 from adhorizon.operators.ensemble import blend_with_trees
 from adhorizon.operators.features import channel_features, with_indicators
+from adhorizon.operators.gbt import training_tasks
 from adhorizon.plans import boosting
 from adhorizon.plans.inputs import read_facts
 from adhorizon.schema import FACT_KEY
@@ -22,6 +23,8 @@ from tests.support.builders import day, report, series_frame, write_exports
 from tests.support.compare import assert_same, close, grouped, keyed, records
 from tests.support.plain_uploads import archive_in
 
+FEW_TREES = Boosting(trees=8)
+
 
 def folds_of(n_rows: int) -> list[range]:
     """The tested positions of each fold."""
@@ -81,7 +84,7 @@ def test_time_series_folds(spark, data_dir, channel_days):
     assert_same(boosting.time_series_folds(spark, data_dir), expected)
 
 
-def test_cross_validation_halves_the_baseline_error_whatever_the_partitioning(spark, data_dir, channel_days):
+def test_cross_validation_halves_the_baseline_error(spark, data_dir, channel_days):
     rows = records(boosting.boosted_cv_mae(spark, data_dir).orderBy("fold"))
     assert [(row["n_train"], row["n_test"]) for row in rows] == [(f.start, len(f)) for f in folds_of(len(channel_days))]
     baselines = baseline_errors([row["revenue"] for row in channel_days])
@@ -89,7 +92,11 @@ def test_cross_validation_halves_the_baseline_error_whatever_the_partitioning(sp
     cv_mae = statistics.fmean(row["mae"] for row in rows)
     assert all(close(row.pop("cv_mae"), cv_mae) for row in rows)
     assert 0 < cv_mae <= statistics.fmean(baselines) / 2
-    assert_same(cross_validate(with_indicators(channel_features(read_facts(spark, data_dir).repartition(5)))), rows)
+
+
+def test_cross_validation_does_not_depend_on_the_partitioning(spark, data_dir):
+    matrix = with_indicators(channel_features(read_facts(spark, data_dir).repartition(5)))
+    assert_same(cross_validate(matrix, FEW_TREES), boosting.boosted_cv_mae(spark, data_dir, FEW_TREES).drop("cv_mae"))
 
 
 def test_the_stored_model_scores_every_channel_day(spark, data_dir, channel_days, tmp_path):
@@ -100,14 +107,14 @@ def test_the_stored_model_scores_every_channel_day(spark, data_dir, channel_days
     assert np.abs(residual).mean() <= np.abs(revenue - revenue.mean()).mean() / 4
     stored = Store(spark, str(tmp_path)).snapshot()
     assert len(stored.notes["predictors"]) == 49
-    assert stored.read(boosting.TREES).count() == 200
+    assert boosting.load_check_model(stored).stages[-1].getNumTrees == 200
 
 
 def test_a_short_history_gets_the_small_model_and_a_warning_about_constants(spark, tmp_path, caplog):
     data_dir = write_exports(tmp_path / "data", meta=[report(day(n), revenue=10.0 * n) for n in range(19)])
     assert boosting.boosted_revenue_model(spark, data_dir, str(tmp_path / "model")).count() == 19
-    trees = records(Store(spark, str(tmp_path / "model")).read(boosting.TREES))
-    assert [len(tree["leaf"]) for tree in trees] == [4] * 10
+    trees = boosting.load_check_model(Store(spark, str(tmp_path / "model")).snapshot()).stages[-1].trees
+    assert [tree.depth for tree in trees] == [2] * 10
     assert "never vary: budget_util, ch_bing_ads" in caplog.text
     assert boosting.boosted_cv_mae(spark, data_dir).isEmpty()
 
@@ -162,6 +169,10 @@ def test_a_campaign_estimate_ignores_its_own_day_and_later_ones(spark, data_dir)
     assert untrained.where("predicted_revenue = 0").count() == facts.count()
 
 
+def test_the_training_tasks_follow_the_number_of_rows():
+    assert [training_tasks(10**power) for power in (3, 6, 8, 11)] == [1, 41, 256, 50_001]
+
+
 def test_the_blend_leans_on_the_method_that_did_better_in_the_past(spark):
     shapes = {"step": [100] * 150 + [900] * 150, "line": range(100, 1600, 5), "new": [100, 120]}
     shapes["spike"] = [100] * 809 + [3000] + [100] * 90
