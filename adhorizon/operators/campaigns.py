@@ -51,15 +51,6 @@ def coverage(facts: DataFrame) -> DataFrame:
     )
 
 
-def spending_days(rows: DataFrame) -> DataFrame:
-    """The cleaned rows with spend, as one single-day flight per campaign and date."""
-    return (
-        rows.where(F.col("spend") > 0)
-        .groupBy(*CAMPAIGN_KEY, F.col("date").alias("start_date"), F.col("date").alias("end_date"))
-        .agg(F.count("*").alias("n_rows"), F.sum("spend").alias("spend"), F.sum("revenue").alias("revenue"))
-    )
-
-
 def merge_flights(flights: DataFrame, max_gap: int = MAX_FLIGHT_GAP_DAYS) -> DataFrame:
     """Join each campaign's flights that overlap or lie at most ``max_gap`` days apart."""
     history = Window.partitionBy(*CAMPAIGN_KEY).orderBy("start_date")

@@ -166,7 +166,10 @@ def check_exports(spark: SparkSession, data_dir: str) -> None:
     """Raise one error that lists every required column missing from the exports in ``data_dir``."""
 
     def missing_from(platform: Platform) -> list[str]:
-        present = {name.lower() for name in spark.read.parquet(platform.path(data_dir)).columns}
+        path = platform.path(data_dir)
+        if not files.count_names(spark, path, files.DATA_FILES):
+            return []
+        present = {name.lower() for name in spark.read.parquet(path).columns}
         required = {platform.roles[role]: role for role in REQUIRED_ROLES} | dict.fromkeys(FEED_COLUMNS, "feed")
         return [f"{platform.table}.{name} ({role})" for name, role in required.items() if name not in present]
 

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Platforms restate days that are months old, so no job sets a watermark. State that is bounded by the
-calendar or by a frozen plan lives in Spark's state store; state that grows with the history lives
-in tables, committed together with the number of the batch that wrote them.
+Platforms restate days that are months old, so no job sets a watermark. Totals per campaign or
+channel live in Spark's state store, where a batch touches only its own keys; results live in tables,
+committed together with the number of the batch that wrote them.
 """

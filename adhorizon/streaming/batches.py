@@ -1,6 +1,7 @@
 """Applying each batch of a stream to a store exactly once."""
 
 from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from adhorizon.sources.store import Change, Snapshot, Store
 
 BATCH_ID = "batch_id"
-# A table that batches append to is rewritten without its outdated rows once it has this many parts.
+# This many parts of a table that batches append to are merged into one, without their outdated rows.
 MAX_PARTS = 24
 
 
@@ -46,14 +47,32 @@ def is_fragmented(snapshot: Snapshot, table: str) -> bool:
     return len(snapshot.parts(table)) >= MAX_PARTS
 
 
+def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    latest = F.max(BATCH_ID).over(Window.partitionBy(*keys))
+    return rows.withColumn("latest", latest).where(f"{BATCH_ID} = latest").drop("latest")
+
+
 def current(snapshot: Snapshot, table: str, keys: Sequence[str]) -> DataFrame:
     """For each key of a published table, the rows of the last batch that published it."""
-    latest = F.max(BATCH_ID).over(Window.partitionBy(*keys))
-    return snapshot.read(table).withColumn("latest", latest).where(f"{BATCH_ID} = latest").drop(BATCH_ID, "latest")
+    return _latest(snapshot.read(table), keys).drop(BATCH_ID)
 
 
 def publish(change: Change, table: str, keys: Sequence[str], rows: DataFrame) -> DataFrame:
-    """Let ``rows`` replace the earlier rows of their keys, writing only them, and return them as stored."""
-    if is_fragmented(change, table):
-        change.replace(table, current(change, table, keys).withColumn(BATCH_ID, F.lit(-1).cast("bigint")))
-    return change.append(table, rows.withColumn(BATCH_ID, F.lit(change.notes[BATCH_ID]).cast("bigint"))).drop(BATCH_ID)
+    """Let ``rows`` replace the earlier rows of their keys, writing only them, and return them as stored.
+
+    Parts are merged as digits carry in counting: ``MAX_PARTS`` batches into one part, ``MAX_PARTS`` such
+    parts into a larger one, and so on. A row is thus rewritten only a logarithmic number of times.
+    """
+    batch_id = change.notes[BATCH_ID]
+    published = change.append(table, rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))).drop(BATCH_ID)
+    carries = next(digit for digit in count() if (batch_id + 1) % MAX_PARTS ** (digit + 1))
+    if carries:
+        newest = list(change.parts(table))[-carries * (MAX_PARTS - 1) - 1 :]
+        change.compact(table, newest, _latest(change.read(table, newest), keys))
+    return published
+
+
+def publish_updates(totals: DataFrame, store: Store, table: str, keys: Sequence[str]) -> DataFrame:
+    """Run a streaming aggregation, publish the groups that each batch changes, and return all groups."""
+    snapshot = catch_up(totals, store, lambda change, changed: publish(change, table, keys, changed), "update")
+    return current(snapshot, table, keys)

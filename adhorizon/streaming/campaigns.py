@@ -5,26 +5,21 @@ from pyspark.sql import functions as F
 
 from adhorizon.functions.arithmetic import ratio
 from adhorizon.functions.seasonality import point_total
-from adhorizon.operators.campaigns import CAMPAIGN_KEY, merge_flights, spending_days
-from adhorizon.operators.facts import clean_rows, merge_rows
+from adhorizon.operators.campaigns import CAMPAIGN_KEY, merge_flights
+from adhorizon.operators.facts import clean_rows
 from adhorizon.operators.fitting import fit_models, with_trend_label
-from adhorizon.operators.series import as_histories, sum_per_day, with_series_keys
-from adhorizon.schema import DEFAULT_HORIZON, FACT_KEY
+from adhorizon.schema import DEFAULT_HORIZON
 from adhorizon.sources.store import Change, open_store
-from adhorizon.streaming.batches import catch_up, current, is_fragmented, publish
+from adhorizon.streaming.batches import catch_up, current, publish
+from adhorizon.streaming.campaign_state import touched_histories
 from adhorizon.streaming.feeds import stream_raw_rows
 
-HISTORY = "campaign_days"
 FORECASTS = "campaign_forecasts"
 FLIGHTS = "flights"
 
 
-def _update_forecasts(change: Change, rows: DataFrame) -> None:
-    if is_fragmented(change, HISTORY):
-        change.replace(HISTORY, merge_rows(change.read(HISTORY)))
-    touched = change.append(HISTORY, merge_rows(rows)).select(*CAMPAIGN_KEY).distinct()
-    days = change.read(HISTORY).join(touched, list(CAMPAIGN_KEY), "left_semi")
-    histories = as_histories(sum_per_day(with_series_keys(days, ["campaign"])))
+def _update_forecasts(change: Change, touched: DataFrame) -> None:
+    histories = touched.selectExpr("'campaign' AS level", "channel", "campaign_id AS series_id", "history")
     forecasts = with_trend_label(fit_models(histories)).select(
         "channel",
         F.col("series_id").alias("campaign_id"),
@@ -46,24 +41,20 @@ def stream_campaign_forecast(spark: SparkSession, data_dir: str, store_dir: str
     A late row can shift the index of every later day, so each campaign's daily totals are kept.
     """
     store = open_store(spark, store_dir, "forecast-stream")
-    rows = clean_rows(stream_raw_rows(store, data_dir)).select(*FACT_KEY, "spend", "revenue")
-    return current(catch_up(rows, store, _update_forecasts), FORECASTS, CAMPAIGN_KEY)
+    touched = touched_histories(clean_rows(stream_raw_rows(store, data_dir)))
+    return current(catch_up(touched, store, _update_forecasts), FORECASTS, CAMPAIGN_KEY)
 
 
-def _update_flights(change: Change, rows: DataFrame) -> None:
-    flights = spending_days(rows)
-    if FLIGHTS in change.tables:
-        touched = rows.select(*CAMPAIGN_KEY).distinct()
-        earlier = current(change, FLIGHTS, CAMPAIGN_KEY).join(touched, list(CAMPAIGN_KEY), "left_semi")
-        flights = flights.unionByName(earlier)
-    publish(change, FLIGHTS, CAMPAIGN_KEY, merge_flights(flights))
+def _update_flights(change: Change, touched: DataFrame) -> None:
+    days = touched.select(*CAMPAIGN_KEY, F.inline("history")).selectExpr("*", "date AS start_date", "date AS end_date")
+    publish(change, FLIGHTS, CAMPAIGN_KEY, merge_flights(days))
 
 
 def stream_campaign_flights(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Split each campaign's spending into flights at pauses of over a week, and return all flights.
 
-    Only the flights are kept. A late row extends one or joins two, without the days behind them.
+    A late row can extend a flight or join two, so all flights of a touched campaign are published anew.
     """
     store = open_store(spark, store_dir, "flight-stream")
-    rows = clean_rows(stream_raw_rows(store, data_dir)).select(*FACT_KEY, "spend", "revenue")
-    return current(catch_up(rows, store, _update_flights), FLIGHTS, CAMPAIGN_KEY)
+    touched = touched_histories(clean_rows(stream_raw_rows(store, data_dir)).where("spend > 0"))
+    return current(catch_up(touched, store, _update_flights), FLIGHTS, CAMPAIGN_KEY)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adhorizon.operators.facts import MERGE_RULES, clean_rows
-from adhorizon.operators.features import channel_totals
+from adhorizon.operators.features import with_channel_ratios
 from adhorizon.plans.ingest import FACTS, merge_into_facts
 from adhorizon.schema import FACT_COLUMNS, FACT_KEY, MEASURES
-from adhorizon.sources.store import Change, open_store
-from adhorizon.streaming.batches import catch_up, current, publish
+from adhorizon.sources.store import open_store
+from adhorizon.streaming.batches import catch_up, publish_updates
+from adhorizon.streaming.campaign_state import combined
 from adhorizon.streaming.feeds import stream_raw_rows
 
 CHANNEL_DAYS = "channel_days"
@@ -23,16 +24,15 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str, store_dir: str | None
     return facts.select(*FACT_COLUMNS, "n_rows", F.col("received_at").cast("date").alias("last_received_date"))
 
 
-def _update_channel_days(change: Change, rows: DataFrame) -> None:
-    totals = channel_totals(merge_into_facts(change, rows), extra=[F.expr("any(n_new_rows > 0) AS changed")])
-    publish(change, CHANNEL_DAYS, CHANNEL_DAY_KEY, totals.where("changed").drop("changed"))
-
-
 def stream_channel_daily(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish the totals of the channel days that each batch changes, and return the latest of all days.
 
-    The measures are kept per campaign and day, so that a campaign seen in several batches counts once.
+    The state is the totals and, so that a campaign seen in several batches counts once, the keys of the
+    campaign days. A batch looks up only its own.
     """
     store = open_store(spark, store_dir, "channel-stream")
-    rows = clean_rows(stream_raw_rows(store, data_dir)).select(*FACT_KEY, *MEASURES, "n_rows")
-    return current(catch_up(rows, store, _update_channel_days), CHANNEL_DAYS, CHANNEL_DAY_KEY)
+    rows = clean_rows(stream_raw_rows(store, data_dir)).select(*FACT_KEY, *MEASURES)
+    first_seen = combined(rows, FACT_KEY).dropDuplicates().withColumn("n_campaigns", F.lit(1))
+    sums = (F.sum(name).alias(name) for name in (*MEASURES, "n_campaigns"))
+    totals = rows.unionByName(first_seen, allowMissingColumns=True).groupBy(*CHANNEL_DAY_KEY).agg(*sums)
+    return publish_updates(with_channel_ratios(totals), store, CHANNEL_DAYS, CHANNEL_DAY_KEY)

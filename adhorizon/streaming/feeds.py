@@ -5,9 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from adhorizon.errors import InvalidExportError
 from adhorizon.runtime import concurrently
 from adhorizon.sources import files
-from adhorizon.sources.platforms import find_platforms, raw_rows
+from adhorizon.sources.platforms import check_exports, find_platforms, raw_rows
 from adhorizon.sources.store import Store
 from adhorizon.sources.uploads import UPLOADS_SCHEMA, UPLOADS_TABLE, archive_path
 
@@ -17,29 +18,37 @@ MAX_FILES_PER_BATCH = 10_000
 
 
 def _as_folder(store: Store, name: str, path: str, schema: str) -> str:
-    """A folder is watched in place. A single file is cut, once, into a folder of pieces in the job's store."""
+    """A folder is watched in place. A single file is cut, once, into a folder of pieces in the job's store.
+
+    Nothing tells which rows of a rewritten file are new, so a later run refuses a file that has changed.
+    """
     spark = store.spark
-    if files.is_folder(spark, path):
-        return path
     pieces = Store(spark, f"{store.path}/feeds/{name}")
     if not pieces.version():
+        if files.is_folder(spark, path):
+            return path
         rows = spark.read.schema(schema).parquet(path)
-        with pieces.change() as change:
+        with pieces.change(stamp=files.stamp(spark, path)) as change:
             change.replace(name, rows, maxRecordsPerFile=math.ceil(rows.count() / BACKLOG_BATCHES))
-    (folder,) = pieces.snapshot().parts(name).values()
-    return f"{pieces.path}/{folder}"
+    if pieces.snapshot().notes.get("stamp") != files.stamp(spark, path):
+        raise InvalidExportError(
+            f"{path} has changed since the stream in {store.path} took it in. Run the stream on a new store; "
+            "to keep one going, make the table a folder and deliver new rows as new files."
+        )
+    return pieces.snapshot().folder(name)
 
 
 def open_feed(store: Store, name: str, path: str, schema: str) -> DataFrame:
     """The Parquet table at ``path`` as a stream of several batches, for the job that writes to ``store``."""
     folder = _as_folder(store, name, path, schema)
-    backlog = files.count_names(store.spark, folder, "[!_.]*")
+    backlog = files.count_names(store.spark, folder, files.DATA_FILES)
     files_per_batch = min(max(math.ceil(backlog / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
     return store.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def stream_raw_rows(store: Store, data_dir: str) -> DataFrame:
-    """The raw rows of the platform exports in ``data_dir`` as one stream."""
+    """The raw rows of the platform exports in ``data_dir`` as one stream. A missing column is an error."""
+    check_exports(store.spark, data_dir)
     platforms = find_platforms(store.spark, data_dir)
     feeds = [partial(open_feed, store, each.table, each.path(data_dir), each.schema) for each in platforms]
     return raw_rows(dict(zip(platforms, concurrently(store.spark, *feeds), strict=True)))

@@ -1,7 +1,6 @@
 """Running totals in Spark's state store: feed quality, sliding ROAS and progress against a plan."""
 
 import datetime
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +12,10 @@ from adhorizon.operators.backtests import known_on
 from adhorizon.operators.facts import clean_rows, merge_rows
 from adhorizon.operators.fitting import fit_models
 from adhorizon.operators.series import series_histories, with_series_keys
-from adhorizon.plans.inputs import read_rows
+from adhorizon.plans.inputs import read_checked_rows
 from adhorizon.schema import DEFAULT_HORIZON, MEASURES, SERIES_KEY
-from adhorizon.sources.store import Change, Store, open_store
-from adhorizon.streaming.batches import catch_up, current, publish
+from adhorizon.sources.store import Change, open_store
+from adhorizon.streaming.batches import catch_up, publish_updates
 from adhorizon.streaming.feeds import stream_raw_rows
 
 FEED_QUALITY = "feed_quality"
@@ -28,12 +27,6 @@ WINDOW_DAYS = 7
 PLAN_DATE = datetime.date(2026, 12, 1)
 
 
-def _publish_updates(totals: DataFrame, store: Store, table: str, keys: Sequence[str]) -> DataFrame:
-    """Run a streaming aggregation, publish the groups that each batch changes, and return all groups."""
-    snapshot = catch_up(totals, store, lambda change, changed: publish(change, table, keys, changed), "update")
-    return current(snapshot, table, keys)
-
-
 def daily_feed_quality(raw: DataFrame) -> DataFrame:
     """Per channel and day of arrival, how many raw rows have each kind of flaw."""
     spend, revenue = clean_measure(F.col("spend")), clean_measure(F.col("revenue"))
@@ -59,7 +52,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, store_dir: str |
     """Count each feed's bad dates, missing ids, negative values, late credits and late rows, day by day."""
     store = open_store(spark, store_dir, "quality-stream")
     counts = daily_feed_quality(stream_raw_rows(store, data_dir))
-    return _publish_updates(counts, store, FEED_QUALITY, ["channel", "received_date"])
+    return publish_updates(counts, store, FEED_QUALITY, ["channel", "received_date"])
 
 
 def sliding_windows(days: DataFrame, length: int = WINDOW_DAYS) -> DataFrame:
@@ -111,7 +104,7 @@ def stream_forecast_tracking(
     store = open_store(spark, store_dir, "tracking-stream")
     if PLAN not in store.snapshot().tables:
         with store.change(plan_date=plan_date.isoformat()) as change:
-            change.replace(PLAN, freeze_plan(read_rows(spark, data_dir), plan_date))
+            change.replace(PLAN, freeze_plan(read_checked_rows(spark, data_dir), plan_date))
     days_ahead = F.datediff("date", F.lit(store.snapshot().notes["plan_date"]).cast("date"))
     totals = (
         with_series_keys(clean_rows(stream_raw_rows(store, data_dir)).where(days_ahead.between(1, DEFAULT_HORIZON)))
@@ -122,6 +115,6 @@ def stream_forecast_tracking(
             F.max("date").alias("last_actual_date"),
         )
     )
-    actuals = _publish_updates(totals, store, ACTUALS, SERIES_KEY)
+    actuals = publish_updates(totals, store, ACTUALS, SERIES_KEY)
     tracked = store.read(PLAN).join(actuals, list(SERIES_KEY), "left").fillna(0.0, ["actual_revenue", "actual_spend"])
     return tracked.withColumn("attainment", ratio_to_amount("actual_revenue", "planned_revenue"))

@@ -1,16 +1,18 @@
 """Streams take several batches, and give the same result after stops, replays and late deliveries."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from adhorizon.errors import InvalidExportError
 from adhorizon.sources.platforms import GOOGLE, PLATFORMS
 from adhorizon.sources.store import Store
 from adhorizon.sources.uploads import archive_path
 from adhorizon.streaming import batches, campaigns, facts, monitors, uploads
 from tests.support import made_up
-from tests.support.builders import csv_text, day, deliver, export_table, report, upload, uploads_table
+from tests.support.builders import csv_text, day, deliver, export_table, report, upload, uploads_table, write_exports
 from tests.support.compare import SqlResults, assert_same, keyed, pick, records
 from tests.support.plain_uploads import archive_in
 
@@ -71,6 +73,30 @@ def test_a_late_row_joins_two_flights_and_only_its_campaign_is_published_again(s
     assert store.read(campaigns.FLIGHTS).where("batch_id = 1").count() == 1
 
 
+@pytest.mark.parametrize(
+    "job", [campaigns.stream_campaign_forecast, campaigns.stream_campaign_flights, facts.stream_channel_daily]
+)
+def test_a_batch_of_one_row_reads_no_stored_table_and_writes_one_row(spark, tmp_path, job):
+    data_dir, store = str(tmp_path), Store(spark, str(tmp_path / "store"))
+    deliver(GOOGLE.path(data_dir), export_table(GOOGLE, [report(day(n), campaign_id=n % 5) for n in range(40)]))
+    job(spark, data_dir, store.path)
+    # Deliberately corrupted for the test: reading any earlier table would now fail.
+    for path in Path(store.path, "tables").rglob("*.parquet"):
+        path.write_bytes(b"spoilt")
+    deliver(GOOGLE.path(data_dir), export_table(GOOGLE, [report(day(2))]))
+    job(spark, data_dir, store.path)
+    (table,) = (stored := store.snapshot()).tables
+    assert stored.read(table, list(stored.parts(table))[1:]).count() == 1
+
+
+def test_a_single_file_that_has_changed_is_refused(spark, tmp_path):
+    data_dir, store_dir = write_exports(tmp_path, meta=[report()]), str(tmp_path / "store")
+    for _ in range(2):
+        assert facts.stream_fact_upsert(spark, data_dir, store_dir).count() == 1
+    with pytest.raises(InvalidExportError, match="has changed"):
+        facts.stream_fact_upsert(spark, write_exports(tmp_path, meta=[report(), report(day(1))]), store_dir)
+
+
 def test_the_plan_stays_frozen_when_rows_for_its_history_arrive(spark, tmp_path):
     data_dir, plan_date = str(tmp_path), day(9)
 
