@@ -1,5 +1,6 @@
 """Views across series forecasts: the blended total, rankings and the published prediction rows."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,7 @@ from adhorizon.schema import (
     HORIZONS,
     REVENUE_RANGE,
     ROAS_RANGE,
+    UNKNOWN,
 )
 
 TOP_CAMPAIGNS = 10
@@ -116,22 +118,21 @@ def coherence(models: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFram
     )
 
 
-def allocate_to_campaigns(models: DataFrame, horizon: int, max_idle_days: int = MAX_IDLE_DAYS) -> DataFrame:
-    """Share each channel's point total among its running campaigns, in proportion to their own totals.
+def is_running(as_of: datetime.date, max_idle_days: int = MAX_IDLE_DAYS) -> Column:
+    """Whether a series' ``history`` has spend at most ``max_idle_days`` before ``as_of``."""
+    return F.exists("history", lambda day: (day["spend"] > 0) & (F.date_add(day["date"], max_idle_days) >= as_of))
 
-    A campaign is running if its last date is at most ``max_idle_days`` before its channel's. If none of
-    them expects revenue, they get equal shares. ``models`` are read several times, and the two
-    tables that are broadcast have one row per channel.
+
+def allocate_to_campaigns(models: DataFrame, horizon: int) -> DataFrame:
+    """Share each channel's point total among the campaigns in ``models``, in proportion to their own totals.
+
+    If none of them expects revenue, they get equal shares. The rows without an id are no campaign, so
+    their share has the ``status`` ``unallocated`` and all others ``planned``. ``models`` are read several
+    times, and the two tables that are broadcast have one row per channel.
     """
     totals = models.withColumn("point_total", point_total(horizon))
-    channels = totals.where("level = 'channel'").selectExpr(
-        "channel", "last_date AS channel_date", "point_total AS channel_total"
-    )
-    running = (
-        totals.where("level = 'campaign'")
-        .join(F.broadcast(channels), "channel")
-        .where(F.datediff("channel_date", "last_date") <= max_idle_days)
-    )
+    channels = totals.where("level = 'channel'").selectExpr("channel", "point_total AS channel_total")
+    running = totals.where("level = 'campaign'").join(F.broadcast(channels), "channel")
     sums = running.groupBy("channel").agg(F.sum("point_total").alias("running_total"), F.count("*").alias("n_running"))
     share = F.coalesce(F.try_divide("point_total", "running_total"), 1 / F.col("n_running"))
     return running.join(F.broadcast(sums), "channel").select(
@@ -141,4 +142,5 @@ def allocate_to_campaigns(models: DataFrame, horizon: int, max_idle_days: int =
         "point_total",
         share.alias("share"),
         (share * F.col("channel_total")).alias("reconciled_total"),
+        F.when(F.col("series_id") == UNKNOWN, "unallocated").otherwise("planned").alias("status"),
     )

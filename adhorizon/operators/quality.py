@@ -1,5 +1,6 @@
 """Checks on raw rows and facts. They report what is wrong and never remove data."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -19,14 +20,18 @@ def has_revenue_without_spend() -> Column:
     return (F.col("revenue") > 0) & (F.col("spend") == 0)
 
 
-def describe_facts(facts: DataFrame, scope: Sequence[str] = (), expected: Sequence[str] = CHANNELS) -> DataFrame:
-    """One row per scope: sizes, date range, missing channels and the counts that deserve a warning."""
+def describe_facts(
+    facts: DataFrame, scope: Sequence[str] = (), expected: Sequence[str] = CHANNELS, summed: Sequence[str] = ()
+) -> DataFrame:
+    """One row per scope: sizes, dates, missing channels, counts that deserve a warning, and ``summed`` columns."""
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in summed]
     by_name = facts.groupBy(*scope, "campaign_name", "channel", "campaign_type").agg(
         F.count("*").alias("n_facts"),
         F.min("date").alias("date_min"),
         F.max("date").alias("date_max"),
         F.bool_or(F.col("daily_budget") == 0).alias("lacks_budget"),
         F.count_if(has_revenue_without_spend()).alias("n_credits"),
+        *sums,
     )
     totals = by_name.groupBy(*scope).agg(
         F.coalesce(F.sum("n_facts"), F.lit(0)).alias("row_count"),
@@ -37,6 +42,7 @@ def describe_facts(facts: DataFrame, scope: Sequence[str] = (), expected: Sequen
         F.max("date_max").alias("date_max"),
         F.count_distinct(F.when(F.col("lacks_budget"), F.col("campaign_name"))).alias("zero_budget_campaigns"),
         F.coalesce(F.sum("n_credits"), F.lit(0)).alias("revenue_without_spend_rows"),
+        *sums,
     )
     missing = F.array_except(F.lit(sorted(expected)), "channels")
     return totals.withColumns(
@@ -145,14 +151,26 @@ def lag_curve(rows: DataFrame) -> DataFrame:
     return lags.withColumn("cumulative_share", ratio(F.sum("revenue").over(by_lag), in_all))
 
 
-def nowcast(rows: DataFrame, settle_days: int = SETTLE_DAYS) -> DataFrame:
+def last_regular_day(days: DataFrame) -> datetime.date:
+    """The latest day in a one-column table that has two others in the six days before it, else the latest of all.
+
+    It stands for "today" where a job is not told the date: a stray day far ahead does not move it. Only
+    the distinct days are gathered.
+    """
+    seen = sorted(day for (day,) in days.distinct().collect())
+    regular = [day for day, earlier in zip(seen[2:], seen) if (day - earlier).days < 7]
+    return max(regular or seen, default=datetime.date.min)
+
+
+def nowcast(rows: DataFrame, as_of: datetime.date, settle_days: int = SETTLE_DAYS) -> DataFrame:
     """For each channel's unsettled days, the revenue received so far and an estimate of the final revenue.
 
-    A day's age is counted up to the channel's latest arrival. ``completeness`` is the share of their
-    revenue that the settled days had received at that age; the estimate is null if that is unknown or 0.
+    A day's age is counted up to ``as_of``; rows that arrive or are dated later play no part.
+    ``completeness`` is the share of their revenue that the settled days had received at that age; the
+    estimate is null if that is unknown or 0.
     """
-    arrivals = rows.groupBy("channel", "date", F.col("received_at").cast("date").alias("arrived"))
-    age = F.datediff(F.max("arrived").over(Window.partitionBy("channel")), "date")
+    known = rows.withColumn("arrived", F.col("received_at").cast("date")).where(F.greatest("date", "arrived") <= as_of)
+    arrivals, age = known.groupBy("channel", "date", "arrived"), F.datediff(F.lit(as_of), "date")
     arrivals = arrivals.agg(F.sum("revenue").alias("revenue")).withColumn("age", age)
     settled = F.col("age") >= settle_days
     # One axis serves both: an unsettled day stands at its age, and settled revenue at its lag.

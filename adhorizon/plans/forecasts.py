@@ -1,16 +1,20 @@
 """Forecasts and their explanations, straight from the platform exports."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adhorizon.operators import forecasting, narrative, portfolio
 from adhorizon.operators.fitting import fit_models
-from adhorizon.operators.series import channel_histories
-from adhorizon.plans.inputs import read_histories, read_rows
+from adhorizon.operators.quality import last_regular_day
+from adhorizon.operators.series import channel_histories, series_histories
+from adhorizon.plans.inputs import read_facts, read_histories, read_rows
 from adhorizon.plans.models import read_models
 from adhorizon.runtime import materialise
 from adhorizon.schema import (
     DEFAULT_HORIZON,
+    FACT_KEY,
     FORECAST_VALUES,
     HISTORICAL_ROAS_RANGE,
     HORIZON,
@@ -128,7 +132,15 @@ def level_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.coherence(_unnamed_models(spark, data_dir))
 
 
-def reconciled_forecast(spark: SparkSession, data_dir: str, horizon: int = DEFAULT_HORIZON) -> DataFrame:
-    """A revenue figure for every running campaign, scaled so that the campaigns add up to their channel."""
-    models = _unnamed_models(spark, data_dir).drop("residual_pool", *HISTORICAL_ROAS_RANGE)
+def reconciled_forecast(
+    spark: SparkSession, data_dir: str, horizon: int = DEFAULT_HORIZON, as_of: datetime.date | None = None
+) -> DataFrame:
+    """A revenue figure for every campaign that spent in the week up to ``as_of``, adding up to its channel's.
+
+    ``as_of`` defaults to the last day of regular spending. Facts dated later play no part.
+    """
+    facts = materialise(read_facts(spark, data_dir).select(*FACT_KEY, "campaign_type", "spend", "revenue"), "facts")
+    as_of = as_of or last_regular_day(facts.where("spend > 0").select("date"))
+    running = series_histories(facts.where(F.col("date") <= as_of)).where(portfolio.is_running(as_of))
+    models = fit_models(running).drop("residual_pool", *HISTORICAL_ROAS_RANGE)
     return portfolio.allocate_to_campaigns(materialise(models, "models"), horizon)

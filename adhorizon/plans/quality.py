@@ -1,5 +1,7 @@
 """Data quality reports on the platform exports and their facts."""
 
+import datetime
+import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +11,11 @@ from adhorizon.operators import quality
 from adhorizon.operators.sketches import profile_table
 from adhorizon.plans.inputs import read_facts, read_rows
 from adhorizon.runtime import materialise
-from adhorizon.sources.platforms import Platform, by_role, raw_rows, read_exports
+from adhorizon.sources.platforms import Platform, by_role, check_exports, raw_rows, read_exports
 from adhorizon.sources.store import open_store
 
+log = logging.getLogger(__name__)
+
 QUARANTINE = "quarantine"
 DIRTY_COLUMNS = ("channel", "row_id", "raw_date", "problems", "dropped")
 
@@ -48,6 +52,7 @@ def dirty_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None)
 
     The dropped ones are stored as ``quarantine``, their original columns in a struct named after their table.
     """
+    check_exports(spark, data_dir)
     exports = read_exports(spark, data_dir)
     found = (_problem_rows(platform, export) for platform, export in exports.items())
     dirty = materialise(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found), "dirty-rows")
@@ -72,9 +77,19 @@ def attribution_lag_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.lag_curve(read_rows(spark, data_dir))
 
 
-def revenue_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each channel's last 90 days are likely to have earned once their late revenue is in."""
-    return quality.nowcast(read_rows(spark, data_dir))
+def revenue_nowcast(spark: SparkSession, data_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    """What each channel's 90 days up to ``as_of`` are likely to have earned once their late revenue is in.
+
+    ``as_of`` defaults to the last day of regular arrivals. Later rows are set apart, with a warning.
+    """
+    arrivals = read_rows(spark, data_dir).withColumn("received_at", F.col("received_at").cast("date"))
+    sums = (F.sum(name).alias(name) for name in ("revenue", "n_rows"))
+    arrivals = materialise(arrivals.groupBy("channel", "date", "received_at").agg(*sums), "arrivals")
+    as_of = as_of or quality.last_regular_day(arrivals.select("received_at"))
+    (n_later,) = arrivals.where(F.greatest("date", "received_at") > as_of).agg(F.sum("n_rows")).first()
+    if n_later:
+        log.warning("%d rows arrive or are dated after %s and are left out of the nowcast.", n_later, as_of)
+    return quality.nowcast(arrivals, as_of)
 
 
 def approx_export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
