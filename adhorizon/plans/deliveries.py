@@ -1,6 +1,7 @@
 """Keeping stored facts and models current as deliveries arrive, late rows for old days included."""
 
 import datetime
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,14 @@ from adhorizon.operators.facts import MERGE_RULES, fingerprint
 from adhorizon.operators.fitting import fit_models, with_names
 from adhorizon.operators.series import as_histories, series_totals, with_series_keys
 from adhorizon.plans.ingest import FACTS, last_merged_facts, merge_into_facts
-from adhorizon.plans.inputs import DELIVERY_START, read_rows, received_before
+from adhorizon.plans.inputs import DELIVERY_START, read_checked_rows, received_before
 from adhorizon.plans.models import MODELS, named_models, store_models
 from adhorizon.runtime import materialise
 from adhorizon.schema import DEFAULT_HORIZON, FACT_COLUMNS, FACT_KEY, SERIES_KEY
 from adhorizon.sources.store import Change, Snapshot, Store, open_store
 
+log = logging.getLogger(__name__)
+
 
 def touched_series(snapshot: Snapshot) -> DataFrame:
     """The series that the facts of the last merge belong to, or belonged to before it retyped them."""
@@ -25,18 +28,32 @@ def touched_series(snapshot: Snapshot) -> DataFrame:
 
 
 def _refit_touched(change: Change) -> None:
-    touched = materialise(touched_series(change), "touched-series")
+    """Fit the touched series anew. Other campaigns' facts only add to the roll-ups, inside the scan."""
+    touched, key = materialise(touched_series(change), "touched-series"), list(SERIES_KEY)
     facts = change.read(FACTS)
-    histories = as_histories(series_totals(facts).join(touched, list(SERIES_KEY), "left_semi"))
-    untouched = change.read(MODELS).join(touched, list(SERIES_KEY), "left_anti")
-    store_models(change, untouched.unionByName(with_names(fit_models(histories), facts)))
+    campaigns = touched.where("level = 'campaign'").selectExpr("series_id AS campaign_id", "channel")
+    own_facts = facts.join(campaigns, ["campaign_id", "channel"], "left_semi")
+    rollups = series_totals(facts).where("level != 'campaign'").join(touched, key, "left_semi")
+    histories = as_histories(rollups.unionByName(series_totals(own_facts).where("level = 'campaign'")))
+    untouched = change.read(MODELS).join(touched, key, "left_anti")
+    store_models(change, untouched.unionByName(with_names(fit_models(histories), own_facts)))
+
+
+def _retire_derived_tables(change: Change) -> None:
+    """Leave out of the commit what training derived from the earlier facts, so that no reader mixes the two."""
+    if outdated := sorted(set(change.tables) - {FACTS, MODELS}):
+        for table in outdated:
+            change.forget(table)
+        change.notes.update(outdated=outdated, features_input=None)
+        log.warning("These tables of %s are outdated until it is trained again: %s.", change.path, ", ".join(outdated))
 
 
 def apply_delivery(store: Store, rows: DataFrame) -> Snapshot:
     """Merge cleaned rows into the stored facts and, if the store has models, refit the touched ones.
 
     Both land in one commit, which is returned. A delivery is known by its content: given again, it
-    changes nothing and the commit that first applied it is returned.
+    changes nothing and the commit that first applied it is returned. Features, the tree check and the
+    training summary stay with the earlier commits, and the note ``outdated`` lists them.
     """
     delivery = fingerprint(rows.select(*FACT_KEY, *MERGE_RULES))
     stored = store.snapshot()
@@ -47,6 +64,7 @@ def apply_delivery(store: Store, rows: DataFrame) -> Snapshot:
         merge_into_facts(change, rows)
         if MODELS in change.tables:
             _refit_touched(change)
+        _retire_derived_tables(change)
         change.notes["deliveries"] = applied | {delivery: change.version}
     return change
 
@@ -83,7 +101,7 @@ def _split_by_arrival(rows: DataFrame, day: datetime.date) -> tuple[DataFrame, D
 
 def upsert_late_rows(spark: SparkSession, data_dir: str, delivery_start: datetime.date = DELIVERY_START) -> DataFrame:
     """Store the facts received before ``delivery_start``, merge in the rest and report what changed."""
-    earlier, delivery = _split_by_arrival(read_rows(spark, data_dir), delivery_start)
+    earlier, delivery = _split_by_arrival(read_checked_rows(spark, data_dir), delivery_start)
     store = open_store(spark, None, "facts")
     with store.change() as change:
         merge_into_facts(change, earlier)
@@ -94,7 +112,7 @@ def refit_changed_series(
     spark: SparkSession, data_dir: str, delivery_start: datetime.date = DELIVERY_START
 ) -> DataFrame:
     """Store the models of the rows received before ``delivery_start``, and show how the rest moves them."""
-    earlier, delivery = _split_by_arrival(read_rows(spark, data_dir), delivery_start)
+    earlier, delivery = _split_by_arrival(read_checked_rows(spark, data_dir), delivery_start)
     store = open_store(spark, None, "models")
     with store.change() as change:
         store_models(change, named_models(merge_into_facts(change, earlier)))

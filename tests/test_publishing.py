@@ -2,15 +2,16 @@
 
 import csv
 import json
-from pathlib import Path
 
 import pytest
 
 from adhorizon import cli
 from adhorizon.errors import NoDataError
+from adhorizon.functions.trees import Boosting
 from adhorizon.plans import boosting, forecasts, publishing, training
 from adhorizon.plans.models import MODELS
 from adhorizon.schema import FORECAST_VALUES, HORIZON, LEVELS, REVENUE_RANGE, ROAS_RANGE, SERIES_KEY
+from adhorizon.sources import outputs
 from adhorizon.sources.store import Store
 from tests.support.builders import HEADER, csv_text, day, report, write_exports
 from tests.support.compare import assert_same, grouped, keyed, pick, records
@@ -30,13 +31,9 @@ def at_level(outlook, level):
     return sorted((row for row in outlook if row["level"] == level), key=lambda row: row["series_key"])
 
 
-def current_folder(output_dir: Path) -> Path:
-    return output_dir / (output_dir / "predictions.txt").read_text().strip()
-
-
 def csv_rows(output_dir) -> list[dict]:
     rows = []
-    for path in current_folder(output_dir).rglob("*.csv"):
+    for path in output_dir.rglob("*.csv"):
         with path.open(newline="") as file:
             rows += csv.DictReader(file)
     return rows
@@ -50,11 +47,11 @@ def test_training_stores_one_bundle_and_its_summary(spark, data_dir, sql, tmp_pa
         | {"n_campaign_types": len(grouped(facts, "campaign_type"))}
         | {"n_campaigns": len(grouped(facts, "campaign_name"))}
         | pick(sql.rows("data_quality_report")[0], "date_min", "date_max")
-        | {"gbr_cv_mae": boosting.boosted_cv_mae(spark, data_dir).first().cv_mae}
+        | {"gbr_cv_mae": boosting.boosted_cv_mae(spark, data_dir, Boosting(trees=5)).first().cv_mae}
         | pick(roas, "global_roas_p10", "global_roas_p50", "global_roas_p90")
         | {f"n_{level}_models": len(models[level,]) for level in LEVELS}
     )
-    assert_same(training.train_bundle(spark, data_dir, str(tmp_path)), [expected])
+    assert_same(training.train_bundle(spark, data_dir, str(tmp_path), trees=Boosting(trees=5)), [expected])
     bundle = Store(spark, str(tmp_path)).snapshot()
     assert bundle.version == 1
     assert {"trees", "feature_matrix", "campaign_daily"} < set(bundle.tables)
@@ -97,6 +94,15 @@ def test_predictions_survive_the_trip_through_csv(spark, data_dir, outlook, tmp_
     assert sorted(row["campaign_name"] for row in written) == sorted(row["campaign_name"] for row in rows)
 
 
+def test_a_smaller_second_run_leaves_no_row_of_the_first(spark, data_dir, tmp_path, monkeypatch):
+    output = tmp_path / "output"
+    monkeypatch.setattr(outputs, "ROWS_PER_FILE", 6)
+    publishing.predictions(spark, data_dir, str(output))
+    assert len(list(output.rglob("*.csv"))) > 2
+    assert publishing.predictions(spark, write_exports(tmp_path, meta=[report()]), str(output), 60).count() == 4
+    assert [row[HORIZON] for row in csv_rows(output)] == ["60"] * 4
+
+
 def test_the_report_is_read_back_from_its_document(spark, data_dir, outlook, tmp_path):
     entries = publishing.forecast_report(spark, data_dir, str(tmp_path))
     sections, campaigns = grouped(records(entries.orderBy("position")), "section"), at_level(outlook, "campaign")
@@ -155,6 +161,8 @@ def test_one_command_goes_from_a_csv_folder_to_all_outputs_and_a_rerun_replaces_
 
     delivery = write_exports(tmp_path / "delivery", meta=[report(day(13))])
     assert cli.main(["update", delivery, str(model)]) == 0
+    updated = Store(spark, str(model)).snapshot()
+    assert set(updated.tables) == {"facts", MODELS} and "campaign_daily" in updated.notes["outdated"]
     assert cli.main(["predict", str(model), str(output), "--horizon", "60"]) == 0
     assert [row[HORIZON] for row in csv_rows(output)] == ["60"] * 7
     assert json.loads((output / "forecast_report.json").read_text())["channels"] == ["Google Ads", "Meta Ads"]
@@ -166,5 +174,5 @@ def test_one_command_serves_many_advertisers(spark, tmp_path):
         (tmp_path / "data" / advertiser).mkdir(parents=True)
         (tmp_path / "data" / advertiser / "bing.csv").write_text(text)
     assert cli.main(["run-folders", *(str(tmp_path / name) for name in ("data", "model", "output"))]) == 0
-    assert [path.name for path in current_folder(tmp_path / "output").glob("adv*")] == ["advertiser_id=tea"]
+    assert [path.name for path in (tmp_path / "output").glob("adv*")] == ["advertiser_id=tea"]
     assert len(csv_rows(tmp_path / "output")) == 4
