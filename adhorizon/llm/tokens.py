@@ -1,9 +1,12 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+from array import array
 from collections.abc import Callable
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +20,15 @@ from adhorizon.llm.frames import Shared
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 # Distinct words whose ids a worker remembers; about 30 bytes each.
 REMEMBERED_WORDS = 1_500_000
-# Texts, or new words, that are handed to the tokenizer in one call.
+# The text that is split into words at one time; the work takes about five times as much memory.
+CHUNK_BYTES = 12 << 20
+# Texts that are handed to the tokenizer in one call.
 CALL_SIZE = 128
+# The small letters of Latin-1, and marks that often end a word.
+LETTERS = ascii_lowercase + "".join(filter(str.islower, map(chr, range(0xDF, 0x100))))
+MARKS = ".,:;!?#$%&*"
 # Made-up text that comes out differently word by word if case, spacing or punctuation carry over.
-PROBE = "The Cat's  hat,\tred. It\nwasn't 12.50!!. Éa ΟΔΟΣ, é. 東京, a.b., 's. "
+PROBE = f"{LETTERS}{MARKS} The Cat's  hat,\tred. It\nwasn't 12.50!!. Éa ΟΔΟΣ, é. 東京, a.b., 's. "
 
 
 def _join_parts(parts: pa.ListArray, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
@@ -52,16 +60,6 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        return self._load()
-
-    @cached_property
-    def _line_tokenizer(self) -> Tokenizer:
-        """Encodes each line on its own, with a marker id between lines."""
-        tokenizer = self._load()
-        tokenizer.add_special_tokens(["\n"])
-        return tokenizer
-
-    def _load(self) -> Tokenizer:
         # A task has one core; the library would start a thread for each core of the machine.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
@@ -80,17 +78,23 @@ class Encoder:
             packed += [self._pack(encoding.ids) for encoding in encodings]
         return pa.array(packed, pa.binary())
 
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """How the tokenizer's preparation hands each of the plain letters to its model."""
+        prepare = self._tokenizer.pre_tokenizer
+        return {ord(letter): prepare.pre_tokenize_str(letter)[0][0] for letter in LETTERS} if prepare else {}
+
     def _new_words(self, words: pa.Array) -> pa.Array:
-        calls = [np.zeros(0, np.uint32)]
-        for first in range(0, len(words), CALL_SIZE):
-            lines = "\n".join(words.slice(first, CALL_SIZE).to_pylist()) + "\n"
-            (encoding,) = self._line_tokenizer.encode_batch_fast([lines], add_special_tokens=False)
-            calls.append(np.array(encoding.ids, np.uint32))
-        ids = np.concatenate(calls)
-        is_marker = ids == self._line_tokenizer.token_to_id("\n")
-        ends = (np.flatnonzero(is_marker) - np.arange(len(words))) * self.id_bytes
-        buffers = [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(self._pack(ids[~is_marker]))]
-        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+        """Words of plain letters need no normalising or splitting, so they go straight to the model."""
+        is_plain = pc.match_substring_regex(words, f"^[{LETTERS}]+$")
+        plain = " ".join(words.filter(is_plain).to_pylist()).translate(self._spelling).split()
+        tokenize, ids, ends = self._tokenizer.model.tokenize, array("I"), array("i", [0])
+        for word in plain:
+            ids.extend([token.id for token in tokenize(word)])
+            ends.append(len(ids) * self.id_bytes)
+        buffers = [None, pa.py_buffer(ends), pa.py_buffer(self._pack(ids))]
+        both = [pa.Array.from_buffers(pa.binary(), len(plain), buffers), self._whole(words.filter(pc.invert(is_plain)))]
+        return pa.concat_arrays(both).take(pc.sort_indices(pc.sort_indices(pc.invert(is_plain))))
 
     def _recalled(self, words: pa.Array) -> pa.Array:
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
@@ -104,9 +108,11 @@ class Encoder:
 
     def _by_word(self, texts: pa.Array) -> pa.Array:
         def by_stem(words: pa.Array) -> pa.Array:
-            is_plain = pc.utf8_is_alpha(pc.ascii_rtrim(words, ".,"))
-            stems = pc.replace_substring_regex(pc.ascii_lower(words), r"([a-z])([.,])$", r"\1 \2")
-            stems = pc.if_else(is_plain, stems, words)
+            """Plain letters followed by marks are looked up apart, so that "Cat," is no new word after "cat"."""
+            lowered = pc.ascii_lower(words)
+            marks = pc.utf8_ltrim(lowered, LETTERS)
+            parted = pc.binary_join_element_wise(pc.ascii_rtrim(lowered, MARKS), marks, " ")
+            stems = pc.if_else(pc.equal(pc.ascii_ltrim(marks, MARKS), ""), parted, words)
             return _join_parts(pc.ascii_split_whitespace(stems), self._recalled)
 
         return _join_parts(pc.ascii_split_whitespace(texts), by_stem)
@@ -114,8 +120,11 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. A null or empty text gives ``end_id`` alone."""
         texts = texts.cast(pa.string()).fill_null("")
-        ids = self._by_word(texts) if self.works_by_word else self._whole(texts)
-        return pc.binary_join_element_wise(ids, self._pack([self.end_id]), b"")
+        encode = self._by_word if self.works_by_word else self._whole
+        chunks = np.cumsum(pc.binary_length(texts).to_numpy()) // CHUNK_BYTES
+        edges = [0, *np.flatnonzero(np.diff(chunks)) + 1, len(texts)]
+        end = self._pack([self.end_id])
+        return pa.concat_arrays([pc.binary_join_element_wise(encode(texts[a:b]), end, b"") for a, b in pairwise(edges)])
 
     def column(self, spark: SparkSession) -> Column:
         """The ids of the column ``text``. Bytes that are not UTF-8 count as the replacement character."""
