@@ -1,3 +1,3 @@
 """Revenue and ROAS forecasting for multi-channel advertising data, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
