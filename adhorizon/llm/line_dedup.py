@@ -8,7 +8,7 @@ longest run that also starts earlier in the corpus. Only ids are sorted; texts a
 from functools import partial
 from itertools import accumulate, chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adhorizon.llm.frames import attach, batched_udf, identity, join_counted, spare_name, staged, text_bytes
@@ -22,10 +22,7 @@ def repeated_line_runs(docs: DataFrame) -> DataFrame:
     lines = docs.select(identity().alias("doc"), "text").select("doc", split)
     lines = staged(lines.select("doc", "position", F.unhex(F.md5("line")).alias("symbol")), "line-ids")
     repeated = staged(lines.groupBy("symbol").count().where("count > 1"), "repeated-lines")
-    symbols = join_counted(lines, repeated, ["symbol"], "count").drop("count").distinct()
-    runs = earlier_copies(symbols).selectExpr("doc", "bigint(position) AS start", "position + length AS end")
-    reached = F.lag("end", 1, 0).over(Window.partitionBy("doc").orderBy("start"))
-    return runs.withColumn("reached", reached).where("end > reached").drop("reached")
+    return earlier_copies(join_counted(lines, repeated, ["symbol"], "count"))
 
 
 def _delete_runs(min_lines: int, min_chars: int, text: bytes | None, runs: list[dict] | None) -> tuple:
@@ -52,7 +49,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
 
     Adds ``n_lines`` of the input, 0 for null, ``spans``, the line positions removed, and ``n_removed``.
     """
-    runs = repeated_line_runs(docs).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    runs = repeated_line_runs(docs).groupBy(F.col("doc.hash"), "doc")
+    runs = runs.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     docs = attach(docs, staged(runs, "line-runs"), "spans")
     docs = docs.withColumn("n_lines", F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)).cast("long"))
     delete = batched_udf(partial(_delete_runs, min_lines, min_chars), f"text binary, spans {SPANS}")

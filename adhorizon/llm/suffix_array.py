@@ -1,13 +1,13 @@
 """A distributed suffix array over sequences of symbols, and the repeats that it reveals.
 
-The input has one row per symbol: ``doc``, ``position`` and ``symbol``. Positions may have gaps. A stretch
-without gaps is one sequence, and no match runs past its end. Suffixes are sorted by prefix doubling
-(Manber and Myers, SICOMP 1993). A suffix's rank is the number of suffixes with a smaller prefix, so a
-round only splits groups, and stretches shorter than the prefix leave the work for good.
+The input has one row per symbol: ``doc``, ``position`` and ``symbol``. Repeated rows count once.
+A stretch of positions without gaps is one sequence, and no match runs past its end. Suffixes are sorted
+by prefix doubling (Manber and Myers, SICOMP 1993). A suffix's rank is the number of suffixes with a
+smaller prefix, so a round only splits groups, and stretches shorter than the prefix leave the work.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from adhorizon.llm.frames import staged
 
+# A round makes two doublings in one sort, which halves the shuffles (Dementiev et al., JEA 2008).
+GROWTH = 2 * 2
+PLACE = ("doc", "position", "stretch")
 # Slots that one call of the interval walk covers at first, and by how much that grows with each level.
 BLOCK_SLOTS = 1024
 
 
-def _in_document() -> Window:
-    return Window.partitionBy("doc").orderBy("position")
+def _in_stretch() -> Window:
+    return Window.partitionBy("stretch").orderBy("position")
 
 
 def _split_groups(suffixes: DataFrame, key: Column) -> DataFrame:
@@ -31,7 +34,7 @@ def _split_groups(suffixes: DataFrame, key: Column) -> DataFrame:
     Range partitions also cut through groups and ties, however large. Each partition counts on its own,
     and one row per partition carries over what its last group and key hold so far.
     """
-    ranged = suffixes.withColumn("key", key).repartitionByRange("rank", "key", "doc", "position")
+    ranged = suffixes.withColumn("key", key).repartitionByRange("rank", "key", "stretch", "position")
     group = Window.partitionBy("part", "rank").orderBy("key")
     counted = ranged.withColumn("part", F.spark_partition_id()).withColumns(
         {"seen": F.row_number().over(group), "smaller": F.rank().over(group) - 1}
@@ -50,80 +53,89 @@ def _split_groups(suffixes: DataFrame, key: Column) -> DataFrame:
     return counted.join(F.broadcast(carried), "part", "left").withColumn("rank", rank).select(suffixes.columns)
 
 
-def suffix_array(symbols: DataFrame) -> DataFrame:
-    """One row per suffix with its ``slot`` in sorted order; equal suffixes are ordered by place.
+def stretches_of(symbols: DataFrame) -> DataFrame:
+    """One row per stretch: a unique number ``stretch``, its ``doc``, first ``position`` and ``symbols``."""
+    ordered = F.sort_array(F.collect_set(F.struct("position", "symbol")))
+    docs = symbols.groupBy(F.col("doc.hash"), "doc").agg(ordered.alias("own"))
+    is_edge = "i IN (0, size(own)) OR get(own, i).position != get(own, i - 1).position + 1"
+    stretches = (
+        docs.withColumn("edges", F.expr(f"filter(sequence(0, size(own)), i -> {is_edge})"))
+        .withColumn("ends", F.slice("edges", 2, F.size("edges")))
+        .selectExpr("doc", "explode(transform(ends, (end, i) -> slice(own, edges[i] + 1, end - edges[i]))) AS own")
+        .selectExpr("doc", "own[0].position AS position", "own.symbol AS symbols")
+    )
+    return staged(stretches.withColumn("stretch", F.monotonically_increasing_id()), "stretches")
+
+
+def suffix_array(stretches: DataFrame) -> DataFrame:
+    """One row per suffix with its ``slot`` in sorted order. Each stretch ends in a marker of its own, so none tie.
 
     ``remaining`` is the suffix's length, ``before`` the symbol in front of it within its stretch, and
-    ``ranks[t]`` its rank by the first ``2**t`` symbols.
+    ``ranks[t]`` its rank by the first ``GROWTH**t`` symbols.
     """
-    stretch = Window.partitionBy("doc", "stretch")
-    suffixes = symbols.withColumns(
-        {
-            "stretch": F.col("position") - F.row_number().over(_in_document()),
-            "before": F.lag("symbol").over(_in_document()),
-        }
-    ).select(
-        "doc",
-        "position",
-        "symbol",
-        F.when(F.col("position") > F.min("position").over(stretch), F.col("before")).alias("before"),
-        F.count("*").over(stretch).alias("stretch_length"),
-        (F.max("position").over(stretch) - F.col("position") + 1).alias("remaining"),
-        F.lit(0).cast("long").alias("rank"),
+    longest = stretches.agg(F.max(F.size("symbols"))).first()[0] or 0
+    suffixes = stretches.selectExpr(
+        "* EXCEPT (symbols)",
+        "size(symbols) AS stretch_length",
+        "posexplode(transform(symbols, (symbol, i) -> struct(symbol, get(symbols, i - 1) AS before))) AS (skip, own)",
+    ).selectExpr(
+        "stretch", "doc", "position + skip AS position", "stretch_length", "stretch_length - skip AS remaining", "own.*"
     )
-    suffixes = staged(suffixes, "suffixes")
-    longest = suffixes.agg(F.max("stretch_length")).first()[0] or 0
-    suffixes = _split_groups(suffixes, F.col("symbol")).drop("symbol").withColumn("ranks", F.array("rank"))
+    suffixes = _split_groups(suffixes.withColumn("rank", F.lit(0).cast("long")), F.col("symbol"))
+    suffixes = suffixes.drop("symbol").withColumn("ranks", F.array("rank"))
+
+    def rank_after(skip: int) -> Column:
+        ahead = F.lead("rank", skip).over(_in_stretch())
+        return F.coalesce(ahead, -1 - F.col("stretch")).alias(f"after_{skip}")
 
-    finished = []
-    for depth in (1 << level for level in range(longest.bit_length())):
+    finished, depth = [], 1
+    while depth <= longest:
         finished.append(suffixes.where(F.col("stretch_length") < depth))
-        following = F.when(F.col("remaining") > depth, F.lead("rank", depth).over(_in_document())).otherwise(-1)
+        following = F.struct(*map(rank_after, range(depth, GROWTH * depth, depth)))
         suffixes = _split_groups(suffixes.where(F.col("stretch_length") >= depth), following)
         suffixes = suffixes.withColumn("ranks", F.array_append("ranks", F.col("rank")))
-    ranked = staged(reduce(DataFrame.union, finished, suffixes).drop("stretch_length"), "ranked-suffixes")
-    return staged(_split_groups(ranked, F.struct("doc", "position")).withColumnRenamed("rank", "slot"), "suffix-array")
+        depth *= GROWTH
+    return staged(reduce(DataFrame.union, finished, suffixes).withColumnRenamed("rank", "slot"), "suffix-array")
 
 
 def with_common_prefixes(suffixes: DataFrame) -> DataFrame:
-    """``doc``, ``position``, ``slot`` and ``lcp``, the symbols shared with the suffix in the slot before.
+    """Each suffix's place, ``slot`` and ``lcp``, the symbols shared with the suffix in the slot before.
 
-    The ranks of the rounds give each length to within a factor of two. Symbols are compared only where
-    the two suffixes are preceded by different ones, which takes O(n log n) comparisons in all; any other
-    length is one less than that of the position before (Kärkkäinen et al., CPM 2009).
+    The ranks of the rounds give each length to within the factor ``GROWTH``. Symbols are compared only
+    where the two suffixes are preceded by different ones, which takes O(n log n) comparisons in all; any
+    other length is one less than that of the position before (Kärkkäinen et al., CPM 2009).
     """
-    earlier = suffixes.select((F.col("slot") + 1).alias("slot"), F.struct("*").alias("other"))
+    other = F.struct("stretch", "position", "remaining", "before", "ranks").alias("other")
     equal_ranks = F.filter(F.zip_with("ranks", "other.ranks", lambda own, other: own == other), lambda same: same)
     pairs = (
-        suffixes.join(earlier, "slot", "left")
-        .withColumn("unequal_depth", F.pow(2, F.coalesce(F.array_size(equal_ranks), F.lit(0))).cast("long"))
+        suffixes.join(suffixes.select((F.col("slot") + 1).alias("slot"), other), "slot", "left")
+        .withColumn("unequal_depth", F.pow(GROWTH, F.coalesce(F.array_size(equal_ranks), F.lit(0))).cast("long"))
         .selectExpr(
-            "doc",
-            "position",
+            *PLACE,
             "slot",
-            "other.doc AS other_doc",
+            "other.stretch AS other_stretch",
             "other.position AS other_position",
-            "least(unequal_depth div 2, remaining) AS at_least",
+            f"unequal_depth div {GROWTH} AS at_least",
             "least(unequal_depth - 1, remaining, other.remaining) AS at_most",
             "NOT coalesce(before = other.before, false) AS is_left_maximal",
         )
     )
     pairs = staged(pairs, "neighbours")
 
-    symbols = suffixes.select("doc", "position", F.col("ranks")[0].alias("symbol"))
+    symbols = suffixes.select("stretch", F.col("position").cast("long"), F.col("ranks")[0].alias("symbol"))
     mismatches = (
         pairs.where("is_left_maximal AND at_least < at_most")
         .withColumn("step", F.expr("explode(sequence(at_least, at_most - 1))"))
         .withColumns({name: F.col(name) + F.col("step") for name in ("position", "other_position")})
-        .join(symbols, ["doc", "position"])
-        .join(symbols.toDF("other_doc", "other_position", "other_symbol"), ["other_doc", "other_position"])
+        .join(symbols, ["stretch", "position"])
+        .join(symbols.toDF("other_stretch", "other_position", "other_symbol"), ["other_stretch", "other_position"])
         .where("symbol != other_symbol")
         .groupBy("slot")
         .agg(F.min("step").alias("mismatch"))
     )
     end = F.when(F.col("is_left_maximal"), F.col("position") + F.coalesce("mismatch", "at_most"))
-    lcp = F.last(end, ignorenulls=True).over(_in_document()) - F.col("position")
-    return pairs.join(mismatches, "slot", "left").select("doc", "position", "slot", lcp.alias("lcp"))
+    lcp = F.last(end, ignorenulls=True).over(_in_stretch()) - F.col("position")
+    return pairs.join(mismatches, "slot", "left").select(*PLACE, "slot", lcp.alias("lcp"))
 
 
 def _close_intervals(places: list[int], lcps: list[int], is_whole: bool) -> Iterator[tuple[int, int]]:
@@ -157,22 +169,34 @@ def _walk_block(is_whole: bool, block: pa.Table) -> pa.Table:
     return block.append_column("length", pa.array(map(lengths.get, range(len(lcps))), pa.int64()))
 
 
+def _walk_level(rows: DataFrame, width: int, is_whole: bool) -> DataFrame:
+    blocks = rows.withColumn("block", F.expr(f"slot div {width}")).groupBy("block")
+    walked = blocks.applyInArrow(lambda block: _walk_block(is_whole, block), rows.schema.toNullable())
+    return staged(walked, "intervals")
+
+
 def earlier_copies(symbols: DataFrame, block_slots: int = BLOCK_SLOTS) -> DataFrame:
-    """``doc``, ``position`` and ``length`` of the longest run from there that also starts earlier, if any.
+    """The maximal runs that also start earlier: ``doc``, and the positions ``start`` and ``end``.
 
-    Earlier means by ``doc.id``, nulls last, then by ``doc.hash`` and position. Intervals are closed
-    within blocks of slots. Only the earliest suffix of each interval that crosses a block's border goes
-    on to the next level of wider blocks, so no interval is ever gathered in one task.
+    Earlier means by ``doc.id``, nulls last, then by ``doc.hash`` and position. Equal stretches would fill
+    the same intervals, so only the earliest is sorted. Intervals are closed within blocks of slots. Only
+    the earliest suffix of each interval that crosses a block's border goes on to the next level of wider
+    blocks, so no interval is ever gathered in one task.
     """
-    suffixes = suffix_array(symbols)
+    stretches = stretches_of(symbols)
+    earliest = F.min(F.struct(F.isnull("doc.id").alias("is_unnamed"), *PLACE)).alias("earliest")
+    distinct = stretches.groupBy(F.xxhash64("symbols"), "symbols").agg(earliest)
+    distinct = staged(distinct.select("symbols", "earliest.*"), "distinct-stretches")
+    copies = stretches.join(distinct, "stretch", "left_anti").select(*PLACE, F.size("symbols").alias("length"))
+
+    suffixes = suffix_array(distinct)
     n_slots = suffixes.count()
     rows = with_common_prefixes(suffixes).withColumn("length", F.lit(None).cast("long"))
-    settled, width = [], 1
-    while not settled or width < n_slots:
+    width = 1
+    while width < n_slots:
         width *= block_slots
-        walk = partial(_walk_block, width >= n_slots)
-        blocks = rows.withColumn("block", F.expr(f"slot div {width}")).groupBy("block")
-        walked = staged(blocks.applyInArrow(lambda block: walk(block), rows.schema.toNullable()), "intervals")
-        settled.append(walked.where("length > 0").select("doc", "position", "length"))
-        rows = walked.where("length IS NULL")
-    return reduce(DataFrame.union, settled)
+        rows = _walk_level(rows, width, width >= n_slots)
+        copies, rows = copies.union(rows.where("length > 0").select(*PLACE, "length")), rows.where("length IS NULL")
+    runs = copies.withColumn("end", F.col("position") + F.col("length").cast("long"))
+    maximal = runs.withColumn("reached", F.lag("end", 1, 0).over(_in_stretch())).where("end > reached")
+    return maximal.selectExpr("doc", "bigint(position) AS start", "end")

@@ -1,11 +1,11 @@
 """The suffix array and the deletion of repeated lines against direct comparison."""
 
 import random
-from itertools import takewhile
+from itertools import pairwise, takewhile
 
 from adhorizon.llm.line_dedup import remove_repeated_lines
 from adhorizon.llm.queries import repeated_line_removal
-from adhorizon.llm.suffix_array import earlier_copies, suffix_array
+from adhorizon.llm.suffix_array import earlier_copies, stretches_of, suffix_array
 from adhorizon.runtime import configured
 from tests.llm import brute_force
 from tests.llm.corpora import bag, frame, keeps_extras, numbered, odd_documents, prose, read_rows, with_clashing_columns
@@ -29,8 +29,8 @@ def as_symbols(spark, sequences):
 def test_suffixes_are_sorted_across_partitions(spark):
     sequences = ["banana", "aaaaaaa", "ana", "banana", ["b", "a", None, "a", "n"], "a", "a", "a"]
     with configured(spark, UNMERGED):
-        rows = suffix_array(as_symbols(spark, sequences)).orderBy("slot").collect()
-    suffixes = [(list(takewhile(bool, sequences[row.doc.id][row.position :])), row.doc.id) for row in rows]
+        rows = suffix_array(stretches_of(as_symbols(spark, sequences))).orderBy("slot").collect()
+    suffixes = [(list(takewhile(bool, sequences[row.doc.id][row.position :])), -row.stretch) for row in rows]
     assert [row.slot for row in rows] == list(range(29)) and suffixes == sorted(suffixes)
 
 
@@ -40,8 +40,13 @@ def test_intervals_give_the_longest_earlier_run_across_blocks(spark):
     sequences += [sequences[3], sequences[4][2:], ["a"] * 30, ["a"] * 31, ["a", "b"] * 8]
     rows = earlier_copies(as_symbols(spark, sequences), block_slots=8).collect()
     lengths = brute_force.longest_earlier_runs(sequences)
-    expected = [(doc, at, length) for doc, own in enumerate(lengths) for at, length in enumerate(own) if length]
-    assert sorted((row.doc.id, row.position, row.length) for row in rows) == expected
+    expected = [
+        (doc, start, start + length)
+        for doc, own in enumerate(lengths)
+        for start, (before, length) in enumerate(pairwise([0, *own]))
+        if length >= max(before, 1)
+    ]
+    assert sorted((row.doc.id, row.start, row.end) for row in rows) == expected
 
 
 def test_later_copies_go_and_short_lines_only_with_their_block(spark):
