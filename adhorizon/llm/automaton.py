@@ -17,32 +17,29 @@ class SuffixAutomaton:
         self.depths = [0]
         self.counts = [0]
         for words, copies in texts:
-            state = 0
-            for word in words:
-                state = self._extend(state, word)
-                self.counts[state] += copies
-        for state in sorted(range(1, len(self.depths)), key=self.depths.__getitem__, reverse=True):
-            self.counts[self.links[state]] += self.counts[state]
-        self.counts[0] = 0
+            self._add(words, copies)
+        links, counts = self.links, self.counts
+        for state in sorted(range(1, len(links)), key=self.depths.__getitem__, reverse=True):
+            counts[links[state]] += counts[state]
+        counts[0] = 0
 
-    def _add_state(self, edges: dict[bytes, int], link: int, depth: int) -> int:
-        self.edges.append(edges)
-        self.links.append(link)
-        self.depths.append(depth)
-        self.counts.append(0)
-        return len(self.depths) - 1
-
-    def _extend(self, state: int, word: bytes) -> int:
-        edges, links = self.edges, self.links
-        if word in edges[state]:
-            return self._exact_successor(state, word)
-        added = self._add_state({}, 0, self.depths[state] + 1)
-        while state >= 0 and word not in edges[state]:
-            edges[state][word] = added
-            state = links[state]
-        if state >= 0:
-            links[added] = self._exact_successor(state, word)
-        return added
+    def _add(self, words: Sequence[bytes], copies: int) -> None:
+        edges, links, depths, counts = self.edges, self.links, self.depths, self.counts
+        last = 0
+        for depth, word in enumerate(words, 1):
+            if word in edges[last]:
+                last = self._exact_successor(last, word)
+                counts[last] += copies
+                continue
+            state, last = last, len(edges)
+            edges.append({})
+            links.append(0)
+            depths.append(depth)
+            counts.append(copies)
+            while state >= 0 and edges[state].setdefault(word, last) == last:
+                state = links[state]
+            if state >= 0:
+                links[last] = self._exact_successor(state, word)
 
     def _exact_successor(self, state: int, word: bytes) -> int:
         """The state whose longest run is that of ``state`` plus ``word``, split off a deeper one if need be."""
@@ -50,7 +47,12 @@ class SuffixAutomaton:
         target, depth = edges[state][word], self.depths[state] + 1
         if self.depths[target] == depth:
             return target
-        links[target] = clone = self._add_state(edges[target].copy(), links[target], depth)
+        clone = len(edges)
+        edges.append(edges[target].copy())
+        links.append(links[target])
+        self.depths.append(depth)
+        self.counts.append(0)
+        links[target] = clone
         while state >= 0 and edges[state].get(word) == target:
             edges[state][word] = clone
             state = links[state]

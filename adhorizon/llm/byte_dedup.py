@@ -7,23 +7,18 @@ pass a suffix that is alone in its group drops out. The groups that are still ti
 exactly the repeated windows, by comparison of bytes and not of hashes.
 """
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adhorizon.llm.frames import batched_udf, join_counted, row_values, staged, text_bytes
-from adhorizon.llm.passages import BYTES, CROWD_BITS, shared_passages, with_spans
-from adhorizon.llm.spans import SPANS, as_spans, between, covered
+from adhorizon.llm.frames import batched_udf, text_bytes
+from adhorizon.llm.passages import BYTES, CROWD_BITS, distinct_passages, judge_buckets, shared_passages, with_spans
+from adhorizon.llm.spans import as_spans, between, covered
 
 DIGIT_BYTES = 8
-# Whole buckets are sorted together until they reach this size, which keeps the passes in the CPU's cache.
-CHUNK_BYTES = 1 << 17
 
 
 def tied_suffixes(data: bytes, suffixes: np.ndarray, groups: np.ndarray, depth: int) -> np.ndarray:
@@ -48,9 +43,9 @@ def tied_suffixes(data: bytes, suffixes: np.ndarray, groups: np.ndarray, depth:
     return suffixes
 
 
-def _sort_chunk(passages: list[tuple], window: int) -> pa.RecordBatch:
+def _sort_buckets(window: int, passages: list[tuple]) -> pa.Array:
     """The repeated spans of distinct passages, which come ordered by anchor."""
-    anchors, texts, digests, copies = zip(*passages)
+    anchors, _, texts, copies = zip(*passages)
     data = b"".join(texts)
     lengths = np.array([len(text) for text in texts])
     firsts = np.cumsum(lengths) - lengths
@@ -69,20 +64,7 @@ def _sort_chunk(passages: list[tuple], window: int) -> pa.RecordBatch:
     offsets = suffixes - firsts[owners]
     spans = pa.StructArray.from_arrays([offsets[opens], offsets[closes] + window], ["start", "end"])
     bounds = np.searchsorted(owners[opens], np.arange(len(texts) + 1))
-    return pa.record_batch({"digest": digests, "copies": copies, "spans": pa.ListArray.from_arrays(bounds, spans)})
-
-
-def _sort_buckets(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chunk, size = [], 0
-    for _, bucket in groupby(row_values(batches), itemgetter(0)):
-        for passage in bucket:
-            chunk.append(passage)
-            size += len(passage[1])
-        if size >= CHUNK_BYTES:
-            yield _sort_chunk(chunk, window)
-            chunk, size = [], 0
-    if chunk:
-        yield _sort_chunk(chunk, window)
+    return pa.ListArray.from_arrays(bounds, spans)
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, crowd_bits: int = CROWD_BITS) -> DataFrame:
@@ -93,13 +75,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, crowd_bits: int
     there. Every copy goes, the first too, so there are no ties; copies may overlap or lie in the same
     document, and repeated rows are copies of each other. ``crowd_bits`` does not affect the result.
     """
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
     passages = shared_passages(docs, BYTES, min_bytes, crowd_bits)
-    distinct = passages.groupBy("anchor", "text").count().select("anchor", "text", digest, "count")
-    buckets = distinct.repartition("anchor").sortWithinPartitions("anchor")
-    judged = buckets.mapInArrow(partial(_sort_buckets, min_bytes), f"digest binary, copies bigint, spans {SPANS}")
-    repeats = staged(judged.where(F.size("spans") > 0), "repeated-passages")
-    spanned = with_spans(docs, join_counted(passages.select("doc", "start", digest), repeats, ["digest"], "copies"))
+    spanned = with_spans(docs, judge_buckets(passages, distinct_passages(passages), partial(_sort_buckets, min_bytes)))
 
     cut = batched_udf(lambda text, spans: text and b"".join(between(text, as_spans(spans))), "binary")
     kept = F.coalesce(cut(F.when(F.size("spans") > 0, text_bytes()), "spans"), text_bytes())

@@ -16,10 +16,13 @@ from adhorizon.runtime import configured, materialise
 HOT_KEYS = 10_000
 # Rows of an Arrow batch that exist as Python objects at one time.
 SLICE_ROWS = 256
-# Once a step's result is in the shared folder, its shuffle files only take up the executors' disks.
 LEAN_WRITES = {
+    # Once a step's result is in the shared folder, its shuffle files only take up the executors' disks.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "11m",
+    # A join whose one side proves this small in every partition is hashed instead of sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
@@ -88,11 +91,16 @@ def join_counted(rows: DataFrame, counts: DataFrame, keys: Sequence[str], size:
     return rows.join(F.broadcast(hot), keys).unionByName(cold)
 
 
+def _values(columns: Sequence[pa.Array], first: int) -> list[list]:
+    """A slice of each column as Python objects: arrays become NumPy arrays, and structs dicts."""
+    return [column.slice(first, SLICE_ROWS).to_numpy(zero_copy_only=False).tolist() for column in columns]
+
+
 def row_values(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches as tuples, converted a slice at a time."""
     for batch in batches:
         for first in range(0, len(batch), SLICE_ROWS):
-            yield from zip(*(column.to_pylist() for column in batch.slice(first, SLICE_ROWS).columns))
+            yield from zip(*_values(batch.columns, first))
 
 
 def batched_udf(function: Callable, returns: str) -> Callable[..., Column]:
@@ -105,8 +113,7 @@ def batched_udf(function: Callable, returns: str) -> Callable[..., Column]:
     def apply(*columns: pa.Array) -> pa.Array:
         results = [pa.array([], arrow_type)]
         for first in range(0, len(columns[0]), SLICE_ROWS):
-            values = (column.slice(first, SLICE_ROWS).to_pylist() for column in columns)
-            results.append(pa.array(list(map(function, *values)), arrow_type))
+            results.append(pa.array(list(map(function, *_values(columns, first))), arrow_type))
         return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, returns).asNondeterministic()

@@ -17,17 +17,19 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adhorizon.llm.frames import SLICE_ROWS, attach, batched_udf, identity, join_counted, staged, text_bytes
+from adhorizon.llm.frames import SLICE_ROWS, attach, batched_udf, identity, join_counted, row_values, staged, text_bytes
 from adhorizon.llm.spans import SPANS, as_spans, merge_spans, word_hashes
 
 # The length of the hashed runs in each deal, as a share of the window.
 RUN_SHARES = (0.2, 0.75, 1.0)
 # An anchor is crowded from about 2**CROWD_BITS distinct passages on.
 CROWD_BITS = 10
+# Whole buckets are judged together until they reach this size, which keeps the work in the CPU's cache.
+CHUNK_BYTES = 1 << 17
 # Multiplicative hashing: the odd number nearest to 2**64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 OUTLINE = {"offset": "bigint", "n_windows": "bigint", "anchor": "bigint", "uses": "bigint", "sketch": "bigint"}
@@ -94,10 +96,15 @@ def _cut(units: Units, window: int, text: bytes, start: int, wanted: list[dict])
     parts = units.split(text)
     return [
         (start + offset, units.join(parts[offset : offset + n_windows + window - 1]), anchor, is_crowded)
-        for offset, n_windows, anchor, is_crowded in map(dict.values, wanted)
+        for offset, n_windows, anchor, is_crowded in sorted(tuple(passage.values()) for passage in wanted)
     ]
 
 
+def _gather(rows: DataFrame, value: Column, name: str, *keys: str) -> DataFrame:
+    """The distinct values of each document. Its hash leads the keys, as Spark sorts numbers faster than structs."""
+    return rows.groupBy(F.col("doc.hash"), "doc", *keys).agg(F.collect_set(value).alias(name)).drop("hash")
+
+
 def _deal(texts: DataFrame, units: Units, window: int, run: int, crowd_bits: int) -> DataFrame:
     """Cut rows of ``doc``, ``start`` and ``text`` into the passages whose anchor occurs more than once."""
     fields = StructType.fromDDL(", ".join(map(" ".join, OUTLINE.items())))
@@ -106,21 +113,19 @@ def _deal(texts: DataFrame, units: Units, window: int, run: int, crowd_bits: int
     full = (1 << crowd_bits) - 1
     is_crowded = (F.bit_or("sketch").bitwiseAND(full) == full) & F.lit(run < window)
     anchors = outlines.groupBy("anchor").agg(F.sum("uses").alias("size"), is_crowded.alias("is_crowded"))
-    wanted = (
-        join_counted(outlines, staged(anchors.where("size > 1"), "anchors"), ["anchor"], "size")
-        .groupBy("doc", "start")
-        .agg(F.sort_array(F.collect_set(F.struct("offset", "n_windows", "anchor", "is_crowded"))).alias("wanted"))
-    )
+    shared = join_counted(outlines, staged(anchors.where("size > 1"), "anchors"), ["anchor"], "size")
+    wanted = _gather(shared, F.struct("offset", "n_windows", "anchor", "is_crowded"), "wanted", "start")
     cut = batched_udf(
         partial(_cut, units, window), "array<struct<start: bigint, text: binary, anchor: bigint, is_crowded: boolean>>"
     )
     passages = texts.join(wanted, ["doc", "start"]).select("doc", F.inline(cut("text", "start", "wanted")))
-    return staged(passages, "passages")
+    return staged(passages.withColumn("digest", F.xxhash64("text")), "passages")
 
 
 def shared_passages(docs: DataFrame, units: Units, window: int, crowd_bits: int = CROWD_BITS) -> DataFrame:
     """The passages that may hold a repeated window: identity ``doc``, ``start`` in units, ``text`` and ``anchor``.
 
+    ``digest`` names a text among the few of its anchor.
     Every occurrence of a repeated window lies in exactly one of them, and all under the same anchor.
     """
     if window < 1:
@@ -136,11 +141,42 @@ def shared_passages(docs: DataFrame, units: Units, window: int, crowd_bits: int
     return reduce(DataFrame.union, settled)
 
 
+def distinct_passages(passages: DataFrame) -> DataFrame:
+    """Each ``anchor``, ``digest`` and ``text`` once, with its ``copies``. Every task merges before the shuffle."""
+    return passages.groupBy("anchor", "digest", "text").agg(F.count("*").alias("copies"))
+
+
+def judge_buckets(passages: DataFrame, distinct: DataFrame, judge: Callable[[list[tuple]], pa.Array]) -> DataFrame:
+    """``doc``, ``start`` and repeated ``spans`` of passages, each distinct one being judged once.
+
+    ``judge`` gets the rows of ``distinct`` for a few whole anchors, in order, and returns the spans of each.
+    """
+
+    def verdicts(chunk: list[tuple]) -> pa.RecordBatch:
+        anchors, digests, _, copies = zip(*chunk)
+        return pa.record_batch({"anchor": anchors, "digest": digests, "copies": copies, "spans": judge(chunk)})
+
+    def judge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, size = [], 0
+        for passage in row_values(batches):
+            if size >= CHUNK_BYTES and passage[0] != chunk[-1][0]:
+                yield verdicts(chunk)
+                chunk, size = [], 0
+            chunk.append(passage)
+            size += len(passage[2])
+        if chunk:
+            yield verdicts(chunk)
+
+    buckets = distinct.repartition("anchor").sortWithinPartitions("anchor")
+    judged = buckets.mapInArrow(judge_chunks, f"anchor bigint, digest bigint, copies bigint, spans {SPANS}")
+    repeats = staged(judged.where(F.size("spans") > 0), "repeated-passages")
+    return join_counted(passages, repeats, ["digest", "anchor"], "copies").select("doc", "start", "spans")
+
+
 def with_spans(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """Add ``spans``: the maximal spans of each document that the ``spans`` within its passages cover."""
     span = F.struct(F.expr("start + span.start AS start"), F.expr("start + span.end AS end"))
     found = passages.select("doc", "start", F.explode("spans").alias("span"))
-    gathered = found.groupBy("doc").agg(F.collect_set(span).alias("spans"))
     merge = batched_udf(lambda spans: merge_spans(as_spans(spans)), SPANS)
-    merged = staged(gathered.withColumn("spans", merge("spans")), "spans")
+    merged = staged(_gather(found, span, "spans").withColumn("spans", merge("spans")), "spans")
     return attach(docs, merged, "spans").withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))

@@ -1,13 +1,13 @@
 """Words, and spans of a text. A span is ``(start, end)``, counted from 0 and without its end."""
 
 import re
+import zlib
 from collections.abc import Iterable, Sequence
 from functools import partial
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from adhorizon.llm.frames import batched_udf, text_bytes
 
@@ -19,8 +19,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    """A 32-bit hash of each word, widened for further hashing."""
+    return np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
 
 
 def merge_spans(spans: Iterable[Span]) -> list[Span]:
@@ -34,9 +34,9 @@ def merge_spans(spans: Iterable[Span]) -> list[Span]:
     return merged
 
 
-def as_spans(records: list[dict] | None) -> list[Span]:
+def as_spans(records: Iterable[dict]) -> list[Span]:
     """A value of the type ``SPANS`` as tuples."""
-    return [(record["start"], record["end"]) for record in records or ()]
+    return [(record["start"], record["end"]) for record in records]
 
 
 def between(items: Sequence, spans: Sequence[Span]) -> list[Sequence]:

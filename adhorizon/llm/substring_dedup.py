@@ -7,22 +7,23 @@ with the corpus and not with corpus times shards.
 
 The automata of the busiest shards are broadcast, up to a fixed size, and their passages are streamed
 where they lie: a text that a third of all documents share is never gathered in one task. Shards beyond
-that size are quiet ones, and are built in the task that their passages are sent to.
+that size are quiet ones, and are built in the task that their distinct passages are sent to.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import partial
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from adhorizon.llm.automaton import SuffixAutomaton
-from adhorizon.llm.frames import HOT_KEYS, SLICE_ROWS, Shared, batched_udf, row_values, staged
-from adhorizon.llm.passages import CROWD_BITS, WORDS, shared_passages, with_spans
+from adhorizon.llm.frames import HOT_KEYS, Shared, batched_udf, staged
+from adhorizon.llm.passages import CROWD_BITS, WORDS, distinct_passages, judge_buckets, shared_passages, with_spans
 from adhorizon.llm.spans import SPANS, Span, covered, merge_spans, without_words
 
 
@@ -54,30 +55,13 @@ def _stream_in_place(passages: DataFrame, shards: DataFrame, min_words: int) ->
     return passages.select("doc", "start", match("anchor", "text").alias("spans"))
 
 
-def _match_sorted(min_words: int, rows: Iterable[tuple]) -> Iterator[dict]:
-    for (_, is_passage), group in groupby(rows, itemgetter(0, 1)):
-        if not is_passage:
-            automaton = _automaton(group)
-            continue
-        for _, _, doc, start, text, _ in group:
-            if spans := _repeated_spans(automaton, text, min_words):
-                yield {"doc": doc, "start": start, "spans": spans}
-
-
-def _match_batches(min_words: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in batched(_match_sorted(min_words, row_values(batches)), 16 * SLICE_ROWS):
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _stream_at_shards(passages: DataFrame, shards: DataFrame, min_words: int) -> DataFrame:
-    """Sort each shard in front of its passages, so that a task holds one automaton at a time."""
-    both = shards.withColumn("is_passage", F.lit(False)).unionByName(
-        passages.withColumn("is_passage", F.lit(True)), allowMissingColumns=True
-    )
-    rows = both.select("anchor", "is_passage", "doc", "start", "text", "copies")
-    schema = rows.select("doc", "start", F.lit(None).cast(SPANS).alias("spans")).schema
-    match = partial(_match_batches, min_words, to_arrow_schema(schema))
-    return rows.repartition("anchor").sortWithinPartitions("anchor", "is_passage").mapInArrow(match, schema)
+def _stream_at_shards(min_words: int, spans_type: pa.DataType, passages: list[tuple]) -> pa.Array:
+    """Build one shard after the other, and stream its distinct passages through it."""
+    spans = []
+    for _, rows in groupby(passages, itemgetter(0)):
+        automaton = _automaton(shard := list(rows))
+        spans += [_repeated_spans(automaton, text, min_words) for *_, text, _ in shard]
+    return pa.array(spans, spans_type)
 
 
 def remove_repeated_words(
@@ -92,9 +76,10 @@ def remove_repeated_words(
     much memory. Neither it nor ``crowd_bits`` affects the result.
     """
     passages = shared_passages(docs, WORDS, min_words, crowd_bits)
-    shards = staged(passages.groupBy("anchor", "text").agg(F.count("*").alias("copies")), "shards")
+    shards = staged(distinct_passages(passages), "shards")
     busy = F.broadcast(staged(_busiest_anchors(shards, broadcast_bytes), "busy-anchors"))
     in_place = _stream_in_place(*(rows.join(busy, "anchor", "left_semi") for rows in (passages, shards)), min_words)
-    at_shards = _stream_at_shards(*(rows.join(busy, "anchor", "left_anti") for rows in (passages, shards)), min_words)
+    stream = partial(_stream_at_shards, min_words, to_arrow_type(DataType.fromDDL(SPANS)))
+    at_shards = judge_buckets(*(rows.join(busy, "anchor", "left_anti") for rows in (passages, shards)), stream)
     spanned = with_spans(docs, in_place.union(at_shards))
     return spanned.withColumns({"text": without_words("spans"), "n_removed": covered("spans")})
