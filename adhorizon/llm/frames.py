@@ -82,11 +82,11 @@ def attach(docs: DataFrame, findings: DataFrame, column: str, doc: Column | None
 def join_counted(rows: DataFrame, counts: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Inner-join ``counts``, which has one narrow row per key and says in ``size`` how many ``rows`` share it.
 
-    The largest keys are broadcast, so their rows stay where they are; only the small ones are shuffled.
-    Both sides are read more than once and should be staged.
+    Keys with more than one in ``HOT_KEYS`` of the rows, of which there must be fewer than that, are
+    broadcast, so their rows stay where they are. Both sides are read more than once and should be staged.
     """
-    keys = list(keys)
-    hot = counts.orderBy(F.desc(size), *keys).limit(HOT_KEYS)
+    keys, (total,) = list(keys), counts.agg(F.sum(size)).first()
+    hot = counts.where(F.col(size) > (total or 0) // HOT_KEYS)
     cold = rows.join(F.broadcast(hot.select(keys)), keys, "left_anti").join(counts, keys)
     return rows.join(F.broadcast(hot), keys).unionByName(cold)
 
