@@ -10,9 +10,9 @@ from adhorizon.functions.seasonality import point_total
 from adhorizon.operators.facts import MERGE_RULES, fingerprint
 from adhorizon.operators.fitting import fit_models, with_names
 from adhorizon.operators.series import as_histories, series_totals, with_series_keys
-from adhorizon.plans.ingest import FACTS, last_merged_facts, merge_into_facts
+from adhorizon.plans.ingest import DELIVERIES, FACTS, last_merged_facts, merge_into_facts
 from adhorizon.plans.inputs import DELIVERY_START, read_checked_rows, received_before
-from adhorizon.plans.models import MODELS, named_models, store_models
+from adhorizon.plans.models import MODELS, named_models, store_models, utc_now
 from adhorizon.runtime import materialise
 from adhorizon.schema import DEFAULT_HORIZON, FACT_COLUMNS, FACT_KEY, SERIES_KEY
 from adhorizon.sources.store import Change, Snapshot, Store, open_store
@@ -28,20 +28,25 @@ def touched_series(snapshot: Snapshot) -> DataFrame:
 
 
 def _refit_touched(change: Change) -> None:
-    """Fit the touched series anew. Other campaigns' facts only add to the roll-ups, inside the scan."""
+    """Fit the touched series anew. Other campaigns' facts only add to the roll-ups, inside the scan.
+
+    The new models form a part of their own. Ended campaigns thus settle in parts that are not rewritten.
+    """
     touched, key = materialise(touched_series(change), "touched-series"), list(SERIES_KEY)
     facts = change.read(FACTS)
     campaigns = touched.where("level = 'campaign'").selectExpr("series_id AS campaign_id", "channel")
     own_facts = facts.join(campaigns, ["campaign_id", "channel"], "left_semi")
     rollups = series_totals(facts).where("level != 'campaign'").join(touched, key, "left_semi")
     histories = as_histories(rollups.unionByName(series_totals(own_facts).where("level = 'campaign'")))
-    untouched = change.read(MODELS).join(touched, key, "left_anti")
-    store_models(change, untouched.unionByName(with_names(fit_models(histories), own_facts)))
+    if outdated := change.parts_holding(MODELS, touched):
+        change.compact(MODELS, outdated, change.read(MODELS, outdated).join(touched, key, "left_anti"))
+    change.append(MODELS, with_names(fit_models(histories), own_facts))
+    change.notes["trained_at"] = utc_now()
 
 
 def _retire_derived_tables(change: Change) -> None:
     """Leave out of the commit what training derived from the earlier facts, so that no reader mixes the two."""
-    if outdated := sorted(set(change.tables) - {FACTS, MODELS}):
+    if outdated := sorted(set(change.tables) - {FACTS, DELIVERIES, MODELS}):
         for table in outdated:
             change.forget(table)
         change.notes.update(outdated=outdated, features_input=None)
@@ -57,15 +62,17 @@ def apply_delivery(store: Store, rows: DataFrame) -> Snapshot:
     """
     delivery = fingerprint(rows.select(*FACT_KEY, *MERGE_RULES))
     stored = store.snapshot()
-    applied = stored.notes.get("deliveries", {})
-    if delivery in applied:
-        return store.snapshot(applied[delivery])
+    applied = store.spark.range(1).select(F.lit(delivery).alias("content"), F.lit(stored.version + 1).alias("version"))
+    if DELIVERIES in stored.tables:
+        if earlier := stored.read(DELIVERIES).where(F.col("content") == delivery).first():
+            return store.snapshot(earlier.version)
+        applied = applied.union(stored.read(DELIVERIES))
     with store.change(stored) as change:
         merge_into_facts(change, rows)
         if MODELS in change.tables:
             _refit_touched(change)
         _retire_derived_tables(change)
-        change.notes["deliveries"] = applied | {delivery: change.version}
+        change.replace(DELIVERIES, applied.hint("rebalance"))
     return change
 
 

@@ -45,8 +45,10 @@ def inspect_chosen(uploads: DataFrame, rules: Rules = ROLE_RULES) -> Inspection:
 def _check_and_normalise(change: Change, inspection: Inspection) -> tuple[DataFrame, DataFrame]:
     """Store and return all issues, and the facts of the folders without any."""
     issues = change.replace(ISSUES, folders.find_issues(inspection.files))
-    facts = normalise(inspection.parts, ADVERTISER).drop("n_records").join(issues, "advertiser_id", "left_anti")
-    return issues, change.replace(FOLDER_FACTS, facts.hint("rebalance", *ADVERTISER).sortWithinPartitions(*ADVERTISER))
+    facts = normalise(inspection.parts, ADVERTISER).drop("n_records")
+    # The join's shuffle also brings each advertiser's facts together, in several tasks if they are many.
+    sound = facts.join(issues.hint("shuffle_hash"), "advertiser_id", "left_anti")
+    return issues, change.replace(FOLDER_FACTS, sound.sortWithinPartitions(*ADVERTISER))
 
 
 def read_folder_facts(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:

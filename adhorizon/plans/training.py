@@ -58,7 +58,7 @@ def train(rows: DataFrame, store: Store, sources: dict[str, str], trees: Boostin
     The whole bundle is one commit: until it is complete, readers see the previous bundle or none.
     """
     spark = store.spark
-    with store.change(sources=sources, features_input=None) as change:
+    with store.change(sources=sources, features_input=None, outdated=[]) as change:
         facts, description = load_facts(change, rows)
         if not description.row_count:
             raise NoDataError(f"There is no row with a valid date in {', '.join(sources.values())}.")

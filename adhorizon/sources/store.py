@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adhorizon.errors import ConcurrentChangeError, NoDataError
@@ -41,6 +42,12 @@ class Snapshot:
         (folder,) = self.parts(name).values()
         return f"{self.path}/{folder}"
 
+    def parts_holding(self, table: str, keys: DataFrame) -> list[str]:
+        """The parts of ``table`` that have a row for any of ``keys``. Only the key columns are read."""
+        placed = self.read(table).select(*keys.columns, F.regexp_replace("_metadata.file_path", "/[^/]*$", ""))
+        found = placed.join(keys, keys.columns, "left_semi").drop(*keys.columns).distinct().collect()
+        return [part for part, folder in self.parts(table).items() if any(at.endswith(folder) for (at,) in found)]
+
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         """All of ``table``, or only the named parts."""
         if table not in self.tables:

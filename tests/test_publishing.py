@@ -162,7 +162,7 @@ def test_one_command_goes_from_a_csv_folder_to_all_outputs_and_a_rerun_replaces_
     delivery = write_exports(tmp_path / "delivery", meta=[report(day(13))])
     assert cli.main(["update", delivery, str(model)]) == 0
     updated = Store(spark, str(model)).snapshot()
-    assert set(updated.tables) == {"facts", MODELS} and "campaign_daily" in updated.notes["outdated"]
+    assert set(updated.tables) == {"facts", "deliveries", MODELS} and "campaign_daily" in updated.notes["outdated"]
     assert cli.main(["predict", str(model), str(output), "--horizon", "60"]) == 0
     assert [row[HORIZON] for row in csv_rows(output)] == ["60"] * 7
     assert json.loads((output / "forecast_report.json").read_text())["channels"] == ["Google Ads", "Meta Ads"]

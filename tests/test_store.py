@@ -157,6 +157,18 @@ def test_a_delivery_equals_a_rebuild_despite_stops_and_repeats(spark, data_dir,
     assert store.snapshot(1).parts(ingest.FACTS).items() & store.snapshot(2).parts(ingest.FACTS).items()
 
 
+def test_the_models_of_ended_campaigns_are_not_rewritten_by_every_delivery(spark, store, tmp_path):
+    def rows(name, reports):
+        return read_rows(spark, write_exports(tmp_path / name, google=reports))
+
+    with store.change() as change:
+        facts = ingest.merge_into_facts(change, rows("all", [report(campaign_id=n) for n in range(10)]))
+        store_models(change, named_models(facts))
+    first, second = (deliveries.apply_delivery(store, rows(str(n), [report(day(n))])) for n in (1, 2))
+    assert second.read(MODELS, second.parts(MODELS).keys() - first.parts(MODELS).keys()).count() == 3
+    assert second.read(MODELS).count() == 12
+
+
 def test_features_are_rebuilt_only_when_needed_and_never_left_half_written(spark, store, tmp_path, monkeypatch, caplog):
     def rows(name, revenue):
         reports = [report(day(n * 7 % 20), campaign_id=n % 3, revenue=revenue) for n in range(60)]
