@@ -6,19 +6,25 @@ its class, so pieces are hashed to lanes that workers fill independently, after
 class holds all shorter pieces and fills its sequences by length.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from adhorizon.llm.frames import batched_udf
+from adhorizon.llm.frames import Shared
 from adhorizon.llm.tokens import Encoder
 
 # A sequence id is its lane times 2**LANE_SHIFT plus its number in the lane, which counts from 0 without gaps.
 LANE_SHIFT = 32
 MAX_LANES = 1 << 20
+# The text that is tokenised at one time; the work takes about five times as much memory.
+CHUNK_BYTES = 12 << 20
 
 
 @dataclass(frozen=True)
@@ -51,10 +57,36 @@ class Packing:
         return lengths
 
 
-def _cut(packing: Packing, id_bytes: int, ids: bytes) -> list[tuple[int, int, int, bytes]]:
-    n_tokens = len(ids) // id_bytes
-    edges = accumulate(packing.piece_lengths(n_tokens), initial=0)
-    return [(start, end - start, n_tokens, ids[start * id_bytes : end * id_bytes]) for start, end in pairwise(edges)]
+def _cut(docs: pa.RecordBatch, encoder: Encoder, packing: Packing) -> pa.RecordBatch:
+    """Tokenise some documents and cut them. The pieces are new bounds within the same buffer of ids."""
+    ids = encoder.encode(docs["text"])
+    sizes = pc.binary_length(ids).to_numpy().astype(np.int64) // encoder.id_bytes
+    cuts = [packing.piece_lengths(size) for size in sizes.tolist()]
+    owners, lengths = np.repeat(np.arange(len(cuts)), list(map(len, cuts))), np.concatenate(cuts)
+    edges = np.append(0, np.cumsum(lengths))
+    bounds = pa.py_buffer((edges * encoder.id_bytes).astype(np.int32))
+    pieces = {
+        "doc_id": docs["doc_id"].take(owners),
+        "start": edges[:-1] - (np.cumsum(sizes) - sizes)[owners],
+        "length": lengths,
+        "doc_tokens": sizes[owners],
+        "ids": pa.Array.from_buffers(pa.binary(), len(lengths), [None, bounds, ids.buffers()[2]]),
+    }
+    return pa.record_batch(pieces)
+
+
+def _pieces(docs: DataFrame, encoder: Encoder, packing: Packing) -> DataFrame:
+    shared = Shared(docs.sparkSession, encoder)
+
+    def cut_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chunks = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy()) // CHUNK_BYTES
+            for first, end in pairwise([*np.unique(chunks, return_index=True)[1], len(batch)]):
+                yield _cut(batch[first:end], shared.value, packing)
+
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    added = StructType.fromDDL("start bigint, length bigint, doc_tokens bigint, ids binary")
+    return texts.mapInArrow(cut_chunks, StructType([texts.schema[0], *added]))
 
 
 def pack(docs: DataFrame, encoder: Encoder, packing: Packing = Packing()) -> DataFrame:
@@ -63,17 +95,14 @@ def pack(docs: DataFrame, encoder: Encoder, packing: Packing = Packing()) -> Dat
     Columns: ``doc_id``; ``start``, ``length`` and ``doc_tokens``; ``ids``, as the encoder gives them, and
     ``ids_crc32``; ``size_class``, ``lane``, ``sequence_id`` and ``offset``, which has no gaps. Where ``ids``
     is not selected it is not shuffled. Every row is packed, repeated or without an id, and a null or
-    empty text is its end id alone. The result does not depend on how the input is partitioned.
+    empty text is its end id alone. Bytes that are not UTF-8 count as the replacement character. The
+    result does not depend on how the input is partitioned.
     """
     lanes = min(docs.count() // packing.lane_documents + 1, MAX_LANES)
-    cut = batched_udf(
-        partial(_cut, packing, encoder.id_bytes),
-        "array<struct<start: bigint, length: bigint, doc_tokens: bigint, ids: binary>>",
-    )
-    pieces = docs.select("doc_id", F.inline(cut(encoder.column(docs.sparkSession))))
     order = ["doc_id", "start", "length", "doc_tokens", "ids_crc32"]
     pieces = (
-        pieces.withColumn("ids_crc32", F.crc32("ids"))
+        _pieces(docs, encoder, packing)
+        .withColumn("ids_crc32", F.crc32("ids"))
         .withColumn("size_class", F.least(F.expr(f"{packing.capacity} div length"), F.lit(packing.classes)))
         .withColumn("lane", F.pmod(F.xxhash64(*order), F.lit(lanes)))
         .repartition("lane")
