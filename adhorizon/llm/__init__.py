@@ -3,7 +3,7 @@
 Operators take a DataFrame of documents with ``doc_id`` and ``text``, and share these rules:
 
 * A null text counts as an empty one, and stays null where a text is returned.
-* Texts are read whole, however long. Only a single text has to fit in a task's memory.
+* Texts are read whole, however long. A task needs up to 100 bytes per character of its longest text.
 * ``doc_id`` may be null or recur. A document is its id together with its text, so rows that share an
   id but not a text are different documents. Each operator says what it makes of rows equal in both.
 * An empty table gives an empty result with the usual columns.

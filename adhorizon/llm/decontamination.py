@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adhorizon.llm.automaton import SuffixAutomaton
-from adhorizon.llm.frames import Shared, batched_udf, staged, text_bytes, with_fields
+from adhorizon.llm.frames import Shared, batched_udf, spare_name, staged, text_bytes
 from adhorizon.llm.spans import SPANS, Span, as_spans, covered, merge_spans, without_words
 
 # A run of ASCII letters and digits and of any characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 NORMAL_BYTES = bytes(code if code > 0x7F or chr(code).isalnum() else ord(" ") for code in range(256)).lower()
+FINDINGS = f"struct<n_words: bigint, spans: {SPANS}, item_ids: array<string>, kept: binary>"
 
 Item = tuple[str | None, list[bytes]]
 
@@ -72,7 +73,8 @@ def _shards(benchmark: DataFrame, shard_words: int) -> Iterator[list[Item]]:
 def _scan(matcher: Shared, text: bytes, spans: list[dict], item_ids: list[str]) -> tuple:
     words = normal_words(text)
     found, items = matcher.value.find(words)
-    return len(words), merge_spans(as_spans(spans) + found), sorted(items.union(item_ids) - {None})
+    hits = merge_spans(as_spans(spans) + found)
+    return len(words), hits, sorted(items.union(item_ids) - {None}), without_words(text, hits, WORD) if hits else None
 
 
 def decontaminate(
@@ -88,11 +90,13 @@ def decontaminate(
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("A run needs one word or more, and a coverage above 0 and at most 1.")
-    docs = docs.withColumns({"spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")})
+    name = spare_name(docs)
+    docs, found = docs.withColumn(name, F.expr(f"CAST((0, array(), array(), NULL) AS {FINDINGS})")), F.col(name)
     for number, shard in enumerate(_shards(benchmark, shard_words)):
         if number:
             docs = staged(docs, "partly-scanned")
         matcher = Shared(docs.sparkSession, ItemMatcher(shard, min_words, min_coverage))
-        scan = batched_udf(partial(_scan, matcher), f"n_words bigint, spans {SPANS}, item_ids array<string>")
-        docs = with_fields(docs, scan(text_bytes(), "spans", "item_ids"))
-    return docs.withColumns({"text": without_words("spans", WORD), "n_hit": covered("spans")})
+        scan = batched_udf(partial(_scan, matcher), FINDINGS)
+        docs = docs.withColumn(name, scan(text_bytes(), found["spans"], found["item_ids"]))
+    results = {field: found[field] for field in ("n_words", "spans", "item_ids")} | {"n_hit": covered(found["spans"])}
+    return docs.withColumns(results | {"text": F.coalesce(found["kept"].cast("string"), "text")}).drop(name)

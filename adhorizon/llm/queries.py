@@ -3,14 +3,11 @@
 The results carry counts and digests in place of texts, so that runs are cheap to store and compare.
 """
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adhorizon.llm.byte_dedup import remove_repeated_bytes
 from adhorizon.llm.decontamination import decontaminate
-from adhorizon.llm.frames import batched_udf, text_bytes, with_fields
 from adhorizon.llm.line_dedup import remove_repeated_lines
 from adhorizon.llm.packing import pack
 from adhorizon.llm.quality_classifier import train_classifier
@@ -72,16 +69,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
 
 
-def _word_digest(text: bytes) -> tuple[int, str]:
-    words = text.split()
-    return len(words), hashlib.sha256(b" ".join(words)).hexdigest()
-
-
 def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeats of 35 words, and a digest of the words left."""
     docs = remove_repeated_words(read_table(spark, data_dir, "documents"))
-    digested = with_fields(docs, batched_udf(_word_digest, "n_kept bigint, kept_sha256 string")(text_bytes()))
-    return digested.selectExpr("doc_id", "n_kept + n_removed AS n_words", "n_removed", "kept_sha256")
+    # White space other than a single blank.
+    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s(?:\s++|(?<! ))", " "))
+    return docs.withColumn("kept", spaced).selectExpr(
+        "doc_id",
+        "n_removed + octet_length(kept) - octet_length(replace(kept, ' ')) + int(kept != '') AS n_words",
+        "n_removed",
+        "sha2(kept, 256) AS kept_sha256",
+    )
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,11 @@
 import re
 import zlib
 from collections.abc import Iterable, Sequence
-from functools import partial
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adhorizon.llm.frames import batched_udf, text_bytes
-
 Span = tuple[int, int]
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
@@ -50,14 +47,7 @@ def covered(spans: Column | str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
 
-def _cut_words(word: re.Pattern, text: bytes | None, spans: list[dict]) -> bytes | None:
-    if text is None:
-        return None
-    starts = [*(match.start() for match in word.finditer(text)), len(text)]
-    return b"".join(between(text, [(starts[start], starts[end]) for start, end in as_spans(spans)]))
-
-
-def without_words(spans: Column | str, word: str = WORD) -> Column:
+def without_words(text: bytes, spans: Sequence[Span], word: str = WORD) -> bytes:
     """``text`` without the words in ``spans``, each going with the separators after it. The rest is untouched."""
-    cut = batched_udf(partial(_cut_words, re.compile(word.encode())), "binary")
-    return F.coalesce(cut(F.when(F.size(spans) > 0, text_bytes()), spans).cast("string"), "text")
+    starts = [*(match.start() for match in re.finditer(word.encode(), text)), len(text)]
+    return b"".join(between(text, [(starts[start], starts[end]) for start, end in spans]))

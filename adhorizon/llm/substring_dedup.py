@@ -22,9 +22,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from adhorizon.llm.automaton import SuffixAutomaton
-from adhorizon.llm.frames import HOT_KEYS, Shared, batched_udf, staged
+from adhorizon.llm.frames import HOT_KEYS, Shared, batched_udf, staged, text_bytes
 from adhorizon.llm.passages import CROWD_BITS, WORDS, distinct_passages, judge_buckets, shared_passages, with_spans
-from adhorizon.llm.spans import SPANS, Span, covered, merge_spans, without_words
+from adhorizon.llm.spans import SPANS, Span, as_spans, covered, merge_spans, without_words
 
 
 def _automaton(shard: Iterable[tuple]) -> SuffixAutomaton:
@@ -82,4 +82,6 @@ def remove_repeated_words(
     stream = partial(_stream_at_shards, min_words, to_arrow_type(DataType.fromDDL(SPANS)))
     at_shards = judge_buckets(*(rows.join(busy, "anchor", "left_anti") for rows in (passages, shards)), stream)
     spanned = with_spans(docs, in_place.union(at_shards))
-    return spanned.withColumns({"text": without_words("spans"), "n_removed": covered("spans")})
+    cut = batched_udf(lambda text, spans: text and without_words(text, as_spans(spans)), "binary")
+    kept = cut(F.when(F.size("spans") > 0, text_bytes()), "spans").cast("string")
+    return spanned.withColumns({"text": F.coalesce(kept, "text"), "n_removed": covered("spans")})
