@@ -29,9 +29,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def address(spark: SparkSession, path: str) -> str:
-    """The full URI of ``path``, which means the same on every machine."""
+    """The full URI of ``path``, as PyArrow spells it. It means the same on every machine."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return re.sub("^s3[an]:", "s3:", system.makeQualified(location).toUri().toASCIIString())
 
 
 def list_subfolders(spark: SparkSession, folder: str) -> list[str]:
