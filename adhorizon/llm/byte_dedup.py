@@ -73,7 +73,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, crowd_bits: int
     Adds ``n_bytes`` of the input, ``spans``, the maximal runs removed, ``n_removed`` and ``kept_bytes``.
     A span can end inside a character: ``kept_bytes`` is exact, and ``text`` has the replacement character
     there. Every copy goes, the first too, so there are no ties; copies may overlap or lie in the same
-    document, and repeated rows are copies of each other. ``crowd_bits`` does not affect the result.
+    document, and repeated rows are copies of each other. A null text has no bytes and stays null, other
+    columns pass through, and an empty table stays empty. ``crowd_bits`` does not affect the result.
     """
     passages = shared_passages(docs, BYTES, min_bytes, crowd_bits)
     spanned = with_spans(docs, judge_buckets(passages, distinct_passages(passages), partial(_sort_buckets, min_bytes)))

@@ -84,9 +84,12 @@ def decontaminate(
 
     A run goes if it has ``min_words`` words, or the share ``min_coverage`` of its item's words. Adds
     ``n_words`` of the input, ``spans``, the maximal runs removed as word positions, ``n_hit``, their total
-    length, and ``item_ids``, as sorted, distinct strings. Each row is judged by its text alone. Items
-    without words match nothing, repeated items count once, and an item without an id is removed from
-    texts but not listed. An automaton takes about 600 bytes for each of its ``shard_words``.
+    length, and ``item_ids``, as sorted, distinct strings. Each row is judged by its text alone; a null
+    text has no words and stays null, and other columns pass through.
+
+    Items without words match nothing, as does an empty benchmark. Repeated items count once, and an item
+    without an id is removed from texts but not listed. An automaton takes about 600 bytes for each of its
+    ``shard_words``.
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("A run needs one word or more, and a coverage above 0 and at most 1.")

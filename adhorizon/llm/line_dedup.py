@@ -48,6 +48,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     count as one document and get the same result.
 
     Adds ``n_lines`` of the input, 0 for null, ``spans``, the line positions removed, and ``n_removed``.
+    Null and empty texts stay as they are, other columns pass through, and an empty table stays empty.
     """
     runs = repeated_line_runs(docs).groupBy(F.col("doc.hash"), "doc")
     runs = runs.agg(F.collect_list(F.struct("start", "end")).alias("spans"))

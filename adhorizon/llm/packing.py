@@ -95,8 +95,8 @@ def pack(docs: DataFrame, encoder: Encoder, packing: Packing = Packing()) -> Dat
     Columns: ``doc_id``; ``start``, ``length`` and ``doc_tokens``; ``ids``, as the encoder gives them, and
     ``ids_crc32``; ``size_class``, ``lane``, ``sequence_id`` and ``offset``, which has no gaps. Where ``ids``
     is not selected it is not shuffled. Every row is packed, repeated or without an id, and a null or
-    empty text is its end id alone. Bytes that are not UTF-8 count as the replacement character. The
-    result does not depend on how the input is partitioned.
+    empty text is its end id alone. Bytes that are not UTF-8 count as the replacement character. Other
+    columns are ignored, an empty table gives no pieces, and the input's partitioning has no effect.
     """
     lanes = min(docs.count() // packing.lane_documents + 1, MAX_LANES)
     order = ["doc_id", "start", "length", "doc_tokens", "ids_crc32"]

@@ -125,8 +125,8 @@ def _deal(texts: DataFrame, units: Units, window: int, run: int, crowd_bits: int
 def shared_passages(docs: DataFrame, units: Units, window: int, crowd_bits: int = CROWD_BITS) -> DataFrame:
     """The passages that may hold a repeated window: identity ``doc``, ``start`` in units, ``text`` and ``anchor``.
 
-    ``digest`` names a text among the few of its anchor.
     Every occurrence of a repeated window lies in exactly one of them, and all under the same anchor.
+    ``digest`` names a text among the few of its anchor, so that verdicts find their way back without it.
     """
     if window < 1:
         raise ValueError("A window needs one unit or more.")

@@ -73,7 +73,8 @@ class QualityModel:
     def score(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
         """Add ``score``, the probability of label 1, and ``predicted``, which is 1 from ``threshold`` up.
 
-        The score depends on the text alone, so every row gets one, and repeated rows get the same.
+        The score depends on the text alone, so every row gets one, and repeated rows get the same. A null
+        text scores as an empty one, a long one is averaged whole, and other columns pass through.
         """
         bucket_bits = len(self.embeddings).bit_length() - 1
         # The output layer is linear, so it can be applied to each row before the rows are averaged.

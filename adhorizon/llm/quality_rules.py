@@ -106,7 +106,8 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLim
     Lines are compared by their letters alone, lower-cased, so that dates, counters and spacing do not
     hide a template; a line without letters always stays. Every copy of a frequent line goes. Adds
     ``removed_lines``, their positions from 0, and ``depleted``. Null is a host like any other, and
-    repeated rows count as one document and get the same result.
+    repeated rows count as one document and get the same result. Null and empty texts stay as they are,
+    other columns pass through, and an empty table stays empty.
     """
     doc = F.struct(identity().alias("identity"), F.xxhash64(host).alias("host"))
     letters = F.lower(F.regexp_replace("content", r"\P{L}+", ""))

@@ -120,7 +120,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Documents are linked when their fingerprints differ in at most ``max_distance`` bits, as repeated rows
     and texts without words always are. ``component_id`` is the smallest id that links reach; it is null
-    only for a group without any id.
+    only for a group without any id. A null text has no words; other columns are ignored.
     """
     prints, groups = _grouped(docs, shingle_words, max_distance)
     members = join_counted(prints, groups, ["fingerprint"], "size")
@@ -128,7 +128,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Keep exactly one row of each group: that with the smallest id, ties going to the smaller text hash."""
+    """Keep exactly one row of each group: that with the smallest id, ties going to the smaller text hash.
+
+    Null ids come last. Of repeated rows one stays, and so does one of all null and empty texts. All
+    columns pass through, and an empty table stays empty.
+    """
     _, groups = _grouped(docs, shingle_words, max_distance)
     mark = spare_name(docs)
     firsts = groups.select(F.col("first").alias(mark)).distinct()

@@ -72,6 +72,8 @@ def remove_repeated_words(
     Adds ``spans``, the maximal runs removed as word positions in the input, and ``n_removed``. Every
     copy goes, the first too, so there are no ties; copies may overlap or lie in the same document, and
     repeated rows are copies of each other. Words are compared exactly, whatever white space parts them.
+    Null and empty texts stay as they are, other columns pass through, and an empty table stays empty.
+
     ``broadcast_bytes`` bounds the text behind the broadcast automata, which take about fifty times as
     much memory. Neither it nor ``crowd_bits`` affects the result.
     """

@@ -149,7 +149,8 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: Sequence[M
     """Add the columns of ``with_listed_rule`` and ``mined_rule``, the tokens of the first mined rule that fits.
 
     A listed rule has the last word. Without one, ``verdict`` is ``block`` if a mined rule fits, else
-    ``allow``, as it is for null and malformed URLs. Each row is judged by its ``url`` alone.
+    ``allow``, as it is for null and malformed URLs. Each row is judged by its whole ``url`` alone, so
+    repeated rows get the same verdict. Other columns pass through, and an empty table stays empty.
     """
     first = F.get(_contained(pages.sparkSession, [rule.tokens for rule in mined], url_tokens()), 0)
     names = F.split(F.lit("\n".join(" ".join(rule.tokens) for rule in mined)), "\n")
