@@ -40,30 +40,45 @@ def _edit_texts(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], is_
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the quality classifier on the folder's labels and drop what it rejects. Without labels all stay."""
+    """Train the quality classifier on the folder's labels and drop what it rejects.
+
+    A null text is scored as an empty one, repeated rows stay or go together, and without labels all stay.
+    """
     model = train_classifier(docs, training_labels(spark, sf_dir))
     return model.score(docs.select("text", F.struct("*").alias("row"))).where("predicted = 1").select("row.*")
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines. A document that loses its last word that way goes."""
+    """Delete later copies of runs of lines. A document that loses its last word that way goes.
+
+    Null and empty texts stay, and repeated rows count as one document.
+    """
     return _edit_texts(docs, remove_repeated_lines, ~F.col("text").rlike(WORD))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose three-word SimHash fingerprints are linked within three bits, keep the smallest id."""
+    """Of documents whose three-word SimHash fingerprints are linked within three bits, keep the smallest id.
+
+    One of repeated rows stays, and one of all texts without words. Null ids come last.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of the folder's benchmark. A document that consists mostly of them goes."""
+    """Cut out passages of the folder's benchmark. A document that consists mostly of them goes.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     is_mostly_hit = F.col("n_hit") > MAX_CONTAMINATED_SHARE * F.col("n_words")
     return _edit_texts(docs, lambda rows: decontaminate(rows, benchmark), is_mostly_hit)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its place in a sequence of 2,048 tokens, and its 32-bit token ids."""
+    """One row per piece of a document: its place in a sequence of 2,048 tokens, and its 32-bit token ids.
+
+    Every row is packed, repeated or without an id; a null or empty text is the end id alone.
+    """
     return pack(docs, Encoder(id_bytes=4)).select(*PIECE_COLUMNS, "ids")
 
 
