@@ -21,6 +21,8 @@ LEAN_WRITES = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.execution.arrow.maxBytesPerBatch": "11m",
+    # Spark describes the plan anew after every stage and keeps the last description of every step.
+    "spark.sql.ui.explainMode": "simple",
     # A join whose one side proves this small in every partition is hashed instead of sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }

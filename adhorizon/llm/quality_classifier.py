@@ -110,14 +110,13 @@ def fit_embeddings(examples: list[tuple[bytes, int]], training: Training) -> Qua
     """Minimise the cross-entropy, one random example per step, at a rate that falls linearly to zero."""
     random = np.random.default_rng(training.seed)
     shape = (1 << training.bucket_bits, training.dimensions)
-    embeddings = (random.uniform(-1, 1, shape) / training.dimensions).astype(np.float32)
+    embeddings = (2 * random.random(shape, np.float32) - 1) / training.dimensions
     output = np.zeros((training.dimensions, 2), np.float32)
-    bags = []
-    for text, label in examples:
+    for step in range(training.steps if examples else 0):
+        text, label = examples[random.integers(len(examples))]
+        # Hashing a text again at each visit is cheap; keeping its features would take six times its size.
         buckets, counts = np.unique(subword_buckets(text, training.bucket_bits), return_counts=True)
-        bags.append((buckets, (counts / counts.sum()).astype(np.float32), label))
-    for step in range(training.steps if bags else 0):
-        buckets, shares, label = bags[random.integers(len(bags))]
+        shares = (counts / counts.sum()).astype(np.float32)
         rows = embeddings.take(buckets, axis=0)
         mean = shares @ rows
         error = _softmax(mean @ output)

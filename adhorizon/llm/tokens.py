@@ -6,6 +6,7 @@ from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 from string import ascii_lowercase
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -33,29 +34,32 @@ def _join_parts(parts: pa.ListArray, encode: Callable[[pa.Array], pa.Array]) ->
 class Encoder:
     """Turns a text into its token ids followed by ``end_id``, as little-endian integers of ``id_bytes`` bytes.
 
-    ``path`` is read where the job starts and defaults to a vocabulary in ``TOKENIZER_DIR``. ``id_bytes``
-    defaults to 2 if every id fits, else to 4. If the tokenizer ignores case and white space, a worker
+    ``path`` defaults to a vocabulary in ``TOKENIZER_DIR``. It is read where the job starts, but built into a
+    tokenizer only where texts are encoded. If the tokenizer ignores case and white space, a worker
     encodes each distinct word only once, which gives the same ids several times faster.
     """
 
-    def __init__(self, path: str | None = None, end_id: int = 1, id_bytes: int | None = None):
-        self.definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
+    def __init__(self, path: str | None = None, end_id: int = 1, id_bytes: Literal[2, 4] = 2):
+        self.definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
         self.end_id = end_id
-        largest = max(self._tokenizer.get_vocab_size() - 1, end_id)
-        self.id_bytes = id_bytes or (2 if largest < 1 << 16 else 4)
-        if largest >> 8 * self.id_bytes:
-            raise ValueError(f"Id {largest} does not fit into {self.id_bytes} bytes.")
+        self.id_bytes = id_bytes
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
-        self.works_by_word = self._by_word(pa.array([PROBE])) == self._whole(pa.array([PROBE]))
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if not isinstance(value, Tokenizer)}
 
+    @cached_property
+    def works_by_word(self) -> bool:
+        """Whether encoding word by word gives this tokenizer's ids."""
+        return self._by_word(pa.array([PROBE])) == self._whole(pa.array([PROBE]))
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # A task has one core; the library would start a thread for each core of the machine.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer = Tokenizer.from_buffer(self.definition)
+        if (largest := max(tokenizer.get_vocab_size() - 1, self.end_id)) >> 8 * self.id_bytes:
+            raise ValueError(f"Id {largest} does not fit into {self.id_bytes} bytes.")
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
