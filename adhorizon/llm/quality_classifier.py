@@ -17,6 +17,8 @@ from adhorizon.llm.frames import batched_udf, text_bytes
 from adhorizon.llm.spans import word_hashes
 
 LONGEST_NGRAM = 4
+# A word has about this many n-grams of each length, and its pair counts as often so as not to drown in them.
+PAIR_WEIGHT = 5
 # Multiplicative hashing: the odd number nearest to 2**32 divided by the golden ratio.
 GOLDEN = np.uint32(0x9E3779B1)
 
@@ -46,7 +48,7 @@ def subword_buckets(text: bytes, bucket_bits: int) -> np.ndarray:
     """
     words = text.split()
     hashes = word_hashes([*words, b""]).astype(np.uint32)
-    features = [hashes, np.diff(hashes)]
+    features = [hashes, np.tile(np.diff(hashes), PAIR_WEIGHT)]
     spaced = b" ".join([b"", *words, b""]).decode(errors="replace")
     grams = characters = np.frombuffer(spaced.encode("utf-32-le"), np.uint32)
     in_word = np.ones(len(characters), bool)
