@@ -2,20 +2,20 @@
 
 A URL is a set of tokens from its host, path and query. FP-growth finds the token combinations that are
 frequent among blocked URLs. Each is then counted over all labelled URLs, and kept as a rule if it is
-frequent and confident enough and no part of it is a rule already. Rules are few by construction, so
-they are broadcast as an inverted index and pages are judged without a shuffle.
+frequent and confident enough and no part of it is a rule already. The rules, whose number is checked,
+are broadcast as an inverted index, so pages are judged without a shuffle.
 """
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import chain, combinations, product
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from adhorizon.llm.frames import batched_udf, staged, with_fields
@@ -47,9 +47,9 @@ class Mining:
     """What makes a rule.
 
     A rule has at most ``max_tokens`` tokens, and must hold for the share ``min_support`` of the labelled
-    URLs and for ``min_urls`` of them. FP-growth lists every subset of a frequent set, so a URL proposes
-    combinations of its ``basket_size`` most telling tokens; all tokens count towards support and
-    confidence. With the defaults a URL proposes at most 298 rules, so at most 298 / ``min_support`` exist.
+    URLs and for ``min_urls`` of them. FP-growth lists every subset of a frequent set, so URLs with more
+    than ``basket_size`` frequent tokens are mined one length at a time instead; the rules are the same.
+    More than ``max_sets`` rules, or candidates in one step, are an error that asks for a higher support.
     """
 
     min_support: float = 0.005
@@ -57,6 +57,12 @@ class Mining:
     min_confidence: float = 0.95
     max_tokens: int = 3
     basket_size: int = 12
+    max_sets: int = 1_000_000
+
+    def check_size(self, n_sets: int) -> None:
+        """Refuse more token sets than may be broadcast."""
+        if n_sets > self.max_sets:
+            raise ValueError(f"At least {n_sets} token sets are frequent; raise min_support or max_sets.")
 
 
 def _part(number: int) -> Column:
@@ -106,42 +112,86 @@ def _contained(spark: SparkSession, token_sets: Sequence[Sequence[str]], tokens:
     return batched_udf(look_up, "array<int>")(tokens)
 
 
-def _counted(urls: DataFrame, items: Column, min_urls: int) -> DataFrame:
+def _counted(urls: DataFrame, items: Column, min_urls: int, *extra: Column) -> DataFrame:
     """``support`` and ``confidence`` of each ``item`` that at least ``min_urls`` blocked URLs have."""
     return (
-        urls.select(F.explode(items).alias("item"), "blocked")
+        urls.withColumn("item", F.explode(items))
         .groupBy("item")
-        .agg(F.count_if("blocked").alias("support"), F.avg(F.col("blocked").cast("int")).alias("confidence"))
+        .agg(F.count_if("blocked").alias("support"), F.avg(F.col("blocked").cast("int")).alias("confidence"), *extra)
         .where(F.col("support") >= min_urls)
     )
 
 
+def _gathered(frequent: DataFrame, mining: Mining) -> list[Row]:
+    """All rows of ``frequent``, once they are known to be few enough to broadcast."""
+    frequent = staged(frequent, "frequent-sets")
+    mining.check_size(frequent.count())
+    return frequent.collect()
+
+
+def _sets_by_fp_growth(baskets: DataFrame, n_baskets: int, min_urls: int, mining: Mining) -> Iterator[Row]:
+    if n_baskets >= min_urls:
+        model = FPGrowth(minSupport=(min_urls - 0.5) / n_baskets).fit(baskets)
+        yield from _gathered(model.freqItemsets.where(F.size("items") <= mining.max_tokens), mining)
+
+
+def _sets_by_length(baskets: DataFrame, n_baskets: int, min_urls: int, mining: Mining) -> Iterator[Row]:
+    """Extend each frequent set by the tokens after it in a basket (Agrawal and Srikant, VLDB 1994)."""
+    sets = baskets.groupBy(F.col("items").alias("rest")).count().withColumn("items", F.array().cast("array<string>"))
+    for _ in range(mining.max_tokens if n_baskets >= min_urls else 0):
+        sets = sets.selectExpr("*", "posexplode(rest) AS (skip, token)").selectExpr(
+            "array_append(items, token) AS items", "slice(rest, skip + 2, size(rest)) AS rest", "count"
+        )
+        supports = sets.groupBy("items").agg(F.sum("count").alias("support"))
+        frequent = staged(supports.where(F.col("support") >= min_urls), "extended-sets")
+        yield from _gathered(frequent, mining)
+        sets = sets.join(F.broadcast(frequent), "items", "left_semi")
+
+
+def _candidates(baskets: DataFrame, min_urls: int, mining: Mining) -> list[tuple[str, ...]]:
+    """Sets of two or more ``items``, among them every one that ``min_urls`` baskets hold.
+
+    The support is split between short and long baskets, so that a frequent set reaches one of the two parts.
+    """
+    is_long = F.size("items") > mining.basket_size
+    n_short, n_long = baskets.agg(F.count_if(~is_long), F.count_if(is_long)).first()
+    in_short = min_urls - min(n_long, min_urls // 2)
+    found = chain(
+        _sets_by_fp_growth(baskets.where(~is_long), n_short, in_short, mining),
+        _sets_by_length(baskets.where(is_long), n_long, min_urls - in_short + 1, mining),
+    )
+    return sorted({tuple(sorted(row["items"])) for row in found if len(row["items"]) > 1})
+
+
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> list[MinedRule]:
-    """Block rules from rows of ``url`` and ``blocked``, the most confident first.
+    """Every block rule in rows of ``url`` and ``blocked``, the most confident first.
 
-    Every row counts, repeats included; rows with a null label are ignored. Too few blocked URLs give no rules.
+    Every row counts with all its tokens, repeats included; rows with a null label are ignored. Too few
+    blocked URLs give no rules.
     """
     rows = labelled.where("blocked IS NOT NULL").select(url_tokens().alias("tokens"), "blocked")
-    urls = staged(rows, "labelled-urls")
-    n_urls, n_blocked = urls.agg(F.count("*"), F.count_if("blocked")).first()
-    min_urls = max(mining.min_urls, math.ceil(mining.min_support * n_urls), 1)
-    frequent = _counted(urls, F.col("tokens"), min_urls).collect()
-    if not frequent:
-        return []
-
-    most_telling = [row.item for row in sorted(frequent, key=lambda row: (-row.confidence, row.item))]
-    basket = F.slice(F.array_intersect(F.lit(most_telling), "tokens"), 1, mining.basket_size)
-    model = FPGrowth(minSupport=(min_urls - 0.5) / n_blocked).fit(urls.where("blocked").select(basket.alias("items")))
-    short = model.freqItemsets.where(F.size("items") <= mining.max_tokens)
-    candidates = sorted(tuple(sorted(row["items"])) for row in short.collect())
-
+    urls = staged(rows.withColumn("digest", F.xxhash64("tokens")), "labelled-urls")
+    min_urls = max(mining.min_urls, math.ceil(mining.min_support * urls.count()), 1)
+
+    # A token that is a rule is part of no other, and twins, which occur in the very same URLs, are mined as one.
+    rules, by_urls = [], defaultdict(list)
+    holders = F.sum(F.col("digest").cast("decimal(20, 0)")).alias("holders")
+    for row in _gathered(_counted(urls, F.col("tokens"), min_urls, holders), mining):
+        if row.confidence >= mining.min_confidence:
+            rules.append(MinedRule((row.item,), row.support, row.confidence))
+        else:
+            by_urls[row.holders].append(row.item)
+    twins = {min(tokens): tokens for tokens in by_urls.values()}
+
+    basket = F.sort_array(F.array_intersect("tokens", F.split(F.lit(" ".join(twins)), " ")))
+    candidates = _candidates(urls.where("blocked").select(basket.alias("items")), min_urls, mining)
     counts = _counted(urls, _contained(urls.sparkSession, candidates, F.col("tokens")), min_urls)
     confident = {candidates[row.item]: row for row in counts.collect() if row.confidence >= mining.min_confidence}
-    rules = [
-        MinedRule(tokens, row.support, row.confidence)
-        for tokens, row in confident.items()
-        if not any(part in confident for size in range(1, len(tokens)) for part in combinations(tokens, size))
-    ]
+    for tokens, row in confident.items():
+        if not any(part in confident for size in range(2, len(tokens)) for part in combinations(tokens, size)):
+            choices = [twins[token] for token in tokens]
+            mining.check_size(len(rules) + math.prod(map(len, choices)))
+            rules += [MinedRule(tuple(sorted(chosen)), row.support, row.confidence) for chosen in product(*choices)]
     return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
