@@ -7,10 +7,11 @@ gradient descent on a bounded sample. Scoring is one pass over the corpus, witho
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adhorizon.llm.frames import batched_udf, text_bytes
@@ -72,6 +73,17 @@ class QualityModel:
     embeddings: np.ndarray
     output: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new Parquet table, one row per dimension, to score other corpora with later."""
+        weights = {"dimension": range(len(self.output)), "embeddings": [*self.embeddings.T], "output": [*self.output]}
+        spark.createDataFrame(pa.table(weights)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that ``save`` wrote to ``path``."""
+        weights = spark.read.parquet(path).toArrow().sort_by("dimension")
+        return cls(np.stack(weights["embeddings"].to_numpy(), axis=1), np.stack(weights["output"].to_numpy()))
+
     def score(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
         """Add ``score``, the probability of label 1, and ``predicted``, which is 1 from ``threshold`` up.
 

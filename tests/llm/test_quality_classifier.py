@@ -5,7 +5,14 @@ from statistics import mean
 
 import numpy as np
 
-from adhorizon.llm.quality_classifier import PAIR_WEIGHT, Training, labelled_sample, subword_buckets, train_classifier
+from adhorizon.llm.quality_classifier import (
+    PAIR_WEIGHT,
+    QualityModel,
+    Training,
+    labelled_sample,
+    subword_buckets,
+    train_classifier,
+)
 from adhorizon.llm.queries import quality_scores, training_labels
 from tests.llm.corpora import frame, keeps_extras, numbered, odd_documents, prose, read_rows, with_clashing_columns
 from tests.support.compare import keyed, records
@@ -71,3 +78,12 @@ def test_without_examples_every_text_scores_one_half(spark):
 def test_character_ngrams_stay_within_a_word():
     words_and_end, pairs, grams_per_word = 3, 2 * PAIR_WEIGHT, 3 + 2 + 1
     assert len(subword_buckets("ab \n éd".encode(), 18)) == words_and_end + pairs + 2 * grams_per_word
+
+
+def test_a_saved_model_comes_back_exactly(spark, tmp_path):
+    docs, labels = labelled_corpus(spark)
+    model = train_classifier(frame(spark, docs), labels, Training(steps=200))
+    model.save(spark, str(tmp_path / "model"))
+    loaded = QualityModel.load(spark, str(tmp_path / "model"))
+    np.testing.assert_array_equal(loaded.embeddings, model.embeddings, strict=True)
+    np.testing.assert_array_equal(loaded.output, model.output, strict=True)
