@@ -7,12 +7,13 @@ rows and empty tables are treated as each operator in ``adhorizon.llm`` describe
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adhorizon.llm.decontamination import decontaminate
-from adhorizon.llm.frames import staged
+from adhorizon.llm.frames import LEAN_WRITES
 from adhorizon.llm.line_dedup import remove_repeated_lines
 from adhorizon.llm.packing import pack
 from adhorizon.llm.quality_classifier import train_classifier
@@ -20,9 +21,13 @@ from adhorizon.llm.queries import PIECE_COLUMNS, read_table, training_labels
 from adhorizon.llm.simhash import drop_near_duplicates
 from adhorizon.llm.spans import WORD
 from adhorizon.llm.tokens import Encoder
+from adhorizon.operators.facts import fingerprint
+from adhorizon.runtime import configured
+from adhorizon.sources.store import open_store
 
 # A document with a greater share of its words from test items is dropped rather than mended.
 MAX_CONTAMINATED_SHARE = 0.5
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def _edit_texts(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], is_spent: Column) -> DataFrame:
@@ -91,9 +96,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages and return the packed pieces."""
+def _input_version(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the names, sizes and times of the input files. No column is read."""
+    tables = (read_table(spark, sf_dir, name) for name in INPUT_TABLES)
+    files = reduce(DataFrame.union, (table.select(table.metadataColumn("_metadata").alias("file")) for table in tables))
+    return fingerprint(files.select("file.file_path", "file.file_size", "file.file_modification_time"))
+
+
+def run(spark: SparkSession, sf_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Take the folder's documents through all stages and return the packed pieces.
+
+    Each stage's result is committed under its name to the store in ``store_dir``, by default a new one in
+    the shared folder. Run again on the same store, the job goes on after the last finished stage, or starts
+    over if an input file has changed.
+    """
+    store, version = open_store(spark, store_dir, "corpus"), _input_version(spark, sf_dir)
+    if store.snapshot().notes.get("corpus_input") != version:
+        with store.change(corpus_input=version) as change:
+            for name, _ in STAGES:
+                change.forget(name)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
+        if name not in store.snapshot().tables:
+            with store.change() as change, configured(spark, LEAN_WRITES):
+                change.replace(name, stage(spark, docs, sf_dir))
+        docs = store.read(name)
     return docs
