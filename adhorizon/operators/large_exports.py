@@ -12,6 +12,10 @@ from adhorizon.functions.roles import DATE_SAMPLE_SIZE, MICROS_MEDIAN, MIN_DISTI
 from adhorizon.functions.values import DECIMAL_PATTERN, exact_number, is_day
 from adhorizon.operators.uploads import Inspection, positive_spend, scan_lines, with_roles
 from adhorizon.runtime import materialise
+from adhorizon.schema import MICROS_PER_UNIT
+
+# The amounts in one band differ by less than a thousandth.
+BANDS_PER_DOUBLING = 1024
 
 
 def _leading_days(columns: DataFrame) -> DataFrame:
@@ -90,3 +94,38 @@ def inspect_parts(listed: DataFrame, parts: DataFrame, rules: Rules = ROLE_RULES
     units = spend.groupBy("file_id").agg(median_exceeds(F.col("spend"), MICROS_MEDIAN).alias("is_micros"))
     files = materialise(files.join(units, "file_id", "left").fillna(False, ["is_micros"]), "csv-files")
     return Inspection.of(files, told(files).withColumn("first_record", F.expr("first_record + index")))
+
+
+def with_null_cells(inspection: Inspection) -> DataFrame:
+    """The files with ``n_null_cells``, which their profiles imply."""
+    nulls = F.expr("aggregate(profile, 0L, (total, column) -> total + n_records - column.n_values)")
+    return inspection.files.withColumn("n_null_cells", nulls)
+
+
+def with_spend_figures(inspection: Inspection) -> DataFrame:
+    """The files with ``n_positive``, the exact ``median_positive`` and ``total_spend``.
+
+    Amounts are counted in narrow bands, and only those of the one or two middle bands are put in order.
+    """
+    spend = inspection.parts.select("file_id", F.explode(positive_spend()).alias("spend"))
+    band = F.floor(F.log2("spend") * BANDS_PER_DOUBLING).alias("band")
+    amounts = materialise(spend.groupBy("file_id", band, "spend").count(), "spend-amounts")
+    in_file = Window.partitionBy("file_id")
+    middle_bands = (
+        amounts.groupBy("file_id", "band")
+        .agg(F.expr("sum(count) AS size"), F.expr("sum(count * spend) AS total"))
+        .withColumn("below", F.sum("size").over(in_file.orderBy("band")) - F.col("size"))
+        .withColumns({"n_positive": F.sum("size").over(in_file), "total": F.sum("total").over(in_file)})
+        .withColumn("middle", F.expr("explode(sequence((n_positive - 1) div 2, n_positive div 2))"))
+        .where("middle BETWEEN below AND below + size - 1")
+    )
+    reached = F.col("below") + F.sum("count").over(Window.partitionBy("file_id", "middle").orderBy("spend"))
+    figures = (
+        amounts.join(middle_bands, ["file_id", "band"])
+        .withColumn("reached", reached)
+        .where("middle BETWEEN reached - count AND reached - 1")
+        .groupBy("file_id", "n_positive", "total")
+        .agg(F.avg("spend").alias("median_positive"))
+    )
+    files = inspection.files.join(figures, "file_id", "left").fillna(0, ["n_positive", "total"])
+    return files.withColumn("total_spend", F.expr(f"total / IF(is_micros, {MICROS_PER_UNIT}, 1)")).drop("total")

@@ -28,7 +28,7 @@ from adhorizon.functions.values import DECIMAL_PATTERN, count_distinct_numbers,
 from adhorizon.operators.facts import clean_rows, merge_rows
 from adhorizon.schema import FACT_COLUMNS, MEASURES, MICROS_PER_UNIT, ROLES
 
-_ABOUT_FILE = ("advertiser_id", "file_id", "source", "file_name", "uploaded_at", "column_names")
+_ABOUT_FILE = ("advertiser_id", "file_id", "source", "file_name", "uploaded_at", "content_md5", "column_names")
 _VERDICT = ("roles", "missing_roles", "loadable", "is_micros")
 
 
@@ -41,9 +41,10 @@ class Inspection(NamedTuple):
     @classmethod
     def of(cls, files: DataFrame, parts: DataFrame) -> "Inspection":
         """Keep the columns that later steps use, so that inspections made in different ways can be united."""
+        about = [name for name in _ABOUT_FILE if name in files.columns]
         return cls(
-            files.select(*_ABOUT_FILE, *_VERDICT, "readable", "fault", "n_records", "profile"),
-            parts.select(*_ABOUT_FILE, *_VERDICT, "first_record", "cells"),
+            files.select(*about, *_VERDICT, "readable", "fault", "n_records", "profile"),
+            parts.select(*about, *_VERDICT, "first_record", "cells"),
         )
 
 
@@ -57,7 +58,7 @@ def _fault() -> Column:
     """Why a file cannot be read; null if it can."""
     width = F.size(F.get("rows", 0))
     return (
-        F.when(F.isnull("rows"), "its content is lost, locked or too large")
+        F.when(F.isnull("rows"), "its content is lost or locked")
         .when(F.size("rows") == 0, "it is empty")
         .when(F.exists("rows", F.isnull), "a quote is unclosed or does not enclose a whole field")
         .when(F.exists("rows", lambda fields: F.size(fields) > width), "a record has more fields than the header")

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from adhorizon.functions.file_names import channel_of, fallback_type_of
 from adhorizon.operators.folders import FEED_KEY, UPLOAD_ORDER, only, routed
 from adhorizon.operators.skew import look_up
-from adhorizon.operators.uploads import header_of, inspect, normalise
+from adhorizon.plans.inspection import facts_of
 from adhorizon.runtime import materialise
 from adhorizon.schema import FACT_COLUMNS
 from adhorizon.sources.store import Snapshot, Store, open_store
-from adhorizon.sources.uploads import holds_text, list_uploads, with_text
+from adhorizon.sources.uploads import holds_text, list_uploads, with_digest
 
 SEEN = "seen_files"
 CONTENTS = "contents"
@@ -42,18 +42,16 @@ def ingest_new_uploads(store: Store, uploads: DataFrame) -> None:
     known = stored.read(SEEN) if SEEN in stored.tables else None
     if known is not None:
         files = _candidates(files, known)
-    digest = F.md5("csv_text").alias("content_md5")
-    new = materialise(with_text(files).select(*FEED_KEY, *UPLOAD_ORDER, "file_name", digest), "digests")
+    new = materialise(with_digest(files).select(*FEED_KEY, *UPLOAD_ORDER, "file_name", "content_md5"), "digests")
     if known is not None and (new := new.join(known, "file_id", "left_anti")).isEmpty():
         return
 
     unseen = new.groupBy(*CONTENT_KEY).agg(F.min("file_id").alias("file_id"))
     if known is not None:
         unseen = unseen.join(known.select(*CONTENT_KEY).distinct(), CONTENT_KEY, "left_anti")
-    texts = with_text(only(files, unseen.select("file_id"))).select("*", digest)
-    inspected = inspect(texts).withColumn("has_types", header_of("campaign_type").isNotNull())
+    wanted = only(files, unseen.select("file_id", "content_md5"))
     with store.change(stored) as change:
-        facts = normalise(inspected, [*CONTENT_KEY, "has_types"]).drop("file_id", "channel")
+        facts = facts_of(wanted, [*CONTENT_KEY, "has_types"]).drop("file_id", "channel")
         contents = change.append(UPLOAD_FACTS, facts).groupBy(*CONTENT_KEY)
         change.append(CONTENTS, contents.agg(F.count("*").alias("n_facts"), F.sum("revenue").alias("revenue")))
         change.append(SEEN, new)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adhorizon.functions.file_names import channel_of, fallback_type_of, is_csv
-from adhorizon.operators import diagnosis, folders, upload_history, uploads
+from adhorizon.operators import diagnosis, folders, large_exports, upload_history, uploads
+from adhorizon.plans.inspection import by_size, facts_of
 from adhorizon.runtime import materialise
 from adhorizon.sources.store import open_store
-from adhorizon.sources.uploads import list_uploads, with_text
+from adhorizon.sources.uploads import list_uploads
 
 HISTORY = "upload_history"
 _FEED_AND_TIME = (*folders.FEED_KEY, "uploaded_at")
@@ -17,12 +18,20 @@ def _all_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_uploads(spark, data_dir).where("file_name IS NOT NULL")
 
 
-def _read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_text(list_uploads(spark, data_dir).where(is_csv(F.col("file_name"))))
+def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return list_uploads(spark, data_dir).where(is_csv(F.col("file_name")))
 
 
-def _inspect_routed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return uploads.inspect(with_text(folders.routed(list_uploads(spark, data_dir))))
+def _routed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return folders.routed(list_uploads(spark, data_dir))
+
+
+def _with_null_cells(texts: DataFrame) -> DataFrame:
+    return uploads.scan(texts).withColumn("n_null_cells", uploads.count_null_cells())
+
+
+def _with_spend_figures(texts: DataFrame) -> DataFrame:
+    return uploads.with_spend_unit(uploads.inspect(texts))
 
 
 def source_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,21 +49,20 @@ def file_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each CSV file is readable, and its headers, records and null cells."""
-    return uploads.scan(_read_csv_files(spark, data_dir)).select(
-        "file_id", "readable", "column_names", "n_records", uploads.count_null_cells().alias("n_null_cells")
-    )
+    scanned = by_size(_csv_files(spark, data_dir), _with_null_cells, large_exports.with_null_cells)
+    return scanned.select("file_id", "readable", "column_names", "n_records", "n_null_cells")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of every readable file: numeric or text, its distinct values, and whether it holds dates."""
-    profiled = uploads.with_profile(uploads.scan(_read_csv_files(spark, data_dir)))
+    profiled = by_size(_csv_files(spark, data_dir), lambda texts: uploads.with_profile(uploads.scan(texts)))
     return profiled.select("file_id", F.inline("profile"))
 
 
 def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every readable file and each of the ten roles, the column that fills it."""
     return (
-        uploads.inspect(_read_csv_files(spark, data_dir))
+        by_size(_csv_files(spark, data_dir))
         .where("readable")
         .select("*", F.explode("roles").alias("role", "position"))
         .select("file_id", "role", "position", F.get("column_names", "position").alias("column_name"))
@@ -64,7 +72,7 @@ def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_unit_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file states its spend in millionths, and its total in currency units."""
     return (
-        uploads.with_spend_unit(uploads.inspect(_read_csv_files(spark, data_dir)))
+        by_size(_csv_files(spark, data_dir), _with_spend_figures, large_exports.with_spend_figures)
         .withColumn("spend_column", uploads.header_of("spend"))
         .where("spend_column IS NOT NULL")
         .select("file_id", "spend_column", "n_positive", "median_positive", "is_micros", "total_spend")
@@ -73,22 +81,22 @@ def spend_unit_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unified facts of every loadable file in the archive, whatever its platform or age."""
-    return uploads.normalise(uploads.inspect(_read_csv_files(spark, data_dir)))
+    return facts_of(_csv_files(spark, data_dir))
 
 
 def loader_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every guess made in loading a file: stand-ins for absent columns, and spend read as millionths."""
-    return diagnosis.guesses(uploads.with_spend_unit(uploads.inspect(_read_csv_files(spark, data_dir))))
+    return diagnosis.guesses(by_size(_csv_files(spark, data_dir), _with_spend_figures))
 
 
 def export_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads whose columns or roles differ from the advertiser's previous one for that platform."""
-    return upload_history.layout_changes(_inspect_routed(spark, data_dir))
+    return upload_history.layout_changes(by_size(_routed_files(spark, data_dir)))
 
 
 def export_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign days that each upload adds, withdraws or restates compared with the previous one."""
-    facts = uploads.normalise(_inspect_routed(spark, data_dir), _FEED_AND_TIME)
+    facts = facts_of(_routed_files(spark, data_dir), _FEED_AND_TIME)
     amounts = facts.select(*_FEED_AND_TIME, "file_id", "date", "campaign_id", "spend", "revenue")
     return upload_history.restatements(materialise(amounts, "upload-facts"))
 
@@ -98,6 +106,6 @@ def stitch_upload_history(spark: SparkSession, data_dir: str, store_dir: str | N
 
     The history is stored in advertiser order, replacing an earlier one, and returned as stored.
     """
-    facts = materialise(uploads.normalise(_inspect_routed(spark, data_dir), _FEED_AND_TIME), "upload-facts")
+    facts = materialise(facts_of(_routed_files(spark, data_dir), _FEED_AND_TIME), "upload-facts")
     with open_store(spark, store_dir, "history").change() as change:
         return change.replace(HISTORY, upload_history.stitched(facts).orderBy(*folders.FEED_KEY, "date", "campaign_id"))

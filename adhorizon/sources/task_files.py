@@ -5,6 +5,7 @@ start with ``_`` or ``.``; its writers choose the file names. Here a file is a r
 PyArrow can open (a shared disk, HDFS, S3, GCS or Azure) and ``path`` leads from there to the file.
 """
 
+import hashlib
 import io
 import uuid
 from collections.abc import Callable, Iterator
@@ -76,26 +77,29 @@ def list_files(folders: DataFrame) -> DataFrame:
     return listed.withColumn("path", F.concat_ws("/", F.nullif("path", F.lit("")), "file_name"))
 
 
-def _read_file(locate: Locate, row: dict) -> bytes | None:
-    """The content of a row's file; None if it is gone or locked."""
-    try:
-        with open_file(locate, row) as file:
-            return file.read()
-    except UNAVAILABLE:
-        return None
-
+def _with_content(rows: DataFrame, name: str, read: Callable[[io.BufferedReader], bytes]) -> DataFrame:
+    def visit(locate: Locate, row: dict) -> Iterator[dict]:
+        try:
+            with open_file(locate, row) as file:
+                yield {name: read(file)}
+        except UNAVAILABLE:
+            yield {name: None}
 
-def with_file_text(rows: DataFrame, wanted: Column | None = None) -> DataFrame:
-    """Add the ``text`` of each row's file; null if it is not ``wanted``, gone or locked."""
+    return expand(spread(rows, "path"), visit, f"{name} binary", size=8)
 
-    def visit(locate: Locate, row: dict) -> Iterator[dict]:
-        yield {"text": _read_file(locate, row) if row["is_wanted"] else None}
 
-    marked = spread(rows.withColumn("is_wanted", F.lit(True) if wanted is None else wanted), "path")
-    opened = expand(marked, visit, "text binary", size=8).drop("is_wanted")
+def with_file_text(rows: DataFrame) -> DataFrame:
+    """Add the ``text`` of each row's file; null if it is gone or locked."""
+    opened = _with_content(rows, "text", lambda file: file.read())
     return opened.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
 
 
+def with_file_md5(rows: DataFrame) -> DataFrame:
+    """Add ``content_md5`` of each row's file, which is read a buffer at a time; null if it is gone or locked."""
+    digested = _with_content(rows, "content_md5", lambda file: hashlib.file_digest(file, "md5").digest())
+    return digested.withColumn("content_md5", F.lower(F.hex("content_md5")))
+
+
 def _write(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     locate = _locator()
     for name, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("path")):

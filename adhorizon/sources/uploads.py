@@ -14,10 +14,8 @@ from adhorizon.sources import files, task_files
 
 UPLOADS_TABLE = "export_files"
 UPLOADS_SCHEMA = "file_id bigint, advertiser_id bigint, file_name string, uploaded_at timestamp_ntz, csv_text string"
-# The loading jobs read a larger file in blocks of this size.
+# A larger file is read in blocks of this size.
 BLOCK_BYTES = 8 << 20
-# The jobs that take each file as one row report a larger one as unreadable.
-MAX_ROW_BYTES = 128 << 20
 
 
 def archive_path(data_dir: str) -> str:
@@ -58,7 +56,14 @@ def is_large() -> Column:
 
 
 def with_text(uploads: DataFrame) -> DataFrame:
-    """The uploads with their ``csv_text``, which is null for a file that is gone, locked or too large."""
+    """The uploads with their ``csv_text``, null for a file that is gone or locked. Leave out large files first."""
     if holds_text(uploads):
         return uploads
-    return task_files.with_file_text(uploads, F.col("size") <= MAX_ROW_BYTES).withColumnRenamed("text", "csv_text")
+    return task_files.with_file_text(uploads).withColumnRenamed("text", "csv_text")
+
+
+def with_digest(uploads: DataFrame) -> DataFrame:
+    """The uploads, of any size, with their ``content_md5``; null where the content is lost."""
+    if holds_text(uploads):
+        return uploads.withColumn("content_md5", F.md5("csv_text"))
+    return task_files.with_file_md5(uploads)

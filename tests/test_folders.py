@@ -10,8 +10,9 @@ import pytest
 
 from adhorizon.errors import NoDataError
 from adhorizon.plans import folders, incremental
+from adhorizon.plans import uploads as reports
 from adhorizon.schema import CHANNELS, FACT_COLUMNS, FORECAST_VALUES, SERIES_KEY
-from adhorizon.sources import uploads
+from adhorizon.sources import task_files, uploads
 from adhorizon.sources.store import Store
 from adhorizon.sources.uploads import list_uploads, with_text
 from tests.support.builders import HEADER, csv_text, day, upload, uploads_table
@@ -114,9 +115,15 @@ def test_empty_and_oddly_named_files_count_and_every_folder_is_reported(spark, t
     assert dict(report.select("advertiser_id", "status").collect()) == expected | {"vacant": "no_sources"}
 
 
-def test_large_files_load_in_blocks_beside_small_ones(spark, tmp_path, monkeypatch):
+def use_tiny_blocks(monkeypatch) -> None:
+    """Files above 600 bytes count as large, and a job that takes one whole loses it."""
+    read = task_files.with_file_text
     monkeypatch.setattr(uploads, "BLOCK_BYTES", 600)
-    monkeypatch.setattr(uploads, "MAX_ROW_BYTES", 600)
+    monkeypatch.setattr(task_files, "with_file_text", lambda files: read(files.where("size <= 600")))
+
+
+def test_large_files_load_in_blocks_beside_small_ones(spark, tmp_path, monkeypatch):
+    use_tiny_blocks(monkeypatch)
     in_micros = "".join(f"{day(n // 2)},{n + 1}000000,{n},3,4\r\n" for n in range(90))
     sound = {
         "large/google.csv": "Day,Cost,Conv. value,Clicks,Impressions\r\n" + in_micros,
@@ -137,6 +144,36 @@ def test_large_files_load_in_blocks_beside_small_ones(spark, tmp_path, monkeypat
     assert len(notices["large", "guess"]) == 6
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        reports.export_scan,
+        reports.column_profile,
+        reports.column_roles,
+        reports.spend_unit_detection,
+        reports.loader_notices,
+        reports.export_layout_drift,
+        reports.stitch_upload_history,
+        incremental.incremental_ingest,
+    ],
+)
+def test_a_report_is_the_same_whether_files_are_read_whole_or_in_blocks(spark, tmp_path, monkeypatch, report):
+    header = "Day,Cost,Conv. value,Clicks,Impressions\n"
+    files = {
+        "shop/google.csv": csv_text(),
+        "shop/google 2.csv": header + "".join(f"{day(n // 2)},{9_000_000 + n // 3},{n},,4\n" for n in range(90)),
+        "shop/meta.csv": csv_text(range(41)),
+        "shop/meta again.csv": csv_text(range(41)),
+        "idle/bing.csv": header + "".join(f"{day(n)},{-n},{n},3,4\n" for n in range(50)),
+        "broken/meta.csv": csv_text(range(50), extra=['made up and broken"']),
+    }
+    root = write_folders(tmp_path, files)
+    whole = records(report(spark, root))
+    use_tiny_blocks(monkeypatch)
+    assert whole
+    assert_same(report(spark, root), whole)
+
+
 def test_a_location_without_folders_is_an_error(spark, tmp_path):
     for location in (tmp_path, tmp_path / "absent"):
         with pytest.raises(NoDataError):
