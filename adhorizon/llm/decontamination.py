@@ -21,7 +21,7 @@ from adhorizon.llm.spans import SPANS, Span, as_spans, covered, merge_spans, wit
 # A run of ASCII letters and digits and of any characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 NORMAL_BYTES = bytes(code if code > 0x7F or chr(code).isalnum() else ord(" ") for code in range(256)).lower()
-FINDINGS = f"struct<n_words: bigint, spans: {SPANS}, item_ids: array<string>, kept: binary>"
+FINDINGS = f"struct<n_words: bigint, spans: {SPANS}, item_ids: array<string>, kept: binary, still_hit: boolean>"
 
 Item = tuple[str | None, list[bytes]]
 
@@ -70,15 +70,25 @@ def _shards(benchmark: DataFrame, shard_words: int) -> Iterator[list[Item]]:
     yield shard
 
 
-def _scan(matcher: Shared, text: bytes, spans: list[dict], item_ids: list[str]) -> tuple:
+def _is_hit(matcher: Shared, text: bytes | None) -> bool:
+    return bool(text and matcher.value.find(normal_words(text))[0])
+
+
+def _scan(matcher: Shared, recheck: bool, text: bytes, spans: list[dict], item_ids: list[str]) -> tuple:
     words = normal_words(text)
     found, items = matcher.value.find(words)
     hits = merge_spans(as_spans(spans) + found)
-    return len(words), hits, sorted(items.union(item_ids) - {None}), without_words(text, hits, WORD) if hits else None
+    kept = without_words(text, hits, WORD) if hits else None
+    return len(words), hits, sorted(items.union(item_ids) - {None}), kept, recheck and _is_hit(matcher, kept)
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, min_words: int = 10, min_coverage: float = 1.0, shard_words: int = 250_000
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_words: int = 10,
+    min_coverage: float = 1.0,
+    shard_words: int = 250_000,
+    recheck: bool = False,
 ) -> DataFrame:
     """Cut from ``text`` the runs of words that it shares with an item of ``benchmark`` (``item_id``, ``text``).
 
@@ -87,6 +97,9 @@ def decontaminate(
     length, and ``item_ids``, as sorted, distinct strings. Each row is judged by its text alone; a null
     text has no words and stays null, and other columns pass through.
 
+    Runs are judged on the input, and a cut can bring two parts of another run together. With ``recheck``
+    every cut text is scanned once more, and the column ``still_hit`` says whether that has happened.
+
     Items without words match nothing, as does an empty benchmark. Repeated items count once, and an item
     without an id is removed from texts but not listed. An automaton takes about 600 bytes for each of its
     ``shard_words``.
@@ -94,12 +107,19 @@ def decontaminate(
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("A run needs one word or more, and a coverage above 0 and at most 1.")
     name = spare_name(docs)
-    docs, found = docs.withColumn(name, F.expr(f"CAST((0, array(), array(), NULL) AS {FINDINGS})")), F.col(name)
-    for number, shard in enumerate(_shards(benchmark, shard_words)):
-        if number:
+    docs, found = docs.withColumn(name, F.expr(f"CAST((0, array(), array(), NULL, false) AS {FINDINGS})")), F.col(name)
+    matchers = []
+    for shard in _shards(benchmark, shard_words):
+        if matchers:
             docs = staged(docs, "partly-scanned")
-        matcher = Shared(docs.sparkSession, ItemMatcher(shard, min_words, min_coverage))
-        scan = batched_udf(partial(_scan, matcher), FINDINGS)
+        matchers.append(Shared(docs.sparkSession, ItemMatcher(shard, min_words, min_coverage)))
+        scan = batched_udf(partial(_scan, matchers[-1], recheck), FINDINGS)
         docs = docs.withColumn(name, scan(text_bytes(), found["spans"], found["item_ids"]))
     results = {field: found[field] for field in ("n_words", "spans", "item_ids")} | {"n_hit": covered(found["spans"])}
+    if recheck:
+        # Only the last shard has seen the text as it ends up.
+        for matcher in matchers[:-1]:
+            is_hit = found["still_hit"] | batched_udf(partial(_is_hit, matcher), "boolean")(found["kept"])
+            docs = staged(docs, "partly-rechecked").withColumn(name, found.withField("still_hit", is_hit))
+        results["still_hit"] = found["still_hit"]
     return docs.withColumns(results | {"text": F.coalesce(found["kept"].cast("string"), "text")}).drop(name)

@@ -43,6 +43,15 @@ def test_a_short_run_goes_if_it_covers_enough_of_its_item(spark):
     assert [row.text for row in result.orderBy("doc_id").collect()] == ["Keep: keep.\n", "Keep: a b; keep."]
 
 
+@pytest.mark.parametrize("shard_words", [1000, 2])
+def test_a_recheck_finds_the_runs_that_a_cut_brings_together(spark, shard_words):
+    docs = frame(spark, numbered(["a x y b", "x a b y", "a x y c", "a c", "x y", None]))
+    items = spark.createDataFrame([(1, "a b"), (2, "x y")], ITEM).coalesce(1)
+    result = decontaminate(docs, items, shard_words=shard_words, recheck=True).orderBy("doc_id").collect()
+    assert [row.text for row in result] == ["a b", "x y", "a c", "a c", "", None]
+    assert [row.still_hit for row in result] == [True, True, False, False, False, False]
+
+
 def test_empty_tables(spark):
     untouched = records(decontaminate(frame(spark, odd_documents()), spark.createDataFrame([], ITEM)))
     assert bag(untouched, "doc_id", "text") == bag(odd_documents(), "doc_id", "text")
