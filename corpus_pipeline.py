@@ -72,11 +72,12 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of the folder's benchmark. A document that consists mostly of them goes.
 
-    Null and empty texts stay, and so does everything if the benchmark is empty.
+    So does one in which a cut joins the parts of a further passage: what stays has none. Null and empty
+    texts stay, and so does everything if the benchmark is empty.
     """
     benchmark = read_table(spark, sf_dir, "benchmark")
-    is_mostly_hit = F.col("n_hit") > MAX_CONTAMINATED_SHARE * F.col("n_words")
-    return _edit_texts(docs, lambda rows: decontaminate(rows, benchmark), is_mostly_hit)
+    is_spent = (F.col("n_hit") > MAX_CONTAMINATED_SHARE * F.col("n_words")) | F.col("still_hit")
+    return _edit_texts(docs, lambda rows: decontaminate(rows, benchmark, recheck=True), is_spent)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
