@@ -163,13 +163,19 @@ def write_training_shards(
 
 
 def read_training_shards(address: str, first_slot: int = 0) -> Iterator[np.ndarray]:
-    """The padded sequences from ``first_slot`` on, in training order. Takes a URI or an absolute path; no Spark."""
+    """The padded sequences from ``first_slot`` on, in training order. Takes a URI or an absolute path; no Spark.
+
+    A shard of the wrong size is an error, since every later sequence would come at another slot.
+    """
     system, folder = FileSystem.from_uri(address)
     with system.open_input_stream(f"{folder}/{MANIFEST}") as stream:
         layout = Layout(**json.load(stream))
     first_shard, skipped = divmod(min(first_slot, layout.n_sequences), layout.shard_sequences)
     for shard in range(first_shard, layout.n_shards):
         with system.open_input_file(shard_path(folder, shard)) as stream:
+            size = layout.stride * min(layout.shard_sequences, layout.n_sequences - shard * layout.shard_sequences)
+            if stream.size() != size:
+                raise ValueError(f"{shard_path(folder, shard)} has {stream.size()} bytes instead of {size}.")
             stream.seek(skipped * layout.stride if shard == first_shard else 0)
             while record := stream.read(layout.stride):
                 yield np.frombuffer(record, f"<u{layout.id_bytes}")
