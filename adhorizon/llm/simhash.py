@@ -7,6 +7,9 @@ that bit is replaced by a wildcard, so an equality join of all one-wildcard vari
 Equal fingerprints are merged first, and variants are made of distinct segment values, so a variant has
 at most two rows whatever the corpus holds. The fingerprints behind matching values are verified in
 blocks of bounded size, each of which passes on only a spanning forest of the links it finds.
+
+Joins of tables that grow with the corpus are merge joins. Spark would judge such a table by its
+compressed files, even after each row has become dozens of variants, and gather it for a broadcast.
 """
 
 from functools import partial
@@ -57,7 +60,7 @@ def _matching_blocks(values: DataFrame) -> DataFrame:
         .selectExpr("mask", "wildcard", "value & ~wildcard AS variant", "value & wildcard != 0 AS is_set", "n_blocks")
     )
     ones = variants.where("is_set").withColumnRenamed("n_blocks", "n_other_blocks")
-    neighbours = variants.where("NOT is_set").join(ones, ["mask", "wildcard", "variant"])
+    neighbours = variants.where("NOT is_set").join(ones.hint("merge"), ["variant", "wildcard", "mask"])
     pairs = neighbours.selectExpr(
         "mask", "variant AS value", "variant | wildcard AS other_value", "n_blocks", "n_other_blocks"
     ).union(values.where("size > 1").selectExpr("mask", "value", "value", "n_blocks", "n_blocks"))
@@ -81,15 +84,15 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, block_size
     sizes = segments.groupBy("mask", "value").agg(F.count("*").alias("size"))
     values = staged(sizes.withColumn("n_blocks", F.ceil(F.col("size") / block_size)), "segment-values")
     blocks = staged(
-        join_counted(segments, values, ["mask", "value"], "size")
+        join_counted(segments, values, ["value", "mask"], "size", merge=True)
         .groupBy("mask", "value", F.pmod(F.xxhash64("fingerprint"), F.col("n_blocks")).alias("block"))
         .agg(F.collect_list("fingerprint").alias("members")),
         "fingerprint-blocks",
-    )
+    ).hint("merge")
     candidates = (
         _matching_blocks(values)
-        .join(blocks, ["mask", "value", "block"])
-        .join(blocks.toDF("mask", "other_value", "other_block", "others"), ["mask", "other_value", "other_block"])
+        .join(blocks, ["value", "mask", "block"])
+        .join(blocks.toDF("mask", "other_value", "other_block", "others"), ["other_value", "mask", "other_block"])
     )
 
     def is_near(member: Column) -> Column:
@@ -110,8 +113,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Da
         prints.groupBy("fingerprint").agg(F.count("*").alias("size"), F.min(place).alias("place")), "distinct-prints"
     )
     roots = connected_components(fingerprint_links(distinct, max_distance)).toDF("fingerprint", "root")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = with_group_totals(rooted, ["root"], "fingerprint", earliest=(F.min, "place"))
+    rooted = distinct.join(roots.hint("merge"), "fingerprint", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    groups = with_group_totals(rooted.hint("merge"), ["root"], "fingerprint", earliest=(F.min, "place"))
     return prints, staged(groups.select("fingerprint", "size", F.col("earliest.doc").alias("first")), "groups")
 
 
@@ -137,4 +141,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     mark = spare_name(docs)
     firsts = groups.select(F.col("first").alias(mark)).distinct()
     # Joining and dropping repeats on the same key takes one shuffle of the texts.
-    return docs.withColumn(mark, identity()).join(firsts, mark).dropDuplicates([mark]).drop(mark)
+    return docs.withColumn(mark, identity()).join(firsts.hint("merge"), mark).dropDuplicates([mark]).drop(mark)

@@ -53,3 +53,8 @@ def test_no_link_is_lost_between_small_blocks_of_a_crowded_segment(spark, max_di
 
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(frame(spark, [])).collect() == []
+
+
+def test_the_documents_to_keep_are_not_broadcast(spark, written_plans, tmp_path):
+    drop_near_duplicates(frame(spark, corpus())).write.parquet(str(tmp_path / "kept"))
+    assert "Broadcast" not in written_plans[-1]
