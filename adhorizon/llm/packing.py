@@ -24,7 +24,7 @@ from adhorizon.llm.tokens import Encoder
 LANE_SHIFT = 32
 MAX_LANES = 1 << 20
 # The text that is tokenised at one time; the work takes about five times as much memory.
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -83,6 +83,8 @@ def _pieces(docs: DataFrame, encoder: Encoder, packing: Packing) -> DataFrame:
             chunks = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy()) // CHUNK_BYTES
             for first, end in pairwise([*np.unique(chunks, return_index=True)[1], len(batch)]):
                 yield _cut(batch[first:end], shared.value, packing)
+                # Arrow's allocator would keep the freed work space for as long as the worker lives.
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     added = StructType.fromDDL("start bigint, length bigint, doc_tokens bigint, ids binary")

@@ -94,7 +94,10 @@ class Encoder:
         return pa.concat_arrays(both).take(pc.sort_indices(pc.sort_indices(pc.invert(is_plain))))
 
     def _recalled(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        """The ids of distinct words. The hash table is built of them, not of the far more numerous known words."""
+        found = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
         is_new = places < 0
         new = words.filter(is_new)
         places[is_new] = len(self._words) + np.arange(len(new))
