@@ -127,7 +127,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     only for a group without any id. A null text has no words; other columns are ignored.
     """
     prints, groups = _grouped(docs, shingle_words, max_distance)
-    members = join_counted(prints, groups, ["fingerprint"], "size")
+    members = join_counted(prints, groups, ["fingerprint"], "size", merge=True)
     return members.selectExpr("doc.id AS doc_id", "fingerprint", "first.id AS component_id")
 
 

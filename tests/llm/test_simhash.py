@@ -1,6 +1,7 @@
 """SimHash fingerprints and groups against a comparison of all pairs."""
 
 import random
+import re
 
 import pytest
 
@@ -55,6 +56,12 @@ def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(frame(spark, [])).collect() == []
 
 
+def test_only_the_few_hot_keys_are_broadcast(spark, written_plans, tmp_path):
+    near_duplicate_groups(frame(spark, corpus())).write.parquet(str(tmp_path / "groups"))
+    broadcasts = re.findall(r"BroadcastExchange.*\n(?:.*Project.*\n)?(.*)", "\n".join(written_plans))
+    assert broadcasts and all(re.search(r"Filter .*size#\d+L > ", source) for source in broadcasts)
+
+
 def test_the_documents_to_keep_are_not_broadcast(spark, written_plans, tmp_path):
     drop_near_duplicates(frame(spark, corpus())).write.parquet(str(tmp_path / "kept"))
     assert "Broadcast" not in written_plans[-1]
