@@ -186,3 +186,12 @@ def test_features_are_rebuilt_only_when_needed_and_never_left_half_written(spark
     assert features.refresh_features(store, rows("forced", 6.0), force=True)
     for table in (*features.DAILY_TABLES, features.MATRIX):
         assert stored_dates(store, table) == sorted(stored_dates(store, table))
+
+
+def test_features_that_follow_from_the_row_are_not_shuffled(spark, tmp_path, written_plans):
+    data_dir = write_exports(tmp_path / "data", meta=[report(day(n // 2), campaign_id=n % 2) for n in range(8)])
+    store = Store(spark, str(tmp_path / "store"))
+    features.refresh_features(store, read_rows(spark, data_dir))
+    shuffled = [plan.split("rangepartitioning")[1] for plan in written_plans if "rangepartitioning" in plan]
+    assert len(shuffled) == 2 and not any("dow_sin" in plan or "roas" in plan for plan in shuffled)
+    assert_same(store.read("campaign_daily"), features.campaign_daily(spark, data_dir))
