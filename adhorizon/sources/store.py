@@ -20,6 +20,8 @@ from adhorizon.errors import ConcurrentChangeError, NoDataError
 from adhorizon.runtime import work_folder
 from adhorizon.sources import files
 
+COMPRESSION = "zstd"
+
 
 class Snapshot:
     """The tables and notes of one commit. A table is a schema and its named parts, one folder each."""
@@ -83,7 +85,8 @@ class Change(Snapshot):
     def replace_parts(self, table: str, rows: DataFrame, by: str, order: Collection[str]) -> DataFrame:
         """Split ``rows`` into parts named by the column ``by``, which is not stored, and replace just those."""
         folder = self._new_folder(table)
-        rows.sortWithinPartitions(by, *order).write.partitionBy(by).parquet(f"{self.path}/{folder}")
+        writer = rows.sortWithinPartitions(by, *order).write.option("compression", COMPRESSION)
+        writer.partitionBy(by).parquet(f"{self.path}/{folder}")
         names = files.list_names(self.spark, f"{self.path}/{folder}")
         written = {name.removeprefix(f"{by}="): f"{folder}/{name}" for name in names}
         return self._record(table, rows.drop(by), self.parts(table), written)
@@ -94,7 +97,7 @@ class Change(Snapshot):
 
     def _add_part(self, table: str, rows: DataFrame, kept: dict[str, str], **options: Any) -> DataFrame:
         folder = self._new_folder(table)
-        rows.write.options(**options).parquet(f"{self.path}/{folder}")
+        rows.write.option("compression", COMPRESSION).options(**options).parquet(f"{self.path}/{folder}")
         return self._record(table, rows, kept, {folder: folder})
 
     def _record(self, table: str, rows: DataFrame, kept: dict, written: dict) -> DataFrame:
