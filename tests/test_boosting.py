@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from adhorizon.functions.trees import Boosting, fit_trees
+from adhorizon.functions.trees import Boosting, fit_each, fit_trees
 from adhorizon.operators.boosting import cross_validate, with_folds
 from adhorizon.operators.campaign_model import predict_after
 from adhorizon.operators.ensemble import blend_with_trees
@@ -66,6 +66,14 @@ def test_trees_learn_an_interaction_and_ignore_noise_in_the_last_digits():
     assert (jittered.predict(values) == trees.predict(values)).all()
 
 
+def test_matrices_fitted_together_get_exactly_the_trees_they_get_alone():
+    random = np.random.default_rng(0)
+    shapes = ((40, 1e30), (1, 1.0), (25, 0.001), (300, 1e6), (25, 1.0))
+    matrices = [(random.integers(0, size, (size, 6)), random.random(size) * scale) for size, scale in shapes]
+    for matrix, trees in zip(matrices, fit_each(matrices, FEW_TREES), strict=True):
+        assert all(map(np.array_equal, trees, fit_trees(*matrix, FEW_TREES)))
+
+
 def test_fold_boundaries(spark):
     rows = [(size, day(n // 2), f"channel {n % 2}") for size in (19, 20, 100) for n in range(size)]
     folds = with_folds(spark.createDataFrame(rows, "size int, date date, channel string"), ["size"])
