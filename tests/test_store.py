@@ -203,3 +203,14 @@ def test_tables_are_stored_with_strong_compression(spark, tmp_path):
         change.replace_parts("parted", spark.range(1).selectExpr("id", "id AS part"), "part", ["id"])
     stored = [pq.read_metadata(path).row_group(0).column(0) for path in tmp_path.rglob("part-*.parquet")]
     assert [column.compression for column in stored] == ["ZSTD", "ZSTD"]
+
+
+def test_a_merge_shuffles_its_rows_once(spark, tmp_path, written_plans):
+    store = Store(spark, str(tmp_path / "store"))
+    for name, row_id in (("early", 5), ("late", 1)):
+        reports = [report(row_id=row_id, campaign_name=name), report(row_id=row_id + 1)]
+        with store.change() as change:
+            ingest.merge_into_facts(change, read_rows(spark, write_exports(tmp_path / name, meta=reports)))
+    assert [plan.count("Exchange ") for plan in written_plans] == [1, 1]
+    (fact,) = store.read(ingest.FACTS).collect()
+    assert (fact.campaign_name, fact.spend, fact.old_spend, fact.n_rows, fact.n_new_rows) == ("late", 40, 20, 4, 2)
