@@ -16,14 +16,30 @@ from adhorizon.schema import MICROS_PER_UNIT
 
 # The amounts in one band differ by less than a thousandth.
 BANDS_PER_DOUBLING = 1024
+# A block's parts are hashed to this many lanes when looking for a column's first values.
+LANES = 64
 
 
-def _leading_days(columns: DataFrame) -> DataFrame:
-    """Whether each column's first values are all days. Each part offers only its own first values."""
+def _leading_days(parts: DataFrame) -> DataFrame:
+    """Whether each column's first values are all days. Each part offers only its own first values.
+
+    The first parts of enough lanes prove how far into the file those values can lie. That limit, one row per
+    column, is broadcast, and only the few parts up to it are sorted.
+    """
     first = F.slice(F.array_compact("cells"), 1, DATE_SAMPLE_SIZE)
     in_file = Window.partitionBy("file_id", "position").orderBy("block", "index")
-    offered = columns.withColumn("cells", first).where(F.size("cells") > 0)
-    earliest = offered.withColumn("turn", F.row_number().over(in_file)).where(F.col("turn") <= DATE_SAMPLE_SIZE)
+    columns = parts.select("file_id", "block", "index", F.posexplode_outer("cells").alias("position", "cells"))
+    offered = columns.where(F.array_max("cells").isNotNull())
+    lanes = offered.groupBy("file_id", "position", "block", F.pmod(F.xxhash64("index"), F.lit(LANES)))
+    limits = (
+        lanes.agg(F.min("index").alias("index"))
+        .withColumn("turn", F.row_number().over(in_file))
+        .where(F.col("turn") == DATE_SAMPLE_SIZE)
+        .select("file_id", "position", F.struct("block", "index").alias("last_part"))
+    )
+    near = offered.join(F.broadcast(limits), ["file_id", "position"], "left")
+    near = near.where("last_part IS NULL OR struct(block, index) <= last_part").withColumn("cells", first)
+    earliest = near.withColumn("turn", F.row_number().over(in_file)).where(F.col("turn") <= DATE_SAMPLE_SIZE)
     values = F.flatten(F.sort_array(F.collect_list(F.struct("turn", "cells")))["cells"])
     starts_with_days = F.forall(F.slice(values, 1, DATE_SAMPLE_SIZE), is_day)
     return earliest.groupBy("file_id", "position").agg(starts_with_days.alias("starts_with_days"))
@@ -61,7 +77,7 @@ def profile_parts(parts: DataFrame) -> DataFrame:
         F.expr("IF(numeric, n_numbers, n_spellings)").alias("n_distinct"),
         ((F.col("n_spellings") >= MIN_DISTINCT_DATES) & F.col("starts_with_days")).alias("is_date"),
     )
-    described = counts.join(_leading_days(columns), ["file_id", "position"], "left")
+    described = counts.join(_leading_days(parts), ["file_id", "position"], "left")
     return described.groupBy("file_id").agg(F.sort_array(F.collect_list(column)).alias("profile"))
 
 
