@@ -13,7 +13,7 @@ from adhorizon.operators.large_exports import inspect_parts
 from adhorizon.operators.uploads import Inspection, inspect, normalise, with_spend_unit
 from adhorizon.plans.models import named_models, store_models
 from adhorizon.plans.publishing import Publisher
-from adhorizon.runtime import materialise, spread, work_folder
+from adhorizon.runtime import configured, materialise, spread, work_folder
 from adhorizon.schema import DEFAULT_HORIZON
 from adhorizon.sources.csv_blocks import read_parts
 from adhorizon.sources.store import Change, Store, open_store
@@ -26,6 +26,8 @@ FOLDER_FACTS = "folder_facts"
 ISSUES = "issues"
 VALIDATION = "validation"
 NOTICES = "notices"
+# Models and reports are rows of several kilobytes, of which Spark would hand a worker ten thousand at once.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 def inspect_chosen(uploads: DataFrame, rules: Rules = ROLE_RULES) -> Inspection:
@@ -120,7 +122,8 @@ def train_folders(store: Store, uploads: DataFrame, rules: Rules = ROLE_RULES) -
 
 def predict_folders(store: Store, output_dir: str, horizon: int = DEFAULT_HORIZON) -> list[DataFrame]:
     """From the stored models, write and return each advertiser's predictions, report and summary."""
-    return Publisher(store.spark, store.path, output_dir, horizon, ADVERTISER).write_all()
+    with configured(store.spark, SMALL_BATCHES):
+        return Publisher(store.spark, store.path, output_dir, horizon, ADVERTISER).write_all()
 
 
 def _run(spark: SparkSession, data_dir: str, model_dir: str | None, output_dir: str | None, horizon: int) -> list:

@@ -27,6 +27,14 @@ ship_with_tasks(__name__)
 Locate = Callable[[dict], tuple[FileSystem, str]]
 # Errors that concern one file alone. Any other, such as a time-out, fails the task so that it is retried.
 UNAVAILABLE = (FileNotFoundError, PermissionError)
+# Rows of an Arrow batch that exist as Python objects at one time; a row may hold a whole document.
+SLICE_ROWS = 128
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for first in range(0, len(batch), SLICE_ROWS):
+            yield from batch.slice(first, SLICE_ROWS).to_pylist()
 
 
 def _locator() -> Locate:
@@ -53,7 +61,7 @@ def expand(rows: DataFrame, visit: Callable[[Locate, dict], Iterator[dict]], add
 
     def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         locate = _locator()
-        found = (row | values for batch in batches for row in batch.to_pylist() for values in visit(locate, row))
+        found = (row | values for row in _rows(batches) for values in visit(locate, row))
         return map(partial(pa.RecordBatch.from_pylist, schema=arrow_schema), batched(found, size))
 
     return rows.mapInArrow(visit_all, schema)
@@ -102,7 +110,7 @@ def with_file_md5(rows: DataFrame) -> DataFrame:
 
 def _write(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     locate = _locator()
-    for name, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("path")):
+    for name, rows in groupby(_rows(batches), itemgetter("path")):
         system, path = locate({"root": root, "path": name})
         folder = path.rpartition("/")[0]
         system.create_dir(folder)

@@ -2,7 +2,9 @@
 
 import csv
 import json
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from adhorizon import cli
@@ -11,7 +13,7 @@ from adhorizon.functions.trees import Boosting
 from adhorizon.plans import boosting, forecasts, publishing, training
 from adhorizon.plans.models import MODELS
 from adhorizon.schema import FORECAST_VALUES, HORIZON, LEVELS, REVENUE_RANGE, ROAS_RANGE, SERIES_KEY
-from adhorizon.sources import outputs
+from adhorizon.sources import outputs, task_files
 from adhorizon.sources.store import Store
 from tests.support.builders import HEADER, csv_text, day, report, write_exports
 from tests.support.compare import assert_same, grouped, keyed, pick, records
@@ -176,3 +178,15 @@ def test_one_command_serves_many_advertisers(spark, tmp_path):
     assert cli.main(["run-folders", *(str(tmp_path / name) for name in ("data", "model", "output"))]) == 0
     assert [path.name for path in (tmp_path / "output").glob("adv*")] == ["advertiser_id=tea"]
     assert len(csv_rows(tmp_path / "output")) == 4
+
+
+def test_a_writer_holds_only_a_few_documents_as_python_text(tmp_path):
+    batch = pa.record_batch({"path": ["report.json"] * 3000, "line": ["x" * 4000] * 3000})
+    tracemalloc.start()
+    try:
+        list(task_files._write(tmp_path.as_uri(), iter([batch])))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (tmp_path / "report.json").stat().st_size == 3000 * 4001
+    assert peak < batch.nbytes / 10
