@@ -10,14 +10,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from adhorizon.functions.trees import Boosting, fit_each, fit_trees
+from adhorizon.operators import binned_gbt, gbt
 from adhorizon.operators.boosting import cross_validate, with_folds
-from adhorizon.operators.campaign_model import predict_after
+from adhorizon.operators.campaign_model import PREDICTORS, history_features, predict_after
 from adhorizon.operators.ensemble import blend_with_trees
 from adhorizon.operators.features import channel_features, with_indicators
 from adhorizon.operators.gbt import training_tasks
 from adhorizon.plans import boosting
 from adhorizon.plans.inputs import read_facts
-from adhorizon.schema import FACT_KEY
+from adhorizon.schema import CHANNELS, FACT_KEY
 from adhorizon.sources.store import Store
 from tests.support.builders import day, report, series_frame, write_exports
 from tests.support.compare import assert_same, close, grouped, keyed, records
@@ -177,6 +178,49 @@ def test_a_campaign_estimate_ignores_its_own_day_and_later_ones(spark, data_dir)
     assert untrained.where("predicted_revenue = 0").count() == facts.count()
 
 
+def campaign_days(spark, n_campaigns: int):
+    random = np.random.default_rng(0)
+    rows = [
+        (day(n), CHANNELS[campaign % 3], str(campaign), max(0.0, round(size * random.normal(1 + n % 7, 2), 2)))
+        for campaign, size in enumerate(random.lognormal(4, 1, n_campaigns).tolist())
+        for n in range(50)
+    ]
+    return spark.createDataFrame(rows, "date date, channel string, campaign_id string, revenue double")
+
+
+def test_the_campaign_model_gives_the_estimates_of_mllib(spark, monkeypatch):
+    monkeypatch.setattr(gbt, "FEW_ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(binned_gbt, "FEW_ROWS_PER_TASK", 2000)
+    monkeypatch.setattr(binned_gbt, "BLOCK_ROWS", 300)
+    facts, three_groups = campaign_days(spark, 100), Boosting(trees=18)
+    rows, is_known = history_features(facts), F.col("date") <= day(40)
+    model = gbt.fit_gbt(rows.where(is_known), PREDICTORS, FACT_KEY, three_groups, binned_gbt.BINS)
+    scored = model.transform(rows.where(~is_known)).withColumn("predicted_revenue", F.expr("greatest(prediction, 0)"))
+    estimates = predict_after(facts, day(40), three_groups)
+    assert_same(estimates, scored.select(estimates.columns))
+
+
+def test_a_level_of_a_campaign_tree_is_one_stage_and_nothing_stays_cached(spark):
+    context, facts = spark.sparkContext, campaign_days(spark, 10)
+    tracker, cached_before = context.statusTracker(), set(context._jsc.getPersistentRDDs())
+
+    def stages_run(trees: int) -> int:
+        earlier = set(tracker.getJobIdsForGroup())
+        predict_after(facts, day(40), Boosting(trees=trees))
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = set(tracker.getJobIdsForGroup()) - earlier
+        stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+        return sum(info.numCompletedTasks > 0 for info in map(tracker.getStageInfo, stages) if info)
+
+    assert stages_run(10) - stages_run(2) == 8 * 3
+    assert set(context._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_a_single_training_row_gives_its_revenue_to_every_later_day(spark):
+    facts = campaign_days(spark, 1).withColumn("revenue", F.lit(5.0))
+    assert {row.predicted_revenue for row in predict_after(facts, day(0), Boosting(3, subsample=1.0)).collect()} == {5}
+
+
 def test_the_training_tasks_follow_the_number_of_rows():
     assert [training_tasks(10**power) for power in (3, 6, 8, 11)] == [1, 41, 256, 50_001]
 
